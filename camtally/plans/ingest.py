@@ -93,15 +93,20 @@ def discover_json_fields(spark: SparkSession, json_lines: str, folder: str) -> D
         "n_rows",
     )
 
-    def store_objects() -> None:
-        well_formed = Source(new_folder(spark, "json-objects"), "json")
+    well_formed = Source(new_folder(spark, "json-objects"), "json")
+
+    def infer_schema() -> T.StructType:
         objects.dropna().select(F.to_json("object")).write.text(well_formed.path)
-        inferred = well_formed.read(exact)
-        if inferred.columns:
-            Sink(f"{folder}/objects").write(inferred)
+        return well_formed.read(exact).schema
 
     fields = Sink(f"{folder}/fields")
-    run_together(exact, lambda: fields.write(report), store_objects)
+    stored_report, inferred = run_together(exact, lambda: fields.store(report), infer_schema)
+    # Inference leaves out a field that only ever holds empty objects; such fields are kept as text.
+    names = stored_report.select("field_name").dropna().distinct()
+    left_out = names.where(~F.col("field_name").isin(inferred.names)).collect()
+    schema = T.StructType([*inferred, *(T.StructField(row[0], T.StringType()) for row in left_out)])
+    if schema.names:
+        Sink(f"{folder}/objects").write(exact.read.schema(schema).json(well_formed.path))
     return fields.read_back(spark, report.schema)
 
 

@@ -13,7 +13,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from camtally.functions.detections import event_date, ingest_date, is_valid
+from camtally.functions.detections import event_date, ingest_date, is_valid, normalized_label
 from camtally.model import (
     ARRIVAL_ORDER,
     DELIVERY,
@@ -21,6 +21,7 @@ from camtally.model import (
     DETECTION_FIELDS,
     FEED_SCHEMA,
     INGESTED,
+    ITEM,
     LOCATION,
     NAME,
 )
@@ -46,13 +47,19 @@ class Layers:
         self.dead_letters = SnapshotTable(spark, f"{folder}/dead_letters", "ingest_date")
         self.late = SnapshotTable(spark, f"{folder}/late", "ingest_date")
 
-    def backfill_raw(self, feed: DataFrame) -> None:
+    def tables(self) -> list[SnapshotTable]:
+        return [self.raw, self.processed, self.enriched, self.dead_letters, self.late]
+
+    def backfill_raw(self, feed: DataFrame) -> SnapshotTable:
+        """Rebuild the raw table from all deliveries."""
         self.raw.overwrite(raw_rows(flag_redeliveries(feed)))
+        return self.raw
 
-    def backfill_processed(self, feed: DataFrame, locations: DataFrame) -> None:
+    def backfill_processed(self, feed: DataFrame, locations: DataFrame) -> SnapshotTable:
         """Rebuild the processed table from all valid deliveries, late ones included."""
         named = with_location_name(flag_redeliveries(feed.where(is_valid())), locations)
         self.processed.overwrite(processed_rows(named))
+        return self.processed
 
     def refresh_enriched(self, feed: DataFrame, locations: DataFrame, up_to: datetime) -> None:
         """Add the detections first delivered since the last refresh and no later than `up_to`.
@@ -99,6 +106,11 @@ def replay_raw(
     return derived
 
 
+def normalize_labels(rows: DataFrame) -> DataFrame:
+    """Logic for a replay that merges labels differing only in outer spaces or ASCII case."""
+    return rows.withColumn(ITEM, normalized_label(F.col(ITEM)))
+
+
 def flag_redeliveries(feed: DataFrame) -> DataFrame:
     """Add `is_duplicate`: whether a row with the same detection id arrived earlier."""
     flagged = flag_first(feed, [DETECTION], ARRIVAL_ORDER, DUPLICATE)

@@ -85,13 +85,17 @@ class TieredDetections:
         return self._report(before, as_of)
 
     def read(self) -> DataFrame:
-        rows = self.hot.read().unionByName(self.undated.read())
+        """All stored rows, each once, even while a move between tiers is unfinished."""
+        still_hot = set(self.hot.folders()) - self._taken_by_cold()
+        rows = self.hot.read_folders(still_hot).unionByName(self.undated.read())
         return rows.unionByName(self.cold.read()) if self.cold.exists else rows
 
+    def _taken_by_cold(self) -> set[str]:
+        return set(self.cold.notes.get("taken_from_hot", ())) & set(self.hot.folders())
+
     def _finish_move(self) -> None:
         """Remove from the hot tier what the cold one has taken, also after a stop in between."""
-        moved = set(self.cold.notes.get("taken_from_hot", ())) & set(self.hot.folders())
-        self.hot.drop_folders(moved)
+        self.hot.drop_folders(self._taken_by_cold())
 
     def _report(self, before: DataFrame, as_of: date) -> DataFrame:
         after = count_rows(self.read(), [F.col("event_date").alias("day")], "n_stored")

@@ -5,10 +5,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from camtally.functions.detections import ingest_date, normalized_label
-from camtally.model import DETECTION_FIELDS, INGESTED, ITEM
+from camtally.model import DETECTION_FIELDS, INGESTED
 from camtally.operators.versions import time_span
-from camtally.plans.layers import Layers, replay_raw
+from camtally.plans.layers import Layers, normalize_labels, replay_raw
 from camtally.plans.merges import CorrectedHourlyCounts, UniqueDetections
 from camtally.plans.retention import RAW_DAYS, TieredDetections, purge_raw
 from camtally.sources.dataset import DataFolder
@@ -21,8 +20,7 @@ REFRESH_OFFSETS = (timedelta(hours=24), timedelta(minutes=5), timedelta(0))
 def processed_layer_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed table, backfilled from every valid delivery."""
     data, layers = DataFolder(spark, data_dir), Layers(spark, new_folder(spark, "layers"))
-    layers.backfill_processed(data.feed(), data.locations())
-    return layers.processed.read()
+    return layers.backfill_processed(data.feed(), data.locations()).read()
 
 
 def enriched_layer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,20 +36,18 @@ def enriched_layer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_layer_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unique detections after the last seven days were replayed with labels normalized."""
     folder = new_folder(spark, "layers")
-    raw = Layers(spark, folder).raw
-    raw.overwrite(DataFolder(spark, data_dir).feed().select("*", ingest_date()))
+    raw = Layers(spark, folder).backfill_raw(DataFolder(spark, data_dir).feed())
     first_day = max(raw.dates(), default=date.max) - timedelta(RAW_DAYS - 1)
     replay_raw(raw, f"{folder}/derived", logic=lambda rows: rows)
-    derived = replay_raw(raw, f"{folder}/derived", logic=_normalize_labels, first=first_day)
+    derived = replay_raw(raw, f"{folder}/derived", logic=normalize_labels, first=first_day)
     replayed = (F.col("ingest_date") >= first_day).alias("replayed")
     return derived.read().select(*DETECTION_FIELDS, replayed)
 
 
 def raw_layer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep seven days of the raw table, and report what was purged."""
-    raw = Layers(spark, new_folder(spark, "layers")).raw
-    raw.overwrite(DataFolder(spark, data_dir).feed().select("*", ingest_date()))
-    return purge_raw(raw)
+    layers = Layers(spark, new_folder(spark, "layers"))
+    return purge_raw(layers.backfill_raw(DataFolder(spark, data_dir).feed()))
 
 
 def processed_layer_retention(
@@ -78,7 +74,3 @@ def late_arrival_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     hourly.load(DataFolder(spark, data_dir).feed())
     hourly.merge_late_rows()
     return hourly.read()
-
-
-def _normalize_labels(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(ITEM, normalized_label(F.col(ITEM)))

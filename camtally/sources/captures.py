@@ -13,17 +13,15 @@ _LINE_FEEDS_ONLY = {"lineSep": "\n"}
 
 
 def restore_csv_files(lines: DataFrame, path: str) -> Source:
-    """Write captured CSV lines as files that each begin with the header."""
-    line = F.coalesce("line_text", F.lit(""))
+    """Write captured CSV lines as files that each begin with the header; at least one file."""
+    header = F.lit(",".join(DETECTION_FIELDS))
     # Spark skips a line of nothing but control characters; a separator after it marks it as data.
-    line = F.when(line.rlike(r"\A *[\x00-\x1f][\x00-\x20]*\z"), F.concat(line, F.lit(","))).otherwise(
-        line
-    )
+    line = F.regexp_replace(F.coalesce("line_text", F.lit("")), r"\A *+[\x00-\x20]++\z", "$0,")
     # The low 33 bits of this id number the rows of a task from 0.
     opens_file = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
-    header = F.when(opens_file, ",".join(DETECTION_FIELDS))
-    text = lines.where(F.col("line_no") != 1).select(F.concat_ws("\n", header, line))
-    text.write.option("maxRecordsPerFile", 0).text(path)
+    text = lines.where("line_no != 1").select(F.concat_ws("\n", F.when(opens_file, header), line))
+    header_only = lines.sparkSession.range(1, numPartitions=1).select(header)
+    header_only.union(text).write.option("maxRecordsPerFile", 0).text(path)
     return Source(path, "csv", _LINE_FEEDS_ONLY)
 
 

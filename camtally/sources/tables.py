@@ -97,9 +97,12 @@ class SnapshotTable:
 
     def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
         """The rows of the given partitions, or of the whole table."""
+        return self.read_folders(self.folders(partitions))
+
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
         if not self.exists:
             raise FileNotFoundError(f"No table has been published at {self.path}")
-        return self.read_draft(Snapshot(self._current.schema, self.folders(partitions)))
+        return self.read_draft(Snapshot(self._current.schema, sorted(folders)))
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         self.publish(self.draft(rows), (), **notes)
