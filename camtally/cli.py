@@ -1,217 +1,50 @@
-"""The command line: `python -m camtally <command> ...`.
-
-Each command is a function below. Its parameters are the options and its docstring is the help.
-"""
+"""The command line: `python -m camtally <command> ...`. The commands are in `camtally.commands`."""
 
 import argparse
-import importlib
 import inspect
-import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import UTC, date, datetime
-from typing import get_args
-
-from pyspark.sql import SparkSession
+from types import UnionType
+from typing import Any, Literal, get_args, get_origin
 
-from camtally import model, queries
-from camtally.config import JobConfig
-from camtally.operators.versions import time_span
-from camtally.plans import retention
-from camtally.plans.dashboard import refresh_panels
-from camtally.plans.layers import Layers, normalize_labels, replay_raw
-from camtally.plans.locations import NamedDetections
-from camtally.plans.quality import QualityGate
-from camtally.plans.scheduled_rankings import IncrementalRanking, write_daily_rankings
-from camtally.plans.top_items_job import run_top_items
+from camtally.commands import ranking, reports, streams, tables
+from camtally.queries.catalog import public_functions
 from camtally.session import create_session
-from camtally.sources.dataset import DataFolder
-from camtally.sources.files import Sink
-from camtally.streaming import counts, landing
-from camtally.streaming.job import BATCH_INTERVAL, read_file_stream
-
-
-def top_items(config: str):
-    """Run the top-items job that a JSON configuration file describes."""
-    job = JobConfig.from_file(config)
-    run_top_items(create_session(job.app_name, job.spark_settings), job)
-
-
-def gated_top_items(data: str, folder: str):
-    """Rank the archive and publish the result only if it passes its checks."""
-    tables = _tables(data)
-    QualityGate(tables.spark, folder).run(
-        tables.as_stored("detections"), tables.as_stored("locations")
-    )
-
-
-def daily_rankings(
-    data: str, folder: str, start: date | None = None, end: date | None = None, mode: str = "append"
-):
-    """Add the days from START up to END to the history of daily rankings."""
-    write_daily_rankings(_tables(data).detections(), folder, start, end, mode)
-
-
-def update_ranking(data: str, folder: str):
-    """Bring the stored all-time ranking up to date with the feed."""
-    tables = _tables(data)
-    job = IncrementalRanking(tables.spark, folder)
-    job.start_from(tables.detections())
-    job.update(tables.feed(), tables.detections())
-
-
-def stream(
-    job: str,
-    inbox: str,
-    folder: str,
-    lookup: str | None = None,
-    interval: str = BATCH_INTERVAL,
-    horizon: str | None = None,
-    files_per_batch: int | None = None,
-    once: bool = False,
-):
-    """Follow the Parquet files that arrive in INBOX with one of the streaming jobs."""
-    spark = create_session()
-    with_lookup = {"layers", "top-items", "naming"}
-    if job in with_lookup and not lookup:
-        raise SystemExit(f"The {job} job needs --lookup")
-
-    def names():
-        return spark.read.parquet(lookup)
-
-    jobs = {
-        "layers": lambda: landing.ThreeLayerJob(spark, folder, names, horizon=horizon),
-        "raw": lambda: landing.RawLanding(spark, folder, horizon),
-        "unique": lambda: landing.UniqueDetectionStream(spark, folder, horizon=horizon),
-        "naming": lambda: landing.VersionedNaming(spark, folder, names),
-        "messages": lambda: landing.MessageIngest(spark, folder),
-        "location-counts": lambda: counts.LocationCounts(spark, folder, horizon=horizon),
-        "hourly-counts": lambda: counts.HourlyCounts(spark, folder, horizon=horizon),
-        "top-items": lambda: counts.TopItems(spark, folder, names, horizon=horizon),
-        "duplicate-rate": lambda: counts.DuplicateRate(spark, folder, horizon),
-        "totals": lambda: counts.DeliveryTotals(spark, folder, horizon),
-    }
-    if job not in jobs:
-        raise SystemExit(f"Unknown job {job!r}; choose from {', '.join(jobs)}")
-    schema = model.MESSAGE_SCHEMA if job == "messages" else model.FEED_SCHEMA
-    source = read_file_stream(spark, inbox, schema, files_per_batch)
-    jobs[job]().start(source, None if once else interval).awaitTermination()
-
-
-def refresh(data: str, folder: str, up_to: datetime | None = None):
-    """Add new deliveries to the enriched table, by default up to the newest."""
-    tables = _tables(data)
-    feed = tables.feed()
-    up_to = up_to or time_span(feed, model.INGESTED)[1]
-    Layers(tables.spark, folder).refresh_enriched(feed, tables.locations(), up_to)
-
-
-def dashboard(data: str, folder: str):
-    """Replace all dashboard panels in one step."""
-    tables = _tables(data)
-    refresh_panels(tables.feed(), tables.locations(), folder)
-
-
-def replay(folder: str, derived: str, first: date, last: date):
-    """Derive detections with normalized labels from the raw rows of FIRST through LAST."""
-    replay_raw(Layers(create_session(), folder).raw, derived, normalize_labels, first, last)
-
-
-def rollback(data: str, folder: str, version: datetime):
-    """Rename stored detections by the lookup version published at VERSION."""
-    tables = _tables(data)
-    NamedDetections(tables.spark, folder).restore(tables.location_versions(), version).show()
-
-
-def tidy(folder: str, keep_days: int = retention.RAW_DAYS):
-    """Purge old raw dates, compact all layers, and print the folders that are no longer in use."""
-    layers = Layers(create_session(), folder)
-    if layers.raw.exists:
-        retention.purge_raw(layers.raw, keep_days)
-    for table in layers.tables():
-        retention.compact(table)
-        for unused in table.unused_folders():
-            print(unused)
-
-
-def age(folder: str, as_of: date):
-    """Move detections from hot to cold storage and expire the oldest."""
-    retention.TieredDetections(create_session(), folder).age(as_of).show()
-
-
-def query(name: str, data: str, output: str | None = None, format: str = "parquet"):
-    """Run a ready-made query on a data folder, and write its result or show the first rows."""
-    known = ready_made_queries()
-    if name not in known:
-        raise SystemExit(f"Unknown query {name!r}; `list-queries` names them all")
-    result = known[name](create_session(), data)
-    if output:
-        Sink(output, format).write(result)
-    else:
-        result.show(truncate=False)
-
-
-def list_queries():
-    """Name the ready-made queries and say what each returns."""
-    for name, function in ready_made_queries().items():
-        print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
-
-
-COMMANDS = (
-    top_items,
-    gated_top_items,
-    daily_rankings,
-    update_ranking,
-    stream,
-    refresh,
-    dashboard,
-    replay,
-    rollback,
-    tidy,
-    age,
-    query,
-    list_queries,
-)
-
-
-def ready_made_queries() -> dict[str, Callable[[SparkSession, str], object]]:
-    """The public functions of the `queries` package, by name."""
-    topics = [info.name for info in pkgutil.iter_modules(queries.__path__)]
-    modules = [
-        importlib.import_module(f"{queries.__name__}.{topic}")
-        for topic in topics
-        if not topic.endswith("_sql")
-    ]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. Those with a `spark` parameter are given a session."""
     parser = argparse.ArgumentParser(prog="camtally", description="Jobs over camera detections.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for command in COMMANDS:
-        name, summary = command.__name__.replace("_", "-"), command.__doc__
-        options = commands.add_parser(name, help=summary, description=summary)
+    for name, command in public_functions(ranking, streams, tables, reports).items():
+        text = inspect.getdoc(command)
+        options = commands.add_parser(_dashed(name), help=text.splitlines()[0], description=text)
         options.set_defaults(run=command)
         for parameter in inspect.signature(command).parameters.values():
-            _add_option(options, parameter)
+            if parameter.name != "spark":
+                options.add_argument(f"--{_dashed(parameter.name)}", **_option(parameter))
+
     chosen = vars(parser.parse_args(arguments))
-    chosen.pop("run")(**chosen)
+    command = chosen.pop("run")
+    if "spark" in inspect.signature(command).parameters:
+        chosen["spark"] = create_session()
+    command(**chosen)
 
 
-def _add_option(options: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag = f"--{parameter.name.replace('_', '-')}"
-    kind = (get_args(parameter.annotation) or (parameter.annotation,))[0]
-    parse = {date: date.fromisoformat, datetime: _moment}.get(kind, kind)
+def _option(parameter: inspect.Parameter) -> dict[str, Any]:
+    """How to read the option for a parameter, going by its annotation and its default."""
+    kind = parameter.annotation
     if kind is bool:
-        options.add_argument(flag, action="store_true")
-    elif parameter.default is parameter.empty:
-        options.add_argument(flag, type=parse, required=True)
-    else:
-        options.add_argument(flag, type=parse, default=parameter.default)
+        return {"action": "store_true"}
+    is_required = parameter.default is parameter.empty
+    option = {"required": True} if is_required else {"default": parameter.default}
+    if get_origin(kind) is UnionType:
+        kind = get_args(kind)[0]
+    if get_origin(kind) is Literal:
+        return {**option, "choices": get_args(kind)}
+    if get_origin(kind) is list:
+        option["nargs"], kind = "+", get_args(kind)[0]
+    return {**option, "type": {date: date.fromisoformat, datetime: _moment}.get(kind, kind)}
 
 
 def _moment(text: str) -> datetime:
@@ -220,5 +53,5 @@ def _moment(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-def _tables(data: str) -> DataFolder:
-    return DataFolder(create_session(), data)
+def _dashed(name: str) -> str:
+    return name.replace("_", "-")

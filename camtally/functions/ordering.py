@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_FEW_BOUNDS = 16
+
 
 def nulls_last_key(order: Sequence[str], carry: Sequence[str] = ()) -> Column:
     """A struct that sorts like `order` ascending with nulls last, and also holds `carry`."""
@@ -15,12 +17,12 @@ def nulls_last_key(order: Sequence[str], carry: Sequence[str] = ()) -> Column:
 
 
 def count_at_most(bounds: Column, size: int, key: Column) -> Column:
-    """How many of the `size` ascending `bounds` are at or below `key`, by binary search.
+    """How many of the `size` ascending `bounds` are at or below `key`. A null key gives 0.
 
-    A null key gives 0.
+    A few bounds are compared one by one, which Spark compiles. Many take a binary search.
     """
-    if size == 0:
-        return F.lit(0)
+    if size <= _FEW_BOUNDS:
+        return sum((F.when(bounds[at] <= key, 1).otherwise(0) for at in range(size)), F.lit(0))
 
     def advance(found: Column, step: Column) -> Column:
         further = found + step

@@ -36,6 +36,7 @@ ALLOWED_LATENESS_S = 120
 LAG_ALERT_S = 120
 LATENCY_TARGET_S = 60
 DUPLICATE_LIMIT_PERCENT = 5
+BUS_RETENTION_S = 7 * 86_400
 
 DETECTION_SCHEMA = StructType(
     [

@@ -26,7 +26,9 @@ def build_filter(rows: DataFrame, key: str, blocks: int) -> DataFrame:
     )
 
 
-def probe_filter(rows: DataFrame, summary: DataFrame, key: str, blocks: int, flag: str) -> DataFrame:
+def probe_filter(
+    rows: DataFrame, summary: DataFrame, key: str, blocks: int, flag: str
+) -> DataFrame:
     """Add `flag` to rows that are unique by `key`: false only if the summary never saw it."""
     has_bits = all_of(
         F.col(word).bitwiseAND(_bits(index)).eqNullSafe(_bits(index))

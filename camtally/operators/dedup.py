@@ -1,4 +1,4 @@
-"""Keeping, flagging and reporting rows that share a key.
+"""Keeping or flagging the first of the rows that share a key.
 
 Null is a key value like any other. Of the rows with one key, the first is the least by `order`
 with nulls last, so results do not depend on how the input is partitioned.
@@ -12,9 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from camtally.functions.ordering import nulls_last_key
-from camtally.functions.rules import all_broken
-from camtally.operators.hot_keys import hot_key_test, salt
-from camtally.session import shuffle_partitions
+from camtally.operators.hot_keys import hot_key_test, salt, salt_buckets
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
@@ -61,7 +59,7 @@ def flag_first(
     leads_bucket = _row_number([*keys, "_bucket"], order) == 1
     hot = (
         rows.where(is_hot)
-        .withColumn("_bucket", salt(8 * shuffle_partitions(rows.sparkSession), *order))
+        .withColumn("_bucket", salt(salt_buckets(rows.sparkSession), *order))
         .withColumn("_bucket", F.when(leads_bucket, finalists).otherwise(F.col("_bucket")))
         .withColumn(flag, leads_bucket & (F.col("_bucket") == finalists))
         .drop("_bucket")
@@ -69,36 +67,6 @@ def flag_first(
     return rows.where(~is_hot).withColumn(flag, is_first).unionByName(hot)
 
 
-def repeated_keys(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
-    """Each key with several rows: `n_records`, `n_duplicates` and any further aggregates."""
-    n_records = F.count("*")
-    return (
-        rows.groupBy(*keys)
-        .agg(n_records.alias("n_records"), (n_records - 1).alias("n_duplicates"), *measures)
-        .where("n_records > 1")
-    )
-
-
-def conflict_report(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key with several rows, its distinct variants, and the columns they disagree on."""
-    variants = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    disagrees = {
-        name: (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
-        for name in rows.columns
-        if name not in keys
-    }
-    return (
-        variants.groupBy(*keys)
-        .agg(
-            F.sum("_copies").alias("n_records"),
-            (F.sum("_copies") - 1).alias("n_duplicates"),
-            F.count("*").alias("n_variants"),
-            all_broken(disagrees).alias("conflicting_columns"),
-        )
-        .where("n_records > 1")
-    )
-
-
 def _row_number(keys: Sequence[str], order: Sequence[str | Column]) -> Column:
     sort = [F.asc_nulls_last(by) if isinstance(by, str) else by for by in order or keys]
     return F.row_number().over(Window.partitionBy(*keys).orderBy(*sort))

@@ -4,34 +4,38 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from camtally.session import shuffle_partitions
+
+# No value with fewer rows than this is worth spreading.
 HOT_KEY_ROWS = 10_000
 _SAMPLE_FRACTION = 0.01
-_MOST_HOT_KEYS = 1_000
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that is true for the heavy key values of `rows`, or None if there are none.
+    """A condition that is true for the hot key values of `rows`, or None if there are none.
 
-    It reads a sample of the key columns and holds the hashes of the thousand heaviest values,
-    so any value left out has under a thousandth of the rows. Callers use it only to choose how a
-    row is processed, never whether: a missed or colliding key costs time, not correctness.
+    A value is hot if, in a sample, it fills over half of an average shuffle partition. So there
+    are fewer than two per partition, however large the input. Callers use the condition only to
+    choose how a row is processed, never whether: a missed key costs time, not correctness.
     """
     # Hashes depend on the type, and the condition may be applied to the other side of a join.
     types = rows.schema
     key_hash = F.xxhash64(*(F.col(key).try_cast(types[key].dataType) for key in keys))
-    heavy = (
-        rows.select(key_hash.alias("key_hash"))
-        .sample(_SAMPLE_FRACTION, seed=0)
-        .groupBy("key_hash")
-        .count()
-        .where(F.col("count") >= HOT_KEY_ROWS * _SAMPLE_FRACTION)
-        .orderBy(F.desc("count"))
-        .take(_MOST_HOT_KEYS)
-    )
-    return key_hash.isin([row.key_hash for row in heavy]) if heavy else None
+    most = 2 * shuffle_partitions(rows.sparkSession)
+    sample = rows.select(key_hash.alias("key_hash")).sample(_SAMPLE_FRACTION, seed=0)
+    # The rollup's total has a null hash and sorts first.
+    counts = dict(sample.rollup("key_hash").count().orderBy(F.desc("count"), "key_hash").take(most))
+    limit = max(counts.pop(None, 0) / most, HOT_KEY_ROWS * _SAMPLE_FRACTION)
+    hot = [value for value, count in counts.items() if count > limit]
+    return key_hash.isin(hot) if hot else None
+
+
+def salt_buckets(spark: SparkSession) -> int:
+    """Enough buckets for a salted key to reach all shuffle partitions about evenly."""
+    return 8 * shuffle_partitions(spark)
 
 
 def salt(buckets: int, *columns: str) -> Column:

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from camtally.functions.rules import all_of
 from camtally.operators.dedup import keep_first
-from camtally.operators.hot_keys import hot_key_test, salt
-from camtally.session import shuffle_partitions
+from camtally.operators.hot_keys import hot_key_test, salt, salt_buckets
 
 STRATEGIES = ("auto", "sort_merge", "shuffle_hash")
 
@@ -36,20 +35,23 @@ def look_up(
     keys: Sequence[str],
     defaults: Mapping[str, Any] | None = None,
     strategy: str = "auto",
+    lookup_bytes: int | None = None,
 ) -> DataFrame:
     """Add the other columns of `lookup`, which has one row per key, to every row.
 
     Null keys match each other. `defaults` fill a column only where the key is missing; a null
     that the lookup really holds stays null.
 
-    `auto` broadcasts a lookup of up to `BROADCAST_BYTES` and sort-merges a larger one. In both
-    shuffle strategies the rows of hot keys are salted, and only their lookup rows are repeated.
+    `auto` broadcasts a lookup of up to `BROADCAST_BYTES` and sort-merges a larger one. The size is
+    Spark's estimate unless the caller has measured `lookup_bytes`. In both shuffle strategies the
+    rows of hot keys are salted, and only their lookup rows are repeated.
     """
     if strategy not in STRATEGIES:
         raise ValueError(f"Unknown join strategy {strategy!r}; choose from {', '.join(STRATEGIES)}")
     values = [name for name in lookup.columns if name not in keys]
     left, right, on = rows, lookup, list(keys)
-    if strategy == "auto" and estimated_bytes(lookup) <= BROADCAST_BYTES:
+    size = estimated_bytes(lookup) if lookup_bytes is None else lookup_bytes
+    if strategy == "auto" and size <= BROADCAST_BYTES:
         hint = "broadcast"
     else:
         hint = "shuffle_hash" if strategy == "shuffle_hash" else "merge"
@@ -93,10 +95,10 @@ def _salt_hot_keys(
     is_hot = hot_key_test(rows, keys)
     if is_hot is None:
         return rows, lookup, list(keys)
-    buckets = 8 * shuffle_partitions(rows.sparkSession)
+    buckets = salt_buckets(rows.sparkSession)
     every_bucket = F.sequence(F.lit(0), F.when(is_hot, buckets - 1).otherwise(0))
     return (
-        rows.withColumn("_salt", F.when(is_hot, salt(buckets)).otherwise(0)),
+        rows.withColumn("_salt", F.when(is_hot, salt(buckets, *rows.columns)).otherwise(0)),
         lookup.withColumn("_salt", F.explode(every_bucket)),
         [*keys, "_salt"],
     )

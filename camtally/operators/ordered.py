@@ -54,7 +54,8 @@ def running(
     aggregate, combine = _RUNNING[how]
     keys = [*groups, "_block"]
     blocked = rows.withColumn("_block", block)
-    earlier = Window.partitionBy(*groups).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = Window.partitionBy(*groups).orderBy("_block")
+    earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         blocked.groupBy(*keys)
         .agg(aggregate(value).alias("_own"))
@@ -107,7 +108,10 @@ def order_statistics(
         .where((F.col("_offset") - F.col("_below")).between(1, F.col("count")))
     )
     return found.groupBy(*groups).agg(
-        *(F.max(F.when(F.col("_statistic") == name, F.col(value))).alias(name) for name in positions)
+        *(
+            F.max(F.when(F.col("_statistic") == name, F.col(value))).alias(name)
+            for name in positions
+        )
     )
 
 

@@ -52,7 +52,8 @@ class Ranking:
             object.__setattr__(self, "dedup_columns", self.group_columns)
         for name in ("group_columns", "dedup_columns", "order_columns"):
             columns = getattr(self, name)
-            object.__setattr__(self, name, (columns,) if isinstance(columns, str) else tuple(columns))
+            as_tuple = (columns,) if isinstance(columns, str) else tuple(columns)
+            object.__setattr__(self, name, as_tuple)
         if self.rank_column in self.group_columns:
             raise ValueError(f"{self.rank_column} cannot be both ranked and grouped by")
 

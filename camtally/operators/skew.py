@@ -86,7 +86,7 @@ def merge_buckets(bucket_counts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def top_ranks_of_buckets(bucket_counts: DataFrame, ranking: Ranking, buckets: int) -> DataFrame:
-    """Merge salted counts and rank them, picking a skewed group's top from `buckets` short lists."""
+    """Merge salted counts and rank them; a skewed group's top comes from several short lists."""
     groups, item = ranking.group_columns, ranking.rank_column
     counts = merge_buckets(bucket_counts, [*groups, item, SKEWED])
     by_item = counts.withColumn(BUCKET, _only_if_skewed(F.pmod(F.hash(item), F.lit(buckets))))

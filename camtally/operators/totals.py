@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from typing import Any
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from camtally.operators.joins import not_seen_in
 from camtally.session import cached
-from camtally.sources.tables import SnapshotTable
-
-UPDATE = "update_no"
+from camtally.sources.tables import Notes, SnapshotTable
 
 
 def merge_totals(
@@ -20,7 +18,7 @@ def merge_totals(
     change: DataFrame,
     keys: Sequence[str],
     greatest: Sequence[str] = (),
-    **notes: Any,
+    notes: Notes | None = None,
 ) -> None:
     """Upsert `change` by `keys`: other columns add up, except those that keep their `greatest`.
 
@@ -36,32 +34,39 @@ def merge_totals(
         if table.partition_by:
             touched = [row[0] for row in change.select(table.partition_by).distinct().collect()]
         change = change.unionByName(table.read(touched))
-    table.overwrite(change.groupBy(*keys).agg(*measures), touched, **notes)
+    table.overwrite(change.groupBy(*keys).agg(*measures), touched, notes=notes)
 
 
 def count_new_rows(
     totals: SnapshotTable,
     ledger: SnapshotTable,
     candidates: DataFrame,
-    counted_before: DataFrame,
+    counted_elsewhere: Sequence[DataFrame],
     id_column: str,
     keys: Sequence[str],
     as_change: Callable[[DataFrame], DataFrame],
 ) -> None:
     """Add to `totals` those `candidates` (one row per id) that have never been counted.
 
-    New rows go to the `ledger`, which is partitioned by `update_no`, and the totals note the last
+    New rows go to the `ledger`, whose partitions number the updates, and the totals note the last
     update that they include. So a repeated run finds nothing new, and a run that stops between
     the two writes is completed by the next.
     """
-    known = counted_before.select(id_column)
-    if ledger.exists:
-        known = known.unionByName(ledger.read().select(id_column))
-    update = ledger.notes.get(UPDATE, 0) + 1
-    with cached(candidates):
-        new_rows = not_seen_in(candidates, known, id_column)
-        ledger.append(new_rows.withColumn(UPDATE, F.lit(update)), **{UPDATE: update})
+    counter = ledger.partition_by
+    update = ledger.notes.get(counter, 0) + 1
+    progress = {counter: update}
+
+    def record(rows: DataFrame) -> None:
+        ledger.append(rows.withColumn(counter, F.lit(update)), notes=progress, regroup=False)
+
+    known = [*counted_elsewhere, ledger.read()] if ledger.exists else counted_elsewhere
+    if known:
+        known_ids = reduce(DataFrame.union, (rows.select(id_column) for rows in known))
+        with cached(candidates):
+            record(not_seen_in(candidates, known_ids, id_column))
+    else:
+        record(candidates)
 
-    pending = range(totals.notes.get(UPDATE, 0) + 1, update + 1)
-    if ledger.folders(pending):
-        merge_totals(totals, as_change(ledger.read(pending)), keys, **{UPDATE: update})
+    pending = range(totals.notes.get(counter, 0) + 1, update + 1)
+    if ledger.folders(pending) or not totals.exists:
+        merge_totals(totals, as_change(ledger.read(pending)), keys, notes=progress)

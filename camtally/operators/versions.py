@@ -54,7 +54,10 @@ def build_history(
         .where("_number > 0")
         .withColumn("_run", run)
         .groupBy(key, value, "_run")
-        .agg(F.min(version).alias("valid_from"), F.get(published, F.max("_number")).alias("valid_to"))
+        .agg(
+            F.min(version).alias("valid_from"),
+            F.get(published, F.max("_number")).alias("valid_to"),
+        )
         .select(key, "valid_from", "valid_to", value)
     )
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from camtally.model import CAMERA, DETECTED, DETECTION, DETECTION_FIELDS, ITEM, LOCATION
 from camtally.operators.components import component_roots
-from camtally.operators.dedup import repeated_keys
 from camtally.operators.joins import look_up, narrow_to_ids
+from camtally.operators.repeats import repeated_keys
 from camtally.sources.workspace import materialize
 
 

@@ -120,7 +120,9 @@ def export_detections(
     sinks = [Sink(f"{folder}/{name.lower()}", name) for name in formats]
     writes = [partial(sink.store, detections) for sink in sinks]
     copies = run_together(detections.sparkSession, *writes)
-    labelled = (copy.withColumn("file_format", F.lit(sink.format)) for sink, copy in zip(sinks, copies))
+    labelled = (
+        copy.withColumn("file_format", F.lit(sink.format)) for sink, copy in zip(sinks, copies)
+    )
     n_nulls = sum(F.count_if(F.isnull(name)) for name in (LOCATION, CAMERA, DETECTION, DETECTED))
     return (
         reduce(DataFrame.unionByName, labelled)

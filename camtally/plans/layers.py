@@ -78,7 +78,7 @@ class Layers:
         with cached(first_valid_deliveries(arrived)) as firsts:
             new = not_seen_in(firsts, table.read(), DETECTION) if table.exists else firsts
             rows = enriched_rows(with_location_name(new, locations), refresh_no)
-            table.append(rows, read_up_to=up_to.isoformat(), refresh_no=refresh_no)
+            table.append(rows, notes={"read_up_to": up_to.isoformat(), REFRESH: refresh_no})
 
 
 def replay_raw(

@@ -19,6 +19,7 @@ from camtally.model import (
     UNKNOWN_LOCATION,
     VERSION,
 )
+from camtally.operators.hot_keys import salt
 from camtally.operators.joins import latest_per_key, look_up
 from camtally.operators.ranking import count_rows
 from camtally.operators.versions import (
@@ -28,6 +29,7 @@ from camtally.operators.versions import (
     version_times,
 )
 from camtally.plans.common import location_names, unique_detections, with_location_name
+from camtally.session import shuffle_partitions
 from camtally.sources.tables import SnapshotTable
 from camtally.sources.workspace import materialize
 
@@ -54,9 +56,10 @@ def with_name_as_of(
 ) -> DataFrame:
     """Add the version in force at each row's `moment`, and the name that this version gives."""
     entries = versions.where(F.col(VERSION).isin(list(times)))
-    names = latest_per_key(entries.select(ENTRY, VERSION, LOCATION, NAME), [VERSION, LOCATION], ENTRY)
+    keys = [VERSION, LOCATION]
+    names = latest_per_key(entries.select(ENTRY, *keys, NAME), keys, ENTRY)
     dated = rows.withColumn(VERSION, version_in_force(times, moment))
-    return look_up(dated, names, [VERSION, LOCATION], {NAME: UNKNOWN_LOCATION})
+    return look_up(dated, names, keys, {NAME: UNKNOWN_LOCATION})
 
 
 def names_at_detection_time(detections: DataFrame, versions: DataFrame) -> DataFrame:
@@ -91,7 +94,7 @@ class LocationHistory:
 
     def _store(self, history: DataFrame, newest: datetime | None) -> None:
         rows = history.withColumn("is_current", F.isnull("valid_to"))
-        self.table.overwrite(rows, newest_version=newest and newest.isoformat())
+        self.table.overwrite(rows, notes={"newest_version": newest and newest.isoformat()})
 
 
 class NamedDetections:
@@ -102,17 +105,29 @@ class NamedDetections:
     """
 
     _BUCKET = "location_bucket"
+    _PARTS = 8
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = SnapshotTable(spark, path, partition_by=self._BUCKET)
 
     def load(
-        self, detections: DataFrame, versions: DataFrame, published: datetime, buckets: int
+        self,
+        detections: DataFrame,
+        versions: DataFrame,
+        published: datetime,
+        buckets: int | None = None,
     ) -> None:
-        """Store all detections, named by the version published at that time."""
+        """Store all detections, named by the version published at that time.
+
+        By default there are as many buckets as the session has shuffle partitions.
+        """
         named = with_location_name(detections, _one_version(versions, published))
+        buckets = buckets or shuffle_partitions(self.table.spark)
         bucket = F.pmod(F.xxhash64(LOCATION), F.lit(buckets))
-        self.table.overwrite(named.withColumn(self._BUCKET, bucket))
+        # A hot location makes its bucket hot, so every bucket is written in several parts.
+        parts = named.withColumns({self._BUCKET: bucket, "part": salt(self._PARTS, DETECTION)})
+        gathered = parts.hint("rebalance", self._BUCKET, "part").drop("part")
+        self.table.overwrite(gathered, regroup=False)
 
     def restore(self, versions: DataFrame, published: datetime) -> DataFrame:
         """Rename the stored rows by another version; return the locations whose name changed."""
@@ -126,7 +141,7 @@ class NamedDetections:
         if buckets:
             rows = self.table.read(buckets)
             renamed = with_location_name(rows.drop(NAME), entries).select(*rows.columns)
-            self.table.overwrite(renamed, buckets)
+            self.table.overwrite(renamed, buckets, regroup=False)
         return changes.select(LOCATION, "name_before", F.col(NAME).alias("name_after"), "n_rows")
 
 

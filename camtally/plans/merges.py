@@ -7,8 +7,8 @@ from camtally.functions.detections import event_date, event_hour, is_late, is_on
 from camtally.model import ALLOWED_LATENESS_S, DETECTED, DETECTION, DETECTION_FIELDS, LOCATION
 from camtally.operators.dedup import keep_first_counted
 from camtally.operators.joins import not_seen_in
-from camtally.operators.ranking import COUNT, count_rows
-from camtally.operators.totals import UPDATE, count_new_rows
+from camtally.operators.ranking import COUNT
+from camtally.operators.totals import count_new_rows
 from camtally.plans.common import first_deliveries, first_valid_deliveries, unique_detections
 from camtally.session import cached, run_together
 from camtally.sources.tables import SnapshotTable
@@ -28,58 +28,50 @@ class UniqueDetections:
 
     def load(self, archive: DataFrame) -> None:
         rows = unique_detections(archive).withColumn(ACTION, F.lit("unchanged"))
-        self.table.overwrite(_with_condition(rows))
+        self.table.overwrite(_with_condition(rows), regroup=False)
 
     def merge(self, feed: DataFrame) -> None:
         """Insert the feed's new ids, and replace damaged rows by the id's first valid delivery."""
-        damaged = self.table.read(["damaged"]).withColumn("is_stored", F.lit(True))
+        damaged = self.table.read(["damaged"]).drop("condition")
         with cached(first_valid_deliveries(feed).select(*DETECTION_FIELDS)) as source:
             wanted = not_seen_in(source, self.table.read(["valid"]), DETECTION)
             offered = wanted.withColumns({ACTION: F.lit("inserted"), "is_stored": F.lit(False)})
-            winners = keep_first_counted(offered.unionByName(damaged.drop("condition")), [DETECTION], ["is_stored"])
+            rivals = offered.unionByName(damaged.withColumn("is_stored", F.lit(True)))
+            winners = keep_first_counted(rivals, [DETECTION], ["is_stored"])
             action = F.when(F.col("n_records") > 1, "updated").otherwise(F.col(ACTION))
             merged = winners.select(*DETECTION_FIELDS, action.alias(ACTION))
-            self.table.overwrite(_with_condition(merged), partitions=["damaged"])
+            self.table.overwrite(_with_condition(merged), ["damaged"], regroup=False)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("condition")
 
 
 class CorrectedHourlyCounts:
-    """Hourly counts per location as the stream made them, and their repair from late rows."""
+    """Hourly counts per location as the stream makes them, and their repair from late rows.
 
-    _KEYS = ("hour_start", LOCATION, "event_date")
+    Counted detections are kept in two ledgers, `on_time` and `recovered`. An id enters only one
+    of them, so both steps can be run again and again on a growing feed.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.counts = SnapshotTable(spark, f"{folder}/counts", partition_by="event_date")
-        self.on_time = SnapshotTable(spark, f"{folder}/on_time")
         self.late = SnapshotTable(spark, f"{folder}/late")
-        self.recovered = SnapshotTable(spark, f"{folder}/recovered", partition_by=UPDATE)
+        self.on_time = SnapshotTable(spark, f"{folder}/on_time", partition_by="load_no")
+        self.recovered = SnapshotTable(spark, f"{folder}/recovered", partition_by="merge_no")
 
     def load(self, feed: DataFrame, allowed_s: int = ALLOWED_LATENESS_S) -> None:
-        """Store the on-time detections with their counts, and set the late rows aside."""
-        if self.counts.exists:
-            raise FileExistsError(f"{self.counts.path} has been loaded already")
-        on_time = first_deliveries(feed.where(is_on_time(allowed_s)))
+        """Count the feed's on-time detections, and store its late rows for the next merge."""
+        on_time = feed.where(is_on_time(allowed_s))
         run_together(
             self.spark,
-            lambda: self.on_time.overwrite(on_time.select(DETECTION, LOCATION, DETECTED)),
+            lambda: self._count(on_time, "n_on_time", self.on_time, other_ledger=self.recovered),
             lambda: self.late.overwrite(feed.where(is_late(allowed_s))),
         )
-        self.counts.overwrite(_hourly(self.on_time.read(), "n_on_time", zero="n_recovered"))
 
     def merge_late_rows(self) -> None:
         """Count each id that only ever came late, rewriting just the dates that it falls on."""
-        count_new_rows(
-            totals=self.counts,
-            ledger=self.recovered,
-            candidates=first_deliveries(self.late.read()).select(DETECTION, LOCATION, DETECTED),
-            counted_before=self.on_time.read(),
-            id_column=DETECTION,
-            keys=self._KEYS,
-            as_change=lambda rows: _hourly(rows, "n_recovered", zero="n_on_time"),
-        )
+        self._count(self.late.read(), "n_recovered", self.recovered, other_ledger=self.on_time)
 
     def read(self) -> DataFrame:
         on_time, recovered = F.col("n_on_time"), F.col("n_recovered")
@@ -93,11 +85,23 @@ class CorrectedHourlyCounts:
             action.otherwise("updated").alias(ACTION),
         )
 
+    def _count(
+        self, rows: DataFrame, column: str, ledger: SnapshotTable, other_ledger: SnapshotTable
+    ) -> None:
+        adds = [
+            F.lit(int(name == column)).cast("long").alias(name)
+            for name in ("n_on_time", "n_recovered")
+        ]
+        count_new_rows(
+            totals=self.counts,
+            ledger=ledger,
+            candidates=first_deliveries(rows).select(DETECTION, LOCATION, DETECTED),
+            counted_elsewhere=[other_ledger.read()] if other_ledger.exists else [],
+            id_column=DETECTION,
+            keys=["hour_start", LOCATION, "event_date"],
+            as_change=lambda new: new.select(event_hour(), LOCATION, event_date(), *adds),
+        )
+
 
 def _with_condition(rows: DataFrame) -> DataFrame:
     return rows.withColumn("condition", F.when(is_valid(), "valid").otherwise("damaged"))
-
-
-def _hourly(rows: DataFrame, count: str, zero: str) -> DataFrame:
-    counts = count_rows(rows, [event_hour(), LOCATION, event_date()], count)
-    return counts.withColumn(zero, F.lit(0).cast("long"))

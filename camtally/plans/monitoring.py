@@ -28,7 +28,12 @@ from camtally.model import (
     LOCATION,
     PUBLISHED,
 )
-from camtally.operators.ordered import order_statistics, range_number, running, upper_median_position
+from camtally.operators.ordered import (
+    order_statistics,
+    range_number,
+    running,
+    upper_median_position,
+)
 from camtally.operators.ranking import count_rows
 from camtally.plans.common import first_deliveries
 from camtally.session import shuffle_partitions
@@ -94,6 +99,7 @@ def backlog(feed: DataFrame) -> DataFrame:
     """
     published, ingested = (floor_to(F.unix_seconds(name), MINUTE) for name in (PUBLISHED, INGESTED))
     leaves, minute = F.col("leaves") == 1, F.col("minute")
+    change = F.when(F.isnull("waiting_since"), 0).when(leaves, -1).otherwise(1)
     minutes = (
         feed.select(
             F.posexplode(F.array(published, ingested)).alias("leaves", "minute"),
@@ -103,7 +109,7 @@ def backlog(feed: DataFrame) -> DataFrame:
         .agg(
             F.count_if(~leaves).alias("n_published"),
             F.count_if(leaves).alias("n_ingested"),
-            F.sum(F.when(F.isnull("waiting_since"), 0).when(leaves, -1).otherwise(1)).alias("change"),
+            F.sum(change).alias("change"),
             F.min(F.when(leaves, F.col("waiting_since"))).alias("oldest_leaving"),
         )
     )
@@ -251,9 +257,10 @@ def location_day_coverage(feed: DataFrame, locations: DataFrame) -> DataFrame:
     )
     counts = count_rows(feed, [LOCATION, ingest_date()], "n")
     active_day = F.when(F.isnotnull("n"), F.col(date))
+    days_so_far = Window.partitionBy(LOCATION).orderBy(date)
     return grid.join(counts, [LOCATION, date], "left").select(
         LOCATION,
         date,
         F.zeroifnull("n").alias("n_deliveries"),
-        F.max(active_day).over(Window.partitionBy(LOCATION).orderBy(date)).alias("last_active_date"),
+        F.max(active_day).over(days_so_far).alias("last_active_date"),
     )

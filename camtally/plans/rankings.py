@@ -25,7 +25,8 @@ def top_items_per_camera(
     detections: DataFrame, locations: DataFrame, top_x: int = TOP_X
 ) -> DataFrame:
     """The top items of each camera at each location; a camera that moved has several lists."""
-    ranked = top_items(detections, Ranking([LOCATION, CAMERA], ITEM, [DETECTION], EVENT_ORDER, top_x))
+    ranking = Ranking([LOCATION, CAMERA], ITEM, [DETECTION], EVENT_ORDER, top_x)
+    ranked = top_items(detections, ranking)
     return with_location_name(ranked, locations).select(LOCATION, CAMERA, NAME, RANK, ITEM, COUNT)
 
 

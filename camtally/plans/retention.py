@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,20 +41,29 @@ def compact(table: SnapshotTable, min_folders: int = 2) -> list[str]:
     """Rewrite the partitions that many small appends have scattered; return which they were."""
     scattered = [name for name in table.partitions() if len(table.folders([name])) >= min_folders]
     if scattered:
-        table.overwrite(table.read(scattered), scattered)
+        rows = table.read(scattered)
+        table.overwrite(rows if table.partition_by else rows.hint("rebalance"), scattered)
     return scattered
 
 
 class TieredDetections:
-    """Detections in `hot`, `cold` and `undated` folders, which may use different storage classes."""
+    """Detections in `hot`, `cold` and `undated` folders, which may differ in storage class.
+
+    Any table that is partitioned by `event_date`, such as the processed one, can serve as `hot`.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str, hot_days: int = HOT_DAYS, cold_days: int = COLD_DAYS
+        self,
+        spark: SparkSession,
+        folder: str,
+        hot: SnapshotTable | None = None,
+        hot_days: int = HOT_DAYS,
+        cold_days: int = COLD_DAYS,
     ):
         self.spark = spark
         self.hot_days = hot_days
         self.cold_days = cold_days
-        self.hot = SnapshotTable(spark, f"{folder}/hot", "event_date")
+        self.hot = hot or SnapshotTable(spark, f"{folder}/hot", "event_date")
         self.cold = SnapshotTable(spark, f"{folder}/cold", "event_date")
         self.undated = SnapshotTable(spark, f"{folder}/undated")
 
@@ -78,7 +88,8 @@ class TieredDetections:
             table.drop(older(table, self.cold_days))
         cooling = older(self.hot, self.hot_days)
         if cooling:
-            self.cold.append(self.hot.read(cooling), taken_from_hot=self.hot.folders(cooling))
+            taken = {"taken_from_hot": self.hot.folders(cooling)}
+            self.cold.append(self.hot.read(cooling), notes=taken, regroup=False)
             self._finish_move()
         self.hot.vacuum()
         self.cold.vacuum()
@@ -87,8 +98,8 @@ class TieredDetections:
     def read(self) -> DataFrame:
         """All stored rows, each once, even while a move between tiers is unfinished."""
         still_hot = set(self.hot.folders()) - self._taken_by_cold()
-        rows = self.hot.read_folders(still_hot).unionByName(self.undated.read())
-        return rows.unionByName(self.cold.read()) if self.cold.exists else rows
+        others = [table.read() for table in (self.cold, self.undated) if table.exists]
+        return reduce(DataFrame.unionByName, others, self.hot.read_folders(still_hot))
 
     def _taken_by_cold(self) -> set[str]:
         return set(self.cold.notes.get("taken_from_hot", ())) & set(self.hot.folders())

@@ -11,7 +11,7 @@ from camtally.functions.clock import midnight
 from camtally.functions.detections import event_date
 from camtally.model import DETECTED, DETECTION, ITEM, LOCATION, TOP_X
 from camtally.operators.ranking import COUNT, count_rows, top_ranks
-from camtally.operators.totals import UPDATE, count_new_rows
+from camtally.operators.totals import count_new_rows
 from camtally.plans.common import dated_detections, first_deliveries, unique_detections
 from camtally.sources.files import one_of
 from camtally.sources.tables import SnapshotTable
@@ -52,7 +52,7 @@ class IncrementalRanking:
     def __init__(self, spark: SparkSession, folder: str, top_x: int = TOP_X):
         self.top_x = top_x
         self.counts = SnapshotTable(spark, f"{folder}/counts")
-        self.added = SnapshotTable(spark, f"{folder}/added", partition_by=UPDATE)
+        self.added = SnapshotTable(spark, f"{folder}/added", partition_by="update_no")
         self.ranking = SnapshotTable(spark, f"{folder}/ranking")
 
     def start_from(self, archive: DataFrame) -> None:
@@ -68,9 +68,13 @@ class IncrementalRanking:
             totals=self.counts,
             ledger=self.added,
             candidates=delivered.select(DETECTION, LOCATION, ITEM),
-            counted_before=archive,
+            counted_elsewhere=[archive],
             id_column=DETECTION,
             keys=[LOCATION, ITEM],
-            as_change=lambda new: count_rows(new, [LOCATION, ITEM]).withColumn("n_new", F.col(COUNT)),
+            as_change=_new_counts,
         )
         self.ranking.overwrite(top_ranks(self.counts.read(), [LOCATION], ITEM, self.top_x))
+
+
+def _new_counts(rows: DataFrame) -> DataFrame:
+    return count_rows(rows, [LOCATION, ITEM]).withColumn("n_new", F.col(COUNT))

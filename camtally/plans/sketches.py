@@ -23,7 +23,7 @@ def estimated_top_items(detections: DataFrame, top_x: int = TOP_X) -> DataFrame:
     """Each location's most reported items, in fixed memory however many labels occur."""
     top = F.expr(f"approx_top_k({ITEM}, {top_x}, {max(top_x, TRACKED_ITEMS)})")
     in_rank_order = F.sort_array(
-        F.transform("top", lambda entry: F.struct((-entry["count"]).alias("negated"), entry["item"]))
+        F.transform("top", lambda top: F.struct((-top["count"]).alias("negated"), top["item"]))
     )
     return (
         detections.where(F.isnotnull(ITEM))
@@ -62,7 +62,7 @@ def daily_sketches(detections: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n_rows"),
             F.hll_sketch_agg(DETECTION, HLL_BITS).alias("ids"),
-            # The sketch ignores empty text, which is a label like any other; its hash is not ignored.
+            # The sketch would ignore empty text, which is a label too, so it is given hashes.
             F.hll_sketch_agg(F.when(F.isnotnull(ITEM), F.xxhash64(ITEM)), HLL_BITS).alias("items"),
         )
     )
@@ -85,7 +85,7 @@ class ArchiveScreen:
 
     def build(self, archive: DataFrame) -> None:
         blocks = blocks_for(archive.count())
-        self.table.overwrite(build_filter(archive, DETECTION, blocks), blocks=blocks)
+        self.table.overwrite(build_filter(archive, DETECTION, blocks), notes={"blocks": blocks})
 
     def screen(self, feed: DataFrame) -> DataFrame:
         """Each delivered id with `maybe_seen`, which is false only if the archive lacks it."""

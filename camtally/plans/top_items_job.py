@@ -95,5 +95,6 @@ def _rank(tally: DataFrame, config: JobConfig) -> DataFrame:
 def _name(ranked: DataFrame, locations: DataFrame, config: JobConfig) -> DataFrame:
     lookup = config.lookup
     entered = lookup.order_column or POSITION
-    names = latest_per_key(locations.select(lookup.key, lookup.name, entered), [lookup.key], entered)
+    entries = locations.select(lookup.key, lookup.name, entered)
+    names = latest_per_key(entries, [lookup.key], entered)
     return look_up(ranked, names, [lookup.key], {lookup.name: UNKNOWN_LOCATION}, lookup.strategy)

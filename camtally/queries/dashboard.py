@@ -13,7 +13,8 @@ from camtally.sources.workspace import new_folder
 def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All panels from one pass over the feed, published together so that their totals agree."""
     data = DataFolder(spark, data_dir)
-    return dashboard.refresh_panels(data.feed(), data.locations(), new_folder(spark, "panels")).read()
+    panels = dashboard.refresh_panels(data.feed(), data.locations(), new_folder(spark, "panels"))
+    return panels.read()
 
 
 def hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

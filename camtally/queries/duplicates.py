@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from camtally.model import DETECTION, EVENT_ORDER
-from camtally.operators.dedup import conflict_report, flag_first
+from camtally.operators.dedup import flag_first
+from camtally.operators.repeats import conflict_report
 from camtally.plans import common, duplicates
 from camtally.sources.dataset import DataFolder
 

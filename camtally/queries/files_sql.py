@@ -32,7 +32,8 @@ FROM (SELECT *, CASE
           WHEN line_text IS NULL OR trim(line_text, ' ') = '' THEN 'blank'
           WHEN len(f) <> 5 OR is_open THEN 'field_count'
           WHEN list_count(f) < 5 THEN 'null_field'
-          WHEN list_bool_or([NOT regexp_full_match(x, '[+-]?[0-9]+') OR TRY_CAST(x AS BIGINT) IS NULL
+          WHEN list_bool_or([NOT regexp_full_match(x, '[+-]?[0-9]+')
+                             OR TRY_CAST(x AS BIGINT) IS NULL
                              FOR x IN [f[1], f[2], f[3], f[5]]]) THEN 'bad_number'
           ELSE 'ok' END AS status
       FROM {_CSV_FIELDS})

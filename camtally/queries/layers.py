@@ -24,7 +24,7 @@ def processed_layer_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enriched_layer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enriched table after three refreshes, each adding only what has arrived since the last."""
+    """The enriched table after three refreshes, each adding only what has newly arrived."""
     data, layers = DataFolder(spark, data_dir), Layers(spark, new_folder(spark, "layers"))
     feed, locations = data.feed(), data.locations()
     _, newest = time_span(feed, INGESTED)
@@ -60,7 +60,7 @@ def processed_layer_retention(
 
 
 def archive_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's unique detections after the feed has added new ids and repaired damaged rows."""
+    """The archive's unique detections after the feed has added ids and repaired damaged rows."""
     data = DataFolder(spark, data_dir)
     stored = UniqueDetections(spark, new_folder(spark, "unique-detections"))
     stored.load(data.detections())

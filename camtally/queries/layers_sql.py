@@ -31,7 +31,8 @@ FROM (SELECT *, (SELECT max(epoch_us(ingested_at)) FROM detection_feed) - epoch_
 REPLAYED_TABLE = f"""
 SELECT geographical_location_oid, video_camera_oid, detection_oid,
        CASE WHEN replayed THEN translate(trim(item_name, ' '),
-           'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') ELSE item_name END AS item_name,
+           'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+           ELSE item_name END AS item_name,
        timestamp_detected, replayed
 FROM (SELECT *, {INGEST_DATE} >= (SELECT max({INGEST_DATE}) - 6 FROM detection_feed) AS replayed
       FROM {FIRST_VALID})

@@ -6,7 +6,6 @@ from camtally.model import LOCATION, VERSION
 from camtally.operators.versions import version_times
 from camtally.plans import locations
 from camtally.plans.common import location_names, with_location_name
-from camtally.session import shuffle_partitions
 from camtally.sources.dataset import DataFolder
 from camtally.sources.workspace import new_folder
 
@@ -45,7 +44,7 @@ def enrich_as_of_detection_time(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def location_version_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history of location names, with the newest version merged into the stored earlier ones."""
+    """The history of location names, with the newest version merged into the stored ones."""
     versions = DataFolder(spark, data_dir).location_versions()
     times = version_times(versions, VERSION)
     history = locations.LocationHistory(spark, new_folder(spark, "location-history"))
@@ -64,5 +63,5 @@ def location_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
         columns = f"{LOCATION} bigint, name_before string, name_after string, n_rows bigint"
         return spark.createDataFrame([], columns)
     stored = locations.NamedDetections(spark, new_folder(spark, "named-detections"))
-    stored.load(data.detections(), versions, times[-1], buckets=shuffle_partitions(spark))
+    stored.load(data.detections(), versions, times[-1])
     return stored.restore(versions, times[-2])

@@ -36,7 +36,8 @@ states AS (
     LEFT JOIN entries e ON e.id IS NOT DISTINCT FROM i.id AND e.published = v.published),
 changes AS (
     SELECT * FROM states WINDOW w AS (PARTITION BY id ORDER BY published)
-    QUALIFY is_listed IS DISTINCT FROM lag(is_listed) OVER w OR name IS DISTINCT FROM lag(name) OVER w)
+    QUALIFY is_listed IS DISTINCT FROM lag(is_listed) OVER w
+         OR name IS DISTINCT FROM lag(name) OVER w)
 SELECT id AS geographical_location_oid, published AS valid_from,
        lead(published) OVER w AS valid_to, name AS geographical_location,
        lead(published) OVER w IS NULL AS is_current
@@ -45,7 +46,8 @@ FROM changes WINDOW w AS (PARTITION BY id ORDER BY published) QUALIFY is_listed
 
 
 def _names_by(age: int) -> str:
-    version = f"(FROM location_versions QUALIFY dense_rank() OVER (ORDER BY version_at DESC) = {age})"
+    version = f"""(FROM location_versions
+        QUALIFY dense_rank() OVER (ORDER BY version_at DESC) = {age})"""
     counts = "(SELECT geographical_location_oid, count(*) AS n_rows FROM detections GROUP BY ALL)"
     return named(counts, version)
 

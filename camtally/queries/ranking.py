@@ -44,7 +44,7 @@ def top_items_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_items_quality_gated_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine bad input rows, rank the rest, and publish only a ranking that passes its checks."""
+    """Quarantine bad input rows, rank the rest, and publish only what passes its checks."""
     data = DataFolder(spark, data_dir)
     gate = QualityGate(spark, new_folder(spark, "gated-ranking"))
     return gate.run(data.as_stored("detections"), data.as_stored("locations"))

@@ -3,7 +3,8 @@
 from camtally.queries.common_sql import UNIQUE
 
 SKEW_PROFILE = f"""
-WITH counts AS (SELECT geographical_location_oid, count(*) AS n_detections FROM {UNIQUE} GROUP BY ALL)
+WITH counts AS (
+    SELECT geographical_location_oid, count(*) AS n_detections FROM {UNIQUE} GROUP BY ALL)
 SELECT *, n_detections / sum(n_detections) OVER () AS share,
        (SELECT list_sort(list(n_detections))[count(*) // 2 + 1] FROM counts) AS median_count,
        n_detections > 3 * (SELECT list_sort(list(n_detections))[count(*) // 2 + 1] FROM counts)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from camtally.model import (
+    BUS_RETENTION_S,
     DELIVERY,
     DETECTION,
     DETECTION_FIELDS,
@@ -17,7 +18,7 @@ from camtally.plans.layers import REFRESH
 from camtally.sources.dataset import DataFolder
 from camtally.sources.workspace import new_folder
 from camtally.streaming import counts, landing
-from camtally.streaming.health import health_report, with_latency_probe
+from camtally.streaming.health import HealthMonitor, health_report
 from camtally.streaming.playback import Playback
 
 
@@ -53,7 +54,7 @@ def stream_watermark_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_bounded_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time detections in bounded state: an id comes again only after seven days or more."""
     folder = new_folder(spark, "unique-stream")
-    job = landing.UniqueDetectionStream(spark, folder, horizon=landing.BUS_RETENTION)
+    job = landing.UniqueDetectionStream(spark, folder, horizon_s=BUS_RETENTION_S)
     Playback(DataFolder(spark, data_dir).feed()).run(job)
     return job.detections.read()
 
@@ -114,5 +115,6 @@ def stream_live_health(spark: SparkSession, data_dir: str) -> DataFrame:
     job = counts.LocationCounts(spark, new_folder(spark, "location-counts"))
     playback = Playback(DataFolder(spark, data_dir).feed())
     stream = playback.stream.withColumn("landed_at", F.col("_metadata.file_modification_time"))
-    query = playback.run(job, with_latency_probe(stream, "landed_at"))
-    return health_report(job, query)
+    with HealthMonitor(job) as monitor:
+        playback.run(job, monitor.probe(stream, "landed_at"))
+    return health_report(spark, job.folder)

@@ -9,6 +9,7 @@ from camtally.queries.common_sql import (
     FIRST_ON_TIME,
     INGEST_DATE,
     INGESTED,
+    IS_ON_TIME,
     PUBLISHED,
     named,
     named_as_of,
@@ -28,6 +29,14 @@ FROM detection_feed
 
 ON_TIME_DETECTIONS = f"SELECT {FIELDS} FROM {FIRST_ON_TIME}"
 
+ON_TIME_DETECTIONS_BY_HORIZON = f"""
+SELECT {FIELDS}, {INGESTED} AS ingested_at
+FROM (SELECT *, floor(epoch(ingested_at) / (7 * 86400)) AS period_no
+      FROM detection_feed WHERE {IS_ON_TIME})
+QUALIFY (period_no - lag(period_no) OVER (
+    PARTITION BY detection_oid ORDER BY ingested_at, delivery_id) <= 1) IS NOT TRUE
+"""
+
 NAMES_AT_ARRIVAL = f"""
 SELECT delivery_id, detection_oid, geographical_location_oid, version_at, geographical_location
 FROM {named_as_of("detection_feed", "epoch_us(ingested_at)")}

@@ -30,5 +30,8 @@ def restore_json_files(messages: DataFrame, path: str) -> Source:
 
     Line breaks become tabs, which JSON allows and forbids in exactly the same places.
     """
-    messages.select(F.translate("payload", "\r\n", "\t\t")).write.text(path)
+    line = F.col("payload")
+    for line_break in "\r\n":
+        line = F.replace(line, F.lit(line_break), F.lit("\t"))
+    messages.select(line).write.text(path)
     return Source(path, "json")

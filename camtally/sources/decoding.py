@@ -70,24 +70,14 @@ def decode_json(payloads: DataFrame, text: str, schema: T.StructType) -> DataFra
     `missing_field` and `wrong_type`.
     """
     shape = T.StructType([T.StructField(name, T.VariantType()) for name in schema.names])
-    payload, members, kinds = F.col(text), F.col("_members"), F.col("_kinds")
-    parsed = _evaluate_once(
-        parse_json_objects(payloads, text, shape, "_members"),
-        "_kinds",
-        F.struct(*(json_kind(members[name]).alias(name) for name in schema.names)),
-    )
-    values = {
-        field.name: F.when(
-            kinds[field.name].isin(_kinds_for(field.dataType)),
-            members[field.name].try_cast(field.dataType),
-        )
-        for field in schema
-    }
+    payload, members = F.col(text), F.col("_members")
+    parsed = parse_json_objects(payloads, text, shape, "_members")
+    values = {field.name: _json_value(members[field.name], field.dataType) for field in schema}
     rules = {
         "empty": payload.isNull() | (payload == ""),
         "not_object": members.isNull(),
         "missing_field": any_of(
-            kinds[name].isNull() | (kinds[name] == "null") for name in schema.names
+            members[name].isNull() | F.is_variant_null(members[name]) for name in schema.names
         ),
     }
     return _with_verdict(parsed, payloads.columns, values, rules, "wrong_type")
@@ -97,7 +87,8 @@ def parse_json_objects(payloads: DataFrame, text: str, shape: T.DataType, name:
     """Add column `name`: the payload as `shape`, or null unless it is exactly one JSON object.
 
     The parser stops after the first value, so the payload is read once inside braces and once
-    inside brackets. No trailing text can be well-formed in both.
+    inside brackets. No trailing text can be well-formed in both. The usual flat object, whose only
+    closing brace is its last character, has no room for any and is read just once.
     """
     payload, wrapped = F.col(text), F.col("_wrapped")
     in_braces = F.from_json(
@@ -106,7 +97,8 @@ def parse_json_objects(payloads: DataFrame, text: str, shape: T.DataType, name:
         _STRICT_JSON,
     )
     is_one_value = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
-    whole = F.when(wrapped["_broken"].isNull() & is_one_value, wrapped["value"])
+    is_flat = payload.startswith("{") & (F.instr(payload, "}") == F.length(payload))
+    whole = F.when(wrapped["_broken"].isNull() & (is_flat | is_one_value), wrapped["value"])
     parsed = _evaluate_once(payloads, "_wrapped", in_braces)
     return _evaluate_once(parsed, name, whole).drop("_wrapped")
 
@@ -118,12 +110,16 @@ def json_kind(value: Column) -> Column:
     return F.try_element_at(F.expr(f"map({pairs})"), sql_type)
 
 
-def _kinds_for(data_type: T.DataType) -> list[str]:
-    if isinstance(data_type, T.IntegralType):
-        return ["integer"]
-    if isinstance(data_type, T.FractionalType):
-        return ["integer", "number"]
-    return ["boolean"] if isinstance(data_type, T.BooleanType) else ["string"]
+def _json_value(value: Column, target: T.DataType) -> Column:
+    """A parsed JSON value as `target`, or null if it is of another kind."""
+    found = F.schema_of_variant(value)
+    if isinstance(target, T.IntegralType):
+        fits = found == "BIGINT"
+    elif isinstance(target, T.FractionalType):
+        fits = json_kind(value).isin("integer", "number")
+    else:
+        fits = found == ("BOOLEAN" if isinstance(target, T.BooleanType) else "STRING")
+    return F.when(fits, value.try_cast(target))
 
 
 def _with_verdict(

@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any
@@ -29,6 +29,8 @@ from camtally.sources.storage import Storage
 # How long replaced files stay in place for readers that began before the change.
 READER_GRACE_S = 3_600
 
+Notes = Mapping[str, Any]
+
 
 class WriteConflict(RuntimeError):
     """Another writer changed the same folders or notes first."""
@@ -40,7 +42,7 @@ class Snapshot:
 
     schema: dict[str, Any] | None = None
     folders: Sequence[str] = ()
-    notes: dict[str, Any] = field(default_factory=dict)
+    notes: Notes = field(default_factory=dict)
     version: int = 0
 
 
@@ -104,14 +106,20 @@ class SnapshotTable:
             raise FileNotFoundError(f"No table has been published at {self.path}")
         return self.read_draft(Snapshot(self._current.schema, sorted(folders)))
 
-    def append(self, rows: DataFrame, **notes: Any) -> None:
-        self.publish(self.draft(rows), (), **notes)
+    def append(self, rows: DataFrame, *, notes: Notes | None = None, regroup: bool = True) -> None:
+        """Add `rows` without touching any stored file."""
+        self.publish(self.draft(rows, regroup), (), notes)
 
     def overwrite(
-        self, rows: DataFrame, partitions: Iterable[Any] | None = None, **notes: Any
+        self,
+        rows: DataFrame,
+        partitions: Iterable[Any] | None = None,
+        *,
+        notes: Notes | None = None,
+        regroup: bool = True,
     ) -> None:
         """Remove the given partitions, or all, and add `rows` in the same step."""
-        self.publish(self.draft(rows), self.folders(partitions), **notes)
+        self.publish(self.draft(rows, regroup), self.folders(partitions), notes)
 
     def drop(self, partitions: Iterable[Any]) -> None:
         """Remove whole partitions without reading or writing any rows."""
@@ -121,16 +129,19 @@ class SnapshotTable:
         if folders:
             self.publish(Snapshot(self._current.schema), folders)
 
-    def draft(self, rows: DataFrame) -> Snapshot:
-        """Write rows that no reader sees until they are published."""
+    def draft(self, rows: DataFrame, regroup: bool = True) -> Snapshot:
+        """Write rows that no reader sees until they are published.
+
+        `regroup` shuffles each partition into few files. Switch it off where every task holds
+        only a few partitions as it is.
+        """
         folder = f"write={uuid.uuid4().hex}"
-        writer = self._lay_out(rows).write
+        writer = self._lay_out(rows, regroup).write
         if self.partition_by:
             writer.partitionBy(self.partition_by).parquet(self._storage.url(folder))
-            folders = [f"{folder}/{name}" for name in self._storage.children(folder) if "=" in name]
         else:
             writer.parquet(self._storage.url(folder))
-            folders = [folder]
+        folders = self._data_folders(folder)
         self._made_here.update(folders)
         return Snapshot(rows.schema.jsonValue(), folders)
 
@@ -139,9 +150,11 @@ class SnapshotTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(self._storage.url, draft.folders)).select(*schema.names)
 
-    def publish(self, draft: Snapshot, replacing: Iterable[str], **notes: Any) -> None:
+    def publish(
+        self, draft: Snapshot, replacing: Iterable[str], notes: Notes | None = None
+    ) -> None:
         """Swap the folders in `replacing` for the draft, on top of what others have published."""
-        replaced = set(replacing)
+        replaced, notes = set(replacing), notes or {}
         while True:
             latest = self._latest()
             overtaken = any(latest.notes.get(key) != self._current.notes.get(key) for key in notes)
@@ -174,19 +187,23 @@ class SnapshotTable:
 
         They come from earlier runs or from writes that are unfinished, perhaps still running.
         """
-        found = [name for name in self._storage.children() if name.startswith("write=")]
-        if self.partition_by:
-            children = self._storage.children
-            found = [f"{top}/{name}" for top in found for name in children(top) if "=" in name]
+        writes = [name for name in self._storage.children() if name.startswith("write=")]
+        found = [folder for write in writes for folder in self._data_folders(write)]
         live = set(self._latest().folders)
         return [self._storage.url(folder) for folder in found if folder not in live]
 
-    def _lay_out(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition into few files; both shuffles split a partition that is hot."""
+    def _data_folders(self, write: str) -> list[str]:
+        if not self.partition_by:
+            return [write]
+        return [f"{write}/{name}" for name in self._storage.children(write) if "=" in name]
+
+    def _lay_out(self, rows: DataFrame, regroup: bool) -> DataFrame:
+        """Both shuffles split a hot partition: by ranges of the order, or by measured size."""
         order = [name for name in (self.partition_by, *self.cluster_by) if name]
         if self.cluster_by:
-            return rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        return rows.hint("rebalance", *order) if order else rows
+            ranged = rows.repartitionByRange(*order) if regroup else rows
+            return ranged.sortWithinPartitions(*order)
+        return rows.hint("rebalance", *order) if regroup and order else rows
 
     def _latest(self) -> Snapshot:
         name = self._storage.last_match("_snapshots/*.json")
@@ -200,4 +217,5 @@ def _snapshot_file(version: int) -> str:
 
 
 def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    """The value in `write=<id>/<column>=<value>`; empty text in a table without partitions."""
+    return folder.partition("/")[2].partition("=")[2]

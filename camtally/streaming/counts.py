@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from camtally.functions.detections import event_date, event_hour, ingest_hour, is_on_time
@@ -21,6 +21,7 @@ from camtally.model import (
 )
 from camtally.operators.ranking import COUNT, RANK, count_rows, top_ranks
 from camtally.plans.common import with_location_name
+from camtally.session import cached
 from camtally.sources.tables import SnapshotTable
 from camtally.streaming.job import Batch, StreamJob
 from camtally.streaming.state import first_arrivals
@@ -37,16 +38,16 @@ class _UniqueOnTimeCounts(StreamJob):
         spark: SparkSession,
         folder: str,
         allowed_s: int = ALLOWED_LATENESS_S,
-        horizon: str | None = None,
+        horizon_s: int | None = None,
     ):
         super().__init__(spark, folder)
         self.allowed_s = allowed_s
-        self.horizon = horizon
+        self.horizon_s = horizon_s
         self.counts = SnapshotTable(spark, f"{folder}/counts", self.partition_by)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         on_time = stream.where(is_on_time(self.allowed_s))
-        return first_arrivals(on_time, [DETECTION], self.columns, self.horizon)
+        return first_arrivals(on_time, [DETECTION], self.columns, self.horizon_s)
 
 
 class LocationCounts(_UniqueOnTimeCounts):
@@ -54,12 +55,10 @@ class LocationCounts(_UniqueOnTimeCounts):
 
     columns = (LOCATION, DETECTED)
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        last_detected = F.timestamp_seconds(F.max(DETECTED)).alias("last_detected_at")
-        return rows.groupBy(LOCATION).agg(F.count("*").alias(COUNT), last_detected)
-
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        batch.add_to_totals(self.counts, rows, [LOCATION], greatest=["last_detected_at"])
+        detected_at = F.timestamp_seconds(DETECTED).alias("last_detected_at")
+        change = rows.select(LOCATION, _one(COUNT), detected_at)
+        batch.add_to_totals(self.counts, change, [LOCATION], greatest=["last_detected_at"])
 
     def read(self, locations: DataFrame) -> DataFrame:
         """The counts under the locations' present names."""
@@ -73,11 +72,9 @@ class HourlyCounts(_UniqueOnTimeCounts):
     columns = (LOCATION, ITEM, DETECTED)
     partition_by = "event_date"
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        return count_rows(rows, [event_hour(), LOCATION, ITEM, event_date()])
-
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        batch.add_to_totals(self.counts, rows, ["hour_start", LOCATION, ITEM, "event_date"])
+        with cached(count_rows(rows, [event_hour(), LOCATION, ITEM, event_date()])) as change:
+            batch.add_to_totals(self.counts, change, ["hour_start", LOCATION, ITEM, "event_date"])
 
     def read(self) -> DataFrame:
         return self.counts.read().drop("event_date")
@@ -99,18 +96,15 @@ class TopItems(_UniqueOnTimeCounts):
         locations: Callable[[], DataFrame],
         top_x: int = TOP_X,
         allowed_s: int = ALLOWED_LATENESS_S,
-        horizon: str | None = None,
+        horizon_s: int | None = None,
     ):
-        super().__init__(spark, folder, allowed_s, horizon)
+        super().__init__(spark, folder, allowed_s, horizon_s)
         self.locations = locations
         self.top_x = top_x
         self.ranking = SnapshotTable(spark, f"{folder}/ranking")
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        return count_rows(rows, [LOCATION, ITEM])
-
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        batch.add_to_totals(self.counts, rows, [LOCATION, ITEM])
+        batch.add_to_totals(self.counts, rows.select(LOCATION, ITEM, _one(COUNT)), [LOCATION, ITEM])
         ranked = top_ranks(self.counts.read(), [LOCATION], ITEM, self.top_x)
         named = with_location_name(ranked, self.locations())
         self.ranking.overwrite(named.select(LOCATION, NAME, RANK, ITEM, COUNT))
@@ -119,24 +113,19 @@ class TopItems(_UniqueOnTimeCounts):
 class DuplicateRate(StreamJob):
     """Deliveries and duplicates per hour of arrival."""
 
-    def __init__(self, spark: SparkSession, folder: str, horizon: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, horizon_s: int | None = None):
         super().__init__(spark, folder)
-        self.horizon = horizon
+        self.horizon_s = horizon_s
         self.metrics = SnapshotTable(spark, f"{folder}/metrics")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        firsts = first_arrivals(stream, [DETECTION], (), self.horizon)
+        firsts = first_arrivals(stream, [DETECTION], (), self.horizon_s)
         return _stack(stream, firsts, [INGESTED])
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        n_deliveries = F.count_if(~F.col("is_first"))
-        return rows.groupBy(ingest_hour()).agg(
-            n_deliveries.alias("n_deliveries"),
-            (n_deliveries - F.count_if("is_first")).alias("n_duplicates"),
-        )
-
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        batch.add_to_totals(self.metrics, rows, ["hour_start"])
+        duplicates = (F.col("n_deliveries") - F.col(COUNT)).alias("n_duplicates")
+        change = rows.select(ingest_hour(), "n_deliveries", duplicates)
+        batch.add_to_totals(self.metrics, change, ["hour_start"])
 
     def read(self, limit_percent: int = DUPLICATE_LIMIT_PERCENT) -> DataFrame:
         """The hourly rates, with the hours marked that reach the limit."""
@@ -151,29 +140,30 @@ class DuplicateRate(StreamJob):
 class DeliveryTotals(StreamJob):
     """Audit totals per location over every delivery, late and invalid ones included."""
 
-    def __init__(self, spark: SparkSession, folder: str, horizon: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, horizon_s: int | None = None):
         super().__init__(spark, folder)
-        self.horizon = horizon
+        self.horizon_s = horizon_s
         self.totals = SnapshotTable(spark, f"{folder}/totals")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         identified = stream.where(F.isnotnull(DETECTION))
-        firsts = first_arrivals(identified, [LOCATION, DETECTION], (), self.horizon)
+        firsts = first_arrivals(identified, [LOCATION, DETECTION], (), self.horizon_s)
         return _stack(stream, firsts, [LOCATION, INGESTED])
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(LOCATION).agg(
-            F.count_if(~F.col("is_first")).alias("n_deliveries"),
-            F.count_if("is_first").alias(COUNT),
-            F.max(INGESTED).alias("last_ingested_at"),
-        )
-
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        batch.add_to_totals(self.totals, rows, [LOCATION], greatest=["last_ingested_at"])
+        ingested_at = F.col(INGESTED).alias("last_ingested_at")
+        change = rows.select(LOCATION, "n_deliveries", COUNT, ingested_at)
+        batch.add_to_totals(self.totals, change, [LOCATION], greatest=["last_ingested_at"])
+
+
+def _one(count: str) -> Column:
+    return F.lit(1).cast("long").alias(count)
 
 
 def _stack(deliveries: DataFrame, firsts: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """All deliveries, and the first ones a second time with `is_first`, to count both at once."""
-    return deliveries.select(*columns, F.lit(False).alias("is_first")).unionByName(
-        firsts.select(*columns, F.lit(True).alias("is_first"))
+    """Each delivery counts in `n_deliveries`; a first one also comes to count as a detection."""
+    return (
+        deliveries.select(*columns, _one("n_deliveries"))
+        .unionByName(firsts.select(*columns, _one(COUNT)), allowMissingColumns=True)
+        .fillna(0, ["n_deliveries", COUNT])
     )

@@ -1,72 +1,129 @@
-"""A running stream's own latency, and whether its checkpoint still advances."""
+"""A running stream's own latency, and whether its checkpoint still advances.
+
+The stream logs one small record per batch into its folder. The report reads that log and the
+checkpoint, so another process can make it, and it still alerts when the stream has died.
+"""
 
 from __future__ import annotations
 
+import json
+import threading
 import time
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQueryListener
 
 from camtally.functions.clock import MICROS
 from camtally.model import LAG_ALERT_S, LATENCY_TARGET_S, PUBLISHED
 from camtally.sources.storage import Storage
-from camtally.streaming.job import StreamJob
+from camtally.streaming.job import StreamJob, checkpoint_of
 
 _PROBE = "latency_probe"
-_MEASURED = (
+_LOG_SCHEMA = (
     "batch_id bigint, n_rows bigint, finished double, batch_s double,"
-    " mean_latency_s double, max_latency_s double, checkpoint_age_s double"
+    " mean_entered double, first_entered double, day date"
 )
+_LAST_RECORD_WAIT_S = 30
 
 
-def with_latency_probe(stream: DataFrame, entered_at: Column | str = PUBLISHED) -> DataFrame:
-    """Make every batch report when its rows entered the system, at the cost of no extra pass."""
-    seconds = F.unix_micros(entered_at) / MICROS
-    return stream.observe(
-        _PROBE,
-        F.count("*").alias("n_rows"),
-        F.avg(seconds).alias("mean_entered"),
-        F.min(seconds).alias("first_entered"),
-    )
+class HealthMonitor(StreamingQueryListener):
+    """Logs every batch of one job. Start the job on `probe(stream)` inside a `with` block."""
+
+    def __init__(self, job: StreamJob):
+        self._job = job
+        self._log = _log_of(job.spark, job.folder)
+        self._run_id = None
+        self._ended = threading.Event()
+
+    def probe(self, stream: DataFrame, entered_at: Column | str = PUBLISHED) -> DataFrame:
+        """Make every batch report when its rows entered the system, without an extra pass."""
+        seconds = F.unix_micros(entered_at) / MICROS
+        return stream.observe(
+            _PROBE,
+            F.count("*").alias("n_rows"),
+            F.avg(seconds).alias("mean_entered"),
+            F.min(seconds).alias("first_entered"),
+        )
+
+    def __enter__(self) -> HealthMonitor:
+        self._log.make_folder("")
+        self._job.spark.streams.addListener(self)
+        return self
+
+    def __exit__(self, *_) -> None:
+        # Spark reports from another thread; the end of the run comes after its last batch.
+        if self._run_id:
+            self._ended.wait(_LAST_RECORD_WAIT_S)
+        self._job.spark.streams.removeListener(self)
 
+    def onQueryStarted(self, event) -> None:
+        if event.name == self._job.folder:
+            self._run_id = event.runId
+            self._ended.clear()
 
-def checkpoint_age_s(job: StreamJob, now: float | None = None) -> float | None:
-    """Seconds since the job last committed a batch, from its checkpoint; None if it never has."""
-    storage = Storage(job.spark, job.checkpoint)
+    def onQueryProgress(self, event) -> None:
+        batch = event.progress
+        if batch.runId != self._run_id or _PROBE not in batch.observedMetrics:
+            return
+        began, batch_s = datetime.fromisoformat(batch.timestamp), batch.batchDuration / 1000
+        record = {
+            "batch_id": batch.batchId,
+            "finished": began.timestamp() + batch_s,
+            "batch_s": batch_s,
+            **batch.observedMetrics[_PROBE].asDict(),
+        }
+        self._log.create_text(f"day={began.date()}/{batch.batchId}.json", json.dumps(record))
+
+    def onQueryTerminated(self, event) -> None:
+        if event.runId == self._run_id:
+            self._ended.set()
+
+
+def checkpoint_age_s(spark: SparkSession, folder: str, now: float | None = None) -> float | None:
+    """Seconds since the job in `folder` last committed a batch; None if it never has."""
+    storage = Storage(spark, checkpoint_of(folder))
     commits = [int(name) for name in storage.children("commits") if name.isdigit()]
     if not commits:
         return None
     return (now or time.time()) - storage.modified_at(f"commits/{max(commits)}")
 
 
-def health_report(job: StreamJob, query: StreamingQuery, now: float | None = None) -> DataFrame:
-    """One row for each recent batch of a probed stream, with its latency and alerts.
+def health_report(
+    spark: SparkSession, folder: str, since: date = date.min, now: float | None = None
+) -> DataFrame:
+    """One row for each logged batch of the job in `folder`, with its latency and alerts.
 
     Latency runs from a row's entry to the end of its batch. `checkpoint_age_s` is the age that
     the batch's commit reached before the next one, or has now if it is still the last.
     """
-    batches = [batch for batch in query.recentProgress if batch.numInputRows]
-    finished = [
-        datetime.fromisoformat(batch.timestamp).timestamp() + batch.batchDuration / 1000
-        for batch in batches
-    ]
-    ages = [later - earlier for earlier, later in zip(finished, finished[1:])]
-    rows = []
-    for batch, end, age in zip(batches, finished, [*ages, checkpoint_age_s(job, now)]):
-        probe = batch.observedMetrics[_PROBE]
-        latencies = (end - probe["mean_entered"], end - probe["first_entered"])
-        rows.append((batch.batchId, probe["n_rows"], end, batch.batchDuration / 1000, *latencies, age))
-    return job.spark.createDataFrame(rows, _MEASURED).select(
-        "batch_id",
-        F.timestamp_seconds("finished").alias("finished_at"),
-        "n_rows",
-        F.try_divide("n_rows", "batch_s").alias("rows_per_s"),
-        "mean_latency_s",
-        "max_latency_s",
-        "checkpoint_age_s",
-        (F.col("max_latency_s") < LATENCY_TARGET_S).alias("meets_target"),
-        (F.col("max_latency_s") > LAG_ALERT_S).alias("lag_alert"),
-        (F.col("checkpoint_age_s") > LAG_ALERT_S).alias("checkpoint_alert"),
+    reader = spark.read.schema(_LOG_SCHEMA).option("pathGlobFilter", "*.json")
+    log = reader.json(_log_of(spark, folder).root).where(F.col("day") >= since.isoformat())
+    batch_id, finished = F.col("batch_id"), F.col("finished")
+    successors = log.select((batch_id - 1).alias("batch_id"), finished.alias("next_finished"))
+    is_last = batch_id == log.agg(F.max("batch_id")).scalar()
+    age = F.when(is_last, checkpoint_age_s(spark, folder, now)).otherwise(
+        F.col("next_finished") - finished
     )
+    max_latency = finished - F.col("first_entered")
+    return (
+        log.where("n_rows > 0")
+        .join(successors, "batch_id", "left")
+        .select(
+            batch_id,
+            F.timestamp_seconds(finished).alias("finished_at"),
+            "n_rows",
+            F.try_divide("n_rows", "batch_s").alias("rows_per_s"),
+            (finished - F.col("mean_entered")).alias("mean_latency_s"),
+            max_latency.alias("max_latency_s"),
+            age.alias("checkpoint_age_s"),
+            (max_latency < LATENCY_TARGET_S).alias("meets_target"),
+            (max_latency > LAG_ALERT_S).alias("lag_alert"),
+            (age > LAG_ALERT_S).alias("checkpoint_alert"),
+        )
+    )
+
+
+def _log_of(spark: SparkSession, folder: str) -> Storage:
+    return Storage(spark, f"{folder}/health")

@@ -3,23 +3,24 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from camtally.operators.totals import merge_totals
-from camtally.session import cached
-from camtally.sources.tables import SnapshotTable
+from camtally.session import PLAIN_TIMESTAMPS, compute, configured, run_together
+from camtally.sources.tables import Notes, SnapshotTable
 
 BATCH_INTERVAL = "10 seconds"
 
 # Remembered ids live on disk rather than on the heap, and each batch uploads only its changes.
-_STATE_SETTINGS = {
+# These apply where the session has not chosen otherwise.
+_STREAM_DEFAULTS = {
+    **PLAIN_TIMESTAMPS,
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -28,6 +29,10 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# Spark turns adaptive execution off for a stateful stream. The writes of a batch are ordinary
+# queries, and need it to merge small partitions and to split hot ones.
+_ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
+
 
 def read_file_stream(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
@@ -39,27 +44,34 @@ def read_file_stream(
     return reader.parquet(path)
 
 
+def checkpoint_of(folder: str) -> str:
+    """Where the job that lives in `folder` keeps its checkpoint."""
+    return f"{folder}/checkpoint"
+
+
 @dataclass(frozen=True)
 class Batch:
     """One micro-batch of one checkpoint.
 
     After a stop, Spark runs the last batch again. Each table notes the batch together with its
-    rows, so the tables that have it already skip it and the others catch up.
+    rows, so the tables that have it already skip it and the others catch up. Skipped rows are
+    still computed, because the stream's state advances only then.
     """
 
     stream_id: str
     number: int
 
-    @property
-    def note(self) -> dict[str, int]:
-        return {f"batch_of_{self.stream_id}": self.number}
-
-    def is_new_to(self, table: SnapshotTable) -> bool:
-        return all(table.notes.get(key, -1) < number for key, number in self.note.items())
+    def append(self, table: SnapshotTable, rows: DataFrame, notes: Notes | None = None) -> None:
+        """Add the rows once. A batch spans few dates, so it is written without a shuffle."""
+        if self._is_new_to(table):
+            table.append(rows, notes={**(notes or {}), self._note: self.number}, regroup=False)
+        else:
+            compute(rows)
 
-    def append(self, table: SnapshotTable, rows: DataFrame, **notes: Any) -> None:
-        if self.is_new_to(table):
-            table.append(rows, **self.note, **notes)
+    def append_all(self, rows_by_table: Mapping[SnapshotTable, DataFrame]) -> None:
+        """Append to several tables side by side."""
+        spark = next(iter(rows_by_table)).spark
+        run_together(spark, *(partial(self.append, *pair) for pair in rows_by_table.items()))
 
     def add_to_totals(
         self,
@@ -68,8 +80,18 @@ class Batch:
         keys: Sequence[str],
         greatest: Sequence[str] = (),
     ) -> None:
-        if self.is_new_to(table):
-            merge_totals(table, change, keys, greatest, **self.note)
+        """Upsert the batch's counts once; see `merge_totals`."""
+        if self._is_new_to(table):
+            merge_totals(table, change, keys, greatest, {self._note: self.number})
+        else:
+            compute(change)
+
+    @property
+    def _note(self) -> str:
+        return f"batch_of_{self.stream_id}"
+
+    def _is_new_to(self, table: SnapshotTable) -> bool:
+        return table.notes.get(self._note, -1) < self.number
 
 
 class StreamJob(ABC):
@@ -81,19 +103,15 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.checkpoint = f"{folder}/checkpoint"
+        self.checkpoint = checkpoint_of(folder)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part that runs on the stream and may keep state across batches."""
         return stream
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        """The part that runs on each batch by itself."""
-        return rows
-
     @abstractmethod
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        """Bring the job's tables up to date with one prepared batch."""
+        """Bring the job's tables up to date with one batch. Cache `rows` to read them twice."""
 
     def start(
         self,
@@ -108,27 +126,21 @@ class StreamJob(ABC):
 
         def run_batch(rows: DataFrame, number: int) -> None:
             stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            with cached(self.prepare(rows)) as prepared:
-                # State advances only if the batch is computed in full, even when no table needs it.
-                prepared.count()
-                self.write(prepared, Batch(stream_id or self.checkpoint, number))
+            with configured(rows.sparkSession, _ADAPTIVE):
+                self.write(rows, Batch(stream_id or self.checkpoint, number))
             if after_write:
                 after_write(number)
 
+        spark = stream.sparkSession
+        settings = {key: spark.conf.get(key, value) for key, value in _STREAM_DEFAULTS.items()}
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(run_batch)
-        with _unless_set(stream.sparkSession, _STATE_SETTINGS):
-            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Lend the session defaults for as long as it takes a starting stream to copy them."""
-    lent = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in lent:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in lent:
-            spark.conf.unset(key)
+        writer = (
+            self.transform(stream)
+            .writeStream.queryName(self.folder)
+            .outputMode("update")
+            .option("checkpointLocation", self.checkpoint)
+            .trigger(**trigger)
+            .foreachBatch(run_batch)
+        )
+        with configured(spark, settings):
+            return writer.start()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from camtally.functions.detections import (
 )
 from camtally.model import (
     ALLOWED_LATENESS_S,
+    BUS_RETENTION_S,
     DETECTION,
     DETECTION_FIELDS,
     DETECTION_SCHEMA,
@@ -31,54 +31,45 @@ from camtally.operators.versions import time_span, version_times, versions_betwe
 from camtally.plans.common import with_location_name
 from camtally.plans.layers import DUPLICATE, Layers, enriched_rows, processed_rows, raw_rows
 from camtally.plans.locations import with_name_as_of
-from camtally.session import run_together
+from camtally.session import cached, compute, run_together
 from camtally.sources.decoding import REASON, decode_json
 from camtally.sources.tables import SnapshotTable
 from camtally.streaming.job import Batch, StreamJob
-from camtally.streaming.state import (
-    IS_NEW,
-    add_first_markers,
-    first_arrivals,
-    flags_from_markers,
-    remember_first,
-)
-
-BUS_RETENTION = "7 days"
+from camtally.streaming.state import CopyFlags, first_arrivals, is_this_batch
 
 
 class MessageIngest(StreamJob):
     """Decode bus messages into `landed` or `dead_letters`, each message once.
 
-    The bus cannot deliver a message again once it has dropped it, so ids are remembered for its
-    retention and no longer. A message older than that is still landed, never discarded.
+    The bus cannot deliver a message again once it has dropped it, so a watermark forgets ids
+    after its retention. A message older than that is still landed, never discarded.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, bus_retention: str = BUS_RETENTION):
+    def __init__(self, spark: SparkSession, folder: str, retention_s: int = BUS_RETENTION_S):
         super().__init__(spark, folder)
-        self.bus_retention = bus_retention
+        self.retention_s = retention_s
         self.landed = SnapshotTable(spark, f"{folder}/landed")
         self.dead_letters = SnapshotTable(spark, f"{folder}/dead_letters")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        ids = stream.select(MESSAGE, PUBLISHED).withWatermark(PUBLISHED, self.bus_retention)
-        seen_before = remember_first(ids, [MESSAGE, PUBLISHED], ()).where(~F.col(IS_NEW))
-        return stream.withColumn(IS_NEW, F.lit(True)).unionByName(
-            seen_before.select(MESSAGE, IS_NEW), allowMissingColumns=True
+        seen_before = (
+            stream.select(MESSAGE, PUBLISHED, F.current_timestamp().alias("batch_at"))
+            .withWatermark(PUBLISHED, f"{self.retention_s} seconds")
+            .groupBy(MESSAGE, PUBLISHED)
+            .agg(F.min("batch_at").alias("first_batch_at"))
+            .where(~is_this_batch(F.col("first_batch_at")))
+            .select(MESSAGE, F.lit(True).alias("is_marker"))
         )
-
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        # The marker of a message seen before sorts first and so displaces all its deliveries.
-        once = keep_first(rows, [MESSAGE], [IS_NEW]).where(IS_NEW).drop(IS_NEW)
-        return decode_json(once, "payload", DETECTION_SCHEMA)
+        return stream.unionByName(seen_before, allowMissingColumns=True)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        good = rows.where(F.isnull(REASON)).select(MESSAGE, PUBLISHED, *DETECTION_FIELDS)
-        bad = rows.where(F.isnotnull(REASON)).select(MESSAGE, PUBLISHED, REASON, "payload")
-        run_together(
-            self.spark,
-            lambda: batch.append(self.landed, good),
-            lambda: batch.append(self.dead_letters, bad),
-        )
+        # The marker of a message seen before sorts first and so displaces all its deliveries.
+        once = keep_first(rows, [MESSAGE], ["is_marker"]).where(F.isnull("is_marker"))
+        with cached(decode_json(once, "payload", DETECTION_SCHEMA)) as decoded:
+            compute(decoded)
+            good = decoded.where(F.isnull(REASON)).select(MESSAGE, PUBLISHED, *DETECTION_FIELDS)
+            bad = decoded.where(F.isnotnull(REASON)).select(MESSAGE, PUBLISHED, REASON, "payload")
+            batch.append_all({self.landed: good, self.dead_letters: bad})
 
 
 class UniqueDetectionStream(StreamJob):
@@ -89,11 +80,11 @@ class UniqueDetectionStream(StreamJob):
         spark: SparkSession,
         folder: str,
         allowed_s: int = ALLOWED_LATENESS_S,
-        horizon: str | None = None,
+        horizon_s: int | None = None,
     ):
         super().__init__(spark, folder)
         self.allowed_s = allowed_s
-        self.horizon = horizon
+        self.horizon_s = horizon_s
         self.detections = SnapshotTable(spark, f"{folder}/detections")
 
     @property
@@ -103,20 +94,22 @@ class UniqueDetectionStream(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         on_time = stream.where(is_on_time(self.allowed_s))
-        unique = first_arrivals(on_time, [DETECTION], DETECTION_FIELDS, self.horizon)
+        unique = first_arrivals(on_time, [DETECTION], DETECTION_FIELDS, self.horizon_s)
         late = stream.where(is_late(self.allowed_s)).select(F.lit(True).alias("is_late"))
         return unique.unionByName(late, allowMissingColumns=True)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        unique = rows.where(F.isnull("is_late")).select(*DETECTION_FIELDS, INGESTED)
-        n_late = self.n_dropped_late + rows.where("is_late").count()
-        batch.append(self.detections, unique, n_dropped_late=n_late)
+        with cached(rows):
+            n_late = self.n_dropped_late + rows.where("is_late").count()
+            unique = rows.where(F.isnull("is_late")).select(*DETECTION_FIELDS, INGESTED)
+            batch.append(self.detections, unique, {"n_dropped_late": n_late})
 
 
 class VersionedNaming(StreamJob):
     """Name every delivery by the lookup version in force when it was ingested.
 
-    `versions` is called for every batch, so a newly published version needs no restart.
+    `versions` is called for every batch, so a newly published version needs no restart. Only the
+    versions that overlap the batch are joined, however many have been published.
     """
 
     def __init__(self, spark: SparkSession, folder: str, versions: Callable[[], DataFrame]):
@@ -126,26 +119,27 @@ class VersionedNaming(StreamJob):
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         versions = self.versions()
-        times = versions_between(version_times(versions, VERSION), *time_span(rows, INGESTED))
+        published, span = run_together(
+            self.spark, lambda: version_times(versions, VERSION), lambda: time_span(rows, INGESTED)
+        )
+        times = versions_between(published, *span)
         batch.append(self.named, with_name_as_of(rows, versions, times, F.col(INGESTED)))
 
 
 class RawLanding(StreamJob):
     """Land every delivery in the raw table, flagging copies instead of dropping them."""
 
-    def __init__(self, spark: SparkSession, folder: str, horizon: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, horizon_s: int | None = None):
         super().__init__(spark, folder)
-        self.horizon = horizon
+        self.flags = CopyFlags({DUPLICATE: F.lit(True)}, horizon_s)
         self.raw = Layers(spark, folder).raw
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return add_first_markers(stream, {"all": F.lit(True)}, self.horizon)
-
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        return raw_rows(flags_from_markers(rows, {"all": DUPLICATE}))
+        return self.flags.add_markers(stream)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        batch.append(self.raw, rows)
+        with cached(rows):
+            batch.append(self.raw, raw_rows(self.flags.resolve(rows)))
 
 
 class ThreeLayerJob(StreamJob):
@@ -153,6 +147,7 @@ class ThreeLayerJob(StreamJob):
 
     Every delivery goes to the raw table and to exactly one of processed (on time), late and dead
     letters (invalid). The first on-time delivery of each detection goes to the enriched table.
+    `locations` is called for every batch, so a changed lookup needs no restart.
     """
 
     def __init__(
@@ -161,34 +156,31 @@ class ThreeLayerJob(StreamJob):
         folder: str,
         locations: Callable[[], DataFrame],
         allowed_s: int = ALLOWED_LATENESS_S,
-        horizon: str | None = None,
+        horizon_s: int | None = None,
     ):
         super().__init__(spark, folder)
         self.locations = locations
-        self.allowed_s = allowed_s
-        self.horizon = horizon
         self.layers = Layers(spark, folder)
+        self._is_on_time, self._is_late = is_on_time(allowed_s), is_late(allowed_s)
+        scopes = {DUPLICATE: F.lit(True), "repeats_on_time_row": self._is_on_time}
+        self.flags = CopyFlags(scopes, horizon_s)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        scopes = {"all": F.lit(True), "on_time": is_on_time(self.allowed_s)}
-        return add_first_markers(stream, scopes, self.horizon)
-
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        flagged = flags_from_markers(rows, {"all": DUPLICATE, "on_time": "is_counted_copy"})
-        route = (
-            F.when(is_on_time(self.allowed_s), "on_time").when(is_valid(), "late").otherwise("invalid")
-        )
-        return with_location_name(flagged.withColumn("route", route), self.locations())
+        return self.flags.add_markers(stream)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        layers, as_delivered = self.layers, [*FEED_SCHEMA.names, ingest_date()]
-        on_time = rows.where("route = 'on_time'").withColumn(DUPLICATE, F.col("is_counted_copy"))
-        invalid = rows.where("route = 'invalid'")
-        appends = {
-            layers.raw: raw_rows(rows),
+        with cached(rows):
+            batch.append_all(self._route(self.flags.resolve(rows), refresh_no=batch.number + 1))
+
+    def _route(self, flagged: DataFrame, refresh_no: int) -> dict[SnapshotTable, DataFrame]:
+        layers, as_delivered = self.layers, flagged.select(*FEED_SCHEMA.names, ingest_date())
+        on_time = with_location_name(flagged.where(self._is_on_time), self.locations())
+        on_time = on_time.withColumn(DUPLICATE, F.col("repeats_on_time_row"))
+        invalid = as_delivered.where(~is_valid())
+        return {
+            layers.raw: raw_rows(flagged),
             layers.processed: processed_rows(on_time),
-            layers.enriched: enriched_rows(on_time.where(~F.col(DUPLICATE)), batch.number + 1),
-            layers.late: rows.where("route = 'late'").select(*as_delivered),
-            layers.dead_letters: invalid.select(*as_delivered, invalid_reason().alias(REASON)),
+            layers.enriched: enriched_rows(on_time.where(~F.col(DUPLICATE)), refresh_no),
+            layers.late: as_delivered.where(self._is_late),
+            layers.dead_letters: invalid.withColumn(REASON, invalid_reason()),
         }
-        run_together(self.spark, *(partial(batch.append, *append) for append in appends.items()))

@@ -7,10 +7,10 @@ from collections.abc import Callable
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from camtally.model import DELIVERY, INGESTED
 from camtally.operators.ordered import range_number
+from camtally.session import PLAIN_TIMESTAMPS, configured
 from camtally.sources.storage import Storage
 from camtally.sources.workspace import new_folder
 from camtally.streaming.job import StreamJob, read_file_stream
@@ -33,9 +33,11 @@ class Playback:
         spark = rows.sparkSession
         self._storage = Storage(spark, new_folder(spark, "playback"))
         number = range_number(rows, F.struct(F.unix_micros(time), tie_break), batches)
-        numbered = rows.withColumn("batch", F.lpad(number.cast("string"), 6, "0"))
-        numbered.write.partitionBy("batch").parquet(self._storage.url("waiting"))
-        self._waiting = [name for name in self._storage.children("waiting") if "=" in name]
+        with configured(spark, PLAIN_TIMESTAMPS):
+            writer = rows.withColumn("batch", number).write.partitionBy("batch")
+            writer.parquet(self._storage.url("waiting"))
+        folders = [name.partition("=") for name in self._storage.children("waiting")]
+        self._waiting = sorted(int(batch) for _, _, batch in folders if batch)
         if self._waiting:
             self._storage.make_folder("inbox")
             self._release_next()
@@ -43,13 +45,13 @@ class Playback:
             rows.write.parquet(self._storage.url("inbox"))
         self.stream = read_file_stream(spark, self._storage.url("inbox"), rows.schema)
 
-    def run(self, job: StreamJob, stream: DataFrame | None = None) -> StreamingQuery:
-        """Run `job` until all rows are in, and return its stopped query.
+    def run(self, job: StreamJob, stream: DataFrame | None = None) -> None:
+        """Run `job` until all rows are in.
 
         `stream` stands in for `self.stream` where the caller has added to it.
         """
         source = self.stream if stream is None else stream
-        return self._drive(job, source, lambda _: self._release_next())
+        self._drive(job, source, lambda _: self._release_next())
 
     def run_until_failure(self, job: StreamJob) -> None:
         """Run `job` and make it fail halfway: after a batch's writes, before its commit."""
@@ -66,18 +68,15 @@ class Playback:
             if PlannedStop.__name__ not in str(failure):
                 raise
 
-    def _drive(
-        self, job: StreamJob, stream: DataFrame, after_write: Callable[[int], None]
-    ) -> StreamingQuery:
+    def _drive(self, job: StreamJob, stream: DataFrame, after_write: Callable[[int], None]) -> None:
         query = job.start(stream, interval="0 seconds", after_write=after_write)
         try:
             query.processAllAvailable()
         finally:
             query.stop()
-        return query
 
     def _release_next(self) -> None:
         if self._waiting:
-            name = self._waiting.pop(0)
-            if not self._storage.move(f"waiting/{name}", f"inbox/{name.replace('=', '-')}"):
-                raise OSError(f"Could not move {name} into the inbox of {self._storage.root}")
+            batch = self._waiting.pop(0)
+            if not self._storage.move(f"waiting/batch={batch}", f"inbox/batch-{batch}"):
+                raise OSError(f"Could not move batch {batch} to {self._storage.url('inbox')}")

@@ -1,69 +1,114 @@
 """Recognizing copies across batches with Spark's state store.
 
-A batch looks up only its own ids, so its cost does not grow with the history. By default ids are
-remembered for good and results are exact wherever batches are cut. With a `horizon` such as
-"7 days", a watermark on arrival time forgets older ids: state is then bounded, a copy that comes
-later than that counts as new, and Spark chooses among the copies within one batch.
+A batch looks up only its own ids, so its cost does not grow with the history. The state is an
+aggregation rather than `dropDuplicates`, which would send every copy of a stuck id to one task
+and keep whichever came to hand first.
+
+By default ids are remembered for good. With `horizon_s`, arrival time is cut into periods of that
+length and a delivery is compared with its own period and the one before. A watermark evicts older
+periods, so the state is bounded; the price is that a copy which comes more than one to two
+horizons after the previous one counts as new. Neither mode depends on where batches are cut.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from camtally.functions.clock import floor_to
 from camtally.model import ARRIVAL_ORDER, DELIVERY, DETECTION, INGESTED
+from camtally.operators.joins import look_up
 
-IS_NEW = "is_new"
-_SCOPE = "_first_in"
+_PERIOD = "_period"
 
 
-def remember_first(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """For each key of a batch, its first row ever, and `is_new` if that row is in this batch.
+def first_arrivals(
+    feed: DataFrame, keys: Sequence[str], columns: Sequence[str], horizon_s: int | None = None
+) -> DataFrame:
+    """The first delivery of each key, once. State holds its arrival and the `columns` asked for.
 
-    Unlike `dropDuplicates`, an aggregation picks the row by the non-null `order` and combines the
-    copies of a hot key before the shuffle. The time of a batch is kept in the checkpoint, so a
-    batch that runs again gives the same answer.
+    Under a horizon, rows must reach the stream within one horizon of their arrival time.
     """
-    others = [name for name in stream.columns if name not in keys and name not in order]
+    carried = [name for name in columns if name not in (*keys, *ARRIVAL_ORDER)]
+    firsts = _remember(feed, keys, [F.min(_arrival(*carried)).alias("_first")], horizon_s)
     return (
-        stream.withColumn("_batch_at", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(F.min(F.struct("_batch_at", *order, *others)).alias("_first"))
-        .select(*keys, "_first.*")
-        .select(*stream.columns, (F.col("_batch_at") == F.current_timestamp()).alias(IS_NEW))
+        firsts.select(*keys, _PERIOD, "_first.*")
+        .where(is_this_batch(F.col("_batch_at")) & (F.col(_PERIOD) == _period(horizon_s)))
+        .select(*keys, *ARRIVAL_ORDER, *carried)
     )
 
 
-def first_arrivals(
-    feed: DataFrame, keys: Sequence[str], columns: Sequence[str], horizon: str | None = None
-) -> DataFrame:
-    """The first delivery of each key, once. State holds its arrival and the `columns` asked for."""
-    rows = feed.select(*dict.fromkeys((*keys, *ARRIVAL_ORDER, *columns)))
-    if horizon:
-        return rows.withWatermark(INGESTED, horizon).dropDuplicatesWithinWatermark(list(keys))
-    return remember_first(rows, keys, ARRIVAL_ORDER).where(IS_NEW).drop(IS_NEW)
+class CopyFlags:
+    """Flags the copies in a stream instead of dropping them.
+
+    `scopes` maps the name of each flag to the rows among which it looks for the first delivery.
+    Only ids and arrival times are shuffled. The state sends a marker for the few ids that have
+    copies, and each batch joins its rows to those markers.
+    """
+
+    def __init__(self, scopes: Mapping[str, Column], horizon_s: int | None = None):
+        self.scopes = scopes
+        self.horizon_s = horizon_s
+        self._firsts = {flag: f"_first_for_{flag}" for flag in scopes}
+
+    def add_markers(self, feed: DataFrame) -> DataFrame:
+        """On the stream: all deliveries, and beside them the first delivery of each repeated id."""
+        firsts = [
+            F.min(F.when(member, _arrival()))[DELIVERY].alias(self._firsts[flag])
+            for flag, member in self.scopes.items()
+        ]
+        ids = _remember(feed, [DETECTION], [F.count("*").alias("_n"), *firsts], self.horizon_s)
+        return feed.unionByName(ids.where("_n > 1").drop("_n"), allowMissingColumns=True)
+
+    def resolve(self, batch: DataFrame) -> DataFrame:
+        """On a cached batch of that stream: its deliveries with their flags."""
+        marker_columns = [_PERIOD, *self._firsts.values()]
+        markers = batch.where(F.isnotnull(_PERIOD)).select(DETECTION, *marker_columns)
+        deliveries = batch.where(F.isnull(_PERIOD)).drop(*marker_columns)
+        joined = look_up(
+            deliveries.withColumn(_PERIOD, _period(self.horizon_s)),
+            markers,
+            [DETECTION, _PERIOD],
+            lookup_bytes=markers.count() * len(markers.columns) * 8,
+        )
+        flags = [
+            (F.col(first) != F.col(DELIVERY)).eqNullSafe(True).alias(flag)
+            for flag, first in self._firsts.items()
+        ]
+        return joined.select(*deliveries.columns, *flags)
+
+
+def is_this_batch(batch_time: Column) -> Column:
+    """Whether a `current_timestamp` that the state has kept was taken in the running batch.
+
+    A batch's time is in the checkpoint, so a batch that runs again gives the same answer.
+    """
+    return batch_time == F.current_timestamp()
 
 
-def add_first_markers(
-    feed: DataFrame, scopes: Mapping[str, Column], horizon: str | None = None
+def _remember(
+    feed: DataFrame, keys: Sequence[str], measures: Sequence[Column], horizon_s: int | None
 ) -> DataFrame:
-    """Every delivery, plus a marker row for each that is the first of its id within a scope.
+    """Aggregate each key of a batch together with its remembered rows."""
+    stamped = feed.withColumn("_batch_at", F.current_timestamp())
+    if not horizon_s:
+        return stamped.groupBy(*keys).agg(*measures).withColumn(_PERIOD, _period(None))
+    one, two = f"{horizon_s} seconds", f"{2 * horizon_s} seconds"
+    return (
+        stamped.withWatermark(INGESTED, one)
+        .groupBy(*keys, F.window(INGESTED, windowDuration=two, slideDuration=one))
+        .agg(*measures)
+        .withColumn(_PERIOD, F.unix_seconds("window.end") - horizon_s)
+        .drop("window")
+    )
 
-    A stateful operator can drop copies but not flag them, so the markers travel beside the rows
-    and `flags_from_markers` joins the two in each batch.
-    """
-    scope = F.explode(F.array(*(F.when(member, name) for name, member in scopes.items())))
-    members = feed.withColumn(_SCOPE, scope).where(F.isnotnull(_SCOPE))
-    markers = first_arrivals(members, [_SCOPE, DETECTION], (), horizon).select(DELIVERY, _SCOPE)
-    return feed.unionByName(markers, allowMissingColumns=True)
-
-
-def flags_from_markers(batch: DataFrame, flags: Mapping[str, str]) -> DataFrame:
-    """The deliveries of a batch, with a flag per scope that is true unless the row came first."""
-    delivery = Window.partitionBy(DELIVERY)
-    not_first = {
-        flag: ~F.max(F.col(_SCOPE).eqNullSafe(scope)).over(delivery) for scope, flag in flags.items()
-    }
-    return batch.withColumns(not_first).where(F.isnull(_SCOPE)).drop(_SCOPE)
+
+def _period(horizon_s: int | None) -> Column:
+    return floor_to(F.unix_seconds(INGESTED), horizon_s) if horizon_s else F.lit(0).cast("long")
+
+
+def _arrival(*carried: str) -> Column:
+    """Sorts by batch first, so that a row which has been written as the first stays the first."""
+    return F.struct("_batch_at", *ARRIVAL_ORDER, *carried)

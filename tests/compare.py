@@ -60,7 +60,8 @@ def assert_matches_sql(frame, sql: str, data_dir: str) -> None:
 
 def _plain(table: pa.Table) -> pa.Table:
     """Drop nullability and time zones; all times are UTC."""
-    types = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    naive = pa.timestamp("us")
+    types = [naive if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
     return table.cast(pa.schema(zip(table.column_names, types)))
 
 

@@ -67,6 +67,7 @@ PAYLOADS = [
     payload(detection_oid=21, Item_Name="other", device={"item_name": "lens"}, box=[], on=False),
     payload(detection_oid=22, **{"odd.name": 1.5, "with space": "x" * 16_000}),
     payload().replace("item_name", "ITEM_NAME"),
+    *(payload(item_name="}"), '{"item_name": "}', '{"box": {}', f'null, "value": {payload()}'),
 ]
 
 
@@ -111,7 +112,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
 
     feed = []
     for number in draw.sample(range(-100, 5_000), 900):
-        second = APRIL_1 + draw.choice([0, 1, 2, 3, 5, 8, 9]) * DAY + draw.choice(range(-300, 1, 10))
+        midnight = APRIL_1 + draw.choice([0, 1, 2, 3, 5, 8, 9]) * DAY
+        second = midnight + draw.choice(range(-300, 1, 10))
         fraction = timedelta(microseconds=draw.choice([0, 0, 0, 1, 500_000]))
         lag = draw.choice([0, 1, 1, 10, 119, 120, 120, 121, 600, 3_600, 2 * DAY, -1, -DAY])
         wait = draw.choice([0, 0, 60, 120, 121, 240, 500, -70])
@@ -120,14 +122,16 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     archive += [row[3:] for row in feed[:200]]
 
     good_lines = [
-        f"{draw.randrange(9)},2,{draw.randrange(100, 200)},item{draw.randrange(14)},{draw.randrange(12)}"
+        f"{draw.randrange(9)},2,{draw.randrange(100, 200)},"
+        f"item{draw.randrange(14)},{draw.randrange(12)}"
         for _ in range(200)
     ]
     texts = [*CSV_LINES, *good_lines, *CSV_LINES[:12]]
     lines = [(-1, "a.csv", 1, HEADER), (-2, "b.csv", 1, None)]
     lines += [(n, "ab"[n % 2] + ".csv", 2 + n // 2, text) for n, text in enumerate(texts)]
 
-    bodies = [*PAYLOADS, *(payload(**dict(zip(model.DETECTION_FIELDS, row))) for row in archive[:200])]
+    archived = [payload(**dict(zip(model.DETECTION_FIELDS, row))) for row in archive[:200]]
+    bodies = [*PAYLOADS, *archived]
     messages = [(n, at(APRIL_1 + draw.randrange(30) * DAY), body) for n, body in enumerate(bodies)]
     messages += draw.choices(messages, k=60)
 

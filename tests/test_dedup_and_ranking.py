@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from camtally.config import STANDARD_RANKING
 from camtally.model import CAMERA, DETECTION, EVENT_ORDER, ITEM, LOCATION
 from camtally.operators import ranking as ranking_module
-from camtally.operators.dedup import conflict_report, flag_first, keep_first, keep_first_counted
+from camtally.operators.dedup import flag_first, keep_first, keep_first_counted
 from camtally.operators.hot_keys import hot_key_test
 from camtally.operators.ranking import RANK, Ranking, all_ranks, top_items
+from camtally.operators.repeats import conflict_report
 from tests.compare import bag
 from tests.made_up import frame
 
@@ -64,7 +65,8 @@ def test_top_zero_and_empty_input_give_no_rows(spark):
 
 
 @pytest.mark.parametrize(
-    "groups, item, top_x", [([], ITEM, 1), ([LOCATION], "", 1), ([ITEM], ITEM, 1), ([CAMERA], ITEM, -1)]
+    "groups, item, top_x",
+    [([], ITEM, 1), ([LOCATION], "", 1), ([ITEM], ITEM, 1), ([CAMERA], ITEM, -1)],
 )
 def test_senseless_rankings_are_refused(groups, item, top_x):
     with pytest.raises(ValueError):

@@ -39,12 +39,14 @@ def assert_top_items_within_one_percent(result, pairs):
 
 def test_top_item_estimates(spark, data_dir):
     sql = "SELECT geographical_location_oid, item_name FROM detections WHERE item_name IS NOT NULL"
-    assert_top_items_within_one_percent(estimates.approx_top_items(spark, data_dir), sql_rows(sql, data_dir))
+    found = estimates.approx_top_items(spark, data_dir)
+    assert_top_items_within_one_percent(found, sql_rows(sql, data_dir))
 
 
 def test_top_item_estimates_with_more_labels_than_the_sketch_holds(spark):
     rows = spark.range(60_000).selectExpr(
-        "1L AS geographical_location_oid", "string(IF(id % 3 = 0, int(sqrt(id % 200)), id)) AS item_name"
+        "1L AS geographical_location_oid",
+        "string(IF(id % 3 = 0, int(sqrt(id % 200)), id)) AS item_name",
     )
     assert_top_items_within_one_percent(sketches.estimated_top_items(rows), rows.collect())
 
@@ -67,7 +69,7 @@ def test_lag_percentiles(spark, data_dir):
     sql = f"SELECT geographical_location_oid, {LAG_MICROS} FROM detection_feed WHERE {IS_DATED}"
     lags = grouped(sql_rows(sql, data_dir))
     rows = estimates.approx_lag_percentiles(spark, data_dir).collect()
-    assert {row[0]: row.n_rows for row in rows} == {key: len(values) for key, values in lags.items()}
+    assert {row[0]: row.n_rows for row in rows} == {key: len(own) for key, own in lags.items()}
     for location, n, *found in rows:
         assert found == sorted(found)
         for estimate, quantile in zip(found, (0.5, 0.95, 0.99)):
@@ -100,7 +102,7 @@ def test_the_screen_passes_few_of_many_unseen_ids(spark, folder):
 def test_item_sets_equal_brute_force(spark, data_dir):
     sql = f"""SELECT item_name, video_camera_oid, timestamp_detected // 60 FROM {DATED}
               WHERE video_camera_oid IS NOT NULL AND item_name IS NOT NULL"""
-    sightings = grouped((item, (camera, minute)) for item, camera, minute in sql_rows(sql, data_dir))
+    sightings = grouped((row[0], row[1:]) for row in sql_rows(sql, data_dir))
     scenes_of = {item: set(scenes) for item, scenes in sightings.items()}
     every_scene = set().union(*scenes_of.values())
     expected, growing = set(), [((), every_scene)]
@@ -159,7 +161,8 @@ def test_the_forecast_reports_true_counts_and_beats_last_week(spark, data_dir, s
 
 def test_suggestions_come_from_training_and_beat_the_commonest_item(spark, data_dir, sample_dir):
     sql = f"""SELECT detection_oid, item_name,
-                     (item_name IS NOT NULL AND timestamp_detected < {MARCH_31}) IS TRUE FROM {UNIQUE}"""
+                     (item_name IS NOT NULL AND timestamp_detected < {MARCH_31}) IS TRUE
+              FROM {UNIQUE}"""
     kept = sql_rows(sql, data_dir)
     training = Counter(item for _, item, is_training in kept if is_training)
     rows = estimates.missing_item_prediction(spark, data_dir).collect()
@@ -174,11 +177,16 @@ def test_suggestions_come_from_training_and_beat_the_commonest_item(spark, data_
 def test_models_never_see_what_they_predict(spark, awkward_dir):
     rows, first_day = DataFolder(spark, awkward_dir).detections(), date(2025, 3, 31)
     past = rows.where(f"timestamp_detected < {MARCH_31}")
-    forecasts = (patterns.forecast_volume(known, first_day).drop("actual_count") for known in (rows, past))
+    forecasts = (
+        patterns.forecast_volume(known, first_day).drop("actual_count") for known in (rows, past)
+    )
     assert bag(next(forecasts)) == bag(next(forecasts))
 
     hidden = f"IF(timestamp_detected < {MARCH_31}, item_name, 'hidden') AS item_name"
     relabelled = rows.selectExpr("* EXCEPT (item_name)", hidden)
-    guesses = (patterns.suggest_items(known, first_day).drop("item_name") for known in (rows, relabelled))
+    guesses = (
+        patterns.suggest_items(known, first_day).drop("item_name") for known in (rows, relabelled)
+    )
     assert bag(next(guesses)) == bag(next(guesses))
-    assert set(bag(patterns.suggest_items(rows.where("timestamp_detected >= 0"), date(1970, 1, 1)), "predicted_item")) == {(None,)}
+    untrained = patterns.suggest_items(rows.where("timestamp_detected >= 0"), date(1970, 1, 1))
+    assert set(bag(untrained, "predicted_item")) == {(None,)}

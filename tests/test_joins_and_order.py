@@ -31,7 +31,11 @@ def test_only_a_missing_key_gets_the_default(spark, names, strategy):
 
 @pytest.mark.parametrize(
     "strategy, node",
-    [("auto", "BroadcastHashJoin"), ("sort_merge", "SortMergeJoin"), ("shuffle_hash", "ShuffledHashJoin")],
+    [
+        ("auto", "BroadcastHashJoin"),
+        ("sort_merge", "SortMergeJoin"),
+        ("shuffle_hash", "ShuffledHashJoin"),
+    ],
 )
 def test_each_strategy_gets_its_join(spark, names, strategy, node):
     assert node in plan_of(look_up(spark.range(9).toDF("key"), names, ["key"], strategy=strategy))
@@ -53,10 +57,10 @@ def test_unseen_rows_with_and_without_broadcast(spark, monkeypatch, limit):
     assert set(bag(not_seen_in(rows, history, "id"))) == {("a", 2), ("c", 5)}
 
 
-@pytest.mark.parametrize("size", [0, 1, 2, 7, 8, 9])
-def test_binary_search(spark, size):
+@pytest.mark.parametrize("size", [0, 1, 2, 7, 8, 9, 16, 17, 31, 32, 33])
+def test_bounds_are_counted_whether_few_or_many(spark, size):
     bounds = list(range(0, 2 * size, 2))
-    found = spark.range(-1, 20).select("id", count_at_most(F.lit(bounds), size, F.col("id")))
+    found = spark.range(-1, 70).select("id", count_at_most(F.lit(bounds), size, F.col("id")))
     assert all(n == sum(bound <= key for bound in bounds) for key, n in found.collect())
 
 
@@ -82,7 +86,7 @@ def test_order_statistics_are_exact(spark):
     rows = [(group, value) for group, values in groups.items() for value in values]
     positions = {"first": lambda size: F.lit(1), "third": lambda size: F.ceil(size / 3)}
     found = order_statistics(
-        spark.createDataFrame(rows, "g int, v long"), ["g"], "v", F.floor(F.col("v") / 10), positions
+        spark.createDataFrame(rows, "g int, v long"), ["g"], "v", F.expr("floor(v / 10)"), positions
     )
     assert set(bag(found)) == {
         (group, min(values), sorted(values)[(len(values) - 1) // 3])

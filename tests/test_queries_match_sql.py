@@ -90,6 +90,7 @@ STATED = [
     (streams.raw_layer_load, streams_sql.RAW_TABLE),
     (streams.stream_message_ingest, files_sql.DECODED_MESSAGES),
     (streams.stream_watermark_dedup, streams_sql.ON_TIME_DETECTIONS),
+    (streams.stream_bounded_dedup, streams_sql.ON_TIME_DETECTIONS_BY_HORIZON),
     (streams.stream_enrich_with_reload, streams_sql.NAMES_AT_ARRIVAL),
     (streams.stream_location_counts, streams_sql.LOCATION_COUNTS),
     (streams.stream_hourly_counts, streams_sql.HOURLY_COUNTS),

@@ -47,7 +47,8 @@ def test_salting_never_changes_the_ranking(spark, awkward_dir, ranking, policy):
 
 
 def test_only_skewed_groups_are_salted(spark, sample_dir):
-    counts = salted_counts(DataFolder(spark, sample_dir).detections(), STANDARD_RANKING, SkewPolicy())
+    detections = DataFolder(spark, sample_dir).detections()
+    counts = salted_counts(detections, STANDARD_RANKING, SkewPolicy())
     buckets = counts.groupBy("is_skewed").agg(F.count_distinct("bucket_no"))
     assert set(bag(buckets)) == {(True, 10), (False, 1)}
 

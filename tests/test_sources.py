@@ -19,7 +19,8 @@ from tests.made_up import HEADER, LABELS, LONG_MAX, at, frame, payload
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_every_format_keeps_every_value(spark, folder, file_format):
     rows = [(label, n or None, at(n + 0.123456)) for n, label in enumerate(LABELS)]
-    data = spark.createDataFrame([*rows, (None, None, None)], "label string, n long, time timestamp")
+    columns = "label string, n long, time timestamp"
+    data = spark.createDataFrame([*rows, (None, None, None)], columns)
     assert bag(Sink(folder, file_format.upper()).store(data)) == bag(data)
 
 
@@ -116,8 +117,13 @@ def test_json_verdicts(spark):
 
 
 def test_decoders_take_other_declared_types(spark):
-    schema = build_schema({"a": "IntegerType", "b": "DoubleType", "c": "BooleanType", "d": "DateType"})
-    texts = {decode_csv: "1,2,true,2025-03-01", decode_json: '{"a":1,"b":2,"c":true,"d":"2025-03-01"}'}
+    schema = build_schema(
+        {"a": "IntegerType", "b": "DoubleType", "c": "BooleanType", "d": "DateType"}
+    )
+    texts = {
+        decode_csv: "1,2,true,2025-03-01",
+        decode_json: '{"a":1,"b":2,"c":true,"d":"2025-03-01"}',
+    }
     for decode, text in texts.items():
         decoded = decode(spark.range(1).select(F.lit(text).alias("text")), "text", schema)
         assert bag(decoded, *schema.names) == {(1, 2.0, True, date(2025, 3, 1)): 1}
@@ -134,11 +140,13 @@ def test_quarantined_lines_can_be_traced(spark, folder):
     lines = [(1, "a.csv", 1, HEADER), (2, "a.csv", 2, "1,2,3,car,5"), (3, "a.csv", 3, "1,2")]
     load_csv_lines(frame(spark, "detection_csv_lines", lines), DETECTION_SCHEMA, folder)
     assert bag(spark.read.parquet(f"{folder}/loaded")) == {(2, 1, 2, 3, "car", 5): 1}
-    assert bag(spark.read.parquet(f"{folder}/quarantine")) == {(3, "a.csv", 3, "1,2", "field_count"): 1}
+    quarantined = spark.read.parquet(f"{folder}/quarantine")
+    assert bag(quarantined) == {(3, "a.csv", 3, "1,2", "field_count"): 1}
 
 
 def test_queue_depth_counts_messages_not_deliveries(spark, folder):
-    messages = [(1, at(0), ""), (1, at(0), ""), (2, at(0), None), (3, at(0), "[]"), (4, at(0), payload())]
+    bodies = [(1, ""), (1, ""), (2, None), (3, "[]"), (4, payload())]
+    messages = [(number, at(0), body) for number, body in bodies]
     collect_dead_letters(frame(spark, "detection_messages", messages), folder)
     depth = spark.read.parquet(f"{folder}/depth")
     assert set(bag(depth, "reason", "n_messages")) == {("empty", 2), ("not_object", 1)}
@@ -146,7 +154,8 @@ def test_queue_depth_counts_messages_not_deliveries(spark, folder):
 
 def test_discovery_keeps_rare_repeated_and_differently_cased_fields(spark, tmp_path):
     lines = ['{"id": 1}'] * 50
-    lines += ['{"id": 1, "id": "x", "ID": 2.5, "rare": {"a": 1, "a": 2}, "void": null, "bare": {}}', "{"]
+    lines += ['{"id": 1, "id": "x", "ID": 2.5, "rare": {"a": 1, "a": 2}, "void": null, "bare": {}}']
+    lines += ["{"]
     (tmp_path / "in.json").write_text("\n".join(lines))
     report = discover_json_fields(spark, f"{tmp_path}/in.json", f"{tmp_path}/out")
     assert set(bag(report)) == {

@@ -31,7 +31,7 @@ def test_the_processed_table_is_clustered_and_a_rerun_leaves_the_same_rows(spark
     for part in table.folders():
         assert "/event_date=" in part
         files = sorted(Path(table.path, part).glob("*.parquet"))
-        ids = [value for name in files for value in pq.ParquetFile(name).read()[LOCATION].to_pylist()]
+        ids = [key for name in files for key in pq.ParquetFile(name).read()[LOCATION].to_pylist()]
         assert ids == sorted(ids)
 
 
@@ -72,7 +72,7 @@ def test_rows_move_through_the_tiers_once_even_after_a_stop(spark, folder):
     def ids():
         stored = TieredDetections(spark, folder)
         tables = (stored.hot, stored.cold, stored.undated)
-        return [sorted(row[0] for row in table.read().select(DETECTION).collect()) for table in tables]
+        return [sorted(row[DETECTION] for row in table.read().collect()) for table in tables]
 
     tiers.age(today)
     assert ids() == [[-1, 29], [30, 364], [999]]
@@ -108,6 +108,16 @@ def test_late_rows_are_merged_once_despite_a_stop_and_a_repeat(spark, data, fold
         assert_matches_sql(hourly.read(), layers_sql.CORRECTED_HOURLY_COUNTS, data.folder)
 
 
+def test_a_growing_feed_counts_each_detection_in_one_way_only(spark, folder):
+    rows = [delivery(1, 0, 1, 0), delivery(2, 500, 2, 0)]
+    grown = [*rows, delivery(3, 600, 2, 600), delivery(4, 600, 3, 600), delivery(5, 900, 1, 0)]
+    for feed in (rows, grown):
+        hourly = CorrectedHourlyCounts(spark, folder)
+        hourly.load(frame(spark, "detection_feed", feed))
+        hourly.merge_late_rows()
+    assert bag(hourly.read(), "n_on_time", "n_recovered") == {(2, 1): 1}
+
+
 def test_merging_versions_one_by_one_gives_the_whole_history(spark, data, folder):
     versions = data.location_versions()
     times = version_times(versions, VERSION)
@@ -125,7 +135,8 @@ def test_a_rollback_renames_in_place_and_spares_other_buckets(spark, folder):
     stored.load(detections, versions, at(9), buckets=8)
     before = set(stored.table.folders())
 
-    assert set(bag(stored.restore(versions, at(0)))) == {(1, "Pier", "Quay", 2), (2, "Mill", "Unknown", 2)}
+    changes = stored.restore(versions, at(0))
+    assert set(bag(changes)) == {(1, "Pier", "Quay", 2), (2, "Mill", "Unknown", 2)}
     assert bag(stored.table.read(), *DETECTION_FIELDS) == bag(detections)
     assert bag(stored.table.read(), NAME) == {("Quay",): 2, ("Unknown",): 38}
     assert len(before - set(stored.table.folders())) <= 2

@@ -1,14 +1,17 @@
 import time
 from collections import defaultdict
+from contextlib import nullcontext
 from datetime import timedelta
 
 import pytest
 
 from camtally.model import DELIVERY, DETECTION, FEED_SCHEMA, ITEM, MESSAGE, NAME
+from camtally.operators import joins
 from camtally.queries import streams, streams_sql
+from camtally.session import configured
 from camtally.sources.dataset import DataFolder
 from camtally.streaming import counts, landing
-from camtally.streaming.health import checkpoint_age_s, health_report, with_latency_probe
+from camtally.streaming.health import HealthMonitor, checkpoint_age_s, health_report
 from camtally.streaming.job import read_file_stream
 from camtally.streaming.playback import Playback
 from tests.compare import assert_matches_sql, bag, sql_rows, stop_at
@@ -38,6 +41,20 @@ def test_batch_boundaries_do_not_matter(spark, awkward_dir, folder, batches):
     assert_matches_sql(job.raw.read(), streams_sql.RAW_TABLE, awkward_dir)
 
 
+def test_copies_too_many_to_broadcast_are_flagged_alike(spark, awkward_dir, folder, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    job = landing.RawLanding(spark, folder)
+    Playback(DataFolder(spark, awkward_dir).feed(), batches=2).run(job)
+    assert_matches_sql(job.raw.read(), streams_sql.RAW_TABLE, awkward_dir)
+
+
+def test_a_batch_whose_cache_is_lost_comes_out_the_same(spark, awkward_dir, folder, monkeypatch):
+    monkeypatch.setattr(landing, "cached", nullcontext)
+    job = landing.RawLanding(spark, folder)
+    Playback(DataFolder(spark, awkward_dir).feed(), batches=2).run(job)
+    assert_matches_sql(job.raw.read(), streams_sql.RAW_TABLE, awkward_dir)
+
+
 def test_the_drill_stops_after_a_write_with_input_unread(spark, awkward_dir, tmp_path):
     feed = DataFolder(spark, awkward_dir).feed()
     job = counts.DeliveryTotals(spark, str(tmp_path))
@@ -49,27 +66,34 @@ def test_the_drill_stops_after_a_write_with_input_unread(spark, awkward_dir, tmp
 
 def test_every_layer_is_whole_after_a_stop_between_two_tables(spark, folder, deliver):
     def job():
-        return landing.ThreeLayerJob(spark, folder, lambda: frame(spark, "locations", [(1, 1, "Quay")]))
+        names = frame(spark, "locations", [(1, 1, "Quay")])
+        return landing.ThreeLayerJob(spark, folder, lambda: names)
 
     deliver(job(), [delivery(1, 0, 1, 0), delivery(2, 121, 2, 0), delivery(3, 121, 3, 9_999 * DAY)])
     stopping = job()
     with stop_at(stopping.layers.enriched, "publish"):
-        deliver(stopping, [delivery(4, 200, 1, 80), delivery(5, 200, 2, 199), delivery(6, 200, 4, None)])
+        rows = [delivery(4, 200, 1, 80), delivery(5, 200, 2, 199), delivery(6, 200, 4, None)]
+        deliver(stopping, rows)
     deliver(job(), [])
 
     layers = job().layers
     flags = {1: False, 2: False, 3: False, 4: True, 5: True, 6: False}
-    assert sorted(bag(layers.raw.read(), DELIVERY, "is_duplicate").elements()) == list(flags.items())
+    assert bag(layers.raw.read(), DELIVERY, "is_duplicate") == {row: 1 for row in flags.items()}
     processed = bag(layers.processed.read(), DELIVERY, "is_duplicate")
     assert processed == {(1, False): 1, (3, False): 1, (4, True): 1, (5, False): 1}
     assert bag(layers.enriched.read(), DETECTION, NAME) == {(n, "Quay"): 1 for n in (1, 2, 3)}
     assert bag(layers.late.read(), DELIVERY) == {(2,): 1}
-    assert bag(layers.dead_letters.read(), DELIVERY, "reason") == {(6, "null_timestamp_detected"): 1}
+    dead_letters = bag(layers.dead_letters.read(), DELIVERY, "reason")
+    assert dead_letters == {(6, "null_timestamp_detected"): 1}
 
 
 def test_an_id_is_not_emitted_again_and_late_rows_are_counted(spark, folder, deliver):
     batches = [
-        [delivery(2, 0, 1, 0, "second"), delivery(1, 0, 1, 0, "first"), delivery(3, 120.000001, 2, 0)],
+        [
+            delivery(2, 0, 1, 0, "second"),
+            delivery(1, 0, 1, 0, "first"),
+            delivery(3, 120.000001, 2, 0),
+        ],
         [delivery(4, 90 * DAY, 1, 90 * DAY), delivery(5, 90 * DAY, 3, 0)],
         [delivery(0, -5, 1, -5, "out of order")],
     ]
@@ -83,11 +107,22 @@ def test_an_id_is_not_emitted_again_and_late_rows_are_counted(spark, folder, del
 def test_a_horizon_forgets_old_ids(spark, folder, deliver):
     arrivals = [(0, 1), (60, 1), (DAY, 2), (DAY + 1, 3), (DAY + 2, 1)]
     for number, (second, detection) in enumerate(arrivals):
-        job = landing.RawLanding(spark, folder, horizon="2 minutes")
+        job = landing.RawLanding(spark, folder, horizon_s=120)
         deliver(job, [delivery(number, second, detection, second)])
     assert bag(job.raw.read().where("is_duplicate"), DELIVERY) == {(1,): 1}
 
 
+def test_a_horizon_keeps_the_state_small(spark, folder, deliver):
+    counted = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
+    job, sizes = counts.LocationCounts(spark, folder, horizon_s=120), []
+    for day in range(4):
+        rows = [delivery(n, day * DAY, n, day * DAY) for n in range(10 * day, 10 * day + 10)]
+        with configured(spark, counted):
+            sizes.append(deliver(job, rows).lastProgress.stateOperators[0].numRowsTotal)
+    assert sizes == [20, 40, 40, 40]
+    assert bag(job.counts.read(), "n_detections") == {(40,): 1}
+
+
 def test_bounded_dedup_repeats_an_id_only_beyond_its_horizon(spark, data_dir):
     arrivals = defaultdict(list)
     for row in streams.stream_bounded_dedup(spark, data_dir).orderBy("ingested_at").collect():
@@ -99,7 +134,8 @@ def test_bounded_dedup_repeats_an_id_only_beyond_its_horizon(spark, data_dir):
 
 def test_messages_land_once_across_batches_and_old_ones_are_kept(spark, folder, deliver):
     good, bad = (1, at(APRIL_1), payload()), (2, at(APRIL_1), "{cut")
-    for rows in ([good, good, bad], [good, bad, (3, at(APRIL_1), payload())], [(4, at(0), payload())]):
+    new, old = (3, at(APRIL_1), payload()), (4, at(0), payload())
+    for rows in ([good, good, bad], [good, bad, new], [old]):
         job = landing.MessageIngest(spark, folder)
         deliver(job, rows, "detection_messages")
     assert bag(job.landed.read(), MESSAGE) == {(1,): 1, (3,): 1, (4,): 1}
@@ -135,13 +171,14 @@ def test_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, folder):
 
 def test_health_alerts(spark, folder, deliver):
     job = landing.RawLanding(spark, folder)
-    assert checkpoint_age_s(job) is None
+    assert checkpoint_age_s(spark, folder) is None
     five_minutes_ago = time.time() - 300 - APRIL_1
-    query = deliver(job, [delivery(1, five_minutes_ago, 1, 0)], probe=with_latency_probe)
-    (fresh,) = health_report(job, query).collect()
+    with HealthMonitor(job) as monitor:
+        deliver(job, [delivery(1, five_minutes_ago, 1, 0)], probe=monitor.probe)
+    (fresh,) = health_report(spark, folder).collect()
     assert fresh.n_rows == 1 and 300 < fresh.max_latency_s < 400
     assert (fresh.meets_target, fresh.lag_alert, fresh.checkpoint_alert) == (False, True, False)
-    assert health_report(job, query, now=time.time() + 600).first().checkpoint_alert
+    assert health_report(spark, folder, now=time.time() + 600).first().checkpoint_alert
     assert job.raw.read().columns[: len(FEED_SCHEMA)] == FEED_SCHEMA.names
 
 

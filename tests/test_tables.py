@@ -47,31 +47,32 @@ def test_a_reader_keeps_its_snapshot(rows, reopen):
 
 def test_a_failed_or_unpublished_write_changes_nothing(spark, rows, reopen):
     table = reopen()
-    table.overwrite(rows((1, 10)), mark=1)
+    table.overwrite(rows((1, 10)), notes={"mark": 1})
     table.draft(rows((2, 20)))
-    failing = spark.range(4).select(F.lit(3).alias("day"), F.raise_error("lost").cast("long").alias("n"))
+    lost = F.raise_error("lost").cast("long")
+    failing = spark.range(4).select(F.lit(3).alias("day"), lost.alias("n"))
     with pytest.raises(Exception, match="lost"):
-        table.overwrite(failing, mark=2)
+        table.overwrite(failing, notes={"mark": 2})
     assert bag(reopen().read()) == {(1, 10): 1} and reopen().notes == {"mark": 1}
 
 
 def test_writers_of_different_folders_do_not_undo_each_other(rows, reopen):
     reopen().overwrite(rows((1, 10)))
     appender, purger = reopen(), reopen()
-    appender.append(rows((2, 20)), batch=1)
+    appender.append(rows((2, 20)), notes={"batch": 1})
     purger.drop([1])
-    appender.append(rows((3, 30)), batch=2)
+    appender.append(rows((3, 30)), notes={"batch": 2})
     assert set(bag(reopen().read())) == {(2, 20), (3, 30)}
 
 
 def test_the_second_writer_of_the_same_thing_is_refused(rows, reopen):
     reopen().overwrite(rows((1, 10)))
     first, second = reopen(), reopen()
-    first.overwrite(rows((1, 11)), batch=1)
+    first.overwrite(rows((1, 11)), notes={"batch": 1})
     with pytest.raises(WriteConflict):
         second.overwrite(rows((1, 12)))
     with pytest.raises(WriteConflict):
-        second.append(rows((1, 11)), batch=1)
+        second.append(rows((1, 11)), notes={"batch": 1})
 
 
 def test_only_files_of_the_same_run_are_ever_deleted(rows, reopen, folder):
@@ -89,13 +90,23 @@ def test_only_files_of_the_same_run_are_ever_deleted(rows, reopen, folder):
 def test_compaction_keeps_rows_and_notes(rows, reopen):
     table = reopen()
     for batch in range(3):
-        table.append(rows((1, batch), (10 + batch, 0)), batch=batch)
+        table.append(rows((1, batch), (10 + batch, 0)), notes={"batch": batch})
     before = bag(table.read())
     assert compact(reopen()) == ["1"]
     assert len(reopen().folders([1])) == 1
     assert bag(reopen().read()) == before and reopen().notes == {"batch": 2}
 
 
+def test_compaction_of_a_table_without_partitions(spark, rows, folder):
+    table = SnapshotTable(spark, folder)
+    for day in range(3):
+        table.append(rows((day, 0)))
+    compact(table)
+    (merged,) = table.folders()
+    assert len(list(Path(folder, merged).glob("*.parquet"))) == 1
+    assert bag(table.read()) == {(day, 0): 1 for day in range(3)}
+
+
 def test_totals_are_upserted_by_partition(rows, reopen):
     table = reopen()
     merge_totals(table, rows((1, 10), (2, 20)), ["day"])

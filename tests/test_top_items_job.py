@@ -63,7 +63,7 @@ def settings(spark, folder):
 
 
 @pytest.mark.parametrize("file_format", FORMATS)
-def test_the_job_runs_in_every_format_and_a_rerun_changes_nothing(spark, settings, folder, file_format):
+def test_the_job_runs_in_every_format_and_can_be_rerun(spark, settings, folder, file_format):
     config = JobConfig.from_mapping(settings(file_format))
     assert [bag(run_top_items(spark, config)) for _ in range(2)] == [RANKING, RANKING]
     assert bag(spark.read.parquet(f"{folder}/top_audit/repeated_keys")) == {(1, 2, 1): 1}
@@ -71,7 +71,8 @@ def test_the_job_runs_in_every_format_and_a_rerun_changes_nothing(spark, setting
 
 def test_rows_with_nulls_are_withheld_without_renumbering(spark, settings, folder):
     detections = [(1, 1, 1, None, 0), (1, 1, 2, None, 0), (1, 1, 3, "cat", 0), (2, 1, 4, "fox", 0)]
-    config = JobConfig.from_mapping(settings(detections=detections, places=[(1, "Quay"), (2, None)]))
+    places = [(1, "Quay"), (2, None)]
+    config = JobConfig.from_mapping(settings(detections=detections, places=places))
     assert bag(run_top_items(spark, config)) == {("Quay", 2, "cat"): 1}
     withheld = spark.read.parquet(f"{folder}/top_audit/withheld")
     assert set(bag(withheld, LOCATION, "bad_columns")) == {(1, ITEM), (2, NAME)}
@@ -80,8 +81,11 @@ def test_rows_with_nulls_are_withheld_without_renumbering(spark, settings, folde
 @pytest.mark.parametrize("skew", [{}, {"sample_fraction": 1.0, "skew_threshold": 0.5}])
 def test_groups_output_columns_and_save_mode_are_configurable(spark, settings, skew):
     mapping = settings()
-    mapping["processing"].update(groupby_columns=[CAMERA, LOCATION], dedup_columns=[], top_x=1, **skew)
-    mapping["schemas"]["output"] = {CAMERA: "IntegerType", ITEM: "StringType", "n_detections": "LongType"}
+    mapping["processing"].update(
+        groupby_columns=[CAMERA, LOCATION], dedup_columns=[], top_x=1, **skew
+    )
+    output = {CAMERA: "IntegerType", ITEM: "StringType", "n_detections": "LongType"}
+    mapping["schemas"]["output"] = output
     mapping["output"]["mode"] = "append"
     run_top_items(spark, JobConfig.from_mapping(mapping))
     assert bag(run_top_items(spark, JobConfig.from_mapping(mapping))) == {
@@ -99,8 +103,10 @@ def test_defaults():
         "processing": {"groupby_columns": [LOCATION], "rank_column": ITEM},
     }
     config = JobConfig.from_mapping(mapping)
-    assert (config.detections.format, config.output) == ("parquet", Sink("c", "parquet", "overwrite"))
-    assert (config.ranking.top_x, config.ranking.dedup_columns, config.skew) == (10, (LOCATION,), None)
+    assert config.detections.format == "parquet"
+    assert config.output == Sink("c", "parquet", "overwrite")
+    assert (config.ranking.top_x, config.ranking.dedup_columns) == (10, (LOCATION,))
+    assert config.skew is None
     mapping["processing"]["salt_factor"] = 10
     assert JobConfig.from_mapping(mapping).skew == SkewPolicy(0.1, 3.0, 10)
 
@@ -124,7 +130,7 @@ def test_mistakes_are_refused_before_the_run(settings, section, key, value):
 
 
 def test_the_command_line_runs_a_configuration_file(spark, settings, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "create_session", lambda *_: spark)
+    monkeypatch.setattr("camtally.commands.ranking.create_session", lambda *_: spark)
     (tmp_path / "job.json").write_text(json.dumps(settings()))
     cli.main(["top-items", "--config", f"{tmp_path}/job.json"])
     assert bag(spark.read.parquet(f"{tmp_path}/top")) == RANKING
@@ -139,7 +145,9 @@ def test_the_command_line_runs_a_configuration_file(spark, settings, tmp_path, m
         (ITEM, f"nullif({ITEM}, 'cat')", "null_item"),
     ],
 )
-def test_a_failed_check_leaves_the_earlier_output(spark, folder, monkeypatch, column, damage, failed):
+def test_a_failed_check_leaves_the_earlier_output(
+    spark, folder, monkeypatch, column, damage, failed
+):
     inputs = frame(spark, "detections", DETECTIONS), frame(spark, "locations", [(1, 1, "Quay")])
     gate = QualityGate(spark, folder)
     published = bag(gate.run(*inputs))
@@ -185,7 +193,8 @@ def test_daily_runs_neither_touch_nor_double_earlier_days(spark, awkward_dir, fo
     history = write_daily_rankings(detections, folder)
     assert history.folders(first.dates()) == first.folders()
     assert_matches_sql(history.read(), ranking_sql.DAILY_TOP_ITEMS, awkward_dir)
-    assert write_daily_rankings(detections, folder, end=cut, mode="overwrite").dates() == first.dates()
+    begun_anew = write_daily_rankings(detections, folder, end=cut, mode="overwrite")
+    assert begun_anew.dates() == first.dates()
 
 
 def test_an_incremental_update_survives_a_stop_and_a_repeat(spark, awkward_dir, folder):
