@@ -7,6 +7,7 @@ Beyond" (SoCC 2014). Long chains shrink geometrically, and the number of links n
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from camtally.operators.joins import look_up
 from camtally.sources.workspace import materialize
 
 
@@ -28,10 +29,12 @@ def _least_neighbour(links: DataFrame, name: str) -> DataFrame:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Link each node's greater neighbours to the least node that it knows."""
-    return links.join(_least_neighbour(links, "low"), "low", "left").select(
-        "high", F.coalesce("least", "low").alias("low")
-    )
+    """Link each node's greater neighbours to the least node that it knows.
+
+    The root of a large component comes to have most of its links, so this join has a hot key.
+    """
+    linked = look_up(links, _least_neighbour(links, "low"), ["low"])
+    return linked.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from bisect import bisect_right
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
@@ -86,4 +87,6 @@ def _from_micros(micros: int) -> datetime:
 
 
 def _timestamps(times: Sequence[datetime]) -> Column:
-    return F.lit(list(times)).cast("array<timestamp>")
+    """One literal for all times, so that building it costs the same however many there are."""
+    texts = json.dumps([time.isoformat() for time in times])
+    return F.from_json(F.lit(texts), "array<string>").cast("array<timestamp>")

@@ -54,8 +54,12 @@ def unknown_locations(detections: DataFrame, locations: DataFrame) -> DataFrame:
 def with_name_as_of(
     rows: DataFrame, versions: DataFrame, times: Sequence[datetime], moment: Column
 ) -> DataFrame:
-    """Add the version in force at each row's `moment`, and the name that this version gives."""
-    entries = versions.where(F.col(VERSION).isin(list(times)))
+    """Add the version in force at each row's `moment`, and the name that this version gives.
+
+    Only the versions published at the ascending `times` are considered.
+    """
+    oldest, newest = min(times, default=None), max(times, default=None)
+    entries = versions.where(F.col(VERSION).between(oldest, newest))
     keys = [VERSION, LOCATION]
     names = latest_per_key(entries.select(ENTRY, *keys, NAME), keys, ENTRY)
     dated = rows.withColumn(VERSION, version_in_force(times, moment))

@@ -149,14 +149,16 @@ def suggest_items(detections: DataFrame, train_before: date) -> DataFrame:
     sees most; failing that, what the camera sees most; failing that, the most frequent item.
     """
     is_training = F.isnotnull(ITEM) & (F.col(DETECTED) < midnight(train_before)).eqNullSafe(True)
-    unique = materialize(unique_detections(detections))
-    counts = materialize(count_rows(unique.where(is_training), [LOCATION, CAMERA, ITEM]))
+    # Training rows are only counted; the others keep their id, and with it a row of their own.
+    roles = [is_training.alias("is_training"), F.when(~is_training, F.col(DETECTION)).alias("id")]
+    tally = materialize(count_rows(unique_detections(detections), [LOCATION, CAMERA, ITEM, *roles]))
+    counts = tally.where("is_training")
 
     def favourite(*by: str) -> DataFrame:
         totals = counts.groupBy(*by, ITEM).agg(F.sum(COUNT).alias(COUNT)).dropna()
         return totals.groupBy(*by).agg(most_frequent(ITEM).alias("_".join(["usual", *by])))
 
-    rows = unique.where(~is_training)
+    rows = tally.where("NOT is_training").withColumnRenamed("id", DETECTION)
     for key in (LOCATION, CAMERA):
         rows = look_up(rows, favourite(key), [key])
     suggestion = F.coalesce(f"usual_{LOCATION}", f"usual_{CAMERA}", favourite().scalar())

@@ -11,14 +11,20 @@ from camtally.sources.workspace import new_folder
 
 
 def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All panels from one pass over the feed, published together so that their totals agree."""
+    """All panels from one pass over the feed, published together so that their totals agree.
+
+    Panels `day`, `item` and `location` each sum to the `unique` row of panel `quality`.
+    """
     data = DataFolder(spark, data_dir)
     panels = dashboard.refresh_panels(data.feed(), data.locations(), new_folder(spark, "panels"))
     return panels.read()
 
 
 def hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored hourly counts of unique detections per location and item."""
+    """The stored hourly counts of unique detections per location and item.
+
+    The dashboard reads this small table instead of the archive.
+    """
     detections = DataFolder(spark, data_dir).detections()
     rollup = dashboard.write_hourly_rollup(detections, new_folder(spark, "hourly-rollup"))
     return rollup.read().drop("event_date")
@@ -30,23 +36,36 @@ def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly volume with its 24-hour mean and the same hour a week earlier."""
+    """Hourly volume with its 24-hour mean and the same hour a week earlier.
+
+    Days with data are listed with all 24 hours, so that an outage shows as zeros.
+    """
     return dashboard.volume_trend(DataFolder(spark, data_dir).detections())
 
 
 def volume_surges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a location saw over three times its usual volume."""
+    """The days on which a location saw over three times its usual volume.
+
+    Usual is the location's median day. `top_item` suggests what caused the surge.
+    """
     return dashboard.volume_surges(DataFolder(spark, data_dir).detections())
 
 
 def geo_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unique detections by location name."""
+    """Unique detections by location name.
+
+    For the map view: ids that share a name are merged, and the shares sum to 1.
+    """
     data = DataFolder(spark, data_dir)
     return dashboard.geo_breakdown(data.detections(), data.locations())
 
 
 def drill_down_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts for every combination of location, item and day."""
+    """Counts for every combination of location, item and day.
+
+    Any drill-down is then a lookup. `rolled_up` adds 4, 2 and 1 where location, item and day are
+    summed over, which tells totals from real nulls.
+    """
     return dashboard.drill_down_cube(DataFolder(spark, data_dir).detections())
 
 
@@ -69,6 +88,9 @@ def drill_down_slice(
 
 
 def recent_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last hour's unique detections with their location names."""
+    """The last hour's unique detections with their location names.
+
+    The hour ends at the newest delivery. Old detections that have only just arrived are left out.
+    """
     data = DataFolder(spark, data_dir)
     return dashboard.recent_events(data.feed(), data.locations())

@@ -15,26 +15,41 @@ def unique_detections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every archive row, with the earliest of each detection id marked as unique."""
+    """Every archive row, with the earliest of each detection id marked as unique.
+
+    Nothing is deleted, so that the copies remain available for audit.
+    """
     return flag_first(DataFolder(spark, data_dir).detections(), [DETECTION], EVENT_ORDER)
 
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every repeated detection id, its copies, and the fields in which they disagree."""
+    """Every repeated detection id, its copies, and the fields in which they disagree.
+
+    Identical copies point to retries; conflicting ones to stuck ids or overlapping cameras.
+    """
     return conflict_report(DataFolder(spark, data_dir).detections(), [DETECTION])
 
 
 def composite_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sightings that a camera sent more than once, even under a new id."""
+    """Sightings that a camera sent more than once, even under a new id.
+
+    Rows count as one sighting if camera, item and time agree, which a check by id cannot see.
+    """
     return duplicates.resent_sightings(DataFolder(spark, data_dir).detections())
 
 
 def archive_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per location, the detections that were lost or altered between feed and archive."""
+    """Per location, the detections that were lost or altered between feed and archive.
+
+    Each id is `archive_only`, `feed_only`, `agree` (some row is the same in both) or `differ`.
+    """
     data = DataFolder(spark, data_dir)
     return duplicates.reconcile(data.detections(), data.feed())
 
 
 def camera_overlap_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of cameras whose views overlap, judged by the detection ids that they share."""
+    """Groups of cameras whose views overlap, judged by the detection ids that they share.
+
+    Links are followed through any number of cameras. A group is named after its least camera id.
+    """
     return duplicates.overlapping_cameras(DataFolder(spark, data_dir).detections())

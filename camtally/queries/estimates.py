@@ -14,12 +14,18 @@ HELD_OUT_FROM = date(2025, 3, 31)
 
 
 def approx_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each location's top ten items, estimated in fixed memory."""
+    """Each location's top ten items, estimated in fixed memory.
+
+    A quick look that counts copies too, and so needs no shuffle of the rows.
+    """
     return sketches.estimated_top_items(DataFolder(spark, data_dir).detections())
 
 
 def approx_weekly_uniques(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct detections and items per location and week, from stored daily sketches."""
+    """Distinct detections and items per location and week, from stored daily sketches.
+
+    The sketches merge, so any range of days can be answered without reading the archive again.
+    """
     daily = SnapshotTable(spark, new_folder(spark, "daily-sketches"))
     daily.overwrite(sketches.daily_sketches(DataFolder(spark, data_dir).detections()))
     return sketches.weekly_uniques(daily.read())
@@ -31,7 +37,11 @@ def approx_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_seen_before(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's ids screened against a stored Bloom filter of the whole archive."""
+    """The feed's ids screened against a stored Bloom filter of the whole archive.
+
+    It catches copies far older than a stream remembers. It never misses an archived id, and takes
+    about one new id in 700 for an old one.
+    """
     data = DataFolder(spark, data_dir)
     screen = sketches.ArchiveScreen(spark, new_folder(spark, "archive-screen"))
     screen.build(data.detections())
@@ -39,19 +49,28 @@ def approx_seen_before(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sets of items that cameras often see within one minute."""
+    """The sets of items that cameras often see within one minute.
+
+    A set is listed if it is in at least five scenes and in 0.1% of all scenes.
+    """
     return patterns.frequent_item_sets(DataFolder(spark, data_dir).detections())
 
 
 def location_mix_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to eight kinds of location, learnt from the mix of items seen there."""
+    """Up to eight kinds of location, learnt from the mix of items seen there.
+
+    A large `squared_distance` marks a location that is unlike the others of its kind.
+    """
     return patterns.location_clusters(DataFolder(spark, data_dir).detections())
 
 
 def location_volume_forecast(
     spark: SparkSession, data_dir: str, first_day: date = HELD_OUT_FROM
 ) -> DataFrame:
-    """A week of daily volume per location, forecast from the four weeks before."""
+    """A week of daily volume per location, forecast from the four weeks before.
+
+    It extends the dashboard's trend and tells early which locations will be hot.
+    """
     return patterns.forecast_volume(DataFolder(spark, data_dir).detections(), first_day)
 
 

@@ -14,39 +14,60 @@ from camtally.sources.workspace import new_folder
 
 
 def csv_text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CSV exports read without a schema: names from the header, every value as text."""
+    """The CSV exports read without a schema: names from the header, every value as text.
+
+    For a first look at an export, before any value is converted or refused.
+    """
     lines = DataFolder(spark, data_dir).csv_lines()
     return restore_csv_files(lines, new_folder(spark, "csv-exports")).read(spark)
 
 
 def csv_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the CSV exports into a typed table, with a verdict on every line."""
+    """Load the CSV exports into a typed table, with a verdict on every line.
+
+    `status` is `ok`, `blank`, `field_count`, `null_field` or `bad_number`. Refused lines are
+    quarantined with their file and line number, so that they can be traced.
+    """
     lines = DataFolder(spark, data_dir).csv_lines()
     schema = build_schema(STANDARD_SCHEMAS["detection_data"])
     return ingest.load_csv_lines(lines, schema, new_folder(spark, "csv-load"))
 
 
 def json_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every field and kind of value that occurs in the JSON messages."""
+    """Every field and kind of value that occurs in the JSON messages.
+
+    A new field or a changed kind shows that camera firmware has drifted from the declared schema.
+    The objects are also stored as Parquet with every field found.
+    """
     messages = DataFolder(spark, data_dir).messages()
     payloads = restore_json_files(messages, new_folder(spark, "json-lines"))
     return ingest.discover_json_fields(spark, payloads.path, new_folder(spark, "json-discovery"))
 
 
 def message_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that cannot be decoded, and why."""
+    """The messages that cannot be decoded, and why.
+
+    Each is stored once with its payload intact, so that it can be repaired and sent again. The
+    depth of the queue is stored by reason.
+    """
     messages = DataFolder(spark, data_dir).messages()
     return ingest.collect_dead_letters(messages, new_folder(spark, "dead-letters"))
 
 
 def detections_export_formats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the archive as Parquet, CSV and JSON, and summarize what each copy reads back."""
+    """Export the archive as Parquet, CSV and JSON, and summarize what each copy reads back.
+
+    The three summaries are equal if no format has lost a null, a blank, a quote or a line break.
+    """
     detections = DataFolder(spark, data_dir).detections()
     return ingest.export_detections(detections, new_folder(spark, "exports"))
 
 
 def schema_enforced_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the archive with non-null columns and a real timestamp; return the refused rows."""
+    """Write the archive with non-null columns and a real timestamp; return the refused rows.
+
+    No value is changed to make it fit. `bad_columns` says why a row was refused.
+    """
     schema = build_schema({**STANDARD_SCHEMAS["detection_data"], DETECTED: "TimestampType"})
     folder = new_folder(spark, "enforced")
     detections = DataFolder(spark, data_dir).detections()
@@ -54,14 +75,20 @@ def schema_enforced_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def input_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows of the archive and the lookup break each input rule."""
+    """How many rows of the archive and the lookup break each input rule.
+
+    Run it before the other jobs. Missing columns or wrong types raise instead of being counted.
+    """
     data = DataFolder(spark, data_dir)
     gate = QualityGate(spark, new_folder(spark, "input-check"))
     return gate.check_inputs(data.as_stored("detections"), data.as_stored("locations"))
 
 
 def output_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows of the standard ranking break each output rule, checked before publishing."""
+    """How many rows of the standard ranking break each output rule, checked before publishing.
+
+    Nulls and broken ranks stop publication. Unknown locations and shared names are only reported.
+    """
     data = DataFolder(spark, data_dir)
     gate = QualityGate(spark, new_folder(spark, "output-check"))
     report, _ = gate.check_and_publish(gate.rank(data.detections(), data.locations()))

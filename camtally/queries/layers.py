@@ -18,13 +18,21 @@ REFRESH_OFFSETS = (timedelta(hours=24), timedelta(minutes=5), timedelta(0))
 
 
 def processed_layer_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The processed table, backfilled from every valid delivery."""
+    """The processed table, backfilled from every valid delivery.
+
+    Rows are named and their copies flagged. They are stored by event date and in order of location,
+    so that queries on either skip most files.
+    """
     data, layers = DataFolder(spark, data_dir), Layers(spark, new_folder(spark, "layers"))
     return layers.backfill_processed(data.feed(), data.locations()).read()
 
 
 def enriched_layer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enriched table after three refreshes, each adding only what has newly arrived."""
+    """The enriched table after three refreshes, each adding only what has newly arrived.
+
+    It holds the valid, unique, named detections that the dashboard reads. Dates without new rows
+    are not touched, and `refresh_no` says which refresh added a row.
+    """
     data, layers = DataFolder(spark, data_dir), Layers(spark, new_folder(spark, "layers"))
     feed, locations = data.feed(), data.locations()
     _, newest = time_span(feed, INGESTED)
@@ -34,7 +42,11 @@ def enriched_layer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_layer_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unique detections after the last seven days were replayed with labels normalized."""
+    """Unique detections after the last seven days were replayed with labels normalized.
+
+    This is how a change of logic reaches stored data: the raw rows of those days are derived again
+    and replace what they had produced.
+    """
     folder = new_folder(spark, "layers")
     raw = Layers(spark, folder).backfill_raw(DataFolder(spark, data_dir).feed())
     first_day = max(raw.dates(), default=date.max) - timedelta(RAW_DAYS - 1)
@@ -45,7 +57,10 @@ def raw_layer_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_layer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep seven days of the raw table, and report what was purged."""
+    """Keep seven days of the raw table, and report what was purged.
+
+    Whole dates of ingestion are dropped; the rows of the other dates are not rewritten.
+    """
     layers = Layers(spark, new_folder(spark, "layers"))
     return purge_raw(layers.backfill_raw(DataFolder(spark, data_dir).feed()))
 
@@ -53,14 +68,20 @@ def raw_layer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def processed_layer_retention(
     spark: SparkSession, data_dir: str, as_of: date = date(2025, 4, 7)
 ) -> DataFrame:
-    """Age the stored detections into hot, cold and expired, and report on every date."""
+    """Age the stored detections into hot, cold and expired, and report on every date.
+
+    Dates stay hot for 30 days and cold up to a year. Rows without a date are set aside, not aged.
+    """
     tiers = TieredDetections(spark, new_folder(spark, "tiers"))
     tiers.add(DataFolder(spark, data_dir).detections())
     return tiers.age(as_of)
 
 
 def archive_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's unique detections after the feed has added ids and repaired damaged rows."""
+    """The archive's unique detections after the feed has added ids and repaired damaged rows.
+
+    `merge_action` is `inserted`, `updated` or `unchanged`. Valid rows are never replaced.
+    """
     data = DataFolder(spark, data_dir)
     stored = UniqueDetections(spark, new_folder(spark, "unique-detections"))
     stored.load(data.detections())
@@ -69,7 +90,11 @@ def archive_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrival_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly counts per location, corrected with the detections that came too late."""
+    """Hourly counts per location, corrected with the detections that came too late.
+
+    The stream leaves out rows that are over two minutes late. This adds those ids that never came
+    in time, so late copies add nothing.
+    """
     hourly = CorrectedHourlyCounts(spark, new_folder(spark, "hourly-counts"))
     hourly.load(DataFolder(spark, data_dir).feed())
     hourly.merge_late_rows()

@@ -16,7 +16,10 @@ def current_location_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_detections(spark: SparkSession, data_dir: str, strategy: str = "auto") -> DataFrame:
-    """Every archive row with its location name; the lookup is broadcast while it is small."""
+    """Every archive row with its location name; the lookup is broadcast while it is small.
+
+    An id that the lookup lacks is named `Unknown`. Rows are never dropped or multiplied.
+    """
     data = DataFolder(spark, data_dir)
     return with_location_name(data.detections(), data.locations(), strategy)
 
@@ -32,19 +35,28 @@ def enrich_by_shuffle_hash(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unknown_location_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The location ids that cameras report and the lookup lacks."""
+    """The location ids that cameras report and the lookup lacks.
+
+    Their volume and first and last times tell which entries to add first.
+    """
     data = DataFolder(spark, data_dir)
     return locations.unknown_locations(data.detections(), data.locations())
 
 
 def enrich_as_of_detection_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each unique detection under the name that its location had at the time."""
+    """Each unique detection under the name that its location had at the time.
+
+    Reports on the past then stay the same when a location is renamed.
+    """
     data = DataFolder(spark, data_dir)
     return locations.names_at_detection_time(data.detections(), data.location_versions())
 
 
 def location_version_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history of location names, with the newest version merged into the stored ones."""
+    """The history of location names, with the newest version merged into the stored ones.
+
+    Each row is one period in which an id kept one name; `valid_to` is null while it lasts.
+    """
     versions = DataFolder(spark, data_dir).location_versions()
     times = version_times(versions, VERSION)
     history = locations.LocationHistory(spark, new_folder(spark, "location-history"))
@@ -55,7 +67,10 @@ def location_version_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def location_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store detections under the newest names, restore the version before, and list the changes."""
+    """Store detections under the newest names, restore the version before, and list the changes.
+
+    This undoes a bad version of the lookup. Only the buckets with a renamed location are rewritten.
+    """
     data = DataFolder(spark, data_dir)
     versions = data.location_versions()
     times = version_times(versions, VERSION)

@@ -7,12 +7,18 @@ from camtally.sources.dataset import DataFolder
 
 
 def event_lag_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hour by hour, how long detections took to arrive."""
+    """Hour by hour, how long detections took to arrive.
+
+    Lag runs from the camera's time to ingestion. The median and 95th percentile are exact.
+    """
     return monitoring.hourly_event_lag(DataFolder(spark, data_dir).feed())
 
 
 def processing_lag_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches in which the consumer ran over two minutes behind the bus."""
+    """The stretches in which the consumer ran over two minutes behind the bus.
+
+    Consecutive lagging minutes make one alert, so that one stall raises one alarm.
+    """
     return monitoring.processing_lag_alerts(DataFolder(spark, data_dir).feed())
 
 
@@ -22,26 +28,42 @@ def feed_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watermark_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deliveries that arrived behind a two-minute event-time watermark."""
+    """The deliveries that arrived behind a two-minute event-time watermark.
+
+    An audit of what such a watermark would drop. Clocks that run ahead do not move it.
+    """
     return monitoring.behind_watermark(DataFolder(spark, data_dir).feed())
 
 
 def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each choice of allowed lateness would lose and let through."""
+    """What each choice of allowed lateness would lose and let through.
+
+    `n_lost` counts detections with no delivery in time, and `n_slipped` the copies that come after
+    a stream with that limit has forgotten their id.
+    """
     return monitoring.lateness_tradeoff(DataFolder(spark, data_dir).feed())
 
 
 def camera_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Duplicate, invalid and late deliveries by the camera that sent them."""
+    """Duplicate, invalid and late deliveries by the camera that sent them.
+
+    It tells the field team which cameras to repair first.
+    """
     return monitoring.camera_scorecard(DataFolder(spark, data_dir).feed())
 
 
 def camera_silence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of over a day in which a camera sent nothing."""
+    """The stretches of over a day in which a camera sent nothing.
+
+    Times are those of the bus, as camera clocks can be wrong. Open gaps are marked `still_silent`.
+    """
     return monitoring.camera_silences(DataFolder(spark, data_dir).feed())
 
 
 def location_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliveries for every known location and day, including the empty ones."""
+    """Deliveries for every known location and day, including the empty ones.
+
+    `last_active_date` shows since when a location has been dark.
+    """
     data = DataFolder(spark, data_dir)
     return monitoring.location_day_coverage(data.feed(), data.locations())

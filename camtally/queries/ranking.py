@@ -19,32 +19,50 @@ from camtally.sources.workspace import new_folder
 
 
 def top_items_by_location_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most detected items of each named location, counting every detection once."""
+    """The ten most detected items of each named location, counting every detection once.
+
+    This is the standard job, from Parquet files to a Parquet ranking. Repeated ids, and ranked rows
+    that lack a name or an item, are written beside the ranking instead of into it.
+    """
     return run_top_items(spark, _standard_config(DataFolder(spark, data_dir)))
 
 
 def top_items_skew_aware_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same ranking, with hot locations found in a sample and their work spread out."""
+    """The same ranking, with hot locations found in a sample and their work spread out.
+
+    A location is hot if it has over three times the median count in a tenth of the detections. Only
+    those locations are counted and ranked in ten salted buckets.
+    """
     config = _standard_config(DataFolder(spark, data_dir))
     return run_top_items(spark, replace(config, skew=SkewPolicy()))
 
 
 def top_items_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standard job from CSV exports to a CSV ranking."""
+    """The standard job from CSV exports to a CSV ranking.
+
+    Lines that do not hold five filled fields with whole numbers are set aside with a reason.
+    """
     data = DataFolder(spark, data_dir)
     exports = restore_csv_files(data.csv_lines(), new_folder(spark, "csv-exports"))
     return run_top_items(spark, _standard_config(data, exports))
 
 
 def top_items_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standard job from JSON lines to a JSON-lines ranking."""
+    """The standard job from JSON lines to a JSON-lines ranking.
+
+    Payloads that are not one object with the five declared fields are set aside with a reason.
+    """
     data = DataFolder(spark, data_dir)
     payloads = restore_json_files(data.messages(), new_folder(spark, "json-lines"))
     return run_top_items(spark, _standard_config(data, payloads))
 
 
 def top_items_quality_gated_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine bad input rows, rank the rest, and publish only what passes its checks."""
+    """Quarantine bad input rows, rank the rest, and publish only what passes its checks.
+
+    Use it where a wrong ranking is worse than an old one: after a failed check, readers still see
+    the previous ranking. Both check reports and the quarantined rows are stored.
+    """
     data = DataFolder(spark, data_dir)
     gate = QualityGate(spark, new_folder(spark, "gated-ranking"))
     return gate.run(data.as_stored("detections"), data.as_stored("locations"))
@@ -53,7 +71,10 @@ def top_items_quality_gated_job(spark: SparkSession, data_dir: str) -> DataFrame
 def top_items_daily_append_job(
     spark: SparkSession, data_dir: str, second_run_from: date = date(2025, 3, 31)
 ) -> DataFrame:
-    """A history of daily rankings, begun by one run and appended to by the next."""
+    """A history of daily rankings, begun by one run and appended to by the next.
+
+    Copies are dropped over the whole archive first, so a detection counts on one day only.
+    """
     detections = DataFolder(spark, data_dir).detections()
     path = new_folder(spark, "daily-rankings")
     write_daily_rankings(detections, path, end=second_run_from, mode="overwrite")
@@ -61,7 +82,11 @@ def top_items_daily_append_job(
 
 
 def top_items_incremental_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's stored counts and ranking, brought up to date with the feed."""
+    """The archive's stored counts and ranking, brought up to date with the feed.
+
+    Only ids that the archive lacks are added, and `n_new` says how many. All counts are stored, so
+    an item can enter the top ten without the archive being counted again.
+    """
     data = DataFolder(spark, data_dir)
     job = IncrementalRanking(spark, new_folder(spark, "incremental-ranking"))
     job.start_from(data.detections())
@@ -70,18 +95,27 @@ def top_items_incremental_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def location_item_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, share and rank of every item at every location."""
+    """Count, share and rank of every item at every location.
+
+    Unlike the top ten, this shows the long tail, such as misspelt labels.
+    """
     return rankings.item_ranks(DataFolder(spark, data_dir).detections())
 
 
 def top_items_by_location_camera(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top ten items of each camera at each named location."""
+    """The top ten items of each camera at each named location.
+
+    A camera that has moved has one list for each of its locations.
+    """
     data = DataFolder(spark, data_dir)
     return rankings.top_items_per_camera(data.detections(), data.locations())
 
 
 def top_items_without_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top ten items per location with the duplicate check switched off."""
+    """The top ten items per location with the duplicate check switched off.
+
+    For sources that are trusted or have no usable id. Only counts are shuffled, never rows.
+    """
     return rankings.top_items_of_all_rows(DataFolder(spark, data_dir).detections())
 
 
@@ -92,12 +126,18 @@ def top_locations_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of a location's top ten items rose, fell or are new, week by week."""
+    """Which of a location's top ten items rose, fell or are new, week by week.
+
+    `previous_rank` may lie beyond ten, and is null if the item was not seen the week before.
+    """
     return rankings.weekly_rank_changes(DataFolder(spark, data_dir).detections())
 
 
 def dedup_rank_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where counting copies would change a location's top ten."""
+    """Where counting copies would change a location's top ten.
+
+    It shows what dropping copies is worth, and where faulty cameras distort the picture most.
+    """
     return rankings.rank_distortion(DataFolder(spark, data_dir).detections())
 
 

@@ -21,7 +21,10 @@ def detection_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def location_skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exactly how unique detections spread over locations, and which locations are skewed."""
+    """Exactly how unique detections spread over locations, and which locations are skewed.
+
+    A location is skewed if it has over three times the upper median of all locations' counts.
+    """
     unique = unique_detections(DataFolder(spark, data_dir).detections())
     return skew.skew_profile(unique, [LOCATION], POLICY.threshold)
 
@@ -41,6 +44,9 @@ def salted_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def skew_split_and_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store skewed locations in ten even buckets apart from the others; return the bucket sizes."""
+    """Store skewed locations in ten even buckets apart from the others; return the bucket sizes.
+
+    Later jobs that group by location and bucket are then not held up by one hot location.
+    """
     detections = DataFolder(spark, data_dir).detections()
     return split_and_spread(detections, new_folder(spark, "spread"), POLICY)

@@ -23,7 +23,11 @@ from camtally.streaming.playback import Playback
 
 
 def stream_three_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enriched table that the whole streaming job leaves beside its raw and processed ones."""
+    """The enriched table that the whole streaming job leaves beside its raw and processed ones.
+
+    Invalid rows go to dead letters and rows over two minutes late are set aside. The first on-time
+    delivery of each detection is named and lands here.
+    """
     data = DataFolder(spark, data_dir)
     job = landing.ThreeLayerJob(spark, new_folder(spark, "layers"), data.locations)
     Playback(data.feed()).run(job)
@@ -31,28 +35,41 @@ def stream_three_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_layer_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table: every delivery, with copies flagged across batches."""
+    """The raw table: every delivery, with copies flagged across batches.
+
+    It is the audit trail and the source of replays, so late and invalid rows are kept too.
+    """
     job = landing.RawLanding(spark, new_folder(spark, "layers"))
     Playback(DataFolder(spark, data_dir).feed()).run(job)
     return job.raw.read()
 
 
 def stream_message_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bus's good messages, decoded and landed once each."""
+    """The bus's good messages, decoded and landed once each.
+
+    The bus delivers at least once. Bad payloads go to dead letters and never stop the stream.
+    """
     job = landing.MessageIngest(spark, new_folder(spark, "messages"))
     Playback(DataFolder(spark, data_dir).messages(), PUBLISHED, MESSAGE).run(job)
     return job.landed.read()
 
 
 def stream_watermark_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each detection exactly once, if it arrived at most two minutes late."""
+    """Each detection exactly once, if it arrived at most two minutes late.
+
+    Ids are remembered for good, because a copy can come days later under a fresh time. See
+    `stream_bounded_dedup` for the variant whose watermark evicts them.
+    """
     job = landing.UniqueDetectionStream(spark, new_folder(spark, "unique-stream"))
     Playback(DataFolder(spark, data_dir).feed()).run(job)
     return job.detections.read().select(*DETECTION_FIELDS)
 
 
 def stream_bounded_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """On-time detections in bounded state: an id comes again only after seven days or more."""
+    """On-time detections in bounded state: an id comes again only after seven days or more.
+
+    A watermark on arrival time evicts old ids, so the stream can run for ever at a steady size.
+    """
     folder = new_folder(spark, "unique-stream")
     job = landing.UniqueDetectionStream(spark, folder, horizon_s=BUS_RETENTION_S)
     Playback(DataFolder(spark, data_dir).feed()).run(job)
@@ -60,7 +77,10 @@ def stream_bounded_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_enrich_with_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivery named by the lookup version that was in force when it arrived."""
+    """Every delivery named by the lookup version that was in force when it arrived.
+
+    The lookup is read again for every batch. Rows that are already written are never renamed.
+    """
     data = DataFolder(spark, data_dir)
     job = landing.VersionedNaming(spark, new_folder(spark, "named-stream"), data.location_versions)
     Playback(data.feed()).run(job)
@@ -76,14 +96,20 @@ def stream_location_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly counts per location and item, kept current batch by batch."""
-    job = counts.HourlyCounts(spark, new_folder(spark, "hourly-counts"))
+    """Hourly counts per location and item, kept current batch by batch.
+
+    Hours go by the time of detection, and those still open are included.
+    """
+    job = counts.HourlyCounts(spark, new_folder(spark, "hourly-counts"), partition_hours=24)
     Playback(DataFolder(spark, data_dir).feed()).run(job)
     return job.read()
 
 
 def stream_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each location's top ten items, kept current batch by batch."""
+    """Each location's top ten items, kept current batch by batch.
+
+    Counts run from the start of the stream and take each on-time detection once.
+    """
     data = DataFolder(spark, data_dir)
     job = counts.TopItems(spark, new_folder(spark, "top-items-stream"), data.locations)
     Playback(data.feed()).run(job)
@@ -91,14 +117,21 @@ def stream_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_duplicate_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stream's hourly duplicate rate, with the hours marked that reach 5%."""
+    """The stream's hourly duplicate rate, with the hours marked that reach 5%.
+
+    A rising rate points to cameras that retry or to a bus that delivers again.
+    """
     job = counts.DuplicateRate(spark, new_folder(spark, "duplicate-rate"))
     Playback(DataFolder(spark, data_dir).feed()).run(job)
     return job.read()
 
 
 def stream_restart_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: totals per location from a stream that failed halfway and was resumed."""
+    """A recovery drill: totals per location from a stream that failed halfway and was resumed.
+
+    The stream stops after a batch is written and before it is committed. The resumed stream runs
+    that batch again, and the totals equal those of an unbroken run.
+    """
     folder = new_folder(spark, "delivery-totals")
     playback = Playback(DataFolder(spark, data_dir).feed())
     playback.run_until_failure(counts.DeliveryTotals(spark, folder))

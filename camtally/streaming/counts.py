@@ -7,7 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from camtally.functions.detections import event_date, event_hour, ingest_hour, is_on_time
+from camtally.functions.clock import HOUR, floor_to
+from camtally.functions.detections import event_hour, ingest_hour, is_on_time
 from camtally.model import (
     ALLOWED_LATENESS_S,
     DETECTED,
@@ -67,17 +68,36 @@ class LocationCounts(_UniqueOnTimeCounts):
 
 
 class HourlyCounts(_UniqueOnTimeCounts):
-    """Counts per hour of detection, location and item. A batch rewrites only its own dates."""
+    """Counts per hour of detection, location and item.
+
+    A batch rewrites only the partitions that it adds to. One hour to a partition suits a live
+    stream; a backfill whose batches span days writes fewer files with 24. A table keeps the width
+    that it began with.
+    """
 
     columns = (LOCATION, ITEM, DETECTED)
-    partition_by = "event_date"
+    partition_by = "period_start"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        allowed_s: int = ALLOWED_LATENESS_S,
+        horizon_s: int | None = None,
+        partition_hours: int = 1,
+    ):
+        super().__init__(spark, folder, allowed_s, horizon_s)
+        self.partition_hours = self.counts.notes.get("partition_hours", partition_hours)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(count_rows(rows, [event_hour(), LOCATION, ITEM, event_date()])) as change:
-            batch.add_to_totals(self.counts, change, ["hour_start", LOCATION, ITEM, "event_date"])
+        period = floor_to(F.col(DETECTED), self.partition_hours * HOUR).alias(self.partition_by)
+        keys = ["hour_start", LOCATION, ITEM, self.partition_by]
+        layout = {"partition_hours": self.partition_hours}
+        with cached(count_rows(rows, [event_hour(), LOCATION, ITEM, period])) as change:
+            batch.add_to_totals(self.counts, change, keys, notes=layout)
 
     def read(self) -> DataFrame:
-        return self.counts.read().drop("event_date")
+        return self.counts.read().drop(self.partition_by)
 
 
 class TopItems(_UniqueOnTimeCounts):

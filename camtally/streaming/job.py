@@ -64,7 +64,7 @@ class Batch:
     def append(self, table: SnapshotTable, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add the rows once. A batch spans few dates, so it is written without a shuffle."""
         if self._is_new_to(table):
-            table.append(rows, notes={**(notes or {}), self._note: self.number}, regroup=False)
+            table.append(rows, notes=self._signed(notes), regroup=False)
         else:
             compute(rows)
 
@@ -79,10 +79,11 @@ class Batch:
         change: DataFrame,
         keys: Sequence[str],
         greatest: Sequence[str] = (),
+        notes: Notes | None = None,
     ) -> None:
         """Upsert the batch's counts once; see `merge_totals`."""
         if self._is_new_to(table):
-            merge_totals(table, change, keys, greatest, {self._note: self.number})
+            merge_totals(table, change, keys, greatest, self._signed(notes))
         else:
             compute(change)
 
@@ -90,6 +91,9 @@ class Batch:
     def _note(self) -> str:
         return f"batch_of_{self.stream_id}"
 
+    def _signed(self, notes: Notes | None) -> Notes:
+        return {**(notes or {}), self._note: self.number}
+
     def _is_new_to(self, table: SnapshotTable) -> bool:
         return table.notes.get(self._note, -1) < self.number
 

@@ -9,12 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from camtally.model import DELIVERY, INGESTED
+from camtally.operators.joins import estimated_bytes
 from camtally.operators.ordered import range_number
-from camtally.session import PLAIN_TIMESTAMPS, configured
+from camtally.session import PLAIN_TIMESTAMPS, configured, shuffle_partitions
 from camtally.sources.storage import Storage
 from camtally.sources.workspace import new_folder
 from camtally.streaming.job import StreamJob, read_file_stream
 
+MIN_BATCHES = 3
+# How many bytes of input files a batch takes for each shuffle partition.
+_BATCH_BYTES_PER_PARTITION = 64 << 20
+
 
 class PlannedStop(Exception):
     """Ends a stream on purpose between a batch's writes and its commit."""
@@ -28,9 +33,14 @@ class Playback:
     """
 
     def __init__(
-        self, rows: DataFrame, time: str = INGESTED, tie_break: str = DELIVERY, batches: int = 3
+        self,
+        rows: DataFrame,
+        time: str = INGESTED,
+        tie_break: str = DELIVERY,
+        batches: int | None = None,
     ):
         spark = rows.sparkSession
+        batches = batches or _batches_for(rows)
         self._storage = Storage(spark, new_folder(spark, "playback"))
         number = range_number(rows, F.struct(F.unix_micros(time), tie_break), batches)
         with configured(spark, PLAIN_TIMESTAMPS):
@@ -80,3 +90,9 @@ class Playback:
             batch = self._waiting.pop(0)
             if not self._storage.move(f"waiting/batch={batch}", f"inbox/batch-{batch}"):
                 raise OSError(f"Could not move batch {batch} to {self._storage.url('inbox')}")
+
+
+def _batches_for(rows: DataFrame) -> int:
+    """Enough batches that the cluster can hold each one in its cache."""
+    room = _BATCH_BYTES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    return MIN_BATCHES + (estimated_bytes(rows) // room if rows.inputFiles() else 0)

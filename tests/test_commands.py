@@ -2,6 +2,7 @@
 
 import shutil
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -11,10 +12,13 @@ from camtally.operators.versions import version_times
 from camtally.plans.layers import Layers
 from camtally.plans.merges import CorrectedHourlyCounts
 from camtally.queries import dashboard_sql, layers_sql, locations_sql, ranking_sql, streams_sql
+from camtally.queries.catalog import ready_made_queries
 from camtally.sources.dataset import DataFolder
 from camtally.sources.tables import SnapshotTable
 from tests.compare import assert_matches_sql, bag, run_sql
 
+REPOSITORY = Path(__file__).parents[1]
+
 
 @pytest.fixture
 def run(spark, monkeypatch):
@@ -104,6 +108,21 @@ def test_a_drill_down_takes_its_filters_from_the_options(spark, run, awkward_dir
     assert_matches_sql(written, dashboard_sql.PEDESTRIANS_OF_A_WEEK, awkward_dir)
 
 
+def test_the_example_configuration_runs(spark, run, awkward_dir, folder, monkeypatch):
+    monkeypatch.setattr("camtally.commands.ranking.create_session", lambda *_: spark)
+    example = (REPOSITORY / "examples/top_items.json").read_text()
+    moved = example.replace('"data/', f'"{awkward_dir}/').replace('"out/', f'"{folder}/')
+    Path(folder, "job.json").write_text(moved)
+    run(f"top-items --config {folder}/job.json")
+    written = spark.read.parquet(f"{folder}/top_items")
+    assert_matches_sql(written, ranking_sql.TOP_ITEMS, awkward_dir)
+
+
+def test_every_query_is_documented():
+    listed = (REPOSITORY / "docs/queries.md").read_text()
+    assert [name for name in ready_made_queries() if f"`{name}`" not in listed] == []
+
+
 def test_queries_are_listed_and_never_write_over_a_folder(run, awkward_dir, tmp_path, capsys):
     run("list-queries")
     assert "feed_backlog: Minute by minute" in capsys.readouterr().out

@@ -2,6 +2,7 @@
 
 import pytest
 
+from camtally.operators import hot_keys, joins
 from camtally.queries import (
     dashboard,
     dashboard_sql,
@@ -103,3 +104,33 @@ STATED = [
 @pytest.mark.parametrize("query, sql", STATED, ids=[query.__name__ for query, _ in STATED])
 def test_query_matches_its_sql(spark, data_dir, query, sql):
     assert_matches_sql(query(spark, data_dir), sql, data_dir)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        ranking.top_items_skew_aware_job,
+        ranking.top_items_incremental_job,
+        ranking.location_item_ranks,
+        ranking.weekly_rank_changes,
+        ranking.dedup_rank_impact,
+        duplicates.flag_duplicates,
+        duplicates.duplicate_report,
+        duplicates.composite_key_duplicates,
+        duplicates.camera_overlap_groups,
+        locations.unknown_location_report,
+        locations.enrich_as_of_detection_time,
+        dashboard.recent_events,
+        layers.processed_layer_load,
+        layers.enriched_layer_refresh,
+        layers.archive_feed_merge,
+        streams.stream_three_layer_job,
+    ],
+)
+def test_the_plan_for_large_inputs_matches_too(spark, awkward_dir, monkeypatch, query):
+    """With every size limit at zero, nothing is broadcast and hot keys are salted."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "BROADCAST_IDS", 0)
+    monkeypatch.setattr(hot_keys, "HOT_KEY_ROWS", 0)
+    monkeypatch.setattr("camtally.operators.ranking.ONE_TASK_BYTES", 0)
+    assert_matches_sql(query(spark, awkward_dir), dict(STATED)[query], awkward_dir)

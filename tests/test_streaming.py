@@ -159,6 +159,16 @@ def test_an_item_climbs_into_the_top_and_leaves_no_stale_rank(spark, folder, del
     assert bag(job.ranking.read(), ITEM, "n_detections") == {("van", 3): 1}
 
 
+def test_a_batch_rewrites_only_the_hours_that_it_changes(spark, folder, deliver):
+    job = counts.HourlyCounts(spark, folder)
+    deliver(job, [delivery(1, 0, 1, 0), delivery(2, 3_600, 2, 3_600)])
+    first_hour = job.counts.folders([APRIL_1])
+    resumed = counts.HourlyCounts(spark, folder, partition_hours=24)
+    deliver(resumed, [delivery(3, 3_700, 3, 3_700)])
+    assert first_hour and resumed.counts.folders([APRIL_1]) == first_hour
+    assert [row.n_detections for row in sorted(resumed.read().collect())] == [1, 2]
+
+
 def test_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, folder):
     for run in range(2):
         job = counts.DeliveryTotals(spark, folder)
