@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Mapping, Sequence
+from itertools import batched, chain, pairwise
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from camtally.functions.rules import all_of
+from camtally.functions.rules import all_of, any_of
 from camtally.operators.dedup import keep_first
 from camtally.operators.hot_keys import hot_key_test, salt, salt_buckets
 
 STRATEGIES = ("auto", "sort_merge", "shuffle_hash")
 
-# Measured on compressed files, so that the table stays well under 1 GB in memory.
-BROADCAST_BYTES = 32 << 20
-BROADCAST_IDS = 4_000_000
+# Measured on compressed files, so it leaves room for a table many times that size in memory.
+BROADCAST_BYTES = 16 << 20
+BROADCAST_IDS = 2_000_000
+
+# Ids are summarized in blocks of about a million, and the blocks in a few ranges.
+_ID_BLOCK_BITS = 20
+_MOST_ID_BLOCKS = 100_000
+_ID_RANGES = 16
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -72,15 +80,25 @@ def look_up(
 def narrow_to_ids(history: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Thin out a large `history` without a shuffle, keeping all rows of the ids in `wanted`.
 
-    The range of the numeric ids is pushed into the scan. Up to `BROADCAST_IDS` ids are also
-    broadcast as an exact filter; beyond that other ids remain, each with all of its rows.
-    Persist `wanted` if it is costly, because it is read twice.
+    A few ranges that cover the integer ids are pushed into the scan. Where ids rise with time,
+    they exclude most of the history, even if a stuck id lies far from the rest. Up to
+    `BROADCAST_IDS` ids are also broadcast as a filter. Other ids may remain, each with all of its
+    rows. Persist `wanted` if it is costly, because it is read more than once.
     """
-    n_ids, least, greatest = wanted.agg(F.count(key), F.min(key), F.max(key)).first()
-    in_range = history.where(F.col(key).between(least, greatest))
-    if n_ids > BROADCAST_IDS:
+    ids = wanted.select(F.col(key).alias("_id"))
+    span = [F.min("_id").alias("low"), F.max("_id").alias("high"), F.count("*").alias("n")]
+    blocks = ids.groupBy(F.shiftright("_id", _ID_BLOCK_BITS)).agg(*span).take(_MOST_ID_BLOCKS + 1)
+    if len(blocks) > _MOST_ID_BLOCKS:
+        blocks = ids.groupBy(F.isnull("_id")).agg(*span).collect()
+
+    spans = sorted((block.low, block.high) for block in blocks if block.low is not None)
+    covered = [F.col(key).between(low, high) for low, high in _bridge_gaps(spans, _ID_RANGES)]
+    if len(spans) < len(blocks):
+        covered.append(F.isnull(key))
+    in_range = history.where(any_of(covered))
+    if sum(block.n for block in blocks) > BROADCAST_IDS:
         return in_range
-    return in_range.join(F.broadcast(wanted.select(key)), key, "left_semi").select(*history.columns)
+    return in_range.join(F.broadcast(ids), F.zeroifnull(key) == F.zeroifnull("_id"), "left_semi")
 
 
 def not_seen_in(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:
@@ -89,6 +107,15 @@ def not_seen_in(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:
     return rows.join(seen, key, "left_anti").select(*rows.columns)
 
 
+def _bridge_gaps(spans: Sequence[tuple[int, int]], most: int) -> list[tuple[int, int]]:
+    """Join ascending spans into at most `most` ranges, leaving only the widest gaps open."""
+    if not spans:
+        return []
+    gaps = [(before[1], after[0]) for before, after in pairwise(spans)]
+    widest = sorted(heapq.nlargest(most - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    return list(batched([spans[0][0], *chain.from_iterable(widest), spans[-1][1]], 2))
+
+
 def _salt_hot_keys(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame, list[str]]:
@@ -96,9 +123,10 @@ def _salt_hot_keys(
     if is_hot is None:
         return rows, lookup, list(keys)
     buckets = salt_buckets(rows.sparkSession)
+    numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
     every_bucket = F.sequence(F.lit(0), F.when(is_hot, buckets - 1).otherwise(0))
     return (
-        rows.withColumn("_salt", F.when(is_hot, salt(buckets, *rows.columns)).otherwise(0)),
+        rows.withColumn("_salt", F.when(is_hot, salt(buckets, *numbers)).otherwise(0)),
         lookup.withColumn("_salt", F.explode(every_bucket)),
         [*keys, "_salt"],
     )

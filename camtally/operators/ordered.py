@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from camtally.functions.ordering import count_at_most
-from camtally.functions.rules import all_of
+from camtally.operators.joins import look_up
+from camtally.sources.workspace import materialize
 
 _SAMPLE_PER_RANGE = 20
 
@@ -88,22 +89,21 @@ def order_statistics(
     wanted = F.create_map(
         *(part for name, at in positions.items() for part in (F.lit(name), at(F.col("_size"))))
     )
-    targets = (
+    targets = materialize(
         banded.groupBy(*groups, "_band")
         .count()
         .withColumns({"_size": size, "_below": _count_below(groups, "_band")})
         .select("*", F.explode(wanted).alias("_statistic", "_position"))
         .withColumn("_offset", F.col("_position") - F.col("_below"))
         .where(F.col("_offset").between(1, F.col("count")))
-        .select(
-            *(F.col(key).alias(f"_at_{key}") for key in (*groups, "_band")), "_statistic", "_offset"
-        )
+        .groupBy(*groups, "_band")
+        .agg(F.collect_list(F.struct("_statistic", "_offset")).alias("_targets"))
     )
-    in_band = all_of(F.col(key).eqNullSafe(F.col(f"_at_{key}")) for key in (*groups, "_band"))
     found = (
-        banded.groupBy(*groups, "_band", value)
+        look_up(banded, targets, [*groups, "_band"])
+        .select(*groups, value, F.inline("_targets"))
+        .groupBy(*groups, "_statistic", "_offset", value)
         .count()
-        .join(targets, in_band)
         .withColumn("_below", _count_below([*groups, "_statistic"], value))
         .where((F.col("_offset") - F.col("_below")).between(1, F.col("count")))
     )

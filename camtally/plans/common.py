@@ -1,6 +1,6 @@
 """The steps with which most reports begin."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from camtally.functions.detections import is_dated, is_valid
 from camtally.model import (
@@ -13,7 +13,7 @@ from camtally.model import (
     UNKNOWN_LOCATION,
 )
 from camtally.operators.dedup import keep_first
-from camtally.operators.joins import latest_per_key, look_up
+from camtally.operators.joins import latest_per_key, look_up, narrow_to_ids
 
 
 def unique_detections(detections: DataFrame) -> DataFrame:
@@ -21,6 +21,16 @@ def unique_detections(detections: DataFrame) -> DataFrame:
     return keep_first(detections, [DETECTION], EVENT_ORDER)
 
 
+def unique_matching(detections: DataFrame, condition: Column) -> DataFrame:
+    """The unique detections that meet a selective `condition`, without shuffling all the others.
+
+    Filtering first would let a copy stand in for a first row that does not match. So the ids of
+    the matching rows are looked up in the whole archive, and the first of their rows is judged.
+    """
+    candidates = narrow_to_ids(detections, detections.where(condition), DETECTION)
+    return unique_detections(candidates).where(condition)
+
+
 def dated_detections(detections: DataFrame) -> DataFrame:
     """The unique detections that have a calendar time. A copy never stands in for one without."""
     return unique_detections(detections).where(is_dated())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from camtally.functions.clock import DAY, HOUR, floor_to, hour_of_day
 from camtally.functions.detections import event_date, event_hour, event_seconds, is_late, is_valid
+from camtally.functions.rules import all_of
 from camtally.model import (
     ARRIVAL_ORDER,
     CAMERA,
@@ -29,6 +30,7 @@ from camtally.plans.common import (
     dated_detections,
     first_valid_deliveries,
     unique_detections,
+    unique_matching,
     with_location_name,
 )
 from camtally.sources.tables import SnapshotTable
@@ -156,13 +158,17 @@ def drill_down(
     if end:
         # The earliest copy counts, so this one filter can go before the shuffle and into the scan.
         detections = detections.where(F.col(DETECTED) < F.ceil(F.lit(end.timestamp())))
-    rows = unique_detections(detections)
+    filters = []
     if start:
-        rows = rows.where(F.col(DETECTED) >= F.ceil(F.lit(start.timestamp())))
+        filters.append(F.col(DETECTED) >= F.ceil(F.lit(start.timestamp())))
     if location_ids is not None:
-        rows = rows.where(F.col(LOCATION).isin(list(location_ids)))
+        filters.append(F.col(LOCATION).isin(list(location_ids)))
     if items is not None:
-        rows = rows.where(F.col(ITEM).isin(list(items)))
+        filters.append(F.col(ITEM).isin(list(items)))
+    if filters:
+        rows = unique_matching(detections, all_of(filters))
+    else:
+        rows = unique_detections(detections)
     times = [event_date(), event_hour(), hour_of_day(event_seconds()).alias("hour_of_day")]
     counts = count_rows(rows.select("*", *times), group_by)
     if LOCATION not in group_by:

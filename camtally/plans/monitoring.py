@@ -37,6 +37,7 @@ from camtally.operators.ordered import (
 from camtally.operators.ranking import count_rows
 from camtally.plans.common import first_deliveries
 from camtally.session import shuffle_partitions
+from camtally.sources.workspace import materialize
 
 LATENESS_LIMITS_S = (10, 30, 60, 120, 300, 600, 3_600, 86_400)
 
@@ -131,15 +132,24 @@ def behind_watermark(feed: DataFrame, delay_s: int = ALLOWED_LATENESS_S) -> Data
     """The deliveries that an event-time watermark, moved row by row, would have found late.
 
     The watermark trails the newest event time seen so far; rows dated after their own arrival do
-    not move it. Counting a row's own time changes nothing, since no row is behind itself.
+    not move it. So only the first arrival of each second can move it, and only a row that took
+    longer than the delay can be behind it. Just those two small sets are put in order.
     """
     rows = feed.where(is_dated()).select(*ARRIVAL_ORDER, DETECTION, DETECTED)
-    trusted_time = F.when(F.col(DETECTED) <= F.unix_seconds(INGESTED), F.col(DETECTED))
+    arrived = F.unix_seconds(INGESTED)
+    movers = (
+        rows.where(F.col(DETECTED) <= arrived)
+        .groupBy(F.col(DETECTED).alias("moves_to"))
+        .agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("first"))
+        .select("first.*", "moves_to")
+    )
+    slow = rows.where(F.col(DETECTED) < arrived - delay_s)
+    events = materialize(slow.unionByName(movers, allowMissingColumns=True))
     arrival = F.struct(F.unix_micros(INGESTED), DELIVERY)
-    block = range_number(rows, arrival, 8 * shuffle_partitions(feed.sparkSession))
+    block = range_number(events, arrival, 2 * shuffle_partitions(feed.sparkSession))
     watermark = F.col("newest") - delay_s
     return (
-        running(rows, "newest", "max", trusted_time, block, ARRIVAL_ORDER)
+        running(events, "newest", "max", F.col("moves_to"), block, ARRIVAL_ORDER)
         .where(F.col(DETECTED) < watermark)
         .select(
             DELIVERY,

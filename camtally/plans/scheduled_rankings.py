@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from camtally.functions.clock import midnight
-from camtally.functions.detections import event_date
+from camtally.functions.detections import event_date, is_dated
 from camtally.model import DETECTED, DETECTION, ITEM, LOCATION, TOP_X
 from camtally.operators.ranking import COUNT, count_rows, top_ranks
 from camtally.operators.totals import count_new_rows
-from camtally.plans.common import dated_detections, first_deliveries, unique_detections
+from camtally.plans.common import first_deliveries, unique_detections, unique_matching
 from camtally.sources.files import one_of
 from camtally.sources.tables import SnapshotTable
 
@@ -35,9 +35,11 @@ def write_daily_rankings(
     if end:
         # The earliest copy counts, so later rows cannot displace one from before the end.
         detections = detections.where(F.col(DETECTED) < midnight(end))
-    rows = dated_detections(detections).select(event_date(), LOCATION, ITEM)
     if start:
-        rows = rows.where(F.col("event_date") >= start)
+        unique = unique_matching(detections, is_dated() & (F.col(DETECTED) >= midnight(start)))
+    else:
+        unique = unique_detections(detections)
+    rows = unique.where(is_dated()).select(event_date(), LOCATION, ITEM)
     if mode == "append":
         rows = rows.where(~F.col("event_date").isin(history.dates()))
     counts = count_rows(rows, ["event_date", LOCATION, ITEM])

@@ -8,21 +8,26 @@ from camtally.operators.joins import look_up
 from camtally.operators.ranking import COUNT, count_rows
 from camtally.operators.skew import BUCKET, SKEWED, SkewPolicy, skew_profile, spread_skewed
 from camtally.plans.common import unique_detections
-from camtally.session import cached
+from camtally.session import cached, run_together
+from camtally.sources.files import Sink
 
 
 def split_and_spread(
     detections: DataFrame, folder: str, policy: SkewPolicy = SkewPolicy()
 ) -> DataFrame:
-    """Write `<folder>/is_skewed=true`, spread over even buckets, and `<folder>/is_skewed=false`.
+    """Write `<folder>/skewed`, spread over even buckets, and `<folder>/ordinary`.
 
     Locations are judged by their exact counts. Returns the size of every stored bucket.
     """
     with cached(unique_detections(detections)) as unique:
         profile = skew_profile(unique, [LOCATION], policy.threshold)
         spread = spread_skewed(unique, profile, [LOCATION], policy.salt_factor, by=[DETECTION])
-        spread.write.mode("overwrite").partitionBy(SKEWED).parquet(folder)
-    stored = detections.sparkSession.read.schema(spread.schema).parquet(folder)
+        skewed, ordinary = run_together(
+            detections.sparkSession,
+            lambda: Sink(f"{folder}/skewed").store(spread.where(SKEWED)),
+            lambda: Sink(f"{folder}/ordinary").store(spread.where(~F.col(SKEWED))),
+        )
+    stored = skewed.unionByName(ordinary)
     buckets = count_rows(stored, [LOCATION, BUCKET, SKEWED], "n_rows")
     sizes = profile.select(LOCATION, F.col(COUNT).alias("location_rows"))
     return look_up(buckets, sizes, [LOCATION]).select(

@@ -77,5 +77,5 @@ def location_volume_forecast(
 def missing_item_prediction(
     spark: SparkSession, data_dir: str, train_before: date = HELD_OUT_FROM
 ) -> DataFrame:
-    """A suggested item for unlabelled detections, and for recent labelled ones to judge it by."""
+    """A suggested item for unlabelled detections, and for recent labelled ones as a test."""
     return patterns.suggest_items(DataFolder(spark, data_dir).detections(), train_before)

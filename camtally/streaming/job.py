@@ -18,7 +18,7 @@ from camtally.sources.tables import Notes, SnapshotTable
 BATCH_INTERVAL = "10 seconds"
 
 # Remembered ids live on disk rather than on the heap, and each batch uploads only its changes.
-# These apply where the session has not chosen otherwise.
+# A batch is cached too briefly to be worth compressing. A session's own choices come first.
 _STREAM_DEFAULTS = {
     **PLAIN_TIMESTAMPS,
     "spark.sql.streaming.stateStore.providerClass": (
@@ -27,6 +27,7 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 # Spark turns adaptive execution off for a stateful stream. The writes of a batch are ordinary

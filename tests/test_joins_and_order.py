@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from camtally.functions.ordering import count_at_most
 from camtally.operators import joins
 from camtally.operators.components import component_roots
-from camtally.operators.joins import STRATEGIES, look_up, not_seen_in
+from camtally.operators.joins import STRATEGIES, look_up, narrow_to_ids, not_seen_in
 from camtally.operators.ordered import order_statistics, range_number, running
 from tests.compare import bag, plan_of
 
@@ -57,6 +57,25 @@ def test_unseen_rows_with_and_without_broadcast(spark, monkeypatch, limit):
     assert set(bag(not_seen_in(rows, history, "id"))) == {("a", 2), ("c", 5)}
 
 
+def test_a_stuck_id_does_not_widen_the_search_to_the_whole_history(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_IDS", 0)
+    history = spark.range(0, 10**9, 10**5)
+    wanted = history.where("id = 0 OR id >= 990000000")
+    assert bag(narrow_to_ids(history, wanted, "id")) == bag(wanted)
+
+
+@pytest.mark.parametrize("limit, blocks", [(0, 1_000), (0, 5), (1_000, 5)])
+def test_narrowing_keeps_every_row_of_scattered_and_null_ids(spark, monkeypatch, limit, blocks):
+    monkeypatch.setattr(joins, "BROADCAST_IDS", limit)
+    monkeypatch.setattr(joins, "_MOST_ID_BLOCKS", blocks)
+    draw = random.Random(4)
+    ids = [(None,), (-(2**63),), (2**63 - 1,), *((draw.randrange(2**62),) for _ in range(200))]
+    history, wanted = (spark.createDataFrame(rows, "id long") for rows in (ids * 2, ids[:100]))
+    kept = bag(narrow_to_ids(history, wanted, "id"))
+    assert set(kept) >= set(ids[:100]) and set(kept.values()) == {2}
+    assert narrow_to_ids(history, wanted.limit(0), "id").isEmpty()
+
+
 @pytest.mark.parametrize("size", [0, 1, 2, 7, 8, 9, 16, 17, 31, 32, 33])
 def test_bounds_are_counted_whether_few_or_many(spark, size):
     bounds = list(range(0, 2 * size, 2))

@@ -97,7 +97,7 @@ def test_every_kept_row_is_in_exactly_one_data_set(spark, awkward_dir, folder):
     detections = DataFolder(spark, awkward_dir).detections()
     split_and_spread(detections, folder)
     skewed, ordinary = (
-        bag(spark.read.parquet(f"{folder}/is_skewed={flag}"), *DETECTION_FIELDS)
-        for flag in ("true", "false")
+        bag(spark.read.parquet(f"{folder}/{name}"), *DETECTION_FIELDS)
+        for name in ("skewed", "ordinary")
     )
     assert skewed + ordinary == bag(unique_detections(detections))

@@ -133,6 +133,7 @@ def test_bounded_dedup_repeats_an_id_only_beyond_its_horizon(spark, data_dir):
 
 
 def test_messages_land_once_across_batches_and_old_ones_are_kept(spark, folder, deliver):
+    # The cut-off payload is made up for the test.
     good, bad = (1, at(APRIL_1), payload()), (2, at(APRIL_1), "{cut")
     new, old = (3, at(APRIL_1), payload()), (4, at(0), payload())
     for rows in ([good, good, bad], [good, bad, new], [old]):
