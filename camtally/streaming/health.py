@@ -22,7 +22,7 @@ from camtally.streaming.job import StreamJob, checkpoint_of
 
 _PROBE = "latency_probe"
 _LOG_SCHEMA = (
-    "batch_id bigint, n_rows bigint, finished double, batch_s double,"
+    "batch_id bigint, n_rows bigint, finished double, batch_s double, n_behind_watermark bigint,"
     " mean_entered double, first_entered double, day date"
 )
 _LAST_RECORD_WAIT_S = 30
@@ -72,6 +72,7 @@ class HealthMonitor(StreamingQueryListener):
             "batch_id": batch.batchId,
             "finished": began.timestamp() + batch_s,
             "batch_s": batch_s,
+            "n_behind_watermark": sum(op.numRowsDroppedByWatermark for op in batch.stateOperators),
             **batch.observedMetrics[_PROBE].asDict(),
         }
         self._log.create_text(f"day={began.date()}/{batch.batchId}.json", json.dumps(record))
@@ -97,6 +98,7 @@ def health_report(
 
     Latency runs from a row's entry to the end of its batch. `checkpoint_age_s` is the age that
     the batch's commit reached before the next one, or has now if it is still the last.
+    `n_behind_watermark` is above 0 if rows came too late for the state to compare them.
     """
     reader = spark.read.schema(_LOG_SCHEMA).option("pathGlobFilter", "*.json")
     log = reader.json(_log_of(spark, folder).root).where(F.col("day") >= since.isoformat())
@@ -114,6 +116,7 @@ def health_report(
             batch_id,
             F.timestamp_seconds(finished).alias("finished_at"),
             "n_rows",
+            "n_behind_watermark",
             F.try_divide("n_rows", "batch_s").alias("rows_per_s"),
             (finished - F.col("mean_entered")).alias("mean_latency_s"),
             max_latency.alias("max_latency_s"),

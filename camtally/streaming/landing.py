@@ -16,8 +16,8 @@ from camtally.functions.detections import (
 )
 from camtally.model import (
     ALLOWED_LATENESS_S,
+    ARRIVAL_ORDER,
     BUS_RETENTION_S,
-    DETECTION,
     DETECTION_FIELDS,
     DETECTION_SCHEMA,
     FEED_SCHEMA,
@@ -35,7 +35,7 @@ from camtally.session import cached, compute, run_together
 from camtally.sources.decoding import REASON, decode_json
 from camtally.sources.tables import SnapshotTable
 from camtally.streaming.job import Batch, StreamJob
-from camtally.streaming.state import CopyFlags, first_arrivals, is_this_batch
+from camtally.streaming.state import CopyFlags, is_this_batch
 
 
 class MessageIngest(StreamJob):
@@ -83,8 +83,8 @@ class UniqueDetectionStream(StreamJob):
         horizon_s: int | None = None,
     ):
         super().__init__(spark, folder)
-        self.allowed_s = allowed_s
-        self.horizon_s = horizon_s
+        self._is_on_time, self._is_late = is_on_time(allowed_s), is_late(allowed_s)
+        self.flags = CopyFlags({DUPLICATE: self._is_on_time}, horizon_s)
         self.detections = SnapshotTable(spark, f"{folder}/detections")
 
     @property
@@ -93,16 +93,13 @@ class UniqueDetectionStream(StreamJob):
         return self.detections.notes.get("n_dropped_late", 0)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        on_time = stream.where(is_on_time(self.allowed_s))
-        unique = first_arrivals(on_time, [DETECTION], DETECTION_FIELDS, self.horizon_s)
-        late = stream.where(is_late(self.allowed_s)).select(F.lit(True).alias("is_late"))
-        return unique.unionByName(late, allowMissingColumns=True)
+        return self.flags.add_markers(stream.select(*DETECTION_FIELDS, *ARRIVAL_ORDER))
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
-            n_late = self.n_dropped_late + rows.where("is_late").count()
-            unique = rows.where(F.isnull("is_late")).select(*DETECTION_FIELDS, INGESTED)
-            batch.append(self.detections, unique, {"n_dropped_late": n_late})
+            unique = self.flags.resolve(rows).where(self._is_on_time & ~F.col(DUPLICATE))
+            notes = {"n_dropped_late": self.n_dropped_late + rows.where(self._is_late).count()}
+            batch.append(self.detections, unique.select(*DETECTION_FIELDS, INGESTED), notes)
 
 
 class VersionedNaming(StreamJob):

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from camtally.functions.clock import floor_to
+from camtally.functions.rules import any_of
 from camtally.model import ARRIVAL_ORDER, DELIVERY, DETECTION, INGESTED
 from camtally.operators.joins import look_up
 
@@ -29,7 +30,8 @@ def first_arrivals(
 ) -> DataFrame:
     """The first delivery of each key, once. State holds its arrival and the `columns` asked for.
 
-    Under a horizon, rows must reach the stream within one horizon of their arrival time.
+    This needs no second look at the batch, which makes it the cheaper way to count. Under a horizon
+    it leaves out rows that reach the stream after their periods were evicted.
     """
     carried = [name for name in columns if name not in (*keys, *ARRIVAL_ORDER)]
     firsts = _remember(feed, keys, [F.min(_arrival(*carried)).alias("_first")], horizon_s)
@@ -45,7 +47,8 @@ class CopyFlags:
 
     `scopes` maps the name of each flag to the rows among which it looks for the first delivery.
     Only ids and arrival times are shuffled. The state sends a marker for the few ids that have
-    copies, and each batch joins its rows to those markers.
+    copies, and each batch joins its rows to those markers. No row is ever lost: one that is too
+    old for the horizon finds no marker and counts as a first.
     """
 
     def __init__(self, scopes: Mapping[str, Column], horizon_s: int | None = None):
@@ -56,17 +59,23 @@ class CopyFlags:
     def add_markers(self, feed: DataFrame) -> DataFrame:
         """On the stream: all deliveries, and beside them the first delivery of each repeated id."""
         firsts = [
-            F.min(F.when(member, _arrival()))[DELIVERY].alias(self._firsts[flag])
+            F.min(F.when(member, _arrival())).alias(self._firsts[flag])
             for flag, member in self.scopes.items()
         ]
-        ids = _remember(feed, [DETECTION], [F.count("*").alias("_n"), *firsts], self.horizon_s)
-        return feed.unionByName(ids.where("_n > 1").drop("_n"), allowMissingColumns=True)
+        members = feed.where(any_of(self.scopes.values()))
+        ids = _remember(members, [DETECTION], [F.count("*").alias("_n"), *firsts], self.horizon_s)
+        in_this_batch = {
+            first: F.when(is_this_batch(F.col(first)["_batch_at"]), F.col(first)[DELIVERY])
+            for first in self._firsts.values()
+        }
+        markers = ids.where("_n > 1").withColumns(in_this_batch)
+        return feed.unionByName(markers, allowMissingColumns=True)
 
     def resolve(self, batch: DataFrame) -> DataFrame:
-        """On a cached batch of that stream: its deliveries with their flags."""
-        marker_columns = [_PERIOD, *self._firsts.values()]
-        markers = batch.where(F.isnotnull(_PERIOD)).select(DETECTION, *marker_columns)
-        deliveries = batch.where(F.isnull(_PERIOD)).drop(*marker_columns)
+        """On a cached batch of that stream: its deliveries, with flags that hold in their scope."""
+        marker_columns = [_PERIOD, "_n", *self._firsts.values()]
+        markers = batch.where(F.isnotnull("_n")).select(DETECTION, *marker_columns)
+        deliveries = batch.where(F.isnull("_n")).drop(*marker_columns)
         joined = look_up(
             deliveries.withColumn(_PERIOD, _period(self.horizon_s)),
             markers,
@@ -74,7 +83,7 @@ class CopyFlags:
             lookup_bytes=markers.count() * len(markers.columns) * 8,
         )
         flags = [
-            (F.col(first) != F.col(DELIVERY)).eqNullSafe(True).alias(flag)
+            (F.isnotnull("_n") & ~F.equal_null(first, DELIVERY)).alias(flag)
             for flag, first in self._firsts.items()
         ]
         return joined.select(*deliveries.columns, *flags)

@@ -112,6 +112,23 @@ def test_a_horizon_forgets_old_ids(spark, folder, deliver):
     assert bag(job.raw.read().where("is_duplicate"), DELIVERY) == {(1,): 1}
 
 
+def test_a_row_older_than_the_horizon_is_kept_and_reported(spark, folder, deliver):
+    job = landing.UniqueDetectionStream(spark, folder, horizon_s=120)
+    for number, second in enumerate([DAY, DAY + 1, 0]):
+        with HealthMonitor(job) as monitor:
+            deliver(job, [delivery(number, second, number, second)], probe=monitor.probe)
+    assert bag(job.detections.read(), DETECTION) == {(0,): 1, (1,): 1, (2,): 1}
+    behind = health_report(spark, folder).where("n_behind_watermark > 0")
+    assert bag(behind, "batch_id") == {(2,): 1}
+
+
+def test_a_file_that_comes_again_adds_no_detection(spark, folder, deliver):
+    job = landing.UniqueDetectionStream(spark, folder)
+    for _ in range(2):
+        deliver(job, [delivery(1, 0, 1, 0)])
+    assert bag(job.detections.read(), DETECTION) == {(1,): 1}
+
+
 def test_a_horizon_keeps_the_state_small(spark, folder, deliver):
     counted = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
     job, sizes = counts.LocationCounts(spark, folder, horizon_s=120), []
