@@ -89,7 +89,10 @@ class JobConfig:
 
     @classmethod
     def from_mapping(cls, settings: Mapping[str, Any]) -> JobConfig:
-        """Read the nested layout that the README describes."""
+        """Read the nested layout that the README describes.
+
+        Other keys are ignored, among them `count_column`: a ranking always counts rows.
+        """
         inputs, output = settings["inputs"], settings["output"]
         processing = settings.get("processing", {})
         schemas = build_schemas({**STANDARD_SCHEMAS, **settings.get("schemas", {})})

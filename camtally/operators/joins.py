@@ -51,8 +51,9 @@ def look_up(
     that the lookup really holds stays null.
 
     `auto` broadcasts a lookup of up to `BROADCAST_BYTES` and sort-merges a larger one. The size is
-    Spark's estimate unless the caller has measured `lookup_bytes`. In both shuffle strategies the
-    rows of hot keys are salted, and only their lookup rows are repeated.
+    Spark's estimate unless the caller has measured `lookup_bytes`; materialize a lookup that is
+    aggregated from a large table, or it will be taken for as large. Both shuffle strategies sample
+    `rows` first, salt those of hot keys, and repeat only their lookup rows.
     """
     if strategy not in STRATEGIES:
         raise ValueError(f"Unknown join strategy {strategy!r}; choose from {', '.join(STRATEGIES)}")

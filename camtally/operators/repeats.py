@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from camtally.functions.rules import all_broken
-from camtally.operators.joins import look_up
-from camtally.sources.workspace import materialize
+from camtally.operators.hot_keys import hot_key_test
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
@@ -46,9 +45,11 @@ def conflict_report(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _without_singles(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep all rows of repeated keys, and of the others only those whose hashes collide.
 
-    Most keys occur once. Counting their hashes is far cheaper than aggregating their rows.
+    Most keys occur once, and one shuffle on their hash spares them the costlier aggregations that
+    follow. Hot keys are known to repeat, so they go straight on to be combined there.
     """
-    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
-    counts = hashed.groupBy("_hash").agg(F.count("*").alias("_alike"))
-    repeated = materialize(counts.where("_alike > 1"))
-    return look_up(hashed, repeated, ["_hash"]).where("_alike > 1").select(*rows.columns)
+    is_hot = hot_key_test(rows, keys)
+    ordinary = rows if is_hot is None else rows.where(~is_hot)
+    alike = F.count("*").over(Window.partitionBy(F.xxhash64(*keys)))
+    repeated = ordinary.withColumn("_alike", alike).where("_alike > 1").drop("_alike")
+    return repeated if is_hot is None else repeated.unionByName(rows.where(is_hot))

@@ -160,7 +160,7 @@ def suggest_items(detections: DataFrame, train_before: date) -> DataFrame:
 
     rows = tally.where("NOT is_training").withColumnRenamed("id", DETECTION)
     for key in (LOCATION, CAMERA):
-        rows = look_up(rows, favourite(key), [key])
+        rows = look_up(rows, materialize(favourite(key)), [key])
     suggestion = F.coalesce(f"usual_{LOCATION}", f"usual_{CAMERA}", favourite().scalar())
     return rows.select(DETECTION, ITEM, suggestion.alias("predicted_item"))
 

@@ -15,7 +15,7 @@ from camtally.sources.workspace import materialize
 def item_ranks(detections: DataFrame) -> DataFrame:
     """Every item of every location with its count, its share of the location, and its rank."""
     counts = materialize(count_rows(unique_detections(detections), [LOCATION, ITEM]))
-    totals = counts.groupBy(LOCATION).agg(F.sum(COUNT).alias("total"))
+    totals = materialize(counts.groupBy(LOCATION).agg(F.sum(COUNT).alias("total")))
     return look_up(all_ranks(counts, [LOCATION], ITEM), totals, [LOCATION]).select(
         LOCATION, ITEM, COUNT, (F.col(COUNT) / F.col("total")).alias("share"), RANK
     )

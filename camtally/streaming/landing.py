@@ -31,7 +31,7 @@ from camtally.operators.versions import time_span, version_times, versions_betwe
 from camtally.plans.common import with_location_name
 from camtally.plans.layers import DUPLICATE, Layers, enriched_rows, processed_rows, raw_rows
 from camtally.plans.locations import with_name_as_of
-from camtally.session import cached, compute, run_together
+from camtally.session import cached, compute
 from camtally.sources.decoding import REASON, decode_json
 from camtally.sources.tables import SnapshotTable
 from camtally.streaming.job import Batch, StreamJob
@@ -116,11 +116,9 @@ class VersionedNaming(StreamJob):
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         versions = self.versions()
-        published, span = run_together(
-            self.spark, lambda: version_times(versions, VERSION), lambda: time_span(rows, INGESTED)
-        )
-        times = versions_between(published, *span)
-        batch.append(self.named, with_name_as_of(rows, versions, times, F.col(INGESTED)))
+        with cached(rows):
+            times = versions_between(version_times(versions, VERSION), *time_span(rows, INGESTED))
+            batch.append(self.named, with_name_as_of(rows, versions, times, F.col(INGESTED)))
 
 
 class RawLanding(StreamJob):

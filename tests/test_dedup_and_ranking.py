@@ -127,6 +127,16 @@ def test_conflicts_count_null_as_a_value(spark):
     }
 
 
+def test_a_hot_key_is_reported_like_any_other(spark):
+    rows = spark.range(90_000).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN NULL WHEN id < 3 THEN 1 ELSE id END AS key", "id % 2 AS value"
+    )
+    assert set(bag(conflict_report(rows, ["key"]))) == {
+        (None, 30_000, 29_999, 2, "value"),
+        (1, 2, 1, 2, "value"),
+    }
+
+
 def test_ranking_by_ranges_equals_ranking_in_one_window(spark, monkeypatch):
     counts = spark.range(6_000).selectExpr(
         "CASE WHEN id % 2 = 0 THEN 1 WHEN id % 5 > 0 THEN id % 40 END AS place",

@@ -210,6 +210,13 @@ def test_health_alerts(spark, folder, deliver):
     assert job.raw.read().columns[: len(FEED_SCHEMA)] == FEED_SCHEMA.names
 
 
+def test_a_batch_that_is_read_twice_is_logged_once(spark, folder, deliver):
+    job = landing.VersionedNaming(spark, folder, lambda: frame(spark, "location_versions", []))
+    with HealthMonitor(job) as monitor:
+        deliver(job, [delivery(1, 0, 1, 0)], probe=monitor.probe)
+    assert bag(health_report(spark, folder), "n_rows") == {(1,): 1}
+
+
 def test_live_health_accounts_for_every_row(spark, data_dir):
     report = streams.stream_live_health(spark, data_dir).collect()
     assert sum(row.n_rows for row in report) == DataFolder(spark, data_dir).feed().count()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from camtally.operators.totals import merge_totals
 from camtally.plans.retention import compact
+from camtally.session import configured
 from camtally.sources.tables import SnapshotTable, WriteConflict
 from tests.compare import bag
 
@@ -37,6 +38,16 @@ def test_changes_touch_only_their_partitions(rows, reopen):
     assert reopen().folders([1]) == untouched
 
 
+def test_a_hot_partition_is_written_by_several_tasks(spark, reopen, folder):
+    skewed = spark.range(0, 300_000, numPartitions=16).selectExpr(
+        "int(IF(id % 3 = 0, 0, id % 100)) AS day", "xxhash64(id) AS n"
+    )
+    with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"}):
+        reopen().overwrite(skewed)
+    assert len(list(Path(folder).glob("*/day=0/*.parquet"))) >= 4
+    assert reopen().read().count() == 300_000
+
+
 def test_a_reader_keeps_its_snapshot(rows, reopen):
     writer = reopen()
     writer.overwrite(rows((1, 10)))
