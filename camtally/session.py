@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
     **PLAIN_TIMESTAMPS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A batch of the three-layer stream outgrows the default cache and would be compiled anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
