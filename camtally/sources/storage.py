@@ -48,11 +48,14 @@ class Storage:
             stream.close()
 
     def create_text(self, name: str, text: str) -> bool:
+        return self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> bool:
         """Make a file appear whole or not at all. False if the name is already taken."""
         draft = f"{name}.{uuid.uuid4().hex}.draft"
         stream = self._files.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         return self.move(draft, name)

@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from camtally.sources.storage import Storage
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may go without naming one."""
@@ -28,7 +32,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The copy outlives any executor, and Spark plans what follows from its real size.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "step")
+    return _written(rows, new_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like `materialize` whose copies are removed when the block ends."""
+    folder = Storage(spark, new_folder(spark, "scratch"))
+    try:
+        yield lambda rows: _written(rows, folder.url(uuid.uuid4().hex))
+    finally:
+        folder.delete("")
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
