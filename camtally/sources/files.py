@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -85,7 +85,11 @@ class Source:
         if missing:
             raise SchemaError(f"{self.path}: the header lacks {', '.join(missing)}")
         is_header = F.replace(LINE, F.lit('"')) == ",".join(header)
-        return decode_csv(lines.where(~is_header), LINE, schema, header)
+        # Each file has one header. Where it stands again, it is a line that cannot be used.
+        in_file = Window.partitionBy(f"{POSITION}.file_path").orderBy(POSITION)
+        headers = lines.where(is_header).withColumn("number", F.row_number().over(in_file))
+        below = lines.where(~is_header).union(headers.where("number > 1").drop("number"))
+        return decode_csv(below, LINE, schema, header)
 
 
 @dataclass(frozen=True)
