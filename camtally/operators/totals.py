@@ -32,7 +32,7 @@ def merge_totals(
     touched = None
     if table.exists:
         if table.partition_by:
-            touched = [row[0] for row in change.select(table.partition_by).distinct().collect()]
+            touched = table.partitions_of(change)
         change = change.unionByName(table.read(touched))
     table.overwrite(change.groupBy(*keys).agg(*measures), touched, notes=notes)
 

@@ -13,6 +13,7 @@ from camtally.model import DETECTED, DETECTION, ITEM, LOCATION, TOP_X
 from camtally.operators.ranking import COUNT, count_rows, top_ranks
 from camtally.operators.totals import count_new_rows
 from camtally.plans.common import first_deliveries, unique_detections, unique_matching
+from camtally.session import cached
 from camtally.sources.files import one_of
 from camtally.sources.tables import SnapshotTable
 
@@ -27,8 +28,10 @@ def write_daily_rankings(
 ) -> SnapshotTable:
     """Store each location's top items for the days from `start` up to, not including, `end`.
 
-    `overwrite` begins a new history. `append` adds the days that the history lacks and never
-    touches the others, so a stopped run can simply be repeated.
+    `overwrite` begins a new history. `append` adds to it and never touches a stored day that comes
+    out the same, so a stopped run can simply be repeated. A stored day that comes out differently,
+    because it had only some of its detections, is replaced in the same step. Without a `start`
+    that says which days `detections` holds in full, that raises instead.
     """
     mode = one_of(mode, ("overwrite", "append"), "save mode")
     history = SnapshotTable(detections.sparkSession, path, partition_by="event_date")
@@ -40,11 +43,21 @@ def write_daily_rankings(
     else:
         unique = unique_detections(detections)
     rows = unique.where(is_dated()).select(event_date(), LOCATION, ITEM)
-    if mode == "append":
-        rows = rows.where(~F.col("event_date").isin(history.dates()))
     counts = count_rows(rows, ["event_date", LOCATION, ITEM])
-    write = history.append if mode == "append" else history.overwrite
-    write(top_ranks(counts, ["event_date", LOCATION], ITEM, top_x))
+    ranked = top_ranks(counts, ["event_date", LOCATION], ITEM, top_x)
+    stored = [day for day in history.dates() if (start or day) <= day and (not end or day < end)]
+    if mode == "overwrite":
+        history.overwrite(ranked)
+    elif not stored:
+        history.append(ranked)
+    else:
+        with cached(ranked):
+            days = history.partitions_of(ranked)
+            before = history.read(days)
+            changed = history.partitions_of(ranked.exceptAll(before).union(before.exceptAll(ranked)))
+            if not start and (revised := set(changed) & set(stored)):
+                raise ValueError(f"The stored {min(revised)} differs; give a start to replace it")
+            history.overwrite(ranked.where(F.col("event_date").isin(changed)), changed)
     return history
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,6 +32,15 @@ class Storage:
         entries = self._files.listStatus(self._path(folder))
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
+    def file_sizes(self, name: str) -> dict[str, int]:
+        """The Parquet files in a folder, or the one such file, by their names under `root`."""
+        if name.endswith(".parquet"):
+            return {name: self._files.getFileStatus(self._path(name)).getLen()}
+        entries = self._files.listStatus(self._path(name))
+        found = (entries[index] for index in range(len(entries)))
+        sizes = {f"{name}/{entry.getPath().getName()}": entry.getLen() for entry in found}
+        return {file: size for file, size in sizes.items() if file.endswith(".parquet")}
+
     def last_match(self, pattern: str) -> str | None:
         """The greatest file name that matches a glob pattern."""
         entries = self._files.globStatus(self._path(pattern))
@@ -40,6 +50,9 @@ class Storage:
         """When the file was last written, in epoch seconds."""
         return self._files.getFileStatus(self._path(name)).getModificationTime() / 1000
 
+    def touch(self, name: str) -> None:
+        self._files.setTimes(self._path(name), time.time_ns() // 1_000_000, -1)
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(name))
         try:

@@ -8,7 +8,8 @@ the folders that make up the table:
     <path>/_snapshots/0000000007.json
 
 Until that file appears, readers see the previous table. The file also carries notes, such as the
-last batch applied, so that a job's progress and its data are committed together.
+last batch applied, so that a job's progress and its data are committed together. Where only some
+files of a folder have been replaced, the others are listed singly in its place.
 """
 
 from __future__ import annotations
@@ -16,9 +17,11 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +34,10 @@ READER_GRACE_S = 3_600
 
 Notes = Mapping[str, Any]
 
+# By table: what this process has written, and when it replaced it. Nothing else is ever deleted.
+_WRITTEN: dict[str, set[str]] = defaultdict(set)
+_REPLACED_AT: dict[str, dict[str, float]] = defaultdict(dict)
+
 
 class WriteConflict(RuntimeError):
     """Another writer changed the same folders or notes first."""
@@ -45,6 +52,9 @@ class Snapshot:
     notes: Notes = field(default_factory=dict)
     version: int = 0
 
+    def partitions(self) -> list[str]:
+        return sorted({_partition_of(folder) for folder in self.folders})
+
 
 class SnapshotTable:
     """A handle on a table. It sees the table as it was when opened, plus its own changes.
@@ -66,10 +76,21 @@ class SnapshotTable:
         self.partition_by = partition_by
         self.cluster_by = tuple(cluster_by)
         self._storage = Storage(spark, path)
-        self._made_here: set[str] = set()
-        self._replaced_at: dict[str, float] = {}
+        self._made_here = _WRITTEN[self._storage.root]
+        self._replaced_at = _REPLACED_AT[self._storage.root]
+        self._file_sizes = lru_cache(100_000)(self._storage.file_sizes)
         self._current = self._latest()
 
+    def refresh(self) -> SnapshotTable:
+        """See what others have published since."""
+        self._current = self._latest()
+        return self
+
+    def step_back(self) -> None:
+        """See the table as it was before its last change."""
+        earlier = self.version - 1
+        self._current = self._snapshot(_snapshot_file(earlier)) if earlier > 0 else Snapshot()
+
     @property
     def exists(self) -> bool:
         return self.version > 0
@@ -84,7 +105,11 @@ class SnapshotTable:
 
     def partitions(self) -> list[str]:
         """The partition values that hold rows, as text."""
-        return sorted({_partition_of(folder) for folder in self._current.folders})
+        return self._current.partitions()
+
+    def partitions_of(self, rows: DataFrame) -> list[Any]:
+        """The partitions to which some rows belong."""
+        return [value for (value,) in rows.select(self.partition_by).distinct().collect()]
 
     def dates(self) -> list[date]:
         """The partitions of a table that is partitioned by date, oldest first."""
@@ -97,6 +122,11 @@ class SnapshotTable:
         wanted = {str(value) for value in partitions}
         return [folder for folder in self._current.folders if _partition_of(folder) in wanted]
 
+    def files(self, partitions: Iterable[Any] | None = None) -> dict[str, int]:
+        """The data files of the given partitions, or of the whole table, with their sizes."""
+        listed = (self._file_sizes(folder) for folder in self.folders(partitions))
+        return {file: size for sizes in listed for file, size in sizes.items()}
+
     def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
         """The rows of the given partitions, or of the whole table."""
         return self.read_folders(self.folders(partitions))
@@ -121,6 +151,19 @@ class SnapshotTable:
         """Remove the given partitions, or all, and add `rows` in the same step."""
         self.publish(self.draft(rows, regroup), self.folders(partitions), notes)
 
+    def replace_files(self, files: Iterable[str], rows: DataFrame) -> None:
+        """Swap some data files for `rows`, as they are partitioned. Files beside them stay."""
+        files, draft = set(files), self.draft(rows, regroup=False)
+        holders = (files | {file.rpartition("/")[0] for file in files}) & set(self.folders())
+        spared = []
+        for holder in holders:
+            if others := self._file_sizes(holder).keys() - files:
+                spared += others
+                if holder in self._made_here:
+                    self._made_here ^= {holder, *self._file_sizes(holder)}
+        self.publish(Snapshot(draft.schema, [*sorted(spared), *draft.folders]), holders)
+        self._retire(files)
+
     def drop(self, partitions: Iterable[Any]) -> None:
         """Remove whole partitions without reading or writing any rows."""
         self.drop_folders(self.folders(partitions))
@@ -170,12 +213,11 @@ class SnapshotTable:
                 raise OSError(f"Could not publish a snapshot of {self.path}")
         self._current = new
         self._made_here.add(_snapshot_file(new.version))
-        for name in self._made_here & {*replaced, _snapshot_file(latest.version)}:
-            self._replaced_at[name] = time.monotonic()
+        self._retire({*replaced, _snapshot_file(latest.version)})
         self.vacuum(READER_GRACE_S)
 
     def vacuum(self, grace_s: float = 0) -> None:
-        """Delete what this handle wrote itself and replaced at least `grace_s` seconds ago."""
+        """Delete what this process wrote itself and replaced at least `grace_s` seconds ago."""
         for name, since in list(self._replaced_at.items()):
             if time.monotonic() - since >= grace_s:
                 self._storage.delete(name)
@@ -183,14 +225,19 @@ class SnapshotTable:
                 del self._replaced_at[name]
 
     def unused_folders(self) -> list[str]:
-        """Folders that are not part of the table, for the storage's own clean-up to remove.
+        """Folders and files that the table does not use, for the storage's own clean-up.
 
         They come from earlier runs or from writes that are unfinished, perhaps still running.
         """
         writes = [name for name in self._storage.children() if name.startswith("write=")]
         found = [folder for write in writes for folder in self._data_folders(write)]
         live = set(self._latest().folders)
-        return [self._storage.url(folder) for folder in found if folder not in live]
+        split = {name.rpartition("/")[0] for name in live if name.endswith(".parquet")}
+        entries = {*found, *(file for folder in split for file in self._storage.file_sizes(folder))}
+        return [self._storage.url(entry) for entry in sorted(entries - live - split)]
+
+    def _retire(self, names: set[str]) -> None:
+        self._replaced_at.update(dict.fromkeys(self._made_here & names, time.monotonic()))
 
     def _data_folders(self, write: str) -> list[str]:
         if not self.partition_by:
@@ -207,9 +254,10 @@ class SnapshotTable:
 
     def _latest(self) -> Snapshot:
         name = self._storage.last_match("_snapshots/*.json")
-        if name is None:
-            return Snapshot()
-        return Snapshot(**json.loads(self._storage.read_text(f"_snapshots/{name}")))
+        return self._snapshot(f"_snapshots/{name}") if name else Snapshot()
+
+    def _snapshot(self, name: str) -> Snapshot:
+        return Snapshot(**json.loads(self._storage.read_text(name)))
 
 
 def _snapshot_file(version: int) -> str:
@@ -218,4 +266,4 @@ def _snapshot_file(version: int) -> str:
 
 def _partition_of(folder: str) -> str:
     """The value in `write=<id>/<column>=<value>`; empty text in a table without partitions."""
-    return folder.partition("/")[2].partition("=")[2]
+    return folder.partition("/")[2].partition("=")[2].partition("/")[0]

@@ -18,7 +18,7 @@ from camtally.sources.dataset import DataFolder
 from camtally.sources.files import FORMATS, Sink
 from camtally.sources.schemas import SchemaError, build_schema
 from tests.compare import assert_matches_sql, bag, stop_at
-from tests.made_up import frame
+from tests.made_up import APRIL_1, DAY, HEADER, frame
 
 DETECTIONS = [
     (1, 10, 1, "tram", 100),
@@ -197,6 +197,26 @@ def test_daily_runs_neither_touch_nor_double_earlier_days(spark, awkward_dir, fo
     assert begun_anew.dates() == first.dates()
 
 
+def test_a_partial_day_is_completed_or_refused(spark, folder):
+    ahead = [(1, 1, 0, "car", APRIL_1), (1, 1, 1, "car", APRIL_1 + DAY)]
+    grown = frame(spark, "detections", ahead + [(1, 1, n, "bus", APRIL_1 + DAY) for n in (2, 3)])
+    first_day = write_daily_rankings(frame(spark, "detections", ahead), folder).folders()[0]
+    with pytest.raises(ValueError, match="2025-04-02 differs"):
+        write_daily_rankings(grown, folder)
+    history = write_daily_rankings(grown, folder, start=date(2025, 4, 2), end=date(2025, 4, 3))
+    assert bag(history.read(), ITEM, "n_detections") == {("car", 1): 2, ("bus", 2): 1}
+    assert first_day in history.folders()
+
+
+def test_a_repeated_csv_header_is_audited(spark, settings, tmp_path):
+    config = JobConfig.from_mapping(settings("csv"))
+    (tmp_path / "detections/joined.csv").write_text(f"{HEADER}\n{HEADER}\n1,2\n{HEADER}\n")
+    assert bag(run_top_items(spark, config)) == RANKING
+    audit = config.audit("unusable_detection_data")
+    lines = audit.read_back(spark, "file_path string, line_text string, reason string")
+    assert bag(lines, "line_text", "reason") == {(HEADER, "bad_number"): 2, ("1,2", "field_count"): 1}
+
+
 def test_an_incremental_update_survives_a_stop_and_a_repeat(spark, awkward_dir, folder):
     data = DataFolder(spark, awkward_dir)
     job = IncrementalRanking(spark, folder)
