@@ -106,12 +106,5 @@ def salted_counts(rows: DataFrame, ranking: Ranking, policy: SkewPolicy) -> Data
     return count_rows(spread, [*ranking.counted_columns, SKEWED, BUCKET])
 
 
-def top_items_salted(
-    rows: DataFrame, ranking: Ranking, policy: SkewPolicy = SkewPolicy()
-) -> DataFrame:
-    """The rows of `top_items`, with the work of skewed groups spread `salt_factor` ways."""
-    return top_ranks_of_buckets(salted_counts(rows, ranking, policy), ranking, policy.salt_factor)
-
-
 def _only_if_skewed(bucket: Column) -> Column:
     return F.when(F.col(SKEWED), bucket).otherwise(0)

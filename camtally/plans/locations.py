@@ -104,48 +104,44 @@ class LocationHistory:
 class NamedDetections:
     """Stored detections whose names can be switched to another version of the lookup.
 
-    Rows are partitioned by a hash of the location, so a rename rewrites only the buckets that
-    hold a renamed location. More buckets mean less rewriting and more files.
+    Rows are stored in order of location, so a rename rewrites only the files that hold a renamed
+    location. More files mean less rewriting.
     """
 
-    _BUCKET = "location_bucket"
-    _PARTS = 8
-
     def __init__(self, spark: SparkSession, path: str):
-        self.table = SnapshotTable(spark, path, partition_by=self._BUCKET)
+        self.table = SnapshotTable(spark, path, cluster_by=[LOCATION, DETECTION, DETECTED])
 
     def load(
         self,
         detections: DataFrame,
         versions: DataFrame,
         published: datetime,
-        buckets: int | None = None,
+        files: int | None = None,
     ) -> None:
         """Store all detections, named by the version published at that time.
 
-        By default there are as many buckets as the session has shuffle partitions.
+        By default there are as many files as the session has shuffle partitions.
         """
-        named = with_location_name(detections, _one_version(versions, published))
-        buckets = buckets or shuffle_partitions(self.table.spark)
-        bucket = F.pmod(F.xxhash64(LOCATION), F.lit(buckets))
-        # A hot location makes its bucket hot, so every bucket is written in several parts.
-        parts = named.withColumns({self._BUCKET: bucket, "part": salt(self._PARTS, DETECTION)})
-        gathered = parts.hint("rebalance", self._BUCKET, "part").drop("part")
-        self.table.overwrite(gathered, regroup=False)
+        files = files or shuffle_partitions(self.table.spark)
+        # The salt spreads even rows that are equal throughout.
+        ranged = detections.withColumn("part", salt(files)).repartitionByRange(
+            files, *self.table.cluster_by, "part"
+        )
+        named = with_location_name(ranged.drop("part"), _one_version(versions, published))
+        self.table.overwrite(named, regroup=False)
 
     def restore(self, versions: DataFrame, published: datetime) -> DataFrame:
         """Rename the stored rows by another version; return the locations whose name changed."""
         entries = _one_version(versions, published)
-        name_before = F.col(NAME).alias("name_before")
-        stored = count_rows(self.table.read(), [self._BUCKET, LOCATION, name_before], "n_rows")
-        changes = materialize(
-            with_location_name(stored, entries).where(~F.equal_null("name_before", NAME))
-        )
-        buckets = [row[0] for row in changes.select(self._BUCKET).distinct().collect()]
-        if buckets:
-            rows = self.table.read(buckets)
+        cells = [F.col("_metadata.file_name"), LOCATION, F.col(NAME).alias("name_before")]
+        stored = with_location_name(count_rows(self.table.read(), cells, "n"), entries)
+        affected = materialize(stored.where(~F.equal_null("name_before", NAME)))
+        names = {name for (name,) in affected.select("file_name").distinct().collect()}
+        if files := [file for file in self.table.files() if file.rpartition("/")[2] in names]:
+            rows = self.table.read_folders(files)
             renamed = with_location_name(rows.drop(NAME), entries).select(*rows.columns)
-            self.table.overwrite(renamed, buckets, regroup=False)
+            self.table.replace_files(files, renamed)
+        changes = affected.groupBy(LOCATION, "name_before", NAME).agg(F.sum("n").alias("n_rows"))
         return changes.select(LOCATION, "name_before", F.col(NAME).alias("name_after"), "n_rows")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,22 +42,27 @@ BLOCKING_RULES = ("null_name", "null_item", "rank_range", "rank_sequence")
 _KNOWN = "is_known_location"
 
 
-def input_report(detections: DataFrame, locations: DataFrame) -> DataFrame:
-    """Count the rows of both inputs that break each rule. Wrong columns or types raise."""
-    require_columns(detections.schema, DETECTION_SCHEMA, "detections")
-    require_columns(locations.schema, LOCATION_SCHEMA, "locations")
-    row_rules = {**validity_rules(), "unknown_location": ~F.col(_KNOWN)}
+def input_report(
+    detections: DataFrame, locations: DataFrame, invalid: DataFrame | None = None
+) -> DataFrame:
+    """Count the rows of both inputs that break each rule. Wrong columns or types raise.
+
+    If the `invalid` detections have been stored already, passing them saves a scan of the archive.
+    """
+    _require_input_columns(detections, locations)
     entry_rules = {**_location_rules(), "blank_name": F.trim(NAME) == ""}
+    across_rows = {"unknown_location": F.count_if(~F.col(_KNOWN)), "repeated_key": repeats(DETECTION)}
     checks = [
-        ("detections", _named(detections, locations), counting(row_rules)),
-        ("detections", detections, {"repeated_key": repeats(DETECTION)}),
+        ("detections", detections if invalid is None else invalid, counting(validity_rules())),
+        ("detections", _named(detections, locations), across_rows),
         ("locations", locations, {**counting(entry_rules), "repeated_key": repeats(LOCATION)}),
     ]
     reports = (
         rule_report(rows, failures).select(F.lit(table).alias("table_name"), "*")
         for table, rows, failures in checks
     )
-    return reduce(DataFrame.unionByName, reports)
+    n_rows = F.max("n_checked").over(Window.partitionBy("table_name"))
+    return reduce(DataFrame.unionByName, reports).withColumn("n_checked", n_rows)
 
 
 def output_report(ranked: DataFrame, top_x: int) -> DataFrame:
@@ -82,14 +87,15 @@ class QualityGate:
 
     def run(self, detections: DataFrame, locations: DataFrame) -> DataFrame:
         """Quarantine bad input rows, rank the rest and publish. Raises if the output fails."""
+        _require_input_columns(detections, locations)
         good_detections, bad_detections = quarantine(detections, validity_rules())
         good_locations, bad_locations = quarantine(locations, _location_rules())
-        run_together(
+        invalid, _ = run_together(
             self.spark,
-            lambda: self.check_inputs(detections, locations),
             lambda: self._store("quarantine/detections", bad_detections),
             lambda: self._store("quarantine/locations", bad_locations),
         )
+        self._store("reports/input", input_report(detections, locations, invalid))
         _, failed = self.check_and_publish(self.rank(good_detections, good_locations))
         if failed:
             raise QualityError(f"The ranking was not published; it breaks {', '.join(failed)}")
@@ -138,6 +144,11 @@ def write_enforced(
     return stored_refusals
 
 
+def _require_input_columns(detections: DataFrame, locations: DataFrame) -> None:
+    require_columns(detections.schema, DETECTION_SCHEMA, "detections")
+    require_columns(locations.schema, LOCATION_SCHEMA, "locations")
+
+
 def _location_rules():
     return {f"null_{column}": F.isnull(column) for column in (LOCATION, NAME)}
 

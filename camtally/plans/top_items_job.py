@@ -34,7 +34,7 @@ def run_top_items(spark: SparkSession, config: JobConfig) -> DataFrame:
     with ExitStack() as held:
         detections = _usable_rows(spark, config, config.detections, "detection_data", held)
         locations = _usable_rows(spark, config, config.locations, "location_data", held)
-        tally = held.enter_context(cached(_tally(detections, config)))
+        tally = held.enter_context(cached(_tally(detections, config, held)))
         named = held.enter_context(cached(_name(_rank(tally, config), locations, config)))
         accepted, withheld = conform(named, config.schemas["output"])
         repeated = tally.where(F.isnotnull(_REPEATED)).select(f"{_REPEATED}.*")
@@ -60,7 +60,7 @@ def _usable_rows(
     return rows.where(F.isnull(REASON))
 
 
-def _tally(detections: DataFrame, config: JobConfig) -> DataFrame:
+def _tally(detections: DataFrame, config: JobConfig, held: ExitStack) -> DataFrame:
     """Count unique rows per group and item.
 
     A repeated key keeps a row of its own, so one pass over the input and one shuffle of it serve
@@ -77,9 +77,10 @@ def _tally(detections: DataFrame, config: JobConfig) -> DataFrame:
     by = [*ranking.counted_columns, repeated.alias(_REPEATED)]
     if policy:
         profile = skew.sampled_skew_profile(rows, ranking, policy)
-        if not profile.where(skew.SKEWED).isEmpty():
+        hot = held.enter_context(cached(profile.where(skew.SKEWED)))
+        if hot.count():
             groups = ranking.group_columns
-            unique = skew.spread_skewed(unique, profile, groups, policy.salt_factor, keys)
+            unique = skew.spread_skewed(unique, hot, groups, policy.salt_factor, keys)
             by += [skew.SKEWED, skew.BUCKET]
     return count_rows(unique, by)
 

@@ -1,15 +1,17 @@
 import math
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from camtally.config import STANDARD_RANKING
-from camtally.model import DETECTION_FIELDS, ITEM, LOCATION
-from camtally.operators.ranking import Ranking, top_items
-from camtally.operators.skew import SkewPolicy, salted_counts, skew_profile, top_items_salted
+from camtally.config import STANDARD_RANKING, JobConfig
+from camtally.model import DETECTION, DETECTION_FIELDS, ITEM, LOCATION
+from camtally.operators.ranking import top_items
+from camtally.operators.skew import SkewPolicy, salted_counts, skew_profile
 from camtally.plans.common import unique_detections
 from camtally.plans.skew import split_and_spread
+from camtally.plans.top_items_job import run_top_items
 from camtally.queries import skew, skew_sql
 from camtally.sources.dataset import DataFolder
 from tests.compare import bag, sql_rows
@@ -36,14 +38,27 @@ def test_skew_is_strictly_above_a_multiple_of_the_upper_median(spark, sizes, med
     assert [row.key for row in profile if row.is_skewed] == skewed
 
 
-@pytest.mark.parametrize("ranking", [STANDARD_RANKING, Ranking([LOCATION], ITEM, [], top_x=3)])
+@pytest.mark.parametrize("dedup, top_x", [([DETECTION], 10), ([], 3)])
 @pytest.mark.parametrize(
     "policy",
     [SkewPolicy(1.0, 1.0, 1), SkewPolicy(1.0, 0.01, 2), SkewPolicy(), SkewPolicy(threshold=1e9)],
 )
-def test_salting_never_changes_the_ranking(spark, awkward_dir, ranking, policy):
-    rows = DataFolder(spark, awkward_dir).detections()
-    assert bag(top_items_salted(rows, ranking, policy)) == bag(top_items(rows, ranking))
+def test_salting_never_changes_what_the_job_writes(spark, awkward_dir, folder, dedup, top_x, policy):
+    data = DataFolder(spark, awkward_dir)
+    inputs = {"detection_data": "detections", "location_data": "locations"}
+    output = {LOCATION: "LongType", "item_rank": "IntegerType", ITEM: "StringType"}
+    processing = {"groupby_columns": [LOCATION], "rank_column": ITEM, "top_x": top_x}
+    config = JobConfig.from_mapping(
+        {
+            "inputs": {name: {"file_path": data.path(table)} for name, table in inputs.items()},
+            "output": {"output_path": f"{folder}/top"},
+            "processing": {**processing, "dedup_columns": dedup},
+            "schemas": {"output": {**output, "n_detections": "LongType"}},
+        }
+    )
+    written = run_top_items(spark, replace(config, skew=policy))
+    plain = top_items(data.detections(), config.ranking).dropna()
+    assert bag(written) == bag(plain, *written.columns)
 
 
 def test_only_skewed_groups_are_salted(spark, sample_dir):
