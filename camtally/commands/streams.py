@@ -13,6 +13,7 @@ from camtally.streaming.job import BATCH_INTERVAL, read_file_stream
 
 JobName = Literal[
     "layers",
+    "bus-layers",
     "raw",
     "unique",
     "naming",
@@ -34,11 +35,12 @@ def stream(
     interval: str = BATCH_INTERVAL,
     allowed_s: int = ALLOWED_LATENESS_S,
     horizon_s: int | None = None,
+    state_partitions: int | None = None,
     files_per_batch: int | None = None,
     once: bool = False,
 ):
     """Follow the Parquet files that arrive in INBOX with one of the streaming jobs."""
-    if job in ("layers", "top-items", "naming") and not lookup:
+    if job in ("layers", "bus-layers", "top-items", "naming") and not lookup:
         raise SystemExit(f"The {job} job needs --lookup")
 
     def names() -> DataFrame:
@@ -47,6 +49,7 @@ def stream(
     limits = {"allowed_s": allowed_s, "horizon_s": horizon_s}
     chosen = {
         "layers": lambda: landing.ThreeLayerJob(spark, folder, names, **limits),
+        "bus-layers": lambda: landing.BusToLayers(spark, folder, names, **limits),
         "raw": lambda: landing.RawLanding(spark, folder, horizon_s),
         "unique": lambda: landing.UniqueDetectionStream(spark, folder, **limits),
         "naming": lambda: landing.VersionedNaming(spark, folder, names),
@@ -57,10 +60,11 @@ def stream(
         "duplicate-rate": lambda: counts.DuplicateRate(spark, folder, horizon_s),
         "totals": lambda: counts.DeliveryTotals(spark, folder, horizon_s),
     }[job]()
-    schema = MESSAGE_SCHEMA if job == "messages" else FEED_SCHEMA
+    schema = MESSAGE_SCHEMA if job in ("messages", "bus-layers") else FEED_SCHEMA
     source = read_file_stream(spark, inbox, schema, files_per_batch)
     with HealthMonitor(chosen) as monitor:
-        query = chosen.start(monitor.probe(source), None if once else interval)
+        trigger = None if once else interval
+        query = chosen.start(monitor.probe(source), trigger, state_partitions=state_partitions)
         try:
             query.awaitTermination()
         finally:
@@ -72,8 +76,8 @@ def health(spark: SparkSession, folder: str, since: date = date.min):
     newest_first = health_report(spark, folder, since).orderBy(F.desc("batch_id"))
     newest_first.show(truncate=False)
     last = newest_first.first()
-    if last is None:
-        raise SystemExit("No batch has been logged")
+    if last is None or last.batch_id is None:
+        raise SystemExit("No batch has been committed and logged")
     alerts = [name for name in ("lag_alert", "checkpoint_alert") if last[name]]
     if alerts:
         raise SystemExit(f"Batch {last.batch_id}: {', '.join(alerts)}")

@@ -1,16 +1,21 @@
 """Commands that fill, repair and age the stored tables. Each can be repeated after a stop."""
 
+import time
 from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
 from camtally.model import INGESTED, VERSION
+from camtally.operators.compaction import TARGET_FILE_BYTES, compact
 from camtally.operators.versions import time_span, version_times
 from camtally.plans import retention
 from camtally.plans.dashboard import refresh_panels, write_hourly_rollup
 from camtally.plans.layers import Layers, normalize_labels, replay_raw
+from camtally.plans.live_dashboard import REFRESH_INTERVAL_S, LiveDashboard
 from camtally.plans.locations import LocationHistory, NamedDetections
 from camtally.plans.merges import CorrectedHourlyCounts, UniqueDetections
+from camtally.plans.messages import MessageTables
+from camtally.plans.replay import accept_late_and_normalize, replay_layers
 from camtally.sources.dataset import DataFolder
 
 
@@ -34,26 +39,58 @@ def replay(spark: SparkSession, folder: str, derived: str, first: date, last: da
     replay_raw(Layers(spark, folder).raw, derived, normalize_labels, first, last)
 
 
+def replay_live(spark: SparkSession, folder: str, lookup: str, first: date, last: date):
+    """Replay the raw rows of FIRST through LAST into the layers, late ones too, normalized."""
+    locations = spark.read.parquet(lookup)
+    replay_layers(Layers(spark, folder), locations, accept_late_and_normalize, first, last)
+
+
+def retry(spark: SparkSession, folder: str):
+    """Land the dead letters that decode if quoted numbers and ISO times are accepted."""
+    before, after, _ = MessageTables(spark, folder).retry()
+    print(f"Dead letters: {before} before, {after} after")
+
+
 def tidy(
     spark: SparkSession,
     folder: str,
-    keep_days: int = retention.RAW_DAYS,
     as_of: date | None = None,
+    keep_days: int = retention.RAW_DAYS,
+    hot_days: int = retention.HOT_DAYS,
+    cold_days: int = retention.COLD_DAYS,
+    target_bytes: int = TARGET_FILE_BYTES,
 ):
-    """Purge old raw dates, age the processed table as of a date, and compact all layers.
+    """Age all five tables as of a date, by default the newest raw one, and merge small files.
 
-    Prints the folders that are no longer in use, for the storage's own clean-up to remove.
+    Prints what is no longer in use, for the storage's own clean-up to remove.
     """
-    layers = Layers(spark, folder)
-    tiers = retention.TieredDetections(spark, folder, hot=layers.processed)
-    if layers.raw.exists:
-        retention.purge_raw(layers.raw, keep_days)
-    if as_of and layers.processed.exists:
-        tiers.age(as_of)
-    for table in (*layers.tables(), tiers.cold):
-        retention.compact(table)
-        for unused in table.unused_folders():
-            print(unused)
+    as_of = as_of or max(Layers(spark, folder).raw.dates(), default=None)
+    if as_of:
+        retention.age_layers(spark, folder, as_of, keep_days, hot_days, cold_days)
+    for table in Layers(spark, folder).tables().values():
+        tiers = retention.Tiers(table)
+        tiers.finish_move()
+        compact(tiers.hot, target_bytes)
+        compact(tiers.cold, target_bytes)
+    print(*retention.report_unfreed(spark, folder), sep="\n")
+
+
+def live_dashboard(
+    spark: SparkSession,
+    folder: str,
+    first: date = date.min,
+    last: date = date.max,
+    interval_s: float = REFRESH_INTERVAL_S,
+    once: bool = False,
+):
+    """Keep FOLDER/dashboard current from the event dates FIRST through LAST of the layers."""
+    layers, live = Layers(spark, folder), LiveDashboard(spark, f"{folder}/dashboard")
+    while True:
+        due = time.monotonic() + interval_s
+        live.refresh(layers, first, last)
+        if once:
+            return
+        time.sleep(max(due - time.monotonic(), 0))
 
 
 def dashboard(spark: SparkSession, data: str, folder: str):
@@ -93,11 +130,11 @@ def location_history(spark: SparkSession, data: str, folder: str):
 
 
 def name_archive(
-    spark: SparkSession, data: str, folder: str, version: datetime, buckets: int | None = None
+    spark: SparkSession, data: str, folder: str, version: datetime, files: int | None = None
 ):
     """Store the archive under the names of the lookup version published at VERSION."""
     tables, stored = DataFolder(spark, data), NamedDetections(spark, folder)
-    stored.load(tables.detections(), tables.location_versions(), version, buckets)
+    stored.load(tables.detections(), tables.location_versions(), version, files)
 
 
 def rollback(spark: SparkSession, data: str, folder: str, version: datetime):

@@ -16,6 +16,12 @@ def parse_text(text: Column, target: DataType) -> Column:
     return text.try_cast(target)
 
 
+def parse_utc_seconds(text: Column) -> Column:
+    """The epoch seconds of a real time that is written exactly like 2025-04-10T07:00:00Z."""
+    is_exact = text.rlike(r"\A\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\dZ\z")
+    return F.when(is_exact, F.unix_seconds(text.try_cast("timestamp")))
+
+
 def convert_exactly(value: Column, source: DataType, target: DataType) -> Column:
     """`value` as `target`, or null if it does not fit. Integers become times as epoch seconds."""
     if source == target:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from camtally.functions.clock import MICROS, hour_start, in_calendar, utc_date
 from camtally.functions.rules import any_of, first_broken
-from camtally.model import ALLOWED_LATENESS_S, DETECTED, DETECTION_FIELDS, INGESTED
+from camtally.model import ALLOWED_LATENESS_S, DETECTED, DETECTION_FIELDS, INGESTED, PUBLISHED
 
 
 def event_seconds() -> Column:
@@ -31,6 +31,10 @@ def ingest_date() -> Column:
     return utc_date(F.unix_seconds(INGESTED)).alias("ingest_date")
 
 
+def publish_date() -> Column:
+    return utc_date(F.unix_seconds(PUBLISHED)).alias("publish_date")
+
+
 def ingest_hour() -> Column:
     return hour_start(F.unix_seconds(INGESTED)).alias("hour_start")
 

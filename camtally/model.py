@@ -30,6 +30,9 @@ DETECTION_FIELDS = (LOCATION, CAMERA, DETECTION, ITEM, DETECTED)
 EVENT_ORDER = (DETECTED, LOCATION, CAMERA, ITEM)
 ARRIVAL_ORDER = (INGESTED, DELIVERY)
 
+# A table notes the last batch that it has of each stream, under this prefix and the stream's id.
+BATCH_NOTE = "batch_of_"
+
 UNKNOWN_LOCATION = "Unknown"
 TOP_X = 10
 ALLOWED_LATENESS_S = 120

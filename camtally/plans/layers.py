@@ -7,15 +7,27 @@ enriched   valid, unique, named detections for the dashboard; by event date
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from camtally.functions.detections import event_date, ingest_date, is_valid, normalized_label
+from camtally.functions.detections import (
+    event_date,
+    ingest_date,
+    invalid_reason,
+    is_late,
+    is_on_time,
+    is_valid,
+    normalized_label,
+)
 from camtally.model import (
+    ALLOWED_LATENESS_S,
     ARRIVAL_ORDER,
+    BATCH_NOTE,
     DELIVERY,
     DETECTION,
     DETECTION_FIELDS,
@@ -26,14 +38,18 @@ from camtally.model import (
     NAME,
 )
 from camtally.operators.dedup import flag_first
-from camtally.operators.joins import not_seen_in
+from camtally.operators.joins import narrow_to_ids, not_seen_in
 from camtally.plans.common import first_valid_deliveries, with_location_name
-from camtally.session import cached
-from camtally.sources.tables import SnapshotTable
+from camtally.session import cached, run_together
+from camtally.sources.decoding import REASON
+from camtally.sources.tables import Notes, SnapshotTable
 
 DUPLICATE = "is_duplicate"
 REFRESH = "refresh_no"
 
+_REPLAY = "replay_no"
+_FILE = "_file"
+
 
 class Layers:
     """The layered tables under one folder. Batch and streaming jobs write the same columns."""
@@ -47,8 +63,53 @@ class Layers:
         self.dead_letters = SnapshotTable(spark, f"{folder}/dead_letters", "ingest_date")
         self.late = SnapshotTable(spark, f"{folder}/late", "ingest_date")
 
-    def tables(self) -> list[SnapshotTable]:
-        return [self.raw, self.processed, self.enriched, self.dead_letters, self.late]
+    def tables(self) -> dict[str, SnapshotTable]:
+        return {
+            "raw": self.raw,
+            "processed": self.processed,
+            "enriched": self.enriched,
+            "dead_letter": self.dead_letters,
+            "late": self.late,
+        }
+
+    def align(self) -> None:
+        """See the three layers as of the newest batch and replay that all of them have."""
+        layers = [table.refresh() for table in (self.raw, self.processed, self.enriched)]
+        streams = {note for table in layers for note in table.notes if note.startswith(BATCH_NOTE)}
+        for note, tables in (*((note, layers) for note in streams), (_REPLAY, layers[1:])):
+            common = min(table.notes.get(note, -1) for table in tables)
+            for table in tables:
+                while table.notes.get(note, -1) > common:
+                    table.step_back()
+
+    def next_replay(self) -> Notes:
+        """The note by which `align` knows whether a table has the coming replay."""
+        return {_REPLAY: self.processed.notes.get(_REPLAY, 0) + 1}
+
+    def set_aside(
+        self, deliveries: DataFrame, allowed_s: int, extra: Sequence[str] = ()
+    ) -> dict[SnapshotTable, DataFrame]:
+        """The late deliveries, and the invalid ones with a reason, by their table."""
+        rows = deliveries.select(*FEED_SCHEMA.names, *extra, ingest_date())
+        reason = F.coalesce(REASON, invalid_reason()) if REASON in extra else invalid_reason()
+        return {
+            self.late: rows.where(is_late(allowed_s)).drop(*extra),
+            self.dead_letters: rows.where(~is_valid()).withColumn(REASON, reason),
+        }
+
+    def load(
+        self, feed: DataFrame, locations: DataFrame, allowed_s: int = ALLOWED_LATENESS_S
+    ) -> Layers:
+        """Rebuild all five tables in one go, as the streaming job would have left them."""
+
+        def derive() -> None:
+            self.backfill_processed(feed.where(is_on_time(allowed_s)), locations)
+            unique = self.processed.read().where(~F.col(DUPLICATE))
+            self.enriched.overwrite(enriched_rows(unique, refresh_no=1), regroup=False)
+
+        aside = (partial(t.overwrite, rows) for t, rows in self.set_aside(feed, allowed_s).items())
+        run_together(feed.sparkSession, derive, partial(self.backfill_raw, feed), *aside)
+        return self
 
     def backfill_raw(self, feed: DataFrame) -> SnapshotTable:
         """Rebuild the raw table from all deliveries."""
@@ -62,23 +123,37 @@ class Layers:
         return self.processed
 
     def refresh_enriched(self, feed: DataFrame, locations: DataFrame, up_to: datetime) -> None:
-        """Add the detections first delivered since the last refresh and no later than `up_to`.
+        """Bring the enriched table to what the deliveries up to `up_to` would give in a rebuild.
 
-        New files go only to the dates that gain rows. They appear in one step together with the
-        note of how far the feed has been read, so repeating a refresh adds nothing.
+        The table notes the files that it has read in full, and skips them next time. So a row is
+        found whenever it lands, even behind rows that were ingested with or after it. Only dates
+        that gain or lose a row change, all in one step.
         """
         table, notes = self.enriched, self.enriched.notes
-        arrived = feed.where(F.col(INGESTED) <= up_to)
-        if "read_up_to" in notes:
-            since = datetime.fromisoformat(notes["read_up_to"])
-            if up_to <= since:
-                return
-            arrived = arrived.where(F.col(INGESTED) > since)
+        done = notes.get("files_read", [])
+        unread = _with_file(feed).where(f"({_FILE} IN ({', '.join(map(str, [0, *done]))})) IS NOT TRUE")
+        newest = unread.groupBy(_FILE).agg(F.max(INGESTED).alias(INGESTED)).dropna()
+        finished = [row[0] for row in newest.where(F.col(INGESTED) <= up_to).collect()]
         refresh_no = notes.get(REFRESH, 0) + 1
-        with cached(first_valid_deliveries(arrived)) as firsts:
-            new = not_seen_in(firsts, table.read(), DETECTION) if table.exists else firsts
-            rows = enriched_rows(with_location_name(new, locations), refresh_no)
-            table.append(rows, notes={"read_up_to": up_to.isoformat(), REFRESH: refresh_no})
+        notes = {"files_read": done + finished, "read_up_to": up_to.isoformat(), REFRESH: refresh_no}
+
+        firsts = first_valid_deliveries(unread.where(F.col(INGESTED) <= up_to))
+        rows = enriched_rows(with_location_name(firsts, locations), refresh_no)
+        if not table.folders():
+            table.append(rows, notes=notes)
+            return
+        with cached(rows), cached(self._improvements(rows)) as better:
+            displaced = better.where("stored IS NOT NULL").select(DETECTION, "stored.event_date")
+            dates = table.partitions_of(displaced)
+            kept = table.read(dates).join(displaced, DETECTION, "left_anti")
+            table.overwrite(better.select(*rows.columns).unionByName(kept), dates, notes=notes)
+
+    def _improvements(self, rows: DataFrame) -> DataFrame:
+        """The rows that the enriched table lacks, or has only by a later delivery, `stored`."""
+        known = narrow_to_ids(self.enriched.read(), rows, DETECTION)
+        arrival = F.struct(*ARRIVAL_ORDER, "event_date")
+        joined = rows.join(known.select(DETECTION, arrival.alias("stored")), DETECTION, "left")
+        return joined.where(F.isnull("stored") | (arrival < F.col("stored")))
 
 
 def replay_raw(
@@ -117,15 +192,27 @@ def flag_redeliveries(feed: DataFrame) -> DataFrame:
     return flagged.withColumn(DUPLICATE, ~F.col(DUPLICATE))
 
 
-def raw_rows(flagged: DataFrame) -> DataFrame:
-    return flagged.select(*FEED_SCHEMA.names, DUPLICATE, ingest_date())
+def raw_rows(flagged: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    return flagged.select(*FEED_SCHEMA.names, *extra, DUPLICATE, ingest_date())
 
 
 def processed_rows(named: DataFrame) -> DataFrame:
-    return named.select(DELIVERY, *DETECTION_FIELDS, NAME, DUPLICATE, event_date())
+    return named.select(DELIVERY, *DETECTION_FIELDS, NAME, INGESTED, DUPLICATE, event_date())
+
 
+def enriched_rows(named: DataFrame, refresh_no: int | None) -> DataFrame:
+    """`refresh_no` is the refresh or batch that adds the rows; a replay has none."""
+    number = F.lit(refresh_no).cast("int").alias(REFRESH)
+    return named.select(DELIVERY, *DETECTION_FIELDS, NAME, INGESTED, event_date(), number)
 
-def enriched_rows(named: DataFrame, refresh_no: int) -> DataFrame:
-    return named.select(
-        *DETECTION_FIELDS, NAME, INGESTED, event_date(), F.lit(refresh_no).alias(REFRESH)
-    )
+
+def _with_file(feed: DataFrame) -> DataFrame:
+    """Add a hash of each row's file that changes if the file does; null if rows have no file.
+
+    Spark applies a filter on it to the list of files, so those that fail are never opened.
+    """
+    parts = (f"_metadata.file_{part}" for part in ("path", "size", "modification_time"))
+    try:
+        return feed.withColumn(_FILE, F.xxhash64(*parts))
+    except AnalysisException:
+        return feed.withColumn(_FILE, F.lit(None).cast("long"))

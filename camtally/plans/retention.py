@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import date
-from functools import reduce
+import json
+from datetime import UTC, date, datetime
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from camtally.functions.detections import event_date, event_seconds, is_dated
+from camtally.model import DETECTION, INGESTED
+from camtally.operators.compaction import TARGET_FILE_BYTES, compact
 from camtally.operators.ranking import count_rows
+from camtally.plans.layers import Layers
 from camtally.session import run_together
+from camtally.sources.storage import Storage
 from camtally.sources.tables import SnapshotTable
 from camtally.sources.workspace import materialize
 
@@ -37,34 +42,132 @@ def purge_raw(raw: SnapshotTable, keep_days: int = RAW_DAYS) -> DataFrame:
     )
 
 
-def compact(table: SnapshotTable, min_folders: int = 2) -> list[str]:
-    """Rewrite the partitions that many small appends have scattered; return which they were."""
-    scattered = [name for name in table.partitions() if len(table.folders([name])) >= min_folders]
-    if scattered:
-        rows = table.read(scattered)
-        table.overwrite(rows if table.partition_by else rows.hint("rebalance"), scattered)
-    return scattered
+def compact_layers(layers: Layers, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Compact the three layers. Report each date's rows afterwards, and its files around it."""
+
+    def compacted(name: str) -> DataFrame:
+        table = layers.tables()[name]
+        Tiers(table).finish_move()
+        before = {day: len(table.files([day])) for day in table.partitions()}
+        compact(table, target_bytes)
+        counts = {day: [n, len(table.files([day]))] for day, n in before.items()}
+        day = F.col("partition_date").cast("string")
+        files = F.from_json(F.lit(json.dumps(counts)), "map<string, array<long>>")[day]
+        return (
+            table.read(before)
+            .groupBy(F.lit(name).alias("table_name"), F.col(table.partition_by).alias("partition_date"))
+            .agg(
+                F.count("*").alias("n_rows"),
+                F.count_distinct(DETECTION).alias("n_ids"),
+                F.max(INGESTED).alias("last_ingested_at"),
+            )
+            .withColumns({"files_before": files[0], "files_after": files[1]})
+        )
 
+    steps = (partial(compacted, name) for name in ("raw", "processed", "enriched"))
+    return reduce(DataFrame.union, run_together(layers.raw.spark, *steps))
 
-class TieredDetections:
-    """Detections in `hot`, `cold` and `undated` folders, which may differ in storage class.
 
-    Any table that is partitioned by `event_date`, such as the processed one, can serve as `hot`.
+class Tiers:
+    """A table by date, and a cold one beside it that may differ in storage class."""
+
+    def __init__(self, hot: SnapshotTable, cold_path: str | None = None):
+        self.hot = hot
+        path = cold_path or f"{hot.path}_cold"
+        self.cold = SnapshotTable(hot.spark, path, hot.partition_by, hot.cluster_by)
+
+    def age(self, as_of: date, hot_days: int, kept_days: int) -> None:
+        """Drop the dates that are `kept_days` old, and move those of `hot_days` to the cold table."""
+
+        def older(table: SnapshotTable, days: int) -> list[date]:
+            return [day for day in table.dates() if (as_of - day).days >= days]
+
+        self.finish_move()
+        for table in (self.hot, self.cold):
+            table.drop(older(table, kept_days))
+        if cooling := older(self.hot, hot_days):
+            taken = {"taken_from_hot": self.hot.folders(cooling)}
+            self.cold.append(self.hot.read(cooling), notes=taken, regroup=False)
+            self.finish_move()
+        self.hot.vacuum()
+        self.cold.vacuum()
+
+    def finish_move(self) -> None:
+        """Remove from the hot table what the cold one has taken, also after a stop in between."""
+        self.hot.drop_folders(self._taken_by_cold())
+
+    def read(self) -> DataFrame:
+        """All stored rows, each once, even while a move is unfinished."""
+        still_hot = self.hot.read_folders(set(self.hot.folders()) - self._taken_by_cold())
+        return still_hot.unionByName(self.cold.read()) if self.cold.exists else still_hot
+
+    def _taken_by_cold(self) -> set[str]:
+        return set(self.cold.notes.get("taken_from_hot", ())) & set(self.hot.folders())
+
+
+def age_layers(
+    spark: SparkSession,
+    folder: str,
+    as_of: date,
+    raw_days: int = RAW_DAYS,
+    hot_days: int = HOT_DAYS,
+    cold_days: int = COLD_DAYS,
+) -> DataFrame:
+    """Age all five tables of a streaming job, and report each date's rows before and after.
+
+    Processed and enriched dates turn cold at `hot_days` and expire at `cold_days`. The others
+    expire at `raw_days`. See `report_unfreed` for the storage of what has expired.
+    """
+    tables = Layers(spark, folder).tables()
+    stores = {name: Tiers(table) for name, table in tables.items() if table.exists}
+    if not stores:
+        raise FileNotFoundError(f"No table has been published under {folder}")
+    periods = {"event_date": (hot_days, cold_days), "ingest_date": (raw_days, raw_days)}
+
+    def counts(column: str) -> DataFrame:
+        def dated(name: str, store: Tiers) -> DataFrame:
+            day = store.hot.partition_by
+            tier = _age_and_tier(as_of, day, *periods[day])
+            return store.read().select(F.lit(name), day, *tier).toDF(*keys)
+
+        rows = reduce(DataFrame.union, map(dated, stores, stores.values()))
+        return materialize(count_rows(rows, keys, column))
+
+    keys = ["table_name", "partition_date", "age_days", "tier"]
+    before = counts("n_before")
+    steps = (partial(store.age, as_of, *periods[store.hot.partition_by]) for store in stores.values())
+    run_together(spark, *steps)
+    report_unfreed(spark, folder)
+    return before.join(counts("n_after"), keys, "left").select(
+        F.lit(as_of).alias("as_of_date"), *keys, "n_before", F.zeroifnull("n_after").alias("n_after")
+    )
+
+
+def report_unfreed(spark: SparkSession, folder: str) -> list[str]:
+    """List what the layers no longer use but still store, and keep the list under `unfreed`.
+
+    A run deletes only the files that it wrote itself, so those of earlier runs are left to the
+    storage's own clean-up.
     """
+    unused = {
+        name: [*table.unused_folders(), *Tiers(table).cold.unused_folders()]
+        for name, table in Layers(spark, folder).tables().items()
+    }
+    name = f"unfreed/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}.json"
+    Storage(spark, folder).create_text(name, json.dumps(unused, indent=1))
+    return [path for paths in unused.values() for path in paths]
+
+
+class TieredDetections:
+    """Detections in `hot`, `cold` and `undated` folders."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        hot: SnapshotTable | None = None,
-        hot_days: int = HOT_DAYS,
-        cold_days: int = COLD_DAYS,
+        self, spark: SparkSession, folder: str, hot_days: int = HOT_DAYS, cold_days: int = COLD_DAYS
     ):
         self.spark = spark
-        self.hot_days = hot_days
-        self.cold_days = cold_days
-        self.hot = hot or SnapshotTable(spark, f"{folder}/hot", "event_date")
-        self.cold = SnapshotTable(spark, f"{folder}/cold", "event_date")
+        self._periods = hot_days, cold_days
+        self._tiers = Tiers(SnapshotTable(spark, f"{folder}/hot", "event_date"), f"{folder}/cold")
+        self.hot, self.cold = self._tiers.hot, self._tiers.cold
         self.undated = SnapshotTable(spark, f"{folder}/undated")
 
     def add(self, detections: DataFrame) -> None:
@@ -78,49 +181,28 @@ class TieredDetections:
 
     def age(self, as_of: date) -> DataFrame:
         """Move old dates to the cold tier, drop expired ones, and report on every date."""
-        self._finish_move()
         before = materialize(count_rows(self.read(), ["event_date"], "n_rows"))
-
-        def older(table: SnapshotTable, days: int) -> list[date]:
-            return [day for day in table.dates() if (as_of - day).days >= days]
-
-        for table in (self.hot, self.cold):
-            table.drop(older(table, self.cold_days))
-        cooling = older(self.hot, self.hot_days)
-        if cooling:
-            taken = {"taken_from_hot": self.hot.folders(cooling)}
-            self.cold.append(self.hot.read(cooling), notes=taken, regroup=False)
-            self._finish_move()
-        self.hot.vacuum()
-        self.cold.vacuum()
-        return self._report(before, as_of)
-
-    def read(self) -> DataFrame:
-        """All stored rows, each once, even while a move between tiers is unfinished."""
-        still_hot = set(self.hot.folders()) - self._taken_by_cold()
-        others = [table.read() for table in (self.cold, self.undated) if table.exists]
-        return reduce(DataFrame.unionByName, others, self.hot.read_folders(still_hot))
-
-    def _taken_by_cold(self) -> set[str]:
-        return set(self.cold.notes.get("taken_from_hot", ())) & set(self.hot.folders())
-
-    def _finish_move(self) -> None:
-        """Remove from the hot tier what the cold one has taken, also after a stop in between."""
-        self.hot.drop_folders(self._taken_by_cold())
-
-    def _report(self, before: DataFrame, as_of: date) -> DataFrame:
+        self._tiers.age(as_of, *self._periods)
         after = count_rows(self.read(), [F.col("event_date").alias("day")], "n_stored")
-        age = F.datediff(F.lit(as_of), "event_date")
-        tier = (
-            F.when(age.isNull(), "undated")
-            .when(age < self.hot_days, "hot")
-            .when(age < self.cold_days, "cold")
-            .otherwise("expired")
-        )
         return before.join(after, F.col("event_date").eqNullSafe(F.col("day")), "left").select(
             "event_date",
-            age.alias("age_days"),
-            tier.alias("tier"),
+            *_age_and_tier(as_of, "event_date", *self._periods),
             "n_rows",
             F.zeroifnull("n_stored").alias("n_stored"),
         )
+
+    def read(self) -> DataFrame:
+        """All stored rows, each once, even while a move between tiers is unfinished."""
+        dated = self._tiers.read()
+        return dated.unionByName(self.undated.read()) if self.undated.exists else dated
+
+
+def _age_and_tier(as_of: date, day: str, hot_days: int, kept_days: int) -> tuple[Column, Column]:
+    age = F.datediff(F.lit(as_of), day)
+    tier = (
+        F.when(age.isNull(), "undated")
+        .when(age < hot_days, "hot")
+        .when(age < kept_days, "cold")
+        .otherwise("expired")
+    )
+    return age.alias("age_days"), tier.alias("tier")

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from camtally.model import LOCATION
 from camtally.plans import dashboard
+from camtally.plans.layers import Layers
+from camtally.plans.live_dashboard import LiveDashboard
 from camtally.sources.dataset import DataFolder
 from camtally.sources.workspace import new_folder
 
@@ -20,6 +22,17 @@ def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.read()
 
 
+def dashboard_from_layers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detections, duplicates and lag by hour, by place and for the last hour, from stored layers.
+
+    The dashboard never goes back to the feed, so it is cheap enough to refresh every minute.
+    """
+    data, folder = DataFolder(spark, data_dir), new_folder(spark, "layers")
+    live = LiveDashboard(spark, f"{folder}/dashboard")
+    live.refresh(Layers(spark, folder).load(data.feed(), data.locations()))
+    return live.panels()
+
+
 def hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hourly counts of unique detections per location and item.
 

@@ -9,7 +9,9 @@ from camtally.queries.common_sql import (
     FIELDS,
     FIRST_VALID,
     IS_LATE,
+    IS_ON_TIME,
     IS_VALID,
+    LAG_MICROS,
     UNIQUE,
     named,
 )
@@ -98,3 +100,18 @@ SELECT * FROM (
     FROM {named(FIRST_VALID)})
 WHERE age_seconds BETWEEN 0 AND 3599
 """
+
+PANELS_OF_ON_TIME_ROWS = f"""
+WITH processed AS (
+    SELECT *, {ARRIVAL_NO} > 1 AS is_duplicate, {LAG_MICROS} AS lag_us,
+           (SELECT max(epoch_us(ingested_at)) FROM detection_feed) - epoch_us({EVENT_TIME}) AS age_us
+    FROM {named("detection_feed")} WHERE {IS_ON_TIME})
+SELECT panel, label, count(*) FILTER (NOT is_duplicate) AS n_detections,
+       count(*) FILTER (is_duplicate) AS n_duplicates, n_duplicates / count(*) AS duplicate_rate,
+       max(lag_us) / 1000000 AS max_lag_s
+FROM (SELECT 'hour' AS panel, strftime({EVENT_TIME}, '%Y-%m-%d %H') AS label, * FROM processed
+      UNION ALL SELECT 'location', geographical_location, * FROM processed
+      UNION ALL SELECT 'recent', geographical_location, * FROM processed
+                WHERE age_us >= 0 AND age_us < 3600000000)
+GROUP BY 1, 2
+"""

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from camtally.config import STANDARD_SCHEMAS
 from camtally.model import DETECTED
 from camtally.plans import ingest
+from camtally.plans.messages import MessageTables
 from camtally.plans.quality import QualityGate, write_enforced
 from camtally.sources.captures import restore_csv_files, restore_json_files
 from camtally.sources.dataset import DataFolder
@@ -54,6 +55,16 @@ def message_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.collect_dead_letters(messages, new_folder(spark, "dead-letters"))
 
 
+def dead_letter_retry_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dead letter after a retry that also accepts quoted numbers and ISO times.
+
+    Those that are `recovered` move to the landed table; the others stay queued as they were.
+    """
+    tables = MessageTables(spark, new_folder(spark, "messages"))
+    tables.load(DataFolder(spark, data_dir).messages())
+    return tables.retry().outcomes
+
+
 def detections_export_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the archive as Parquet, CSV and JSON, and summarize what each copy reads back.
 

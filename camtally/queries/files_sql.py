@@ -78,6 +78,25 @@ SELECT message_id, published_at, reason, n_deliveries, payload
 FROM {_JUDGED_MESSAGES} WHERE reason IS NOT NULL
 """
 
+
+def _wider_integer(name: str) -> str:
+    return f"""CASE WHEN regexp_full_match(body ->> '{name}', '[+-]?[0-9]+')
+        THEN TRY_CAST(body ->> '{name}' AS BIGINT) END"""
+
+
+_ISO_SECONDS = rf"""CASE WHEN regexp_full_match(body ->> '{DETECTED}', '\d{{4}}(\D\d\d){{5}}Z')
+    THEN epoch_us(try_strptime(body ->> '{DETECTED}', '%Y-%m-%dT%H:%M:%SZ')) // 1000000 END"""
+
+RETRIED_DEAD_LETTERS = f"""
+SELECT message_id, published_at,
+       {" AND ".join(f"{name} IS NOT NULL" for name in DETECTION_FIELDS)} AS recovered,
+       {", ".join(f"CASE WHEN recovered THEN {name} END AS {name}" for name in DETECTION_FIELDS)}
+FROM (SELECT *, {", ".join(f"{_wider_integer(name)} AS {name}" for name in _NUMBERS[:-1])},
+             CASE WHEN json_type(body, '$.{ITEM}') = 'VARCHAR' THEN body ->> '{ITEM}' END AS {ITEM},
+             coalesce({_wider_integer(DETECTED)}, {_ISO_SECONDS}) AS {DETECTED}
+      FROM {_JUDGED_MESSAGES} WHERE reason IS NOT NULL)
+"""
+
 JSON_FIELD_KINDS = f"""
 WITH bodies AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, {_OBJECT} AS body FROM detection_messages),

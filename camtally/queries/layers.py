@@ -1,20 +1,31 @@
 """Loading, repairing and ageing the stored tables."""
 
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from camtally.model import DETECTION_FIELDS, INGESTED
+from camtally.model import DELIVERY, DETECTION_FIELDS, INGESTED, NAME
 from camtally.operators.versions import time_span
-from camtally.plans.layers import Layers, normalize_labels, replay_raw
+from camtally.plans.layers import DUPLICATE, Layers, normalize_labels, replay_raw
 from camtally.plans.merges import CorrectedHourlyCounts, UniqueDetections
-from camtally.plans.retention import RAW_DAYS, TieredDetections, purge_raw
+from camtally.plans.replay import accept_late_and_normalize, replay_layers
+from camtally.plans.retention import (
+    RAW_DAYS,
+    TieredDetections,
+    age_layers,
+    compact_layers,
+    purge_raw,
+)
 from camtally.sources.dataset import DataFolder
 from camtally.sources.workspace import new_folder
+from camtally.streaming.landing import ThreeLayerJob
+from camtally.streaming.playback import Playback
 
 # How long before the newest delivery each refresh of the enriched table takes place.
 REFRESH_OFFSETS = (timedelta(hours=24), timedelta(minutes=5), timedelta(0))
+RETENTION_RUNS = (date(2025, 4, 10), date(2025, 5, 5), date(2026, 4, 5))
 
 
 def processed_layer_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +35,7 @@ def processed_layer_load(spark: SparkSession, data_dir: str) -> DataFrame:
     so that queries on either skip most files.
     """
     data, layers = DataFolder(spark, data_dir), Layers(spark, new_folder(spark, "layers"))
-    return layers.backfill_processed(data.feed(), data.locations()).read()
+    return layers.backfill_processed(data.feed(), data.locations()).read().drop(INGESTED)
 
 
 def enriched_layer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +49,7 @@ def enriched_layer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     _, newest = time_span(feed, INGESTED)
     for offset in REFRESH_OFFSETS:
         layers.refresh_enriched(feed, locations, up_to=newest - offset)
-    return layers.enriched.read().drop(INGESTED)
+    return layers.enriched.read().drop(DELIVERY, INGESTED)
 
 
 def raw_layer_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +67,43 @@ def raw_layer_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return derived.read().select(*DETECTION_FIELDS, replayed)
 
 
+def layers_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live processed and enriched tables after seven days were replayed with new logic.
+
+    The new logic accepts late rows and normalizes labels. Copies are flagged again among all rows,
+    replayed or not.
+    """
+    data = DataFolder(spark, data_dir)
+    layers = Layers(spark, new_folder(spark, "layers")).load(data.feed(), data.locations())
+    first_day = max(layers.raw.dates(), default=date.max) - timedelta(RAW_DAYS - 1)
+    replay_layers(layers, data.locations(), accept_late_and_normalize, first_day)
+    columns = DELIVERY, *DETECTION_FIELDS, NAME, DUPLICATE, "event_date"
+    enriched = layers.enriched.read().withColumn(DUPLICATE, F.lit(False))
+    processed = layers.processed.read().select(F.lit("processed").alias("table_name"), *columns)
+    return processed.union(enriched.select(F.lit("enriched"), *columns))
+
+
+def layer_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the small files that the streaming job leaves, and report on every table and date.
+
+    Rows and ids are counted afterwards, to show that only the number of files has changed.
+    """
+    data, folder = DataFolder(spark, data_dir), new_folder(spark, "layers")
+    Playback(data.feed()).run(ThreeLayerJob(spark, folder, data.locations))
+    return compact_layers(Layers(spark, folder))
+
+
+def layers_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age all five tables of the streaming job in three scheduled runs, and report on every date.
+
+    Processed and enriched dates stay hot for 30 days and cold up to a year; raw, late and
+    dead-letter dates are kept for seven days.
+    """
+    data, folder = DataFolder(spark, data_dir), new_folder(spark, "layers")
+    Layers(spark, folder).load(data.feed(), data.locations())
+    return reduce(DataFrame.union, (age_layers(spark, folder, as_of) for as_of in RETENTION_RUNS))
+
+
 def raw_layer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep seven days of the raw table, and report what was purged.
 

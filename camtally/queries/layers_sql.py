@@ -8,6 +8,9 @@ from camtally.queries.common_sql import (
     FIRST_ON_TIME,
     FIRST_VALID,
     INGEST_DATE,
+    INGESTED,
+    IS_LATE,
+    IS_ON_TIME,
     IS_VALID,
     UNIQUE,
     named,
@@ -78,3 +81,45 @@ SELECT {EVENT_HOUR} AS hour_start, geographical_location_oid,
             ELSE 'updated' END AS merge_action
 FROM counted GROUP BY 1, 2
 """
+
+REPLAYED_LAYERS = f"""
+WITH processed AS (
+    SELECT delivery_id, geographical_location_oid, video_camera_oid, detection_oid,
+           CASE WHEN replayed THEN translate(trim(item_name, ' '),
+               'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+               ELSE item_name END AS item_name,
+           timestamp_detected, geographical_location, {ARRIVAL_NO} > 1 AS is_duplicate,
+           {EVENT_DATE} AS event_date
+    FROM (SELECT *, {INGEST_DATE} >= max({INGEST_DATE}) OVER () - 6 AS replayed
+          FROM {named("detection_feed")})
+    WHERE {IS_ON_TIME} OR replayed AND {IS_VALID})
+SELECT 'processed' AS table_name, * FROM processed
+UNION ALL SELECT 'enriched', * FROM processed WHERE NOT is_duplicate
+"""
+
+_ROWS_OF_ALL_TABLES = f"""(
+    SELECT 'raw' AS table_name, {INGEST_DATE} AS partition_date, * FROM detection_feed
+    UNION ALL SELECT 'dead_letter', {INGEST_DATE}, * FROM detection_feed WHERE NOT {IS_VALID}
+    UNION ALL SELECT 'late', {INGEST_DATE}, * FROM detection_feed WHERE {IS_LATE}
+    UNION ALL SELECT 'processed', {EVENT_DATE}, * FROM detection_feed WHERE {IS_ON_TIME}
+    UNION ALL SELECT 'enriched', {EVENT_DATE}, * FROM {FIRST_ON_TIME})"""
+
+LAYER_CONTENTS = f"""
+SELECT table_name, partition_date, count(*) AS n_rows, count(DISTINCT detection_oid) AS n_ids,
+       max({INGESTED}) AS last_ingested_at
+FROM {_ROWS_OF_ALL_TABLES} WHERE table_name IN ('raw', 'processed', 'enriched') GROUP BY 1, 2
+"""
+
+TIERS_BY_RUN = f"""
+SELECT *, CASE WHEN tier = 'expired' THEN 0 ELSE n_before END AS n_after
+FROM (SELECT as_of_date, table_name, partition_date,
+             CAST(as_of_date - partition_date AS INTEGER) AS age_days,
+             CASE WHEN age_days < 7 THEN 'hot'
+                  WHEN table_name NOT IN ('processed', 'enriched') OR age_days >= 365 THEN 'expired'
+                  WHEN age_days < 30 THEN 'hot' ELSE 'cold' END AS tier, n_before
+      FROM (SELECT table_name, partition_date, count(*) AS n_before,
+                   unnest(CAST(['2025-04-10', '2025-05-05', '2026-04-05'] AS DATE[])) AS as_of_date
+            FROM {_ROWS_OF_ALL_TABLES} GROUP BY 1, 2))
+QUALIFY lag(tier, 1, 'hot') OVER (PARTITION BY table_name, partition_date ORDER BY as_of_date)
+    <> 'expired'
+"""

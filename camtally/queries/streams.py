@@ -31,7 +31,19 @@ def stream_three_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     job = landing.ThreeLayerJob(spark, new_folder(spark, "layers"), data.locations)
     Playback(data.feed()).run(job)
-    return job.layers.enriched.read().drop(REFRESH)
+    return job.layers.enriched.read().drop(DELIVERY, REFRESH)
+
+
+def stream_bus_to_layers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every bus message ends, in one stream from its payload to the layered tables.
+
+    `outcome` is `dead_letter`, `late`, `unique` or `duplicate`. Redeliveries are played last, and
+    add no row anywhere.
+    """
+    data = DataFolder(spark, data_dir)
+    job = landing.BusToLayers(spark, new_folder(spark, "layers"), data.locations)
+    Playback(data.messages(), PUBLISHED, MESSAGE, redeliver_last=True).run(job)
+    return job.outcomes()
 
 
 def raw_layer_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,11 +59,12 @@ def raw_layer_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_message_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bus's good messages, decoded and landed once each.
 
-    The bus delivers at least once. Bad payloads go to dead letters and never stop the stream.
+    The bus delivers at least once, so redeliveries are played in a later batch than their
+    originals. Bad payloads go to dead letters and never stop the stream.
     """
     job = landing.MessageIngest(spark, new_folder(spark, "messages"))
-    Playback(DataFolder(spark, data_dir).messages(), PUBLISHED, MESSAGE).run(job)
-    return job.landed.read()
+    Playback(DataFolder(spark, data_dir).messages(), PUBLISHED, MESSAGE, redeliver_last=True).run(job)
+    return job.tables.landed.read().drop("publish_date")
 
 
 def stream_watermark_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +86,7 @@ def stream_bounded_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "unique-stream")
     job = landing.UniqueDetectionStream(spark, folder, horizon_s=BUS_RETENTION_S)
     Playback(DataFolder(spark, data_dir).feed()).run(job)
-    return job.detections.read()
+    return job.detections.read().drop("ingest_date")
 
 
 def stream_enrich_with_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +113,7 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Hours go by the time of detection, and those still open are included.
     """
-    job = counts.HourlyCounts(spark, new_folder(spark, "hourly-counts"), partition_hours=24)
+    job = counts.HourlyCounts(spark, new_folder(spark, "hourly-counts"))
     Playback(DataFolder(spark, data_dir).feed()).run(job)
     return job.read()
 
@@ -140,13 +153,15 @@ def stream_restart_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame
     return resumed.totals.read()
 
 
-def stream_live_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_live_health(spark: SparkSession, data_dir: str, batch_rows: int = 50_000) -> DataFrame:
     """Latency, throughput and alerts for each batch of the live location counts.
 
-    A stored feed was published long ago, so latency runs from when its files were laid out.
+    The feed is played in batches of about `batch_rows`. It was published long ago, so latency runs
+    from when a batch's files reached the stream's inbox.
     """
     job = counts.LocationCounts(spark, new_folder(spark, "location-counts"))
-    playback = Playback(DataFolder(spark, data_dir).feed())
+    feed = DataFolder(spark, data_dir).feed()
+    playback = Playback(feed, batches=feed.count() // batch_rows + 1)
     stream = playback.stream.withColumn("landed_at", F.col("_metadata.file_modification_time"))
     with HealthMonitor(job) as monitor:
         playback.run(job, monitor.probe(stream, "landed_at"))

@@ -9,12 +9,14 @@ from camtally.queries.common_sql import (
     FIRST_ON_TIME,
     INGEST_DATE,
     INGESTED,
+    IS_DATED,
     IS_ON_TIME,
     PUBLISHED,
     named,
     named_as_of,
     ranked,
 )
+from camtally.queries.files_sql import DECODED_MESSAGES
 
 ENRICHED_TABLE = f"""
 SELECT {FIELDS}, geographical_location, {INGESTED} AS ingested_at, {EVENT_DATE} AS event_date
@@ -71,3 +73,17 @@ SELECT geographical_location_oid, count(*) AS n_deliveries,
        count(DISTINCT detection_oid) AS n_detections, max({INGESTED}) AS last_ingested_at
 FROM detection_feed GROUP BY ALL
 """
+
+MESSAGE_OUTCOMES = f"""
+WITH valid AS (SELECT *, published_at AS ingested_at FROM ({DECODED_MESSAGES}) WHERE {IS_DATED}),
+judged AS (
+    SELECT *, {IS_ON_TIME} AS on_time,
+           row_number() OVER (PARTITION BY detection_oid, on_time ORDER BY published_at, message_id)
+               AS arrival_no
+    FROM {named("valid")})
+SELECT message_id,
+       CASE WHEN on_time IS NULL THEN 'dead_letter' WHEN NOT on_time THEN 'late'
+            WHEN arrival_no = 1 THEN 'unique' ELSE 'duplicate' END AS outcome,
+       {FIELDS}, CASE WHEN on_time THEN geographical_location END AS geographical_location
+FROM (SELECT DISTINCT message_id FROM detection_messages) LEFT JOIN judged USING (message_id)
+"""

@@ -7,7 +7,7 @@ so that they can be set aside with a reason instead of being counted.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,9 @@ from camtally.functions.rules import any_of, first_broken
 
 REASON = "reason"
 
+# By field, how to read a JSON string that stands where another kind is declared.
+TextReaders = Mapping[str, Callable[[Column], Column]]
+
 _QUOTE_AND_TEXT = r'"(?:[^"\\]++|\\.?)*+'
 _WHOLE_FIELD = rf'(?:{_QUOTE_AND_TEXT}"|(?!"))[^,]*+,'
 _OPEN_QUOTE = rf"(?s)\A(?:{_WHOLE_FIELD})*+{_QUOTE_AND_TEXT}\z"
@@ -63,7 +66,9 @@ def decode_csv(
     return _with_verdict(parsed, lines.columns, values, rules, "bad_number")
 
 
-def decode_json(payloads: DataFrame, text: str, schema: T.StructType) -> DataFrame:
+def decode_json(
+    payloads: DataFrame, text: str, schema: T.StructType, from_text: TextReaders | None = None
+) -> DataFrame:
     """Add the typed columns of `schema` and a `reason`, which is null for usable payloads.
 
     Fields that the schema does not name are ignored. Reasons are `empty`, `not_object`,
@@ -73,6 +78,8 @@ def decode_json(payloads: DataFrame, text: str, schema: T.StructType) -> DataFra
     payload, members = F.col(text), F.col("_members")
     parsed = parse_json_objects(payloads, text, shape, "_members")
     values = {field.name: _json_value(members[field.name], field.dataType) for field in schema}
+    for name, read in (from_text or {}).items():
+        values[name] = F.coalesce(values[name], read(_json_value(members[name], T.StringType())))
     rules = {
         "empty": payload.isNull() | (payload == ""),
         "not_object": members.isNull(),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,7 @@ from camtally.functions.clock import HOUR, floor_to
 from camtally.functions.detections import event_hour, ingest_hour, is_on_time
 from camtally.model import (
     ALLOWED_LATENESS_S,
+    ARRIVAL_ORDER,
     DETECTED,
     DETECTION,
     DUPLICATE_LIMIT_PERCENT,
@@ -20,16 +22,18 @@ from camtally.model import (
     NAME,
     TOP_X,
 )
+from camtally.operators.joins import narrow_to_ids
 from camtally.operators.ranking import COUNT, RANK, count_rows, top_ranks
 from camtally.plans.common import with_location_name
+from camtally.plans.layers import DUPLICATE
 from camtally.session import cached
 from camtally.sources.tables import SnapshotTable
 from camtally.streaming.job import Batch, StreamJob
-from camtally.streaming.state import first_arrivals
+from camtally.streaming.state import CopyFlags
 
 
 class _UniqueOnTimeCounts(StreamJob):
-    """Counts the first on-time delivery of each detection, remembering only `columns` of it."""
+    """Counts the first on-time delivery of each detection, of which it reads only `columns`."""
 
     columns: Sequence[str]
     partition_by: str | None = None
@@ -43,12 +47,20 @@ class _UniqueOnTimeCounts(StreamJob):
     ):
         super().__init__(spark, folder)
         self.allowed_s = allowed_s
-        self.horizon_s = horizon_s
+        self.flags = CopyFlags(self, {DUPLICATE: F.lit(True)}, horizon_s)
         self.counts = SnapshotTable(spark, f"{folder}/counts", self.partition_by)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         on_time = stream.where(is_on_time(self.allowed_s))
-        return first_arrivals(on_time, [DETECTION], self.columns, self.horizon_s)
+        return self.flags.add_markers(on_time.select(DETECTION, *ARRIVAL_ORDER, *self.columns))
+
+    def write(self, rows: DataFrame, batch: Batch) -> None:
+        with self.flags.resolved(rows, batch) as flagged:
+            self.count(flagged.where(~F.col(DUPLICATE)), batch)
+
+    @abstractmethod
+    def count(self, rows: DataFrame, batch: Batch) -> None:
+        """Add the new detections of one batch to the job's tables."""
 
 
 class LocationCounts(_UniqueOnTimeCounts):
@@ -56,7 +68,7 @@ class LocationCounts(_UniqueOnTimeCounts):
 
     columns = (LOCATION, DETECTED)
 
-    def write(self, rows: DataFrame, batch: Batch) -> None:
+    def count(self, rows: DataFrame, batch: Batch) -> None:
         detected_at = F.timestamp_seconds(DETECTED).alias("last_detected_at")
         change = rows.select(LOCATION, _one(COUNT), detected_at)
         batch.add_to_totals(self.counts, change, [LOCATION], greatest=["last_detected_at"])
@@ -89,7 +101,7 @@ class HourlyCounts(_UniqueOnTimeCounts):
         super().__init__(spark, folder, allowed_s, horizon_s)
         self.partition_hours = self.counts.notes.get("partition_hours", partition_hours)
 
-    def write(self, rows: DataFrame, batch: Batch) -> None:
+    def count(self, rows: DataFrame, batch: Batch) -> None:
         period = floor_to(F.col(DETECTED), self.partition_hours * HOUR).alias(self.partition_by)
         keys = ["hour_start", LOCATION, ITEM, self.partition_by]
         layout = {"partition_hours": self.partition_hours}
@@ -103,8 +115,8 @@ class HourlyCounts(_UniqueOnTimeCounts):
 class TopItems(_UniqueOnTimeCounts):
     """Each location's top items since the stream began.
 
-    All counts are kept, so that an item can climb into the top, and the ranking is replaced whole
-    after every batch, so that no stale rank remains.
+    All counts are kept, so that an item can climb into the top, but a batch only appends its own.
+    Counts never fall, so the new top lies among the old one and the items that the batch counted.
     """
 
     columns = (LOCATION, ITEM)
@@ -123,11 +135,19 @@ class TopItems(_UniqueOnTimeCounts):
         self.top_x = top_x
         self.ranking = SnapshotTable(spark, f"{folder}/ranking")
 
-    def write(self, rows: DataFrame, batch: Batch) -> None:
-        batch.add_to_totals(self.counts, rows.select(LOCATION, ITEM, _one(COUNT)), [LOCATION, ITEM])
-        ranked = top_ranks(self.counts.read(), [LOCATION], ITEM, self.top_x)
-        named = with_location_name(ranked, self.locations())
-        self.ranking.overwrite(named.select(LOCATION, NAME, RANK, ITEM, COUNT))
+    def count(self, rows: DataFrame, batch: Batch) -> None:
+        keys = [LOCATION, ITEM]
+        with cached(count_rows(rows, keys)) as change:
+            batch.add_to_log(self.counts, change, keys)
+            log = narrow_to_ids(self.counts.read(), change, LOCATION)
+            totals = log.groupBy(*keys).agg(F.sum(COUNT).alias(COUNT))
+            contenders = totals.join(change, keys, "left_semi")
+            if self.ranking.exists:
+                contenders = contenders.union(self.ranking.read().select(*keys, COUNT))
+            latest = contenders.groupBy(*keys).agg(F.max(COUNT).alias(COUNT))
+            ranked = top_ranks(latest, [LOCATION], ITEM, self.top_x)
+            named = with_location_name(ranked, self.locations())
+            self.ranking.overwrite(named.select(LOCATION, NAME, RANK, ITEM, COUNT))
 
 
 class DuplicateRate(StreamJob):
@@ -135,17 +155,17 @@ class DuplicateRate(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, horizon_s: int | None = None):
         super().__init__(spark, folder)
-        self.horizon_s = horizon_s
+        self.flags = CopyFlags(self, {DUPLICATE: F.lit(True)}, horizon_s)
         self.metrics = SnapshotTable(spark, f"{folder}/metrics")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        firsts = first_arrivals(stream, [DETECTION], (), self.horizon_s)
-        return _stack(stream, firsts, [INGESTED])
+        return self.flags.add_markers(stream.select(DETECTION, *ARRIVAL_ORDER))
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        duplicates = (F.col("n_deliveries") - F.col(COUNT)).alias("n_duplicates")
-        change = rows.select(ingest_hour(), "n_deliveries", duplicates)
-        batch.add_to_totals(self.metrics, change, ["hour_start"])
+        duplicates = F.col(DUPLICATE).cast("long").alias("n_duplicates")
+        with self.flags.resolved(rows, batch) as flagged:
+            change = flagged.select(ingest_hour(), _one("n_deliveries"), duplicates)
+            batch.add_to_totals(self.metrics, change, ["hour_start"])
 
     def read(self, limit_percent: int = DUPLICATE_LIMIT_PERCENT) -> DataFrame:
         """The hourly rates, with the hours marked that reach the limit."""
@@ -162,28 +182,19 @@ class DeliveryTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, horizon_s: int | None = None):
         super().__init__(spark, folder)
-        self.horizon_s = horizon_s
+        self.flags = CopyFlags(self, {DUPLICATE: F.isnotnull(DETECTION)}, horizon_s, [LOCATION])
         self.totals = SnapshotTable(spark, f"{folder}/totals")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        identified = stream.where(F.isnotnull(DETECTION))
-        firsts = first_arrivals(identified, [LOCATION, DETECTION], (), self.horizon_s)
-        return _stack(stream, firsts, [LOCATION, INGESTED])
+        return self.flags.add_markers(stream.select(LOCATION, DETECTION, *ARRIVAL_ORDER))
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
+        is_first = (F.isnotnull(DETECTION) & ~F.col(DUPLICATE)).cast("long").alias(COUNT)
         ingested_at = F.col(INGESTED).alias("last_ingested_at")
-        change = rows.select(LOCATION, "n_deliveries", COUNT, ingested_at)
-        batch.add_to_totals(self.totals, change, [LOCATION], greatest=["last_ingested_at"])
+        with self.flags.resolved(rows, batch) as flagged:
+            change = flagged.select(LOCATION, _one("n_deliveries"), is_first, ingested_at)
+            batch.add_to_totals(self.totals, change, [LOCATION], greatest=["last_ingested_at"])
 
 
 def _one(count: str) -> Column:
     return F.lit(1).cast("long").alias(count)
-
-
-def _stack(deliveries: DataFrame, firsts: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each delivery counts in `n_deliveries`; a first one also comes to count as a detection."""
-    return (
-        deliveries.select(*columns, _one("n_deliveries"))
-        .unionByName(firsts.select(*columns, _one(COUNT)), allowMissingColumns=True)
-        .fillna(0, ["n_deliveries", COUNT])
-    )

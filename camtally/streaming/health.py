@@ -98,18 +98,19 @@ def health_report(
 
     Latency runs from a row's entry to the end of its batch. `checkpoint_age_s` is the age that
     the batch's commit reached before the next one, or has now if it is still the last.
-    `n_behind_watermark` is above 0 if rows came too late for the state to compare them.
+    `n_behind_watermark` is above 0 if rows came so late that the ledger had to be searched.
+    A job that has never committed a batch gets one row that has nothing but the checkpoint alert.
     """
     reader = spark.read.schema(_LOG_SCHEMA).option("pathGlobFilter", "*.json")
-    log = reader.json(_log_of(spark, folder).root).where(F.col("day") >= since.isoformat())
+    storage, last_age = _log_of(spark, folder), checkpoint_age_s(spark, folder, now)
+    log = reader.json([storage.root] if storage.exists("") else [])
+    log = log.where(F.col("day") >= since.isoformat())
     batch_id, finished = F.col("batch_id"), F.col("finished")
     successors = log.select((batch_id - 1).alias("batch_id"), finished.alias("next_finished"))
     is_last = batch_id == log.agg(F.max("batch_id")).scalar()
-    age = F.when(is_last, checkpoint_age_s(spark, folder, now)).otherwise(
-        F.col("next_finished") - finished
-    )
+    age = F.when(is_last, last_age).otherwise(F.col("next_finished") - finished)
     max_latency = finished - F.col("first_entered")
-    return (
+    report = (
         log.where("n_rows > 0")
         .join(successors, "batch_id", "left")
         .select(
@@ -126,6 +127,10 @@ def health_report(
             (age > LAG_ALERT_S).alias("checkpoint_alert"),
         )
     )
+    if last_age is not None:
+        return report
+    alert = spark.sql("SELECT false AS meets_target, false AS lag_alert, true AS checkpoint_alert")
+    return report.unionByName(alert, allowMissingColumns=True)
 
 
 def _log_of(spark: SparkSession, folder: str) -> Storage:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,12 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from camtally.model import BATCH_NOTE
+from camtally.operators.compaction import compact, crowded
 from camtally.operators.totals import merge_totals
-from camtally.session import PLAIN_TIMESTAMPS, compute, configured, run_together
-from camtally.sources.tables import Notes, SnapshotTable
+from camtally.session import PLAIN_TIMESTAMPS, compute, configured, run_together, shuffle_partitions
+from camtally.sources.tables import Notes, SnapshotTable, WriteConflict
 
 BATCH_INTERVAL = "10 seconds"
 
+# After so many batches, what they have added to a partition is merged.
+MERGE_EVERY = 16
+
+_WIDTH = "spark.sql.shuffle.partitions"
+
 # Remembered ids live on disk rather than on the heap, and each batch uploads only its changes.
 # A batch is cached too briefly to be worth compressing. A session's own choices come first.
 _STREAM_DEFAULTS = {
@@ -62,12 +70,24 @@ class Batch:
     stream_id: str
     number: int
 
+    @property
+    def name(self) -> str:
+        return f"{self.stream_id}/{self.number}"
+
     def append(self, table: SnapshotTable, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Add the rows once. A batch spans few dates, so it is written without a shuffle."""
-        if self._is_new_to(table):
-            table.append(rows, notes=self._signed(notes), regroup=False)
-        else:
+        """Add the rows once. A batch spans few dates, so it is written without a shuffle.
+
+        The small files of recent batches are merged on the way, so that the work of a batch and of
+        a reader depends on the size of the table, not on the number of batches.
+        """
+        if not self._is_new_to(table):
             compute(rows)
+            return
+        draft = table.draft(rows, regroup=False)
+        table.publish(draft, (), self._signed(notes))
+        # If scheduled upkeep merges the same files first, there is nothing left to do.
+        with suppress(WriteConflict):
+            compact(table, partitions=crowded(table, draft.partitions(), MERGE_EVERY))
 
     def append_all(self, rows_by_table: Mapping[SnapshotTable, DataFrame]) -> None:
         """Append to several tables side by side."""
@@ -88,9 +108,16 @@ class Batch:
         else:
             compute(change)
 
+    def add_to_log(self, table: SnapshotTable, change: DataFrame, keys: Sequence[str]) -> None:
+        """Append the batch's counts to a table whose readers sum them; now and then, sum it up."""
+        if len(table.folders()) >= MERGE_EVERY - 1:
+            self.add_to_totals(table, change, keys)
+        else:
+            self.append(table, change)
+
     @property
     def _note(self) -> str:
-        return f"batch_of_{self.stream_id}"
+        return f"{BATCH_NOTE}{self.stream_id}"
 
     def _signed(self, notes: Notes | None) -> Notes:
         return {**(notes or {}), self._note: self.number}
@@ -123,21 +150,26 @@ class StreamJob(ABC):
         stream: DataFrame,
         interval: str | None = BATCH_INTERVAL,
         after_write: Callable[[int], None] | None = None,
+        state_partitions: int | None = None,
     ) -> StreamingQuery:
         """Run a batch every `interval`; with None, work through what has arrived and stop.
 
         `after_write` gets each batch number after its writes and before the checkpoint has it.
+        `state_partitions` is the number of state stores, to be sized for the whole history. The
+        checkpoint fixes it at the first start. Batches are written at the session's own width.
         """
+        spark = stream.sparkSession
+        batch_width = str(shuffle_partitions(spark))
 
         def run_batch(rows: DataFrame, number: int) -> None:
             stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            with configured(rows.sparkSession, _ADAPTIVE):
+            with configured(rows.sparkSession, {**_ADAPTIVE, _WIDTH: batch_width}):
                 self.write(rows, Batch(stream_id or self.checkpoint, number))
             if after_write:
                 after_write(number)
 
-        spark = stream.sparkSession
         settings = {key: spark.conf.get(key, value) for key, value in _STREAM_DEFAULTS.items()}
+        settings[_WIDTH] = str(state_partitions or batch_width)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.transform(stream)

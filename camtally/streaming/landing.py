@@ -2,74 +2,60 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from camtally.functions.detections import (
-    ingest_date,
-    invalid_reason,
-    is_late,
-    is_on_time,
-    is_valid,
-)
+from camtally.functions.detections import ingest_date, is_late, is_on_time
 from camtally.model import (
     ALLOWED_LATENESS_S,
     ARRIVAL_ORDER,
-    BUS_RETENTION_S,
+    DELIVERY,
+    DETECTION,
     DETECTION_FIELDS,
     DETECTION_SCHEMA,
-    FEED_SCHEMA,
     INGESTED,
     MESSAGE,
+    NAME,
     PUBLISHED,
     VERSION,
 )
 from camtally.operators.dedup import keep_first
+from camtally.operators.joins import not_seen_in
 from camtally.operators.versions import time_span, version_times, versions_between
 from camtally.plans.common import with_location_name
 from camtally.plans.layers import DUPLICATE, Layers, enriched_rows, processed_rows, raw_rows
 from camtally.plans.locations import with_name_as_of
+from camtally.plans.messages import MessageTables
 from camtally.session import cached, compute
 from camtally.sources.decoding import REASON, decode_json
 from camtally.sources.tables import SnapshotTable
 from camtally.streaming.job import Batch, StreamJob
-from camtally.streaming.state import CopyFlags, is_this_batch
+from camtally.streaming.state import CopyFlags
+
+_REPEATS_ON_TIME_ROW = "repeats_on_time_row"
 
 
 class MessageIngest(StreamJob):
-    """Decode bus messages into `landed` or `dead_letters`, each message once.
+    """Decode bus messages into the landed or the dead-letter table, each message once.
 
-    The bus cannot deliver a message again once it has dropped it, so a watermark forgets ids
-    after its retention. A message older than that is still landed, never discarded.
+    The tables themselves say what has been seen, so the stream has no state and forgets nothing.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, retention_s: int = BUS_RETENTION_S):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.retention_s = retention_s
-        self.landed = SnapshotTable(spark, f"{folder}/landed")
-        self.dead_letters = SnapshotTable(spark, f"{folder}/dead_letters")
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        seen_before = (
-            stream.select(MESSAGE, PUBLISHED, F.current_timestamp().alias("batch_at"))
-            .withWatermark(PUBLISHED, f"{self.retention_s} seconds")
-            .groupBy(MESSAGE, PUBLISHED)
-            .agg(F.min("batch_at").alias("first_batch_at"))
-            .where(~is_this_batch(F.col("first_batch_at")))
-            .select(MESSAGE, F.lit(True).alias("is_marker"))
-        )
-        return stream.unionByName(seen_before, allowMissingColumns=True)
+        self.tables = MessageTables(spark, folder)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        # The marker of a message seen before sorts first and so displaces all its deliveries.
-        once = keep_first(rows, [MESSAGE], ["is_marker"]).where(F.isnull("is_marker"))
-        with cached(decode_json(once, "payload", DETECTION_SCHEMA)) as decoded:
+        with (
+            cached(keep_first(rows, [MESSAGE], ())) as once,
+            cached(decode_json(self.tables.unseen(once), "payload", DETECTION_SCHEMA)) as decoded,
+        ):
             compute(decoded)
-            good = decoded.where(F.isnull(REASON)).select(MESSAGE, PUBLISHED, *DETECTION_FIELDS)
-            bad = decoded.where(F.isnotnull(REASON)).select(MESSAGE, PUBLISHED, REASON, "payload")
-            batch.append_all({self.landed: good, self.dead_letters: bad})
+            batch.append_all(self.tables.route(decoded))
 
 
 class UniqueDetectionStream(StreamJob):
@@ -84,8 +70,8 @@ class UniqueDetectionStream(StreamJob):
     ):
         super().__init__(spark, folder)
         self._is_on_time, self._is_late = is_on_time(allowed_s), is_late(allowed_s)
-        self.flags = CopyFlags({DUPLICATE: self._is_on_time}, horizon_s)
-        self.detections = SnapshotTable(spark, f"{folder}/detections")
+        self.flags = CopyFlags(self, {DUPLICATE: self._is_on_time}, horizon_s)
+        self.detections = SnapshotTable(spark, f"{folder}/detections", "ingest_date")
 
     @property
     def n_dropped_late(self) -> int:
@@ -96,10 +82,11 @@ class UniqueDetectionStream(StreamJob):
         return self.flags.add_markers(stream.select(*DETECTION_FIELDS, *ARRIVAL_ORDER))
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            unique = self.flags.resolve(rows).where(self._is_on_time & ~F.col(DUPLICATE))
+        with self.flags.resolved(rows, batch) as flagged:
+            unique = flagged.where(self._is_on_time & ~F.col(DUPLICATE))
             notes = {"n_dropped_late": self.n_dropped_late + rows.where(self._is_late).count()}
-            batch.append(self.detections, unique.select(*DETECTION_FIELDS, INGESTED), notes)
+            columns = *DETECTION_FIELDS, INGESTED, ingest_date()
+            batch.append(self.detections, unique.select(*columns), notes)
 
 
 class VersionedNaming(StreamJob):
@@ -112,13 +99,14 @@ class VersionedNaming(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, versions: Callable[[], DataFrame]):
         super().__init__(spark, folder)
         self.versions = versions
-        self.named = SnapshotTable(spark, f"{folder}/named")
+        self.named = SnapshotTable(spark, f"{folder}/named", "ingest_date")
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         versions = self.versions()
         with cached(rows):
             times = versions_between(version_times(versions, VERSION), *time_span(rows, INGESTED))
-            batch.append(self.named, with_name_as_of(rows, versions, times, F.col(INGESTED)))
+            named = with_name_as_of(rows, versions, times, F.col(INGESTED))
+            batch.append(self.named, named.select("*", ingest_date()))
 
 
 class RawLanding(StreamJob):
@@ -126,15 +114,15 @@ class RawLanding(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, horizon_s: int | None = None):
         super().__init__(spark, folder)
-        self.flags = CopyFlags({DUPLICATE: F.lit(True)}, horizon_s)
+        self.flags = CopyFlags(self, {DUPLICATE: F.lit(True)}, horizon_s)
         self.raw = Layers(spark, folder).raw
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return self.flags.add_markers(stream)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            batch.append(self.raw, raw_rows(self.flags.resolve(rows)))
+        with self.flags.resolved(rows, batch) as flagged:
+            batch.append(self.raw, raw_rows(flagged))
 
 
 class ThreeLayerJob(StreamJob):
@@ -156,26 +144,71 @@ class ThreeLayerJob(StreamJob):
         super().__init__(spark, folder)
         self.locations = locations
         self.layers = Layers(spark, folder)
-        self._is_on_time, self._is_late = is_on_time(allowed_s), is_late(allowed_s)
-        scopes = {DUPLICATE: F.lit(True), "repeats_on_time_row": self._is_on_time}
-        self.flags = CopyFlags(scopes, horizon_s)
+        self.allowed_s = allowed_s
+        scopes = {DUPLICATE: F.lit(True), _REPEATS_ON_TIME_ROW: is_on_time(allowed_s)}
+        self.flags = CopyFlags(self, scopes, horizon_s)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return self.flags.add_markers(stream)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            batch.append_all(self._route(self.flags.resolve(rows), refresh_no=batch.number + 1))
-
-    def _route(self, flagged: DataFrame, refresh_no: int) -> dict[SnapshotTable, DataFrame]:
-        layers, as_delivered = self.layers, flagged.select(*FEED_SCHEMA.names, ingest_date())
-        on_time = with_location_name(flagged.where(self._is_on_time), self.locations())
-        on_time = on_time.withColumn(DUPLICATE, F.col("repeats_on_time_row"))
-        invalid = as_delivered.where(~is_valid())
+        with self.flags.resolved(rows, batch) as flagged:
+            batch.append_all(self._route(flagged, batch))
+
+    def _route(
+        self, flagged: DataFrame, batch: Batch, extra: Sequence[str] = ()
+    ) -> dict[SnapshotTable, DataFrame]:
+        on_time = with_location_name(flagged.where(is_on_time(self.allowed_s)), self.locations())
+        on_time = on_time.withColumn(DUPLICATE, F.col(_REPEATS_ON_TIME_ROW))
         return {
-            layers.raw: raw_rows(flagged),
-            layers.processed: processed_rows(on_time),
-            layers.enriched: enriched_rows(on_time.where(~F.col(DUPLICATE)), refresh_no),
-            layers.late: as_delivered.where(self._is_late),
-            layers.dead_letters: invalid.withColumn(REASON, invalid_reason()),
+            self.layers.raw: raw_rows(flagged, extra),
+            self.layers.processed: processed_rows(on_time),
+            self.layers.enriched: enriched_rows(on_time.where(~F.col(DUPLICATE)), batch.number + 1),
+            **self.layers.set_aside(flagged, self.allowed_s, extra),
         }
+
+
+class BusToLayers(ThreeLayerJob):
+    """The three-layer job on undecoded messages, each of which is stored once.
+
+    In the tables, a message's id is its `delivery_id`, and it counts as ingested when it was
+    published, so that a redelivery is judged alike. Raw rows and dead letters keep the payload.
+    """
+
+    @cached_property
+    def seen(self) -> SnapshotTable:
+        """The ids of all messages, by date. It outlasts the raw table, which is purged."""
+        return SnapshotTable(self.spark, f"{self.folder}/seen", "ingest_date")
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        decoded = decode_json(stream, "payload", DETECTION_SCHEMA)
+        deliveries = decoded.withColumn(INGESTED, F.col(PUBLISHED))
+        return super().transform(deliveries.withColumnRenamed(MESSAGE, DELIVERY))
+
+    def write(self, rows: DataFrame, batch: Batch) -> None:
+        with self.flags.resolved(rows, batch) as flagged, ExitStack() as held:
+            # A message that could not be decoded has no detection that it could repeat.
+            flagged = flagged.withColumn(DUPLICATE, F.col(DUPLICATE) & F.isnotnull(DETECTION))
+            new = held.enter_context(cached(keep_first(flagged, [DELIVERY], ())))
+            dates = self.seen.partitions_of(new.select(ingest_date()))
+            if self.seen.folders(dates):
+                new = held.enter_context(cached(not_seen_in(new, self.seen.read(dates), DELIVERY)))
+                compute(new)
+            batch.append_all(self._route(new, batch, extra=["payload", REASON]))
+            # Last, so that a batch which runs again still finds its messages new.
+            batch.append(self.seen, new.select(DELIVERY, ingest_date()))
+
+    def outcomes(self) -> DataFrame:
+        """Where each message has ended: `unique`, `duplicate`, `late` or `dead_letter`."""
+        layers, message = self.layers, F.col(DELIVERY).alias(MESSAGE)
+        ends = {
+            "unique": (layers.enriched.read(), [*DETECTION_FIELDS, NAME]),
+            "duplicate": (layers.processed.read().where(DUPLICATE), [*DETECTION_FIELDS, NAME]),
+            "late": (layers.late.read(), DETECTION_FIELDS),
+            "dead_letter": (layers.dead_letters.read(), ()),
+        }
+        parts = (
+            rows.select(message, F.lit(outcome).alias("outcome"), *columns)
+            for outcome, (rows, columns) in ends.items()
+        )
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)

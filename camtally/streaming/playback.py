@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from camtally.model import DELIVERY, INGESTED
+from camtally.operators.dedup import flag_first
 from camtally.operators.joins import estimated_bytes
 from camtally.operators.ordered import range_number
 from camtally.session import PLAIN_TIMESTAMPS, configured, shuffle_partitions
@@ -29,7 +30,9 @@ class Playback:
     """The rows of a table as a file stream: unchanged, in arrival order, in about equal batches.
 
     Each batch is written by many tasks into a folder of its own. The next folder is moved into
-    the stream's inbox while the job is still busy, so the job never sees a part of one.
+    the stream's inbox while the job is still busy, so the job never sees a part of one. Its files
+    bear the time of that move. With `redeliver_last`, the copies of each `tie_break` value are held
+    back for one further batch at the end.
     """
 
     def __init__(
@@ -38,13 +41,18 @@ class Playback:
         time: str = INGESTED,
         tie_break: str = DELIVERY,
         batches: int | None = None,
+        redeliver_last: bool = False,
     ):
         spark = rows.sparkSession
         batches = batches or _batches_for(rows)
         self._storage = Storage(spark, new_folder(spark, "playback"))
         number = range_number(rows, F.struct(F.unix_micros(time), tie_break), batches)
+        numbered = rows.withColumn("batch", number)
+        if redeliver_last:
+            held_back = F.when(F.col("is_unique"), F.col("batch")).otherwise(batches)
+            numbered = flag_first(numbered, [tie_break], ()).withColumn("batch", held_back)
         with configured(spark, PLAIN_TIMESTAMPS):
-            writer = rows.withColumn("batch", number).write.partitionBy("batch")
+            writer = numbered.select(*rows.columns, "batch").write.partitionBy("batch")
             writer.parquet(self._storage.url("waiting"))
         folders = [name.partition("=") for name in self._storage.children("waiting")]
         self._waiting = sorted(int(batch) for _, _, batch in folders if batch)
@@ -88,6 +96,8 @@ class Playback:
     def _release_next(self) -> None:
         if self._waiting:
             batch = self._waiting.pop(0)
+            for name in self._storage.file_sizes(f"waiting/batch={batch}"):
+                self._storage.touch(name)
             if not self._storage.move(f"waiting/batch={batch}", f"inbox/batch-{batch}"):
                 raise OSError(f"Could not move batch {batch} to {self._storage.url('inbox')}")
 

@@ -1,123 +1,143 @@
 """Recognizing copies across batches with Spark's state store.
 
-A batch looks up only its own ids, so its cost does not grow with the history. The state is an
-aggregation rather than `dropDuplicates`, which would send every copy of a stuck id to one task
-and keep whichever came to hand first.
+The state counts the deliveries of each key. A key is new if that count is no more than the batch
+itself holds, so no clock is involved and a batch that runs again decides alike. A batch looks up
+only its own keys, and as the state is an aggregation, a stuck id is combined before the shuffle.
 
-By default ids are remembered for good. With `horizon_s`, arrival time is cut into periods of that
+By default keys are remembered for good. With `horizon_s`, arrival time is cut into periods of that
 length and a delivery is compared with its own period and the one before. A watermark evicts older
 periods, so the state is bounded; the price is that a copy which comes more than one to two
-horizons after the previous one counts as new. Neither mode depends on where batches are cut.
+horizons after the previous one counts as new. A delivery that reaches the stream after its period
+was evicted is compared with a stored ledger instead, so it is neither lost nor let through.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from camtally.functions.clock import floor_to
+from camtally.functions.detections import ingest_date
 from camtally.functions.rules import any_of
 from camtally.model import ARRIVAL_ORDER, DELIVERY, DETECTION, INGESTED
-from camtally.operators.joins import look_up
+from camtally.operators.joins import look_up, narrow_to_ids
+from camtally.session import cached
+from camtally.sources.tables import SnapshotTable
+from camtally.streaming.job import Batch, StreamJob
 
 _PERIOD = "_period"
-
-
-def first_arrivals(
-    feed: DataFrame, keys: Sequence[str], columns: Sequence[str], horizon_s: int | None = None
-) -> DataFrame:
-    """The first delivery of each key, once. State holds its arrival and the `columns` asked for.
-
-    This needs no second look at the batch, which makes it the cheaper way to count. Under a horizon
-    it leaves out rows that reach the stream after their periods were evicted.
-    """
-    carried = [name for name in columns if name not in (*keys, *ARRIVAL_ORDER)]
-    firsts = _remember(feed, keys, [F.min(_arrival(*carried)).alias("_first")], horizon_s)
-    return (
-        firsts.select(*keys, _PERIOD, "_first.*")
-        .where(is_this_batch(F.col("_batch_at")) & (F.col(_PERIOD) == _period(horizon_s)))
-        .select(*keys, *ARRIVAL_ORDER, *carried)
-    )
+_MARKER = "_is_marker"
+_JUDGED = "_is_judged"
 
 
 class CopyFlags:
-    """Flags the copies in a stream instead of dropping them.
+    """Flags the copies in the stream of a job instead of dropping them.
 
-    `scopes` maps the name of each flag to the rows among which it looks for the first delivery.
-    Only ids and arrival times are shuffled. The state sends a marker for the few ids that have
-    copies, and each batch joins its rows to those markers. No row is ever lost: one that is too
-    old for the horizon finds no marker and counts as a first.
+    `scopes` maps the name of each flag to the rows among which it looks for the first delivery of
+    a detection, separately for each value of the columns `within`. Only keys are shuffled: the
+    state sends markers beside the deliveries, and the few keys with copies are joined to them.
     """
 
-    def __init__(self, scopes: Mapping[str, Column], horizon_s: int | None = None):
+    def __init__(
+        self,
+        job: StreamJob,
+        scopes: Mapping[str, Column],
+        horizon_s: int | None = None,
+        within: Sequence[str] = (),
+    ):
         self.scopes = scopes
         self.horizon_s = horizon_s
-        self._firsts = {flag: f"_first_for_{flag}" for flag in scopes}
+        self.ledger = SnapshotTable(job.spark, f"{job.folder}/ledger", "ingest_date")
+        self._keys = [*within, DETECTION, _PERIOD]
+        self._is_member = any_of(scopes.values())
+        self._is_repeated = any_of(F.col(f"_n_{flag}") > 1 for flag in scopes)
 
     def add_markers(self, feed: DataFrame) -> DataFrame:
-        """On the stream: all deliveries, and beside them the first delivery of each repeated id."""
-        firsts = [
-            F.min(F.when(member, _arrival())).alias(self._firsts[flag])
-            for flag, member in self.scopes.items()
-        ]
-        members = feed.where(any_of(self.scopes.values()))
-        ids = _remember(members, [DETECTION], [F.count("*").alias("_n"), *firsts], self.horizon_s)
-        in_this_batch = {
-            first: F.when(is_this_batch(F.col(first)["_batch_at"]), F.col(first)[DELIVERY])
-            for first in self._firsts.values()
-        }
-        markers = ids.where("_n > 1").withColumns(in_this_batch)
-        return feed.unionByName(markers, allowMissingColumns=True)
-
-    def resolve(self, batch: DataFrame) -> DataFrame:
-        """On a cached batch of that stream: its deliveries, with flags that hold in their scope."""
-        marker_columns = [_PERIOD, "_n", *self._firsts.values()]
-        markers = batch.where(F.isnotnull("_n")).select(DETECTION, *marker_columns)
-        deliveries = batch.where(F.isnull("_n")).drop(*marker_columns)
-        joined = look_up(
-            deliveries.withColumn(_PERIOD, _period(self.horizon_s)),
-            markers,
-            [DETECTION, _PERIOD],
-            lookup_bytes=markers.count() * len(markers.columns) * 8,
+        """On the stream: all deliveries, and beside them the running counts of their keys."""
+        counts = [F.count_if(member).alias(f"_n_{flag}") for flag, member in self.scopes.items()]
+        members, keys = feed.where(self._is_member), self._keys[:-1]
+        if self.horizon_s:
+            one, two = f"{self.horizon_s} seconds", f"{2 * self.horizon_s} seconds"
+            period = floor_to(F.unix_seconds(INGESTED), self.horizon_s)
+            markers = (
+                members.withWatermark(INGESTED, one)
+                .groupBy(*keys, F.window(INGESTED, windowDuration=two, slideDuration=one))
+                .agg(*counts)
+                .withColumn(_PERIOD, F.unix_seconds("window.end") - self.horizon_s)
+                .drop("window")
+            )
+        else:
+            period = F.lit(0).cast("long")
+            repeated = members.groupBy(*keys).agg(*counts).where(self._is_repeated)
+            markers = repeated.withColumn(_PERIOD, period)
+        deliveries = feed.withColumns({_PERIOD: period, _MARKER: F.lit(False)})
+        markers = markers.withColumn(_MARKER, F.lit(True))
+        return deliveries.unionByName(markers, allowMissingColumns=True)
+
+    @contextmanager
+    def resolved(self, rows: DataFrame, batch: Batch) -> Iterator[DataFrame]:
+        """On a batch of that stream: its cached deliveries, with flags that hold in their scope."""
+        counts = [f"_n_{flag}" for flag in self.scopes]
+        with ExitStack() as held:
+            rows = held.enter_context(cached(rows))
+            markers = rows.where(_MARKER).select(*self._keys, *counts)
+            deliveries = rows.where(~F.col(_MARKER)).drop(_MARKER, *counts)
+            members = deliveries.where(self._is_member)
+            n_repeated, oldest_in_state, oldest = rows.agg(
+                F.count_if(self._is_repeated),
+                F.min(F.when(F.col(_MARKER), F.col(_PERIOD))),
+                F.min(F.when(~F.col(_MARKER) & self._is_member, F.col(_PERIOD))),
+            ).first()
+
+            size = n_repeated * len(markers.columns) * 8
+            marked = look_up(members, markers.where(self._is_repeated), self._keys, lookup_bytes=size)
+            firsts = self._firsts(marked.where(self._is_repeated), counts_batch=True)
+            if self.horizon_s and oldest != oldest_in_state:
+                in_state = (F.col(_PERIOD) >= F.lit(oldest_in_state)).eqNullSafe(True)
+                delayed = self._with_ledger_counts(members.where(~in_state), oldest, batch)
+                firsts, size = firsts.union(self._firsts(delayed, counts_batch=False)), None
+            firsts = held.enter_context(cached(firsts))
+
+            flags = [
+                (F.col(_JUDGED) & ~F.equal_null(f"_first_{flag}", DELIVERY)).alias(flag)
+                for flag in self.scopes
+            ]
+            judged = look_up(deliveries, firsts, self._keys, {_JUDGED: False}, lookup_bytes=size)
+            if self.horizon_s:
+                self._record(members, batch)
+            yield judged.select(*deliveries.drop(_PERIOD).columns, *flags)
+
+    def _firsts(self, counted: DataFrame, counts_batch: bool) -> DataFrame:
+        """For each key and flag its first delivery here, or null if the counts show an earlier."""
+        firsts = []
+        for flag, member in self.scopes.items():
+            is_new = F.max(f"_n_{flag}") == (F.count_if(member) if counts_batch else 0)
+            first = F.min(F.when(member, F.struct(*ARRIVAL_ORDER)))[DELIVERY]
+            firsts.append(F.when(is_new, first).alias(f"_first_{flag}"))
+        return counted.groupBy(*self._keys).agg(*firsts, F.lit(True).alias(_JUDGED))
+
+    def _record(self, members: DataFrame, batch: Batch) -> None:
+        counts = [F.count_if(member).alias(f"_n_{flag}") for flag, member in self.scopes.items()]
+        seen = members.groupBy(*self._keys, ingest_date()).agg(*counts)
+        batch.append(self.ledger, seen.withColumn("batch", F.lit(batch.name)))
+
+    def _with_ledger_counts(self, delayed: DataFrame, oldest: int, batch: Batch) -> DataFrame:
+        """Add how often earlier batches had each row's key, from the period before its own on."""
+        counts = [f"_n_{flag}" for flag in self.scopes]
+        asked = delayed.select(*self._keys, *(F.lit(0).alias(name) for name in counts))
+        if self.ledger.exists:
+            since = datetime.fromtimestamp(oldest - self.horizon_s, UTC).date()
+            entries = self.ledger.read(day for day in self.ledger.dates() if day >= since)
+            entries = narrow_to_ids(entries.where(F.col("batch") != batch.name), delayed, DETECTION)
+            asked = asked.union(entries.select(*asked.columns))
+        onward = (
+            Window.partitionBy(*self._keys[:-1])
+            .orderBy(F.desc(_PERIOD))
+            .rangeBetween(Window.unboundedPreceding, self.horizon_s)
         )
-        flags = [
-            (F.isnotnull("_n") & ~F.equal_null(first, DELIVERY)).alias(flag)
-            for flag, first in self._firsts.items()
-        ]
-        return joined.select(*deliveries.columns, *flags)
-
-
-def is_this_batch(batch_time: Column) -> Column:
-    """Whether a `current_timestamp` that the state has kept was taken in the running batch.
-
-    A batch's time is in the checkpoint, so a batch that runs again gives the same answer.
-    """
-    return batch_time == F.current_timestamp()
-
-
-def _remember(
-    feed: DataFrame, keys: Sequence[str], measures: Sequence[Column], horizon_s: int | None
-) -> DataFrame:
-    """Aggregate each key of a batch together with its remembered rows."""
-    stamped = feed.withColumn("_batch_at", F.current_timestamp())
-    if not horizon_s:
-        return stamped.groupBy(*keys).agg(*measures).withColumn(_PERIOD, _period(None))
-    one, two = f"{horizon_s} seconds", f"{2 * horizon_s} seconds"
-    return (
-        stamped.withWatermark(INGESTED, one)
-        .groupBy(*keys, F.window(INGESTED, windowDuration=two, slideDuration=one))
-        .agg(*measures)
-        .withColumn(_PERIOD, F.unix_seconds("window.end") - horizon_s)
-        .drop("window")
-    )
-
-
-def _period(horizon_s: int | None) -> Column:
-    return floor_to(F.unix_seconds(INGESTED), horizon_s) if horizon_s else F.lit(0).cast("long")
-
-
-def _arrival(*carried: str) -> Column:
-    """Sorts by batch first, so that a row which has been written as the first stays the first."""
-    return F.struct("_batch_at", *ARRIVAL_ORDER, *carried)
+        totals = (F.sum(F.sum(name)).over(onward).alias(name) for name in counts)
+        return look_up(delayed, asked.groupBy(*self._keys).agg(*totals), self._keys)

@@ -4,26 +4,20 @@ import io
 import math
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
 from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pytest
 
-TABLES = (
-    "detections",
-    "detection_feed",
-    "detection_messages",
-    "detection_csv_lines",
-    "locations",
-    "location_versions",
-)
+from camtally.sources import tables
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in TABLES:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return pa.table(connection.sql(sql))
 
 
@@ -50,6 +44,12 @@ def stop_at(owner, method: str):
             yield
 
 
+def begin_new_run() -> None:
+    """Forget which files this process has written, as the next scheduled run would."""
+    tables._WRITTEN.clear()
+    tables._REPLACED_AT.clear()
+
+
 def assert_matches_sql(frame, sql: str, data_dir: str) -> None:
     actual, expected = _plain(frame.toArrow()), _plain(run_sql(sql, data_dir))
     assert actual.schema == expected.schema

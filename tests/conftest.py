@@ -30,8 +30,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def samples():
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples):
+    return f"{samples}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir(samples):
+    return f"{samples}/sf0.1"
 
 
 @pytest.fixture(scope="session")

@@ -56,6 +56,10 @@ def payload(**changes) -> str:
     return json.dumps({**dict(zip(model.DETECTION_FIELDS, (1, 2, 3, "car", 5))), **changes})
 
 
+ISO_TIMES = [
+    *("2025-04-10T07:00:00Z", "2024-02-29T23:59:59Z", "1500-01-01T00:00:00Z", "2025-02-29T07:00:00Z"),
+    *("2025-04-10T24:00:00Z", "2025-04-10T07:00:60Z", "2025-04-10 07:00:00Z", "2025-4-10T07:00:00Z"),
+]
 PAYLOADS = [
     *(None, "", " ", "null", "5", '"text"', "{}", "[]", "heartbeat", f"[{payload()}]"),
     *(payload()[:-1], payload()[:30], payload() + " x", payload() + "}", payload() + "]"),
@@ -63,6 +67,8 @@ PAYLOADS = [
     *(payload(detection_oid=value) for value in ("7", 7.0, 1e30, True, None, [7], LONG_MAX + 1)),
     *(payload(detection_oid=value) for value in (LONG_MAX, -LONG_MAX - 1, 2**70, 10**50)),
     *(payload(item_name=value) for value in (5, None, {"a": 1}, "", "\U0001f6b2\n")),
+    *(payload(detection_oid=value) for value in ("+007", "-7", " 7", "7.0", "", str(LONG_MAX + 1))),
+    *(payload(timestamp_detected=value) for value in ("5", *ISO_TIMES)),
     payload(detection_oid=20).replace(", ", ",\n"),
     payload(detection_oid=21, Item_Name="other", device={"item_name": "lens"}, box=[], on=False),
     payload(detection_oid=22, **{"odd.name": 1.5, "with space": "x" * 16_000}),
@@ -133,6 +139,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     archived = [payload(**dict(zip(model.DETECTION_FIELDS, row))) for row in archive[:200]]
     bodies = [*PAYLOADS, *archived]
     messages = [(n, at(APRIL_1 + draw.randrange(30) * DAY), body) for n, body in enumerate(bodies)]
+    for n, row in enumerate(feed[:300], len(bodies)):
+        messages.append((n, row[2], payload(**dict(zip(model.DETECTION_FIELDS, row[3:])))))
     messages += draw.choices(messages, k=60)
 
     def lookup():

@@ -43,6 +43,7 @@ STATED = [
     (files.csv_typed_load, files_sql.CSV_VERDICTS),
     (files.json_schema_discovery, files_sql.JSON_FIELD_KINDS),
     (files.message_dead_letters, files_sql.DEAD_LETTERS),
+    (files.dead_letter_retry_job, files_sql.RETRIED_DEAD_LETTERS),
     (files.detections_export_formats, files_sql.EXPORT_SUMMARIES),
     (files.schema_enforced_write, files_sql.REFUSED_ROWS),
     (files.input_quality_check, files_sql.INPUT_RULE_COUNTS),
@@ -64,6 +65,7 @@ STATED = [
     (locations.location_version_merge, locations_sql.NAME_HISTORY),
     (locations.location_rollback, locations_sql.ROLLBACK_CHANGES),
     (dashboard.dashboard_refresh_job, dashboard_sql.PANELS),
+    (dashboard.dashboard_from_layers_job, dashboard_sql.PANELS_OF_ON_TIME_ROWS),
     (dashboard.hourly_rollup, dashboard_sql.HOURLY_COUNTS),
     (dashboard.daily_summary, dashboard_sql.DAILY_SUMMARY),
     (dashboard.volume_trend, dashboard_sql.VOLUME_TREND),
@@ -83,11 +85,14 @@ STATED = [
     (layers.processed_layer_load, layers_sql.PROCESSED_TABLE),
     (layers.enriched_layer_refresh, layers_sql.ENRICHED_BY_REFRESH),
     (layers.raw_layer_replay, layers_sql.REPLAYED_TABLE),
+    (layers.layers_replay_job, layers_sql.REPLAYED_LAYERS),
+    (layers.layers_retention_job, layers_sql.TIERS_BY_RUN),
     (layers.raw_layer_retention, layers_sql.RAW_PURGE),
     (layers.processed_layer_retention, layers_sql.STORAGE_TIERS),
     (layers.archive_feed_merge, layers_sql.MERGED_DETECTIONS),
     (layers.late_arrival_merge, layers_sql.CORRECTED_HOURLY_COUNTS),
     (streams.stream_three_layer_job, streams_sql.ENRICHED_TABLE),
+    (streams.stream_bus_to_layers_job, streams_sql.MESSAGE_OUTCOMES),
     (streams.raw_layer_load, streams_sql.RAW_TABLE),
     (streams.stream_message_ingest, files_sql.DECODED_MESSAGES),
     (streams.stream_watermark_dedup, streams_sql.ON_TIME_DETECTIONS),
@@ -123,6 +128,7 @@ def test_query_matches_its_sql(spark, data_dir, query, sql):
         dashboard.recent_events,
         layers.processed_layer_load,
         layers.enriched_layer_refresh,
+        layers.layers_replay_job,
         layers.archive_feed_merge,
         streams.stream_three_layer_job,
     ],

@@ -1,22 +1,27 @@
 """Jobs that change stored tables: what they touch, and what a stop or a repeat does."""
 
+import json
 from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from camtally.model import DETECTION, DETECTION_FIELDS, ITEM, LOCATION, NAME, VERSION
+from camtally.model import DELIVERY, DETECTION, DETECTION_FIELDS, ITEM, LOCATION, MESSAGE, NAME, VERSION
 from camtally.operators.versions import version_times
 from camtally.plans.dashboard import refresh_panels
 from camtally.plans.layers import Layers, normalize_labels, replay_raw
+from camtally.plans.live_dashboard import LiveDashboard
 from camtally.plans.locations import LocationHistory, NamedDetections
 from camtally.plans.merges import CorrectedHourlyCounts, UniqueDetections
-from camtally.plans.retention import TieredDetections, purge_raw
+from camtally.plans.messages import MessageTables
+from camtally.plans.replay import accept_late_and_normalize, replay_layers
+from camtally.plans.retention import TieredDetections, Tiers, age_layers, purge_raw
 from camtally.queries import layers_sql, locations_sql
+from camtally.queries.layers import layer_compaction
 from camtally.sources.dataset import DataFolder
-from tests.compare import assert_matches_sql, bag, stop_at
-from tests.made_up import APRIL_1, DAY, at, delivery, frame
+from tests.compare import assert_matches_sql, bag, begin_new_run, stop_at
+from tests.made_up import APRIL_1, DAY, at, delivery, frame, payload
 
 
 @pytest.fixture
@@ -127,19 +132,19 @@ def test_merging_versions_one_by_one_gives_the_whole_history(spark, data, folder
     assert_matches_sql(history, locations_sql.NAME_HISTORY, data.folder)
 
 
-def test_a_rollback_renames_in_place_and_spares_other_buckets(spark, folder):
+def test_a_rollback_renames_in_place_and_spares_other_files(spark, folder):
     detections = frame(spark, "detections", [(n % 20, 1, 1, "car", 0) for n in range(40)])
     entries = [(1, at(0), 1, "Quay"), (2, at(9), 1, "Pier"), (3, at(9), 2, "Mill")]
     versions = frame(spark, "location_versions", entries)
     stored = NamedDetections(spark, folder)
-    stored.load(detections, versions, at(9), buckets=8)
-    before = set(stored.table.folders())
+    stored.load(detections, versions, at(9), files=8)
+    before = set(stored.table.files())
 
     changes = stored.restore(versions, at(0))
     assert set(bag(changes)) == {(1, "Pier", "Quay", 2), (2, "Mill", "Unknown", 2)}
     assert bag(stored.table.read(), *DETECTION_FIELDS) == bag(detections)
     assert bag(stored.table.read(), NAME) == {("Quay",): 2, ("Unknown",): 38}
-    assert len(before - set(stored.table.folders())) <= 2
+    assert len(before) == 8 and len(before - set(stored.table.files())) <= 2
     assert stored.restore(versions, at(0)).isEmpty()
     with pytest.raises(ValueError, match="No version"):
         stored.restore(versions, at(5))
@@ -150,3 +155,90 @@ def test_a_dashboard_refresh_replaces_every_panel(spark, data, folder):
     assert panels.partitions() == ["day", "item", "location", "quality"]
     panels = refresh_panels(data.feed().limit(0), data.locations(), folder)
     assert bag(panels.read(), "panel", "n_rows") == {("quality", 0): 4}
+
+
+def test_refreshes_of_a_growing_feed_with_ties_equal_one_rebuild(spark, tmp_path):
+    landings = [
+        [delivery(5, 9, 1, 0), delivery(6, 9, 2, 0)],
+        [delivery(7, 9, 3, 0), delivery(4, 9, 1, DAY), delivery(8, 2, 4, 0), delivery(9, 9, 2, 0)],
+    ]
+    for rows in landings:
+        frame(spark, "detection_feed", rows).write.mode("append").parquet(f"{tmp_path}/feed")
+        feed, layers = spark.read.parquet(f"{tmp_path}/feed"), Layers(spark, f"{tmp_path}/layers")
+        layers.refresh_enriched(feed, frame(spark, "locations", []), at(APRIL_1 + 9))
+    assert bag(layers.enriched.read(), DELIVERY) == {(n,): 1 for n in (4, 6, 7, 8)}
+    assert len(set(layers.enriched.notes["files_read"])) == len(layers.enriched.notes["files_read"])
+
+
+def test_compaction_changes_only_the_number_of_files(spark, data_dir):
+    report = layer_compaction(spark, data_dir)
+    files = bag(report, "table_name", "files_before", "files_after")
+    assert_matches_sql(report.drop("files_before", "files_after"), layers_sql.LAYER_CONTENTS, data_dir)
+    assert all(after == 1 for _, _, after in files)
+    assert {name for name, before, _ in files if before > 1} == {name for name, _, _ in files}
+
+
+def test_a_stopped_replay_is_repeated_and_reflags_later_rows(spark, folder):
+    rows = [delivery(1, 0, 1, 0, "Kept"), delivery(2, DAY + 500, 2, DAY, " LATE")]
+    rows += [delivery(3, 2 * DAY, 2, 2 * DAY, "Copy")]
+    names, day = frame(spark, "locations", []), date(2025, 4, 2)
+    layers = Layers(spark, folder).load(frame(spark, "detection_feed", rows), names)
+    untouched = layers.raw.folders(), layers.processed.folders([date(2025, 4, 1)])
+    with stop_at(layers.processed, "publish"):
+        replay_layers(layers, names, accept_late_and_normalize, day, day)
+    layers.align()
+    assert bag(layers.enriched.read(), ITEM) == {("Kept",): 1, ("Copy",): 1}
+
+    for _ in range(2):
+        layers = Layers(spark, folder)
+        replay_layers(layers, names, accept_late_and_normalize, day, day)
+    flags = bag(layers.processed.read(), ITEM, "is_duplicate")
+    assert flags == {("Kept", False): 1, ("late", False): 1, ("Copy", True): 1}
+    assert bag(layers.enriched.read(), ITEM) == {("Kept",): 1, ("late",): 1}
+    assert layers.late.read().isEmpty()
+    assert untouched == (layers.raw.folders(), layers.processed.folders([date(2025, 4, 1)]))
+
+
+@pytest.mark.parametrize("same_run", [True, False])
+def test_expired_files_are_freed_or_reported(spark, tmp_path, same_run):
+    rows = [delivery(1, 0, 1, 0), delivery(2, 500, 2, 0), delivery(3, 0, None, 0)]
+    folder, as_of = str(tmp_path), date(2025, 5, 1)
+    Layers(spark, folder).load(frame(spark, "detection_feed", rows), frame(spark, "locations", []))
+    if not same_run:
+        begin_new_run()
+    assert bag(age_layers(spark, folder, as_of), "tier", "n_after") == {("cold", 1): 2, ("expired", 0): 3}
+
+    (report,) = tmp_path.glob("unfreed/*.json")
+    listed = {path for paths in json.loads(report.read_text()).values() for path in paths}
+    on_disk = {str(path) for path in tmp_path.glob("*/write=*/*_date=*") if "_cold" not in str(path)}
+    assert listed == on_disk and len(listed) == (0 if same_run else 5)
+    assert bag(age_layers(spark, folder, as_of), "tier") == {("cold",): 2}
+    assert Tiers(Layers(spark, folder).enriched).cold.version == 1
+
+
+def test_the_dashboard_reads_only_its_dates(spark, tmp_path):
+    rows = [delivery(1, 0, 1, 0), delivery(2, DAY + 3, 2, DAY), delivery(3, DAY + 4.5, 2, DAY)]
+    names = frame(spark, "locations", [(1, 1, "Quay")])
+    layers = Layers(spark, str(tmp_path)).load(frame(spark, "detection_feed", rows), names)
+    # The files of the other date are deliberately corrupted for the test.
+    for path in tmp_path.glob("*/*/*_date=2025-04-01/*.parquet"):
+        path.write_bytes(b"unreadable")
+    live = LiveDashboard(spark, f"{tmp_path}/dashboard")
+    live.refresh(layers, first=date(2025, 4, 2))
+    labels = [("hour", "2025-04-02 00"), ("location", "Quay"), ("recent", "Quay")]
+    assert bag(live.panels()) == {(*label, 1, 1, 0.5, 4.5): 1 for label in labels}
+    assert bag(live.events(), DETECTION, NAME) == {(2, "Quay"): 1}
+
+
+def test_a_stopped_retry_leaves_each_message_in_one_place(spark, folder):
+    # The faulty payloads are made up for the test.
+    bodies = [payload(), payload(detection_oid="7"), "{cut"]
+    tables = MessageTables(spark, folder)
+    tables.load(frame(spark, "detection_messages", [(n, at(0), x) for n, x in enumerate(bodies)] * 2))
+    with stop_at(tables.dead_letters, "publish"):
+        tables.retry()
+    for _ in range(2):
+        tables = MessageTables(spark, folder)
+        assert bag(tables.landed.read(), MESSAGE, DETECTION) == {(0, 3): 1, (1, 7): 1}
+        assert bag(tables.queue(), MESSAGE, "payload") == {(2, "{cut"): 1}
+        assert tables.retry()[:2] == (1, 1)

@@ -1,3 +1,4 @@
+import re
 import time
 from collections import defaultdict
 from contextlib import nullcontext
@@ -5,12 +6,13 @@ from datetime import timedelta
 
 import pytest
 
-from camtally.model import DELIVERY, DETECTION, FEED_SCHEMA, ITEM, MESSAGE, NAME
+from camtally.model import DELIVERY, DETECTION, FEED_SCHEMA, ITEM, MESSAGE, NAME, PUBLISHED
 from camtally.operators import joins
-from camtally.queries import streams, streams_sql
+from camtally.plans.live_dashboard import LiveDashboard
+from camtally.queries import files_sql, streams, streams_sql
 from camtally.session import configured
 from camtally.sources.dataset import DataFolder
-from camtally.streaming import counts, landing
+from camtally.streaming import counts, landing, state
 from camtally.streaming.health import HealthMonitor, checkpoint_age_s, health_report
 from camtally.streaming.job import read_file_stream
 from camtally.streaming.playback import Playback
@@ -41,6 +43,55 @@ def test_batch_boundaries_do_not_matter(spark, awkward_dir, folder, batches):
     assert_matches_sql(job.raw.read(), streams_sql.RAW_TABLE, awkward_dir)
 
 
+@pytest.mark.parametrize("batches", [1, 7])
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        (streams.stream_three_layer_job, streams_sql.ENRICHED_TABLE),
+        (streams.stream_bus_to_layers_job, streams_sql.MESSAGE_OUTCOMES),
+        (streams.stream_message_ingest, files_sql.DECODED_MESSAGES),
+        (streams.stream_watermark_dedup, streams_sql.ON_TIME_DETECTIONS),
+        (streams.stream_bounded_dedup, streams_sql.ON_TIME_DETECTIONS_BY_HORIZON),
+        (streams.stream_location_counts, streams_sql.LOCATION_COUNTS),
+        (streams.stream_hourly_counts, streams_sql.HOURLY_COUNTS),
+        (streams.stream_top_items, streams_sql.TOP_ITEMS),
+        (streams.stream_duplicate_rate, streams_sql.DUPLICATE_RATES),
+        (streams.stream_restart_exactly_once, streams_sql.DELIVERY_TOTALS),
+    ],
+    ids=lambda value: getattr(value, "__name__", "sql"),
+)
+def test_every_job_ends_alike_in_other_batches(spark, awkward_dir, monkeypatch, query, sql, batches):
+    monkeypatch.setattr("camtally.streaming.playback.MIN_BATCHES", batches)
+    monkeypatch.setattr("camtally.streaming.job.MERGE_EVERY", 3)
+    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
+        assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
+
+
+@pytest.mark.parametrize("shift_ms", [0, -5_000])
+def test_a_restart_on_a_slower_clock_doubles_no_row(spark, tmp_path, deliver, shift_ms):
+    job = landing.UniqueDetectionStream(spark, str(tmp_path))
+    deliver(job, [delivery(1, 0, 1, 0)])
+    with stop_at(job.detections, "publish"):
+        deliver(job, [delivery(2, 1, 1, 1), delivery(3, 1, 2, 1)])
+
+    first, second = (tmp_path / f"checkpoint/offsets/{number}" for number in (0, 1))
+    batch_time = re.compile(r'(?<="batchTimestampMs":)\d+')
+    earlier = int(batch_time.search(first.read_text())[0]) + shift_ms
+    second.write_text(batch_time.sub(str(earlier), second.read_text()))
+    second.with_name(".1.crc").unlink(missing_ok=True)
+    deliver(job, [])
+    assert bag(job.detections.read(), DETECTION) == {(1,): 1, (2,): 1}
+
+
+def test_the_width_of_the_state_is_its_own_setting(spark, awkward_dir, folder):
+    job = landing.RawLanding(spark, folder)
+    stream = Playback(DataFolder(spark, awkward_dir).feed(), batches=1).stream
+    query = job.start(stream, interval=None, state_partitions=3)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_copies_too_many_to_broadcast_are_flagged_alike(spark, awkward_dir, folder, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     job = landing.RawLanding(spark, folder)
@@ -49,7 +100,7 @@ def test_copies_too_many_to_broadcast_are_flagged_alike(spark, awkward_dir, fold
 
 
 def test_a_batch_whose_cache_is_lost_comes_out_the_same(spark, awkward_dir, folder, monkeypatch):
-    monkeypatch.setattr(landing, "cached", nullcontext)
+    monkeypatch.setattr(state, "cached", nullcontext)
     job = landing.RawLanding(spark, folder)
     Playback(DataFolder(spark, awkward_dir).feed(), batches=2).run(job)
     assert_matches_sql(job.raw.read(), streams_sql.RAW_TABLE, awkward_dir)
@@ -74,6 +125,9 @@ def test_every_layer_is_whole_after_a_stop_between_two_tables(spark, folder, del
     with stop_at(stopping.layers.enriched, "publish"):
         rows = [delivery(4, 200, 1, 80), delivery(5, 200, 2, 199), delivery(6, 200, 4, None)]
         deliver(stopping, rows)
+    live = LiveDashboard(spark, f"{folder}/dashboard")
+    live.refresh(job().layers)
+    assert bag(live.panels().where("panel = 'location'"), "n_detections", "n_duplicates") == {(2, 0): 1}
     deliver(job(), [])
 
     layers = job().layers
@@ -122,6 +176,20 @@ def test_a_row_older_than_the_horizon_is_kept_and_reported(spark, folder, delive
     assert bag(behind, "batch_id") == {(2,): 1}
 
 
+def test_delayed_rows_count_once_under_a_horizon(spark, folder, deliver):
+    def job():
+        return counts.DuplicateRate(spark, folder, horizon_s=120)
+
+    for number, second in enumerate([0, DAY, DAY + 1]):
+        deliver(job(), [delivery(number, second, number, second)])
+    # Three copies of a new id and a copy of an evicted one, in a batch that has to run twice.
+    delayed, stopping = [delivery(10 + n, n, 7, 0) for n in range(3)] + [delivery(20, 5, 0, 0)], job()
+    with stop_at(stopping.metrics, "publish"):
+        deliver(stopping, delayed)
+    deliver(job(), [delivery(21, 9, 7, 0), delivery(22, 9, 8, 0), delivery(23, DAY + 2, 2, DAY)])
+    assert bag(job().read(), "n_deliveries", "n_duplicates") == {(7, 4): 1, (3, 1): 1}
+
+
 def test_a_file_that_comes_again_adds_no_detection(spark, folder, deliver):
     job = landing.UniqueDetectionStream(spark, folder)
     for _ in range(2):
@@ -152,12 +220,27 @@ def test_bounded_dedup_repeats_an_id_only_beyond_its_horizon(spark, data_dir):
 def test_messages_land_once_across_batches_and_old_ones_are_kept(spark, folder, deliver):
     # The cut-off payload is made up for the test.
     good, bad = (1, at(APRIL_1), payload()), (2, at(APRIL_1), "{cut")
-    new, old = (3, at(APRIL_1), payload()), (4, at(0), payload())
-    for rows in ([good, good, bad], [good, bad, new], [old]):
+    old, later = (3, at(0), payload()), [(n, at(APRIL_1 + 30 * DAY), payload()) for n in (4, 5)]
+    for rows in ([good, good, bad], later[:1], later[1:], [good, bad, old]):
         job = landing.MessageIngest(spark, folder)
         deliver(job, rows, "detection_messages")
-    assert bag(job.landed.read(), MESSAGE) == {(1,): 1, (3,): 1, (4,): 1}
-    assert bag(job.dead_letters.read(), "reason", "payload") == {("not_object", "{cut"): 1}
+    assert bag(job.tables.landed.read(), MESSAGE) == {(n,): 1 for n in (1, 3, 4, 5)}
+    assert bag(job.tables.dead_letters.read(), "reason", "payload") == {("not_object", "{cut"): 1}
+
+
+def test_every_bus_message_ends_in_one_table_across_a_restart(spark, awkward_dir, folder):
+    data = DataFolder(spark, awkward_dir)
+    playback = Playback(data.messages(), PUBLISHED, MESSAGE, batches=1, redeliver_last=True)
+    stopping = landing.BusToLayers(spark, folder, data.locations)
+    with stop_at(stopping.layers.late, "publish"):
+        playback.run(stopping)
+    job = landing.BusToLayers(spark, folder, data.locations)
+    playback.run(job)
+    assert_matches_sql(job.outcomes(), streams_sql.MESSAGE_OUTCOMES, awkward_dir)
+    sent = bag(data.messages().distinct(), MESSAGE, "payload")
+    assert bag(job.layers.raw.read(), DELIVERY, "payload") == sent
+    assert bag(job.layers.dead_letters.read(), DELIVERY, "payload") <= sent
+    assert (None,) not in bag(job.layers.dead_letters.read(), "reason")
 
 
 def test_a_new_lookup_version_names_later_rows_only(spark, folder, deliver):
@@ -173,8 +256,10 @@ def test_an_item_climbs_into_the_top_and_leaves_no_stale_rank(spark, folder, del
     job = counts.TopItems(spark, folder, lambda: frame(spark, "locations", []), top_x=1)
     deliver(job, [delivery(n, 0, n, 0, item) for n, item in enumerate(["bus", "bus", "van"])])
     assert bag(job.ranking.read(), ITEM, "n_detections") == {("bus", 2): 1}
+    stored = job.counts.folders()
     deliver(job, [delivery(n, 1, n, 0, "van") for n in (3, 4)])
     assert bag(job.ranking.read(), ITEM, "n_detections") == {("van", 3): 1}
+    assert set(stored) < set(job.counts.folders())
 
 
 def test_a_batch_rewrites_only_the_hours_that_it_changes(spark, folder, deliver):
@@ -200,6 +285,7 @@ def test_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, folder):
 def test_health_alerts(spark, folder, deliver):
     job = landing.RawLanding(spark, folder)
     assert checkpoint_age_s(spark, folder) is None
+    assert bag(health_report(spark, folder), "batch_id", "checkpoint_alert") == {(None, True): 1}
     five_minutes_ago = time.time() - 300 - APRIL_1
     with HealthMonitor(job) as monitor:
         deliver(job, [delivery(1, five_minutes_ago, 1, 0)], probe=monitor.probe)
@@ -221,3 +307,10 @@ def test_live_health_accounts_for_every_row(spark, data_dir):
     report = streams.stream_live_health(spark, data_dir).collect()
     assert sum(row.n_rows for row in report) == DataFolder(spark, data_dir).feed().count()
     assert all(0 < row.mean_latency_s <= row.max_latency_s + 0.001 for row in report)
+
+
+def test_a_batch_is_not_charged_for_the_time_before_its_files_arrived(spark, awkward_dir):
+    report = sorted(streams.stream_live_health(spark, awkward_dir, batch_rows=250).collect())
+    assert len(report) == 4
+    for earlier, row in zip(report, report[2:]):
+        assert row.max_latency_s < (row.finished_at - earlier.finished_at).total_seconds()

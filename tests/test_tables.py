@@ -1,13 +1,16 @@
+from itertools import pairwise
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from camtally.operators.compaction import compact
 from camtally.operators.totals import merge_totals
-from camtally.plans.retention import compact
 from camtally.session import configured
 from camtally.sources.tables import SnapshotTable, WriteConflict
-from tests.compare import bag
+from camtally.streaming import job
+from tests.compare import bag, begin_new_run, stop_at
 
 
 @pytest.fixture
@@ -88,6 +91,7 @@ def test_the_second_writer_of_the_same_thing_is_refused(rows, reopen):
 
 def test_only_files_of_the_same_run_are_ever_deleted(rows, reopen, folder):
     reopen().overwrite(rows((1, 10)))
+    begin_new_run()
     table = reopen()
     table.append(rows((2, 20)))
     (earlier,), (own,) = table.folders([1]), table.folders([2])
@@ -118,6 +122,34 @@ def test_compaction_of_a_table_without_partitions(spark, rows, folder):
     assert bag(table.read()) == {(day, 0): 1 for day in range(3)}
 
 
+def test_compaction_spares_large_files_and_keeps_ranges_apart(spark, folder):
+    def noise(start, count):
+        return spark.range(start, start + count, numPartitions=1).selectExpr("1 day", "xxhash64(id) n")
+
+    table = SnapshotTable(spark, folder, "day", cluster_by=["n"])
+    table.append(noise(0, 20_000).union(noise(20_000, 10).repartition(2)), regroup=False)
+    table.append(noise(30_000, 45_000).repartition(15), regroup=False)
+    large, reader = max(table.files(), key=table.files().get), table.read()
+    with stop_at(table, "publish"):
+        compact(table, 100_000)
+
+    assert compact(table, 100_000) == ["1"] and compact(table, 100_000) == []
+    assert bag(table.read()) == bag(reader)
+    table.vacuum()
+    merged = [pq.read_table(f"{folder}/{name}")["n"].to_pylist() for name in table.files() if name != large]
+    assert len(merged) == 3 and all(a[-1] < b[0] for a, b in pairwise(sorted(merged)))
+    assert Path(folder, large).exists() and len(table.unused_folders()) == 1
+
+
+def test_small_batches_do_not_pile_up(rows, reopen, monkeypatch):
+    monkeypatch.setattr(job, "MERGE_EVERY", 4)
+    n_folders = []
+    for number in range(11):
+        job.Batch("stream", number).append(reopen(), rows((1, number)).coalesce(1))
+        n_folders.append(len(reopen().folders()))
+    assert max(n_folders) == 3 and bag(reopen().read()) == {(1, n): 1 for n in range(11)}
+
+
 def test_totals_are_upserted_by_partition(rows, reopen):
     table = reopen()
     merge_totals(table, rows((1, 10), (2, 20)), ["day"])
