@@ -4,8 +4,9 @@ One logistic model per category reads the words of the whole text and the probab
 categories before it. In training those probabilities come from models that have not seen the row,
 so each link learns to trust them only as far as they hold on new texts.
 
-A word counts by its presence and can only raise a score, so no amount of harmless text around an
-insult hides it. The beginnings of words are features too, which covers inflected forms.
+A word counts up to twice and can only raise a score, so no amount of harmless text around an insult
+hides it. The beginnings of words are features too, which covers inflected forms. Each training
+step hides some of the words, so that a model does not come to need all the cues of its examples.
 """
 
 from __future__ import annotations
@@ -29,13 +30,17 @@ _STEM_BYTES = 6
 _OTHER_PUNCTUATION = r"[^\pL\pN\pM\x00-\x7F]"
 _CUES_PER_LINK = 20_000
 _LEAST_LIFT = 4.0
-_L1_PENALTY = 0.1
+_DROPOUT = 0.25
+_L1_PENALTY = 0.3
 _L2_PENALTY = 0.1
 
 
 @dataclass(frozen=True)
 class Presence:
-    """A sparse 0/1 matrix: text `rows[i]` has the feature whose hash is `features[columns[i]]`."""
+    """A sparse matrix: text `rows[i]` has the feature whose hash is `features[columns[i]]`.
+
+    A feature that a text repeats has two entries.
+    """
 
     n_texts: int
     rows: np.ndarray
@@ -54,7 +59,8 @@ class Presence:
             wanted = is_among(hashes, among)
             hashes, rows = hashes[wanted], rows[wanted]
         features, columns = distinct(hashes)
-        cells = pc.unique(rows << 32 | columns).to_numpy()
+        cells, counts = pc.value_counts(rows << 32 | columns).flatten()
+        cells = np.repeat(cells.to_numpy(), np.minimum(counts.to_numpy(), 2))
         return cls(len(texts), (cells >> 32).astype(np.int32), cells.astype(np.int32), features)
 
     @classmethod
@@ -76,6 +82,10 @@ class Presence:
         kept = found[self.columns]
         return Presence(self.n_texts, self.rows[kept], renumbered[self.columns[kept]], features)
 
+    def thinned(self, random: np.random.Generator) -> Presence:
+        kept = np.flatnonzero(random.random(len(self.rows), np.float32) >= _DROPOUT)
+        return Presence(self.n_texts, self.rows[kept], self.columns[kept], self.features)
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, weights[self.columns], self.n_texts)
 
@@ -97,12 +107,14 @@ class Link:
         """Learn from the `used` rows alone, the choice of cues included."""
         seen = texts.only(_telling_features(texts, used & marked, used & ~marked))
         link = cls(seen.features, *map(np.zeros, (len(seen.features), earlier.shape[1], 1)))
+        random = np.random.default_rng(0)
 
         def gradients() -> list[np.ndarray]:
-            errors = (link._probabilities(seen, earlier) - marked) * used
+            shown = seen.thinned(random)
+            errors = (link._probabilities(shown, earlier) - marked) * used
             # One imagined clean text without cues keeps the bias low where examples are lacking.
             return [
-                seen.transposed_times(errors) + _L1_PENALTY,
+                shown.transposed_times(errors) + _L1_PENALTY,
                 errors @ earlier + _L2_PENALTY * link.chain_weights,
                 errors.sum() + sigmoid(link.bias),
             ]
