@@ -54,7 +54,6 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         "payload_digest",
         "record_type",
         F.when(F.col("record_type") == "revisit", F.col("holder_page")).alias("refers_to"),
-        "url_key",
     )
 
 
