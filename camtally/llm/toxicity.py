@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ _STEM_BYTES = 6
 _OTHER_PUNCTUATION = r"[^\pL\pN\pM\x00-\x7F]"
 _CUES_PER_LINK = 20_000
 _LEAST_LIFT = 4.0
+_LEAST_EVIDENCE = 7.0  # A log-likelihood ratio: about a thousand to one against chance.
 _DROPOUT = 0.25
 _L1_PENALTY = 0.3
 _L2_PENALTY = 0.1
@@ -82,6 +84,15 @@ class Presence:
         kept = found[self.columns]
         return Presence(self.n_texts, self.rows[kept], renumbered[self.columns[kept]], features)
 
+    @cached_property
+    def _is_first(self) -> np.ndarray:
+        return (np.diff(self.rows, prepend=-1) != 0) | (np.diff(self.columns, prepend=-1) != 0)
+
+    def texts_with(self, chosen: np.ndarray) -> np.ndarray:
+        """How many of the chosen texts have each feature."""
+        counted = self.columns[self._is_first & chosen[self.rows]]
+        return np.bincount(counted, minlength=len(self.features))
+
     def thinned(self, random: np.random.Generator) -> Presence:
         kept = np.flatnonzero(random.random(len(self.rows), np.float32) >= _DROPOUT)
         return Presence(self.n_texts, self.rows[kept], self.columns[kept], self.features)
@@ -202,9 +213,17 @@ def score_toxicity(documents: DataFrame, chain: ClassifierChain) -> DataFrame:
 
 
 def _telling_features(texts: Presence, positive: np.ndarray, negative: np.ndarray) -> np.ndarray:
-    """The commonest features of the positive texts that are several times rarer in the others."""
-    with_it, without = texts.transposed_times(positive), texts.transposed_times(negative)
-    lifted = with_it * negative.sum() >= _LEAST_LIFT * without * positive.sum()
-    telling = np.flatnonzero(lifted & (with_it >= 2))
+    """The commonest features that mark the positive texts strongly, and too often to be chance.
+
+    Features that only happen to favour them would add up in any long text.
+    """
+    with_it, without = texts.texts_with(positive), texts.texts_with(negative)
+    share = (positive.sum() + 1) / (positive.sum() + negative.sum() + 2)
+    evidence = sum(
+        count * np.log(np.maximum(count, 1) / np.maximum(with_it + without, 1) / expected)
+        for count, expected in ((with_it, share), (without, 1 - share))
+    )
+    lifted = with_it * (1 - share) >= _LEAST_LIFT * without * share
+    telling = np.flatnonzero(lifted & (evidence >= _LEAST_EVIDENCE))
     commonest = np.argsort(-with_it[telling], kind="stable")[:_CUES_PER_LINK]
     return texts.features[np.sort(telling[commonest])]
