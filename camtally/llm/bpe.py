@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import heapq
 import struct
+import weakref
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -38,13 +39,16 @@ Tokens = tuple[int, ...]
 
 
 class _Memo(dict):
-    """The results of a function for short arguments. It starts afresh when it is full."""
+    """The results of a method for short arguments. It starts afresh when it is full.
 
-    def __init__(self, function: Callable, capacity: int):
-        self._function, self._capacity = function, capacity
+    It does not keep the method's owner alive, so both are freed as soon as a worker drops them.
+    """
+
+    def __init__(self, method: Callable, capacity: int):
+        self._method, self._capacity = weakref.WeakMethod(method), capacity
 
     def __missing__(self, key):
-        value = self._function(key)
+        value = self._method()(key)
         if len(key) <= _MEMO_KEY_LENGTH:
             if len(self) >= self._capacity:
                 self.clear()
