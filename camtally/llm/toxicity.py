@@ -114,18 +114,28 @@ class Link:
     bias: np.ndarray
 
     @classmethod
-    def fit(cls, texts: Presence, earlier: np.ndarray, marked: np.ndarray, used: np.ndarray) -> Link:
+    def fit(
+        cls, texts: Presence, earlier: np.ndarray, marked: np.ndarray, used: np.ndarray
+    ) -> Link:
         """Learn from the `used` rows alone, the choice of cues included."""
-        seen = texts.only(_telling_features(texts, used & marked, used & ~marked))
+        cues, evidence = _telling_features(texts, used & marked, used & ~marked)
+        seen = texts.only(cues)
+        is_certain = evidence >= _LEAST_EVIDENCE + np.log1p(len(texts.features))
         link = cls(seen.features, *map(np.zeros, (len(seen.features), earlier.shape[1], 1)))
         random = np.random.default_rng(0)
 
         def gradients() -> list[np.ndarray]:
             shown = seen.thinned(random)
-            errors = (link._probabilities(shown, earlier) - marked) * used
+            errors, errors_in_full = (
+                (link._probabilities(view, earlier) - marked) * used for view in (shown, seen)
+            )
+            # A cue that could be a fluke among so many features must not stand in for hidden ones.
+            at_cues = np.where(
+                is_certain, shown.transposed_times(errors), seen.transposed_times(errors_in_full)
+            )
             # One imagined clean text without cues keeps the bias low where examples are lacking.
             return [
-                shown.transposed_times(errors) + _L1_PENALTY,
+                at_cues + _L1_PENALTY,
                 errors @ earlier + _L2_PENALTY * link.chain_weights,
                 errors.sum() + sigmoid(link.bias),
             ]
@@ -212,8 +222,10 @@ def score_toxicity(documents: DataFrame, chain: ClassifierChain) -> DataFrame:
     )
 
 
-def _telling_features(texts: Presence, positive: np.ndarray, negative: np.ndarray) -> np.ndarray:
-    """The commonest features that mark the positive texts strongly, and too often to be chance.
+def _telling_features(
+    texts: Presence, positive: np.ndarray, negative: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The commonest features that clearly mark the positive texts, and the evidence for each.
 
     Features that only happen to favour them would add up in any long text.
     """
@@ -226,4 +238,5 @@ def _telling_features(texts: Presence, positive: np.ndarray, negative: np.ndarra
     lifted = with_it * (1 - share) >= _LEAST_LIFT * without * share
     telling = np.flatnonzero(lifted & (evidence >= _LEAST_EVIDENCE))
     commonest = np.argsort(-with_it[telling], kind="stable")[:_CUES_PER_LINK]
-    return texts.features[np.sort(telling[commonest])]
+    chosen = np.sort(telling[commonest])
+    return texts.features[chosen], evidence[chosen]

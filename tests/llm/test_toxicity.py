@@ -23,7 +23,7 @@ def example(n):
 @pytest.fixture(scope="module")
 def chain(spark):
     documents, labels = map(list, zip(*map(example, range(500))))
-    odd_labels = [(9001, 0, 0, 0), (9002, None, 1, 1), (None, 1, 1, 1), (777_777, 1, 1, 1), labels[0]]
+    odd_labels = [(9001, 0, 0, 0), (9002, None, 1, 1), (None, 1, 1, 1), (777, 1, 1, 1), labels[0]]
     tables = table(spark, documents + ODD_ROWS), table(spark, labels + odd_labels, LABEL)
     return fit_chain(*tables, CATEGORIES)
 
@@ -41,8 +41,8 @@ def test_the_last_link_relies_on_the_earlier_categories(chain):
 
 
 def test_out_of_fold_scores_do_not_know_their_own_labels():
-    marked = np.arange(400) % 200 < 40
-    texts = Presence.of(pa.array([f"only{n % 200} here{n % 200}" for n in range(400)]))
+    marked = np.arange(400) % 40 < 8
+    texts = Presence.of(pa.array([f"only{n % 40} here{n % 40}" for n in range(400)]))
     nothing = np.zeros((400, 0))
     learned_by_heart = Link.fit(texts, nothing, marked, np.ones(400, bool)).predict(texts, nothing)
     assert learned_by_heart[marked].mean() > 0.5 > out_of_fold(texts, nothing, marked, 4).max()
