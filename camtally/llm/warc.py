@@ -26,14 +26,19 @@ from camtally.llm.capture_index import RUN_SCHEMA, Capture, merge_runs, run_bloc
 from camtally.llm.parcels import gathered
 from camtally.llm.tasks import SLICE_BYTES, Batches, per_partition, slices
 from camtally.operators.joins import look_up
+from camtally.session import shuffle_partitions
 from camtally.sources.workspace import scratch_tables
 
 ARCHIVE_BYTES = 1 << 30
 ARCHIVE_RECORDS = 200_000
 
+_READ_BYTES_PER_TASK = 64 << 20
 _GZIP = 31
 _COMPRESSION_LEVEL = 3
 _BLANK_LINE = b"\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORD_SCHEMA = pa.schema(
     {
@@ -105,7 +110,10 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
 
     place = ["archive", "offset"]
     wanted = captures.select(*place, "length", "index_part", "index_line", "url_key")
-    ordered = wanted.repartitionByRange(*place).sortWithinPartitions(*place)
+    # Spark would size the tasks by the index rows, which are tiny beside their records.
+    n_bytes = captures.agg(F.zeroifnull(F.sum("length"))).first()[0]
+    n_tasks = max(shuffle_partitions(captures.sparkSession), n_bytes // _READ_BYTES_PER_TASK)
+    ordered = wanted.repartitionByRange(n_tasks, *place).sortWithinPartitions(*place)
     return per_partition(ordered, read, from_arrow_schema(_RECORD_SCHEMA))
 
 
@@ -120,7 +128,7 @@ def _described(pages: DataFrame, time_column: str | None) -> DataFrame:
         seconds.alias("seconds"),
     )
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
-    return pages.select(page.alias("page"), payload.alias("payload"), F.sha1(payload).alias("digest"))
+    return pages.select(page, payload, F.sha1(payload)).toDF("page", "payload", "digest")
 
 
 def _shared_payloads(records: DataFrame, min_bytes: int) -> DataFrame:
@@ -175,11 +183,7 @@ def _record(row: dict) -> tuple[dict, bytes]:
     if page["id"] is not None:
         headers["Page-ID"] = page["id"]
 
-    block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d%b%b" % (
-        len(payload),
-        _BLANK_LINE,
-        b"" if is_revisit else payload,
-    )
+    block = _HTTP_HEAD % len(payload) + (b"" if is_revisit else payload)
     headers["WARC-Payload-Digest"] = "sha1:" + base64.b32encode(bytes.fromhex(digest)).decode()
     headers["Content-Type"] = "application/http; msgtype=response"
     headers["Content-Length"] = len(block)
