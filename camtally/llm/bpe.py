@@ -81,7 +81,8 @@ class Tokenizer:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self._pieces.__getitem__, self._pattern.findall(text, concurrent=False)))
+        pieces = self._pattern.findall(text, concurrent=False)
+        return b"".join(map(self._pieces.__getitem__, pieces))
 
     def decode(self, ids: Sequence[int]) -> bytes:
         """The bytes of the ids, concatenated up the tree of their halves."""

@@ -32,7 +32,11 @@ BLOCK_LINES = 128
 BLOCKS_PER_TASK = 4096
 
 _OVERSAMPLING = 8
-_URL = re.compile(r"(?:(\w[\w+.-]*)://)?(?:[^/?#@]*@)?([^/?#]*?)(?::(\d*))?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?")
+_URL = re.compile(
+    r"""(?:(?P<scheme>\w[\w+.-]*)://)? (?:[^/?#@]*@)? (?P<host>[^/?#]*?) (?::(?P<port>\d*))?
+        (?P<path>/[^?#]*)? (?:\?(?P<query>[^#]*))? (?:\#.*)?""",
+    re.VERBOSE,
+)
 _DEFAULT_PORTS = {"http": "80", "https": "443"}
 
 

@@ -25,7 +25,7 @@ class Corpus:
 
     def moderation_chain(self, documents: DataFrame) -> ClassifierChain:
         """A chain over the two kinds of unwanted text that the labels mark: spam, then abuse."""
-        labels = self.table("labels").select("doc_id", (1 - F.col("quality")).alias("spam"), "toxic")
+        labels = self.table("labels").withColumn("spam", 1 - F.col("quality"))
         return fit_chain(documents, labels, ["spam", "toxic"])
 
 

@@ -59,7 +59,8 @@ def similar_vector_groups(embeddings: DataFrame, search: Search = Search()) -> D
     """
     spark, vector = embeddings.sparkSession, F.col("embedding")
     rows = embeddings.select(F.col("vec_id").cast("long"), vector)
-    usable = keep_first(rows.where(F.isnotnull("vec_id") & _is_usable(vector)), ["vec_id"], [vector])
+    usable = rows.where(F.isnotnull("vec_id") & _is_usable(vector))
+    usable = keep_first(usable, ["vec_id"], [vector])
     fingerprint = F.struct(*(F.xxhash64(F.lit(seed), vector).alias(f"h{seed}") for seed in (0, 1)))
     with scratch_tables(spark) as store:
         members = store(usable.withColumn("fingerprint", fingerprint))
@@ -71,8 +72,12 @@ def similar_vector_groups(embeddings: DataFrame, search: Search = Search()) -> D
             )
         )
         lengths = nodes.groupBy(F.size(vector)).count().where("count > 1").collect()
-        searches = [_search(nodes.where(F.size(vector) == n), size, search, store) for n, size in lengths]
-        found = store(reduce(DataFrame.union, searches or [spark.createDataFrame([], _FINDING_SCHEMA)]))
+        searches = [
+            _search(nodes.where(F.size(vector) == length), n_nodes, search, store)
+            for length, n_nodes in lengths
+        ]
+        nothing = spark.createDataFrame([], _FINDING_SCHEMA)
+        found = store(reduce(DataFrame.union, searches or [nothing]))
 
         groups = linked_groups(found.where("node != root").select("node", "root"))
         degrees = found.groupBy("node").agg(F.sum("n_links").alias("degree"))

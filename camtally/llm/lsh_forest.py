@@ -137,7 +137,8 @@ class _Page:
 
     def regions(self, size: int) -> np.ndarray:
         """Each row's region: the shortest prefix that at most `size` rows share."""
-        differences = np.pad(self.paths[1:] ^ self.paths[:-1], ((0, 0), (0, 1)), constant_values=255)
+        differences = self.paths[1:] ^ self.paths[:-1]
+        differences = np.pad(differences, ((0, 0), (0, 1)), constant_values=255)
         byte = (differences != 0).argmax(axis=1)
         depth = 2 * byte + (differences[np.arange(len(byte)), byte] < 16)
         depth = np.concatenate([[-1], np.where(self.roots[1:] == self.roots[:-1], depth, -1)])

@@ -113,7 +113,8 @@ def _signed(texts: DataFrame, similarity: Similarity, forest: Forest) -> DataFra
         sizes = pa.array(map(len, sets), pa.int64())
         fingerprints = pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary())
         columns = [batch["doc_id"], sizes, fingerprints, *forest.sign(sets)]
-        return pa.record_batch(columns, ["doc_id", "n_shingles", "fingerprint", "roots", "signature"])
+        names = ["doc_id", "n_shingles", "fingerprint", "roots", "signature"]
+        return pa.record_batch(columns, names)
 
     schema = "doc_id long, n_shingles long, fingerprint binary, roots array<long>, signature binary"
     return per_slice(texts, sign, schema)

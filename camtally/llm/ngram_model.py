@@ -320,7 +320,8 @@ def _scores(parts: dict[int, bytes], model: NgramModel) -> pa.RecordBatch:
     order, shards = model.sharding.order, sorted(part for part in parts if part >= 0)
     texts, kind = unpack(parts[-1], _TEXT_ENTRY), _answer_type(order)
     places = unpack(b"".join(parts[-2 - shard] for shard in shards), np.int32)
-    found = np.concatenate([unpack(parts[shard], kind) for shard in shards], dtype=kind).take(places)
+    answers = [unpack(parts[shard], kind) for shard in shards]
+    found = np.concatenate(answers, dtype=kind).take(places)
 
     # The n-gram before a text's first token begins with the end mark, which is also its last token.
     bounds = bounds_of(texts["n_tokens"])

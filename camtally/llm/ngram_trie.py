@@ -95,7 +95,8 @@ class NgramTrie(NamedTuple):
         for words in following:
             keys, nodes = np.unique(nodes << 32 | words, return_inverse=True)
             own_counts = np.bincount(nodes, counts)
-            levels.append(Level.of(keys >> 32, keys & 0xFFFFFFFF, own_counts, parent_counts, discount))
+            parents, children = keys >> 32, keys & 0xFFFFFFFF
+            levels.append(Level.of(parents, children, own_counts, parent_counts, discount))
             parent_counts = own_counts
         return cls(vocabulary, EliasFano.of(bounds_of(first_counts)), levels)
 

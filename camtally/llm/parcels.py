@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from camtally.llm.tasks import Batches, per_partition, per_slice
 from camtally.session import shuffle_partitions
 
-# Lets Spark remove an action's shuffle files when it ends, and not at some later garbage collection.
+# Lets Spark remove an action's shuffle files when it ends, not at a later garbage collection.
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _MOST_HOT_KEYS = 1_000_000

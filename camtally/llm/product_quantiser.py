@@ -24,8 +24,10 @@ class ProductQuantiser:
     n_probes: int
 
     @classmethod
-    def fit(cls, sample: np.ndarray, n_lists: int, cosine: float, recall: float) -> ProductQuantiser:
-        """Learn from unit vectors, with enough probes for `recall` of the pairs right at `cosine`."""
+    def fit(
+        cls, sample: np.ndarray, n_lists: int, cosine: float, recall: float
+    ) -> ProductQuantiser:
+        """Learn from unit vectors, with enough probes for `recall` of the pairs at `cosine`."""
         random = np.random.default_rng(0)
         centroids = _k_means(sample, n_lists, random)
         parts = _subspaces(sample - centroids[_nearest(sample, centroids)[:, 0]])

@@ -64,14 +64,15 @@ def duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to earlier ones, with a digest of the words that stay."""
-    cut = remove_repeated_passages(Corpus(spark, folder).table("documents").select("doc_id", "text"))
+    documents = Corpus(spark, folder).table("documents")
+    cut = remove_repeated_passages(documents.select("doc_id", "text"))
     irregular_space = r" [ \t-\r]+|[\t-\r][ \t-\r]*"
     kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), irregular_space, " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's log probability, by a model that has not seen the seventh that is `held_out`."""
+    """Each document's log probability, by a model that has not seen the `held_out` seventh."""
     documents, held_out = Corpus(spark, folder).table("documents"), in_fold(7, 2)
     model = train_ngram_model(documents.where(~held_out), new_folder(spark, "ngrams"))
     return score_texts(documents, model).select(
@@ -98,7 +99,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality, by a network that has not seen the fifth that is `held_out`."""
     corpus, held_out = Corpus(spark, folder), in_fold(5, 0)
     documents = corpus.table("documents")
-    scored = score_quality(documents, fit_quality(documents, corpus.table("labels").where(~held_out)))
+    network = fit_quality(documents, corpus.table("labels").where(~held_out))
+    scored = score_quality(documents, network)
     predicted = (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 

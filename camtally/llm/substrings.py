@@ -101,7 +101,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
     result = joined.select("row", cut("row.text", "spans").alias("cut"))
     new = ("text", "n_words", "n_removed")
     columns = {name.lower(): F.col("row")[name].alias(name) for name in documents.columns}
-    return result.select(*(columns | {name: F.col("cut")[name].alias(name) for name in new}).values())
+    columns |= {name: F.col("cut")[name].alias(name) for name in new}
+    return result.select(*columns.values())
 
 
 @dataclass(frozen=True)

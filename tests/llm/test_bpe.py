@@ -60,7 +60,8 @@ def test_joining_at_any_cut_is_right_for_any_ranks(tokens, text, cut):
 
 
 def test_odd_rows_and_very_long_texts_survive_the_round_trip(spark, tokenizer, oracle):
-    documents = [*ODD_ROWS, (1, prose(1, 100_000)), (2, "<|endoftext|>" + " " * 9_001 + "=" * 7_777)]
+    runs = "<|endoftext|>" + " " * 9_001 + "=" * 7_777
+    documents = [*ODD_ROWS, (1, prose(1, 100_000)), (2, runs)]
     encoded = bpe.encode(table(spark, documents), tokenizer)
     found = Counter((row.doc_id, *row.token_ids) for row in encoded.collect())
     assert found == Counter((doc_id, *oracle(text or "")) for doc_id, text in documents)

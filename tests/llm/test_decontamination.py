@@ -23,7 +23,8 @@ def brute_force(documents, items):
                 (start, changed)
                 for start in range(len(own) - 12)
                 for item_start in range(len(other) - 12)
-                if (changed := sum(map(str.__ne__, own[start : start + 13], other[item_start:]))) < 3
+                for changed in [sum(map(str.__ne__, own[start : start + 13], other[item_start:]))]
+                if changed <= 2
             ]
             if hits:
                 starts, changes = zip(*hits)

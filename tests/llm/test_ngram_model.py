@@ -101,7 +101,8 @@ def test_a_model_of_no_text_knows_no_token_and_is_not_written_over(spark, folder
 def test_context_beats_single_words_on_held_out_documents(spark, sample_dir):
     documents = stored_rows(sample_dir, "documents", "doc_id", "text")
     training = [text for doc_id, text in documents if zlib.crc32(b"%d" % doc_id) % 7 != 2]
-    plain, rows = PlainModel(training, 2), queries.language_model_scores(spark, sample_dir).collect()
+    plain = PlainModel(training, 2)
+    rows = queries.language_model_scores(spark, sample_dir).collect()
     assert_scored_like(rows, documents, plain)
     assert {row.train_tokens for row in rows} == {plain.totals[()]}
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0

@@ -29,7 +29,8 @@ def test_every_filter_window_of_a_text_lies_in_some_chunk(size):
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(0)
     network = ByteNetwork(*(random.normal(0, 0.2, w.shape) for w in ByteNetwork.untrained(random)))
-    texts, is_good = pa.array([prose(1, 99)[: CHUNK_BYTES + 9], junk(2, 99)[:200]]), np.array([1, 0])
+    texts = pa.array([prose(1, 99)[: CHUNK_BYTES + 9], junk(2, 99)[:200]])
+    is_good = np.array([1, 0])
 
     def loss():
         return -np.log(abs(1 - is_good - network.predict(texts))).mean()

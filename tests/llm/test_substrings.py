@@ -37,7 +37,9 @@ def assert_equals_brute_force(spark, documents, window=13):
     assert any(0 < row.n_removed < row.n_words for row in rows)
 
 
-@pytest.mark.parametrize("window, alphabet", [(13, "ab"), (5, "abcdE"), (2, "abcdefghijklmnopqrst")])
+@pytest.mark.parametrize(
+    "window, alphabet", [(13, "ab"), (5, "abcdE"), (2, "abcdefghijklmnopqrst")]
+)
 def test_random_texts_in_many_small_buckets(spark, monkeypatch, window, alphabet):
     monkeypatch.setattr(substrings, "BUCKET_BYTES", 400)
     monkeypatch.setattr(substrings, "HELD_BYTES", 300)
@@ -53,7 +55,8 @@ def test_random_texts_in_many_small_buckets(spark, monkeypatch, window, alphabet
 def test_odd_rows_a_common_passage_and_very_long_texts(spark):
     passage, long = prose(0, 60), prose(1, 150_000)
     documents = [(n, f"{prose(n, 9)} {passage} {prose(-n - 99, n % 7)}") for n in range(10, 60)]
-    documents += [(None, passage), (1, long), (2, f"new {long[-900:]}"), (3, f"{prose(3, 20)} " * 2)]
+    documents += [(None, passage), (1, long), (2, f"new {long[-900:]}")]
+    documents += [(3, f"{prose(3, 20)} " * 2)]
     documents += [(4, "ha " * 5_000), (5, "ha " * 700 + "ho"), (6, prose(6, 30)), (6, prose(6, 40))]
     assert_equals_brute_force(spark, documents + ODD_ROWS)
 

@@ -86,7 +86,8 @@ def test_the_index_is_ordered_throughout_and_a_hot_url_is_split(spark, folder, m
     hosts = ["hot" if n % 3 == 0 else f"h{n % 101}" for n in range(6_000)]
     times = [datetime.fromtimestamp(n * 7_919 % 5_003, UTC) for n in range(6_000)]
     pages = [(n, f"http://{hosts[n]}.example.org/", "", times[n]) for n in range(6_000)]
-    index = warc.write_archives(table(spark, pages, f"{PAGE}, at timestamp"), folder, "at", 1, fan_in)
+    dated = table(spark, pages, f"{PAGE}, at timestamp")
+    index = warc.write_archives(dated, folder, time_column="at", fan_in=fan_in)
 
     parts = [pq.read_table(path) for path in sorted(Path(folder).glob("index/*.parquet"))]
     stored = [row for part in parts for row in part.to_pylist()]
