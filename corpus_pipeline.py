@@ -46,7 +46,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_overlaps(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the corpus's benchmark."""
-    return drop_contaminated(docs.select(*DOCUMENT_COLUMNS), Corpus(spark, sf_dir).table("benchmark"))
+    benchmark = Corpus(spark, sf_dir).table("benchmark")
+    return drop_contaminated(docs.select(*DOCUMENT_COLUMNS), benchmark)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,7 +70,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages. Each result is written to the shared folder, so a loss redoes one at most."""
+    """Apply all stages. Each result goes to the shared folder, so a loss redoes one at most."""
     docs = Corpus(spark, sf_dir).table("documents")
     *filters, last = (stage for _, stage in STAGES)
     with scratch_tables(spark) as store:
