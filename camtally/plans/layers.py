@@ -131,11 +131,13 @@ class Layers:
         """
         table, notes = self.enriched, self.enriched.notes
         done = notes.get("files_read", [])
-        unread = _with_file(feed).where(f"({_FILE} IN ({', '.join(map(str, [0, *done]))})) IS NOT TRUE")
+        is_done = F.expr(f"{_FILE} IN ({', '.join(map(str, done)) or 'NULL'})")
+        unread = _with_file(feed).where(~is_done.eqNullSafe(True))
         newest = unread.groupBy(_FILE).agg(F.max(INGESTED).alias(INGESTED)).dropna()
         finished = [row[0] for row in newest.where(F.col(INGESTED) <= up_to).collect()]
         refresh_no = notes.get(REFRESH, 0) + 1
-        notes = {"files_read": done + finished, "read_up_to": up_to.isoformat(), REFRESH: refresh_no}
+        notes = {"files_read": done + finished, "read_up_to": up_to.isoformat()}
+        notes[REFRESH] = refresh_no
 
         firsts = first_valid_deliveries(unread.where(F.col(INGESTED) <= up_to))
         rows = enriched_rows(with_location_name(firsts, locations), refresh_no)

@@ -51,13 +51,18 @@ class LiveDashboard:
         is_recent = F.col(DETECTED).between(now - window_s + 1, now)
         is_recent &= F.col("event_date").between(utc_date(now - window_s), utc_date(now))
 
-        keys = ["event_date", hour_of_day(F.col(DETECTED)).alias("hour"), NAME, is_recent.alias("recent")]
+        hour = hour_of_day(F.col(DETECTED)).alias("hour")
+        keys = ["event_date", hour, NAME, is_recent.alias("recent")]
         lag = lag_micros().alias("lag")
         cells = (
             enriched.select(*keys, lag, F.lit(False).alias(DUPLICATE))
             .union(processed.where(DUPLICATE).select(*keys, lag, DUPLICATE))
             .groupBy("event_date", "hour", NAME, "recent")
-            .agg(F.count("*").alias("n"), F.count_if(DUPLICATE).alias("copies"), F.max("lag").alias("lag"))
+            .agg(
+                F.count("*").alias("n"),
+                F.count_if(DUPLICATE).alias("copies"),
+                F.max("lag").alias("lag"),
+            )
         )
         events = enriched.where(is_recent).select(
             F.lit(_EVENT_LIST).alias("panel"), *DETECTION_FIELDS, NAME

@@ -103,7 +103,8 @@ class MessageTables:
         )
         self.retries.append(entry.coalesce(1))
         recovered = F.isnull(REASON).alias("recovered")
-        return Retry(**depths, outcomes=tried.select(MESSAGE, PUBLISHED, recovered, *DETECTION_FIELDS))
+        outcomes = tried.select(MESSAGE, PUBLISHED, recovered, *DETECTION_FIELDS)
+        return Retry(**depths, outcomes=outcomes)
 
     def _not_landed(self, messages: DataFrame, dates: Sequence[date]) -> DataFrame:
         if not self.landed.folders(dates):

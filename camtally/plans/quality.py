@@ -51,7 +51,8 @@ def input_report(
     """
     _require_input_columns(detections, locations)
     entry_rules = {**_location_rules(), "blank_name": F.trim(NAME) == ""}
-    across_rows = {"unknown_location": F.count_if(~F.col(_KNOWN)), "repeated_key": repeats(DETECTION)}
+    unknown = F.count_if(~F.col(_KNOWN))
+    across_rows = {"unknown_location": unknown, "repeated_key": repeats(DETECTION)}
     checks = [
         ("detections", detections if invalid is None else invalid, counting(validity_rules())),
         ("detections", _named(detections, locations), across_rows),

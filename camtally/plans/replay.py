@@ -54,7 +54,8 @@ def replay_layers(
     days = [day for day in layers.raw.dates() if first <= day <= last]
     if not days:
         return
-    start, end = (F.timestamp_seconds(F.lit(s)) for s in (midnight(days[0]), midnight(days[-1]) + DAY))
+    start = F.timestamp_seconds(F.lit(midnight(days[0])))
+    end = F.timestamp_seconds(F.lit(midnight(days[-1]) + DAY))
     is_replayed = (F.col(INGESTED) >= start) & (F.col(INGESTED) < end)
     tiers = Tiers(layers.processed)
     stale = layers.processed.read().where(is_replayed)
@@ -81,7 +82,8 @@ def replay_layers(
 
         def release(table: SnapshotTable) -> None:
             aside = table.read(days)
-            table.overwrite(aside.join(accepted, DELIVERY, "left_anti").select(*aside.columns), days)
+            remaining = aside.join(accepted, DELIVERY, "left_anti")
+            table.overwrite(remaining.select(*aside.columns), days)
 
         unique = enriched_rows(changed.where(~F.col(DUPLICATE)), refresh_no=None)
         set_aside = [table for table in (layers.late, layers.dead_letters) if table.folders(days)]

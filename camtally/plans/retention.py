@@ -55,7 +55,8 @@ def compact_layers(layers: Layers, target_bytes: int = TARGET_FILE_BYTES) -> Dat
         files = F.from_json(F.lit(json.dumps(counts)), "map<string, array<long>>")[day]
         return (
             table.read(before)
-            .groupBy(F.lit(name).alias("table_name"), F.col(table.partition_by).alias("partition_date"))
+            .withColumnRenamed(table.partition_by, "partition_date")
+            .groupBy(F.lit(name).alias("table_name"), "partition_date")
             .agg(
                 F.count("*").alias("n_rows"),
                 F.count_distinct(DETECTION).alias("n_ids"),
@@ -77,7 +78,7 @@ class Tiers:
         self.cold = SnapshotTable(hot.spark, path, hot.partition_by, hot.cluster_by)
 
     def age(self, as_of: date, hot_days: int, kept_days: int) -> None:
-        """Drop the dates that are `kept_days` old, and move those of `hot_days` to the cold table."""
+        """Drop the dates that are `kept_days` old, and move those of `hot_days` to the cold."""
 
         def older(table: SnapshotTable, days: int) -> list[date]:
             return [day for day in table.dates() if (as_of - day).days >= days]
@@ -135,11 +136,16 @@ def age_layers(
 
     keys = ["table_name", "partition_date", "age_days", "tier"]
     before = counts("n_before")
-    steps = (partial(store.age, as_of, *periods[store.hot.partition_by]) for store in stores.values())
+    steps = (
+        partial(store.age, as_of, *periods[store.hot.partition_by]) for store in stores.values()
+    )
     run_together(spark, *steps)
     report_unfreed(spark, folder)
     return before.join(counts("n_after"), keys, "left").select(
-        F.lit(as_of).alias("as_of_date"), *keys, "n_before", F.zeroifnull("n_after").alias("n_after")
+        F.lit(as_of).alias("as_of_date"),
+        *keys,
+        "n_before",
+        F.zeroifnull("n_after").alias("n_after"),
     )
 
 

@@ -54,7 +54,8 @@ def write_daily_rankings(
         with cached(ranked):
             days = history.partitions_of(ranked)
             before = history.read(days)
-            changed = history.partitions_of(ranked.exceptAll(before).union(before.exceptAll(ranked)))
+            differing = ranked.exceptAll(before).union(before.exceptAll(ranked))
+            changed = history.partitions_of(differing)
             if not start and (revised := set(changed) & set(stored)):
                 raise ValueError(f"The stored {min(revised)} differs; give a start to replace it")
             history.overwrite(ranked.where(F.col("event_date").isin(changed)), changed)

@@ -104,7 +104,8 @@ WHERE age_seconds BETWEEN 0 AND 3599
 PANELS_OF_ON_TIME_ROWS = f"""
 WITH processed AS (
     SELECT *, {ARRIVAL_NO} > 1 AS is_duplicate, {LAG_MICROS} AS lag_us,
-           (SELECT max(epoch_us(ingested_at)) FROM detection_feed) - epoch_us({EVENT_TIME}) AS age_us
+           (SELECT max(epoch_us(ingested_at)) FROM detection_feed) - epoch_us({EVENT_TIME})
+               AS age_us
     FROM {named("detection_feed")} WHERE {IS_ON_TIME})
 SELECT panel, label, count(*) FILTER (NOT is_duplicate) AS n_detections,
        count(*) FILTER (is_duplicate) AS n_duplicates, n_duplicates / count(*) AS duplicate_rate,

@@ -63,7 +63,8 @@ def stream_message_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     originals. Bad payloads go to dead letters and never stop the stream.
     """
     job = landing.MessageIngest(spark, new_folder(spark, "messages"))
-    Playback(DataFolder(spark, data_dir).messages(), PUBLISHED, MESSAGE, redeliver_last=True).run(job)
+    messages = DataFolder(spark, data_dir).messages()
+    Playback(messages, PUBLISHED, MESSAGE, redeliver_last=True).run(job)
     return job.tables.landed.read().drop("publish_date")
 
 

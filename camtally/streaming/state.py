@@ -94,7 +94,8 @@ class CopyFlags:
             ).first()
 
             size = n_repeated * len(markers.columns) * 8
-            marked = look_up(members, markers.where(self._is_repeated), self._keys, lookup_bytes=size)
+            repeated = markers.where(self._is_repeated)
+            marked = look_up(members, repeated, self._keys, lookup_bytes=size)
             firsts = self._firsts(marked.where(self._is_repeated), counts_batch=True)
             if self.horizon_s and oldest != oldest_in_state:
                 in_state = (F.col(_PERIOD) >= F.lit(oldest_in_state)).eqNullSafe(True)

@@ -57,8 +57,9 @@ def payload(**changes) -> str:
 
 
 ISO_TIMES = [
-    *("2025-04-10T07:00:00Z", "2024-02-29T23:59:59Z", "1500-01-01T00:00:00Z", "2025-02-29T07:00:00Z"),
-    *("2025-04-10T24:00:00Z", "2025-04-10T07:00:60Z", "2025-04-10 07:00:00Z", "2025-4-10T07:00:00Z"),
+    *("2025-04-10T07:00:00Z", "2024-02-29T23:59:59Z", "1500-01-01T00:00:00Z"),
+    *("2025-02-29T07:00:00Z", "2025-04-10T24:00:00Z", "2025-04-10T07:00:60Z"),
+    *("2025-04-10 07:00:00Z", "2025-4-10T07:00:00Z"),
 ]
 PAYLOADS = [
     *(None, "", " ", "null", "5", '"text"', "{}", "[]", "heartbeat", f"[{payload()}]"),

@@ -10,12 +10,13 @@ from camtally import cli
 from camtally.model import NAME, VERSION
 from camtally.operators.versions import version_times
 from camtally.plans.layers import Layers
+from camtally.plans.live_dashboard import LiveDashboard
 from camtally.plans.merges import CorrectedHourlyCounts
 from camtally.queries import dashboard_sql, layers_sql, locations_sql, ranking_sql, streams_sql
 from camtally.queries.catalog import ready_made_queries
 from camtally.sources.dataset import DataFolder
 from camtally.sources.tables import SnapshotTable
-from tests.compare import assert_matches_sql, bag, run_sql
+from tests.compare import assert_matches_sql, bag, begin_new_run, run_sql
 
 REPOSITORY = Path(__file__).parents[1]
 
@@ -76,14 +77,21 @@ def test_a_stream_is_run_watched_replayed_and_tidied(spark, run, awkward_dir, tm
     with pytest.raises(SystemExit, match="lag_alert"):
         run(f"health --folder {folder}")
 
+    run(f"live-dashboard --folder {folder} --once")
+    panels = LiveDashboard(spark, f"{folder}/dashboard").panels()
+    assert_matches_sql(panels, dashboard_sql.PANELS_OF_ON_TIME_ROWS, awkward_dir)
+
     run(f"replay --folder {folder} --derived {tmp_path}/new --first 2025-04-01 --last 2025-04-02")
     replayed = SnapshotTable(spark, f"{tmp_path}/new")
     assert replayed.dates() == [date(2025, 4, 1), date(2025, 4, 2)]
 
     processed = bag(Layers(spark, folder).processed.read().where("event_date > '2024-05-04'"))
+    begin_new_run()
+    run(f"tidy --folder {folder}")
+    assert min(Layers(spark, folder).raw.dates()) == date(2025, 4, 4)
     run(f"tidy --folder {folder} --as-of 2025-05-04")
-    layers, cold = Layers(spark, folder), SnapshotTable(spark, f"{folder}/cold")
-    assert min(layers.raw.dates()) == date(2025, 4, 4) == max(cold.dates())
+    layers, cold = Layers(spark, folder), SnapshotTable(spark, f"{folder}/processed_cold")
+    assert max(cold.dates()) == date(2025, 4, 4) and not layers.raw.dates()
     assert bag(layers.processed.read()) + bag(cold.read()) == processed
     assert "ingest_date=2025-04-01" in capsys.readouterr().out
 

@@ -43,7 +43,7 @@ def test_skew_is_strictly_above_a_multiple_of_the_upper_median(spark, sizes, med
     "policy",
     [SkewPolicy(1.0, 1.0, 1), SkewPolicy(1.0, 0.01, 2), SkewPolicy(), SkewPolicy(threshold=1e9)],
 )
-def test_salting_never_changes_what_the_job_writes(spark, awkward_dir, folder, dedup, top_x, policy):
+def test_salting_never_changes_the_written_rows(spark, awkward_dir, folder, dedup, top_x, policy):
     data = DataFolder(spark, awkward_dir)
     inputs = {"detection_data": "detections", "location_data": "locations"}
     output = {LOCATION: "LongType", "item_rank": "IntegerType", ITEM: "StringType"}

@@ -7,7 +7,16 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from camtally.model import DELIVERY, DETECTION, DETECTION_FIELDS, ITEM, LOCATION, MESSAGE, NAME, VERSION
+from camtally.model import (
+    DELIVERY,
+    DETECTION,
+    DETECTION_FIELDS,
+    ITEM,
+    LOCATION,
+    MESSAGE,
+    NAME,
+    VERSION,
+)
 from camtally.operators.versions import version_times
 from camtally.plans.dashboard import refresh_panels
 from camtally.plans.layers import Layers, normalize_labels, replay_raw
@@ -173,7 +182,8 @@ def test_refreshes_of_a_growing_feed_with_ties_equal_one_rebuild(spark, tmp_path
 def test_compaction_changes_only_the_number_of_files(spark, data_dir):
     report = layer_compaction(spark, data_dir)
     files = bag(report, "table_name", "files_before", "files_after")
-    assert_matches_sql(report.drop("files_before", "files_after"), layers_sql.LAYER_CONTENTS, data_dir)
+    contents = report.drop("files_before", "files_after")
+    assert_matches_sql(contents, layers_sql.LAYER_CONTENTS, data_dir)
     assert all(after == 1 for _, _, after in files)
     assert {name for name, before, _ in files if before > 1} == {name for name, _, _ in files}
 
@@ -206,11 +216,12 @@ def test_expired_files_are_freed_or_reported(spark, tmp_path, same_run):
     Layers(spark, folder).load(frame(spark, "detection_feed", rows), frame(spark, "locations", []))
     if not same_run:
         begin_new_run()
-    assert bag(age_layers(spark, folder, as_of), "tier", "n_after") == {("cold", 1): 2, ("expired", 0): 3}
+    tiers = bag(age_layers(spark, folder, as_of), "tier", "n_after")
+    assert tiers == {("cold", 1): 2, ("expired", 0): 3}
 
     (report,) = tmp_path.glob("unfreed/*.json")
     listed = {path for paths in json.loads(report.read_text()).values() for path in paths}
-    on_disk = {str(path) for path in tmp_path.glob("*/write=*/*_date=*") if "_cold" not in str(path)}
+    on_disk = {path for path in map(str, tmp_path.glob("*/*/*_date=*")) if "_cold" not in path}
     assert listed == on_disk and len(listed) == (0 if same_run else 5)
     assert bag(age_layers(spark, folder, as_of), "tier") == {("cold",): 2}
     assert Tiers(Layers(spark, folder).enriched).cold.version == 1
@@ -234,7 +245,8 @@ def test_a_stopped_retry_leaves_each_message_in_one_place(spark, folder):
     # The faulty payloads are made up for the test.
     bodies = [payload(), payload(detection_oid="7"), "{cut"]
     tables = MessageTables(spark, folder)
-    tables.load(frame(spark, "detection_messages", [(n, at(0), x) for n, x in enumerate(bodies)] * 2))
+    messages = [(n, at(0), body) for n, body in enumerate(bodies)]
+    tables.load(frame(spark, "detection_messages", messages * 2))
     with stop_at(tables.dead_letters, "publish"):
         tables.retry()
     for _ in range(2):

@@ -60,7 +60,7 @@ def test_batch_boundaries_do_not_matter(spark, awkward_dir, folder, batches):
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
-def test_every_job_ends_alike_in_other_batches(spark, awkward_dir, monkeypatch, query, sql, batches):
+def test_jobs_end_alike_in_other_batches(spark, awkward_dir, monkeypatch, query, sql, batches):
     monkeypatch.setattr("camtally.streaming.playback.MIN_BATCHES", batches)
     monkeypatch.setattr("camtally.streaming.job.MERGE_EVERY", 3)
     with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
@@ -127,7 +127,8 @@ def test_every_layer_is_whole_after_a_stop_between_two_tables(spark, folder, del
         deliver(stopping, rows)
     live = LiveDashboard(spark, f"{folder}/dashboard")
     live.refresh(job().layers)
-    assert bag(live.panels().where("panel = 'location'"), "n_detections", "n_duplicates") == {(2, 0): 1}
+    places = live.panels().where("panel = 'location'")
+    assert bag(places, "n_detections", "n_duplicates") == {(2, 0): 1}
     deliver(job(), [])
 
     layers = job().layers
@@ -183,7 +184,8 @@ def test_delayed_rows_count_once_under_a_horizon(spark, folder, deliver):
     for number, second in enumerate([0, DAY, DAY + 1]):
         deliver(job(), [delivery(number, second, number, second)])
     # Three copies of a new id and a copy of an evicted one, in a batch that has to run twice.
-    delayed, stopping = [delivery(10 + n, n, 7, 0) for n in range(3)] + [delivery(20, 5, 0, 0)], job()
+    delayed = [*(delivery(10 + n, n, 7, 0) for n in range(3)), delivery(20, 5, 0, 0)]
+    stopping = job()
     with stop_at(stopping.metrics, "publish"):
         deliver(stopping, delayed)
     deliver(job(), [delivery(21, 9, 7, 0), delivery(22, 9, 8, 0), delivery(23, DAY + 2, 2, DAY)])

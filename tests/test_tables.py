@@ -124,7 +124,8 @@ def test_compaction_of_a_table_without_partitions(spark, rows, folder):
 
 def test_compaction_spares_large_files_and_keeps_ranges_apart(spark, folder):
     def noise(start, count):
-        return spark.range(start, start + count, numPartitions=1).selectExpr("1 day", "xxhash64(id) n")
+        ids = spark.range(start, start + count, numPartitions=1)
+        return ids.selectExpr("1 AS day", "xxhash64(id) AS n")
 
     table = SnapshotTable(spark, folder, "day", cluster_by=["n"])
     table.append(noise(0, 20_000).union(noise(20_000, 10).repartition(2)), regroup=False)
@@ -136,7 +137,8 @@ def test_compaction_spares_large_files_and_keeps_ranges_apart(spark, folder):
     assert compact(table, 100_000) == ["1"] and compact(table, 100_000) == []
     assert bag(table.read()) == bag(reader)
     table.vacuum()
-    merged = [pq.read_table(f"{folder}/{name}")["n"].to_pylist() for name in table.files() if name != large]
+    new = table.files().keys() - {large}
+    merged = [pq.read_table(f"{folder}/{name}")["n"].to_pylist() for name in new]
     assert len(merged) == 3 and all(a[-1] < b[0] for a, b in pairwise(sorted(merged)))
     assert Path(folder, large).exists() and len(table.unused_folders()) == 1
 

@@ -214,7 +214,8 @@ def test_a_repeated_csv_header_is_audited(spark, settings, tmp_path):
     assert bag(run_top_items(spark, config)) == RANKING
     audit = config.audit("unusable_detection_data")
     lines = audit.read_back(spark, "file_path string, line_text string, reason string")
-    assert bag(lines, "line_text", "reason") == {(HEADER, "bad_number"): 2, ("1,2", "field_count"): 1}
+    expected = {(HEADER, "bad_number"): 2, ("1,2", "field_count"): 1}
+    assert bag(lines, "line_text", "reason") == expected
 
 
 def test_an_incremental_update_survives_a_stop_and_a_repeat(spark, awkward_dir, folder):
