@@ -64,12 +64,13 @@ class Playback:
         self.stream = read_file_stream(spark, self._storage.url("inbox"), rows.schema)
 
     def run(self, job: StreamJob, stream: DataFrame | None = None) -> None:
-        """Run `job` until all rows are in.
+        """Run `job` until all rows are in, then remove the files that were laid out for it.
 
         `stream` stands in for `self.stream` where the caller has added to it.
         """
         source = self.stream if stream is None else stream
         self._drive(job, source, lambda _: self._release_next())
+        self._storage.delete("")
 
     def run_until_failure(self, job: StreamJob) -> None:
         """Run `job` and make it fail halfway: after a batch's writes, before its commit."""
