@@ -71,11 +71,10 @@ def repeated_spans(documents: DataFrame, window: int = 13) -> DataFrame:
         for origins in _repeats(map(_SuperKmers.from_parcel, parcels), window, held_bytes):
             yield _merged(origins)
 
-    parcels = per_partition(
-        texts.withColumn("variant", F.hash("text")),
-        send,
-        "bucket int, origins binary, lengths binary, strings binary",
-    )
+    # Sorting makes a task that is run again settle the same super-k-mers.
+    ordered = texts.withColumn("variant", F.hash("text")).sortWithinPartitions("doc_id", "variant")
+    schema = "bucket int, origins binary, lengths binary, strings binary"
+    parcels = per_partition(ordered, send, schema)
     with configured(spark, FREE_SHUFFLES):
         return materialize(per_bucket(parcels, n_buckets, judge, _SPAN_SCHEMA))
 
