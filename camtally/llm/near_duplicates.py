@@ -8,7 +8,7 @@ all remaining candidates, except those that are connected by then.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -21,15 +21,12 @@ from pyspark.sql import functions as F
 from camtally.llm import linking
 from camtally.llm.linking import LINK_SCHEMA, having_id, linked_groups
 from camtally.llm.lsh_forest import Forest
-from camtally.llm.parcels import FREE_SHUFFLES
 from camtally.llm.tasks import Batches, per_partition, per_slice, texts_of
 from camtally.llm.words import LOWER_CASE, Words, window_hashes
 from camtally.operators.dedup import keep_first
-from camtally.session import configured
+from camtally.session import cached
 from camtally.sources.workspace import materialize, scratch_tables
 
-Store = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -69,18 +66,26 @@ def near_duplicate_groups(
     """
     spark, texts = documents.sparkSession, texts_of(documents)
     threshold = similarity.percent / 100
-    with configured(spark, FREE_SHUFFLES), scratch_tables(spark) as store:
+    with scratch_tables(spark) as store, ExitStack() as caches:
+
+        def hold(rows: DataFrame) -> DataFrame:
+            """For what is quickly derived again from a stored table, if an executor is lost."""
+            return caches.enter_context(cached(rows))
+
+        def confirmed(pairs: DataFrame) -> DataFrame:
+            ids = hold(pairs.select(F.explode(F.array("high", "low")).alias("doc_id")).distinct())
+            return _similar(pairs, store(having_id(texts, ids)).distinct(), similarity)
+
         signed = store(_signed(texts, similarity, forest))
         linkable = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
-        originals = store(keep_first(linkable, ["fingerprint"], ["doc_id"]))
-
+        originals = hold(keep_first(linkable, ["fingerprint"], ["doc_id"]))
         leaves = store(forest.leaves(originals, threshold))
-        likeliest = store(_spanning_pairs(leaves, store))
-        groups = linked_groups(store(_confirmed(likeliest, texts, similarity, store)))
-        others = store(forest.pairs_across_groups(_grouped(leaves, groups), threshold))
-        links = _confirmed(others, texts, similarity, store).union(groups)
 
-        groups = linked_groups(store(links.union(_copies(linkable, originals))))
+        likeliest = store(_spanning_pairs(hold(_neighbours(leaves))))
+        groups = linked_groups(hold(confirmed(likeliest)))
+        others = hold(forest.pairs_across_groups(_grouped(leaves, groups), threshold))
+        links = confirmed(others).union(groups).union(_copies(linkable, originals))
+        groups = linked_groups(hold(links))
         members = _grouped(signed, groups).select(
             "doc_id",
             "n_shingles",
@@ -132,7 +137,13 @@ def _grouped(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return labelled.withColumn("group", F.coalesce("group", "doc_id"))
 
 
-def _spanning_pairs(leaves: DataFrame, store: Store) -> DataFrame:
+def _neighbours(leaves: DataFrame) -> DataFrame:
+    ends = F.greatest("doc_id", "neighbour"), F.least("doc_id", "neighbour")
+    pairs = leaves.where("neighbour IS NOT NULL").select(*ends, "agreement")
+    return pairs.toDF("high", "low", "agreement").distinct()
+
+
+def _spanning_pairs(pairs: DataFrame) -> DataFrame:
     """Of the pairs of neighbours, the likeliest that close no cycle within a task's share."""
 
     def span(batches: Batches) -> Batches:
@@ -153,29 +164,19 @@ def _spanning_pairs(leaves: DataFrame, store: Store) -> DataFrame:
             useful = map(joins, batch["high"].to_pylist(), batch["low"].to_pylist())
             yield batch.select(["high", "low"]).filter(pa.array(useful, pa.bool_()))
 
-    ends = F.greatest("doc_id", "neighbour"), F.least("doc_id", "neighbour")
-    pairs = leaves.where("neighbour IS NOT NULL").select(*ends, "agreement")
-    pairs = store(pairs.toDF("high", "low", "agreement").distinct())
     shares = pairs.repartition(pairs.count() // linking.LINKS_PER_TASK + 1)
     ranked = shares.sortWithinPartitions(F.desc("agreement"), "high", "low")
     return per_partition(ranked, span, LINK_SCHEMA)
 
 
-def _confirmed(
-    pairs: DataFrame, texts: DataFrame, similarity: Similarity, store: Store
-) -> DataFrame:
-    """The pairs whose full sets are similar. Only the texts of the pairs enter the joins."""
-    if pairs.isEmpty():
-        return pairs
+def _similar(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs whose full sets are similar."""
 
     def confirm(batch: pa.RecordBatch) -> pa.RecordBatch:
         sides = similarity.sets(batch["text"]), similarity.sets(batch["other_text"])
         similar = pa.array(map(similarity.holds, *sides), pa.bool_())
         return batch.select(["high", "low"]).filter(similar)
 
-    ids = store(pairs.select(F.explode(F.array("high", "low")).alias("doc_id")).distinct())
-    needed = store(having_id(texts, ids).distinct())
-    both = pairs.join(needed.toDF("low", "other_text"), "low").join(
-        needed.toDF("high", "text"), "high"
-    )
+    both = pairs.join(texts.toDF("low", "other_text"), "low")
+    both = both.join(texts.toDF("high", "text"), "high")
     return per_slice(both, confirm, LINK_SCHEMA)
