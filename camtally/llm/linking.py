@@ -26,7 +26,7 @@ def least_reachable(high: np.ndarray, low: np.ndarray, n_nodes: int) -> np.ndarr
 
 
 def linked_groups(links: DataFrame) -> DataFrame:
-    """From stored links, each `node` with the least node of its group, which has no row itself.
+    """From stored or cached links, each `node` with the least of its group, which has no row.
 
     Tasks first reduce bounded shares of the links to stars, which spares most distributed rounds.
     """
@@ -44,7 +44,7 @@ def linked_groups(links: DataFrame) -> DataFrame:
 
 
 def having_id(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The rows whose id is in a stored one-column table; with `left_anti`, the others.
+    """The rows whose id is in a stored or cached table of ids; with `left_anti`, the others.
 
     Up to `BROADCAST_IDS` ids are broadcast, so that the rows need no shuffle. Null matches null.
     """

@@ -24,6 +24,7 @@ from camtally.llm.lsh_forest import Forest
 from camtally.llm.tasks import Batches, per_partition, per_slice, texts_of
 from camtally.llm.words import LOWER_CASE, Words, window_hashes
 from camtally.operators.dedup import keep_first
+from camtally.operators.joins import look_up
 from camtally.session import cached
 from camtally.sources.workspace import materialize, scratch_tables
 
@@ -126,10 +127,10 @@ def _signed(texts: DataFrame, similarity: Similarity, forest: Forest) -> DataFra
 
 
 def _copies(linkable: DataFrame, originals: DataFrame) -> DataFrame:
-    """Link each document to the first with the same set. Spark splits the join of a hot set."""
+    """Link each document to the first with the same set. The lookup salts a hot set."""
     firsts = originals.select("fingerprint", F.col("doc_id").alias("low"))
     members = linkable.select("fingerprint", F.col("doc_id").alias("high"))
-    return members.join(firsts, "fingerprint").where("high > low").select("high", "low")
+    return look_up(members, firsts, ["fingerprint"]).where("high > low").select("high", "low")
 
 
 def _grouped(rows: DataFrame, groups: DataFrame) -> DataFrame:
