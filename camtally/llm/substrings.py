@@ -32,7 +32,7 @@ from camtally.sources.workspace import materialize
 
 # The corpus text whose super-k-mers make up one bucket, and the strings that a task holds at once.
 BUCKET_BYTES = 3 << 20
-HELD_BYTES = 24 << 20
+HELD_BYTES = 16 << 20
 
 _MINIMISER_WORDS = 3
 _MOST_WINDOWS = 32  # Cuts a repetitive text into equal super-k-mers, which can be settled.

@@ -1,6 +1,8 @@
 """Running numpy and Arrow code in Spark tasks, on a bounded amount of text at a time."""
 
+import ctypes
 import io
+import platform
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -30,7 +32,12 @@ def texts_of(documents: DataFrame) -> DataFrame:
 def per_partition(rows: DataFrame, work: Callable[[Batches], Batches], schema) -> DataFrame:
     """Apply `work` to the stream of batches of each partition."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+
+    def run(batches: Batches) -> Batches:
+        yield from work(batches)
+        _release_memory()
+
+    return rows.mapInArrow(run, schema)
 
 
 def per_slice(
@@ -86,6 +93,22 @@ def even_ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise(np.unique(np.searchsorted(ends, marks, side="right")).tolist())
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand text to Python in small batches, unless the session has chosen a size.
+
+    Both sides buffer a whole batch outside the JVM's heap.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(setting, spark.conf.get(setting, None) or str(4 * SLICE_BYTES))
+
+
+def _release_memory() -> None:
+    """Return freed buffers to the system, since a worker lives on to serve other operators."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable on executors that do not have it installed."""
     package = Path(__file__).parents[1]
