@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from camtally.llm import bpe, near_duplicates, substrings
 from camtally.llm.corpus import DOCUMENT_COLUMNS, TOXIC_FROM, Corpus, multilingual_tokenizer
 from camtally.llm.decontamination import drop_contaminated
+from camtally.llm.tasks import limit_batches
 from camtally.llm.toxicity import score_toxicity
 from camtally.session import create_session
 from camtally.sources.workspace import materialize, scratch_tables
@@ -24,18 +25,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a chain, learned from the corpus's labelled documents, finds toxic."""
     corpus = Corpus(spark, sf_dir)
     chain = corpus.moderation_chain(corpus.table("documents"))
-    scored = score_toxicity(docs.select(*DOCUMENT_COLUMNS), chain)
+    scored = score_toxicity(_prepared(docs), chain)
     return scored.where(F.col("toxic_score") < TOXIC_FROM).select(*DOCUMENT_COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of exact and near copies, and one row of each id."""
-    return near_duplicates.drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
+    return near_duplicates.drop_near_duplicates(_prepared(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out what an earlier document has too, and drop a document that loses all its words."""
-    cut = substrings.remove_repeated_passages(docs.select(*DOCUMENT_COLUMNS))
+    cut = substrings.remove_repeated_passages(_prepared(docs))
     untouched = F.col("n_removed") == 0
     return (
         cut.where(untouched | (F.col("n_removed") < F.col("n_words")))
@@ -47,12 +48,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_benchmark_overlaps(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the corpus's benchmark."""
     benchmark = Corpus(spark, sf_dir).table("benchmark")
-    return drop_contaminated(docs.select(*DOCUMENT_COLUMNS), benchmark)
+    return drop_contaminated(_prepared(docs), benchmark)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, their number, and a digest of the bytes that they decode to."""
-    return bpe.encode_and_decode(docs, multilingual_tokenizer()).select(
+    return bpe.encode_and_decode(_prepared(docs), multilingual_tokenizer()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",
@@ -60,6 +61,12 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     )
 
 
+def _prepared(docs: DataFrame) -> DataFrame:
+    """The stages follow each other on the same executors, so each keeps its buffers small."""
+    limit_batches(docs.sparkSession)
+    return docs.select(*DOCUMENT_COLUMNS)
+
+
 STAGES = [
     ("toxicity", drop_toxic),
     ("minhash_near_dedup", drop_near_duplicates),
