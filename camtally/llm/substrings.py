@@ -97,7 +97,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
     )
     cut = sliced_function(documents.sparkSession, _cut, "text string, n_words long, n_removed long")
     joined = rows.join(materialize(spans).hint("shuffle_hash"), ["doc_id", "variant"], "left")
-    result = joined.select("row", cut("row.text", "spans").alias("cut"))
+    # Spark would otherwise run the cut a second time for any filter on its result.
+    result = joined.select("row", cut.asNondeterministic()("row.text", "spans").alias("cut"))
     new = ("text", "n_words", "n_removed")
     columns = {name.lower(): F.col("row")[name].alias(name) for name in documents.columns}
     columns |= {name: F.col("cut")[name].alias(name) for name in new}
