@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+import re
 import struct
 import weakref
 from collections.abc import Callable, Sequence
@@ -31,6 +32,21 @@ from camtally.llm.tasks import per_partition, per_slice, texts_of
 # Splits a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The code points of the letters and digits that Unicode gained after version 16.0. The `regex`
+# module knows them, while tiktoken splits text by 16.0, in which they are unassigned.
+_RECENT_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20
+    18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
+    2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_RECENT_RANGES = re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _RECENT_CODE_POINTS)
+# One comparison rules out the common scripts before the many ranges are tried.
+_RECENT = re.compile(f"[{_RECENT_RANGES[0]}-{_RECENT_RANGES[-1]}](?<=[{_RECENT_RANGES}])")
+_NEVER_ASSIGNED = "\uffff"
+
 _LEAF_BYTES = 8
 _LEAF_TOKENS = 512
 _MEMO_KEY_LENGTH = 48
@@ -81,8 +97,7 @@ class Tokenizer:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, as little-endian unsigned 32-bit integers."""
-        pieces = self._pattern.findall(text, concurrent=False)
-        return b"".join(map(self._pieces.__getitem__, pieces))
+        return b"".join(map(self._pieces.__getitem__, self._split(text)))
 
     def decode(self, ids: Sequence[int]) -> bytes:
         """The bytes of the ids, concatenated up the tree of their halves."""
@@ -117,6 +132,13 @@ class Tokenizer:
                 return both[:low] + window + both[high:]
         return both
 
+    def _split(self, text: str) -> list[str]:
+        """The matches of the pattern, with the letters and digits of Unicode 16.0."""
+        masked, n_recent = _RECENT.subn(_NEVER_ASSIGNED, text)
+        if not n_recent:
+            return self._pattern.findall(text, concurrent=False)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+
     def _fit(self, *pair: int) -> bool:
         return self._windows[self.decode(pair)] == pair
 

@@ -46,6 +46,21 @@ def test_ids_equal_those_of_tiktoken(tokenizer, oracle, text):
     assert tokenizer.encode(text) == packed(oracle(text))
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_character_is_classed_as_by_tiktoken(kind):
+    ranks = {token: rank for rank, token in enumerate(BYTES)}
+    text = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    encoding = tiktoken.Encoding("test", pat_str=kind, mergeable_ranks=ranks, special_tokens={})
+    expected = set(bytes(encoding.encode_ordinary(text)).decode())
+    found = set(bpe.Tokenizer(ranks, kind).encode(text)[::4].decode())
+    assert not found ^ expected
+
+
+def test_a_recent_letter_or_digit_ends_a_piece(tokenizer, oracle):
+    text = "the\ua7ce's \U000323b0't 12\U00011de0'll \u0378\u088f'd"
+    assert tokenizer.encode(text) == packed(oracle(text))
+
+
 @given(
     st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=25),
     st.text("ab", min_size=6, max_size=90),
