@@ -24,6 +24,7 @@ from camtally.llm.lsh_forest import Forest
 from camtally.llm.tasks import Batches, per_partition, per_slice, texts_of
 from camtally.llm.words import LOWER_CASE, Words, window_hashes
 from camtally.operators.dedup import keep_first
+from camtally.operators.hot_keys import hot_key_test, salt_buckets
 from camtally.operators.joins import look_up
 from camtally.session import cached
 from camtally.sources.workspace import materialize, scratch_tables
@@ -74,7 +75,7 @@ def near_duplicate_groups(
             return caches.enter_context(cached(rows))
 
         def confirmed(pairs: DataFrame) -> DataFrame:
-            ids = hold(pairs.select(F.explode(F.array("high", "low")).alias("doc_id")).distinct())
+            ids = hold(_ends(pairs).distinct())
             return _similar(pairs, store(having_id(texts, ids)).distinct(), similarity)
 
         signed = store(_signed(texts, similarity, forest))
@@ -178,6 +179,25 @@ def _similar(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
         similar = pa.array(map(similarity.holds, *sides), pa.bool_())
         return batch.select(["high", "low"]).filter(similar)
 
-    both = pairs.join(texts.toDF("low", "other_text"), "low")
-    both = both.join(texts.toDF("high", "text"), "high")
-    return per_slice(both, confirm, LINK_SCHEMA)
+    return per_slice(_with_texts(pairs, texts), confirm, LINK_SCHEMA)
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("high", "low")).alias("doc_id"))
+
+
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each pair with the `text` of its high end and the `other_text` of its low end.
+
+    An original may be paired with all its copies. The pairs of such a document are salted, and
+    only its text is repeated for every salt.
+    """
+    on, keys = ["doc_id"], {}
+    if (is_hot := hot_key_test(_ends(pairs), on)) is not None:
+        n_salts = F.when(is_hot, salt_buckets(pairs.sparkSession)).otherwise(1).cast("long")
+        texts = texts.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        on, keys = ["doc_id", "salt"], {"salt": F.pmod(F.xxhash64("high", "low"), n_salts)}
+    for end, name in (("low", "other_text"), ("high", "text")):
+        keyed = pairs.withColumn("doc_id", F.col(end)).withColumns(keys)
+        pairs = keyed.join(texts.withColumnRenamed("text", name), on).drop(*on)
+    return pairs

@@ -3,8 +3,9 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pytest
 
-from camtally.llm import linking, lsh_forest
+from camtally.llm import linking, lsh_forest, near_duplicates
 from camtally.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from camtally.operators import hot_keys, joins
 from camtally.session import configured
@@ -60,6 +61,22 @@ def test_crowds_are_grouped_exactly_when_nothing_fits_in_one_task(spark, monkeyp
         assert bag(near_duplicate_groups(table(spark, documents))) == brute_force(documents)
 
 
+@pytest.mark.parametrize("original", [0, 2_999])
+def test_the_pairs_of_one_original_are_spread_over_tasks(spark, monkeypatch, original):
+    monkeypatch.setattr(hot_keys, "HOT_KEY_ROWS", 0)
+    ids = spark.range(3_000)
+    texts = ids.selectExpr("id AS doc_id", "string(id) AS text")
+    ends = f"greatest(id, {original}) AS high", f"least(id, {original}) AS low"
+    pairs = ids.where(ids.id != original).selectExpr(*ends)
+    shuffled = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with configured(spark, shuffled):
+        both = near_duplicates._with_texts(pairs, texts)
+        rows = both.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert Counter((row.high, row.low) for row in rows) == bag(pairs)
+    assert all((row.text, row.other_text) == (str(row.high), str(row.low)) for row in rows)
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 3
+
+
 def test_a_region_is_as_deep_as_its_crowd_requires():
     roots = np.array([1, 1, 1, 2, 2, 2, 2, 2, 2, 2])
     paths = np.array([[0x00], [0x70], [0xF0], *[[0x11]] * 2, *[[0x12]] * 2, [0x20], [0x2F], [0x30]])
