@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from camtally.llm.arrays import bytes_of, mixed, run_bounds, strings_of
 from camtally.llm.linking import LINK_SCHEMA
+from camtally.llm.parities import may_reach
 from camtally.llm.tasks import Batches, per_partition
 from camtally.llm.words import window_hashes
 
@@ -94,20 +95,24 @@ class Forest:
 
         Candidates are neighbours, and documents in one region. Under a crowded root, every
         document is also paired with the most typical ones there, since copies of an original may
-        resemble it and not each other.
+        resemble it and not each other. A crowd has many pairs a little under the threshold, which
+        signatures cannot tell from links; those that `parities` prove dissimilar are left out.
         """
 
         def pairs(batch: pa.RecordBatch) -> pa.RecordBatch:
             page, groups = _Page.of(batch, threshold), batch["group"].to_numpy()
+            parities = bytes_of(batch["parities"])[0].reshape(len(batch), -1)
             found = []
             for first, second in page.candidates(self.region_size):
                 apart = groups[first] != groups[second]
                 ends = np.stack([first[apart], second[apart]])
-                found.append(page.ids[ends[:, page.agreement(*ends) > 0]])
+                ends = ends[:, page.agreement(*ends) > 0]
+                possible = may_reach(threshold, *parities[ends], page.sizes[ends].sum(axis=0))
+                found.append(page.ids[ends[:, possible]])
             ids = np.concatenate(found, axis=1)
             return pa.record_batch({"high": ids.max(axis=0), "low": ids.min(axis=0)})
 
-        leaves = leaves.select("root", "path", "doc_id", "n_shingles", "group")
+        leaves = leaves.select("root", "path", "doc_id", "n_shingles", "group", "parities")
         return _per_page(leaves, pairs, LINK_SCHEMA).distinct()
 
 

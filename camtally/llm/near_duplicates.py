@@ -3,7 +3,7 @@
 Equal sets are collapsed first. An LSH forest then proposes pairs in two steps, and every link is
 confirmed on the full sets. The first step tries only a spanning forest of the likeliest
 neighbours, which joins a large group of copies with about one comparison each. The second tries
-all remaining candidates, except those that are connected by then.
+all remaining candidates, except those that are connected by then or provably dissimilar.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from camtally.llm import linking
 from camtally.llm.linking import LINK_SCHEMA, having_id, linked_groups
 from camtally.llm.lsh_forest import Forest
+from camtally.llm.parities import parities_of
 from camtally.llm.tasks import Batches, per_partition, per_slice, texts_of
 from camtally.llm.words import LOWER_CASE, Words, window_hashes
 from camtally.operators.dedup import keep_first
@@ -80,12 +81,15 @@ def near_duplicate_groups(
 
         signed = store(_signed(texts, similarity, forest))
         linkable = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
-        originals = hold(keep_first(linkable, ["fingerprint"], ["doc_id"]))
+        originals = hold(keep_first(linkable.drop("parities"), ["fingerprint"], ["doc_id"]))
         leaves = store(forest.leaves(originals, threshold))
 
         likeliest = store(_spanning_pairs(hold(_neighbours(leaves))))
         groups = linked_groups(hold(confirmed(likeliest)))
-        others = hold(forest.pairs_across_groups(_grouped(leaves, groups), threshold))
+        placed = having_id(linkable, hold(leaves.select("doc_id").distinct()))
+        marks = _grouped(placed.select("doc_id", "n_shingles", "parities").distinct(), groups)
+        marked = leaves.join(marks, ["doc_id", "n_shingles"])
+        others = hold(forest.pairs_across_groups(marked, threshold))
         links = confirmed(others).union(groups).union(_copies(linkable, originals))
         groups = linked_groups(hold(links))
         members = _grouped(signed, groups).select(
@@ -119,11 +123,14 @@ def _signed(texts: DataFrame, similarity: Similarity, forest: Forest) -> DataFra
         sets = similarity.sets(batch["text"])
         sizes = pa.array(map(len, sets), pa.int64())
         fingerprints = pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary())
-        columns = [batch["doc_id"], sizes, fingerprints, *forest.sign(sets)]
-        names = ["doc_id", "n_shingles", "fingerprint", "roots", "signature"]
+        columns = [batch["doc_id"], sizes, fingerprints, *forest.sign(sets), parities_of(sets)]
+        names = ["doc_id", "n_shingles", "fingerprint", "roots", "signature", "parities"]
         return pa.record_batch(columns, names)
 
-    schema = "doc_id long, n_shingles long, fingerprint binary, roots array<long>, signature binary"
+    schema = (
+        "doc_id long, n_shingles long, fingerprint binary, "
+        "roots array<long>, signature binary, parities binary"
+    )
     return per_slice(texts, sign, schema)
 
 

@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from camtally.llm import linking, lsh_forest, near_duplicates
+from camtally.llm import linking, lsh_forest, near_duplicates, parities
 from camtally.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from camtally.operators import hot_keys, joins
 from camtally.session import configured
@@ -77,6 +77,22 @@ def test_the_pairs_of_one_original_are_spread_over_tasks(spark, monkeypatch, ori
     assert max(Counter(row.task for row in rows).values()) < len(rows) / 3
 
 
+def parities_allow(n_shared: int, n_own: int, seed: int) -> bool:
+    hashes = np.random.default_rng(seed).integers(0, 1 << 64, n_shared + 2 * n_own, np.uint64)
+    sets = [hashes[: n_shared + n_own], hashes[n_own:]]
+    packed = (np.frombuffer(row, np.uint8)[None] for row in parities.parities_of(sets).to_pylist())
+    return parities.may_reach(0.75, *packed, np.array([sum(map(len, sets))])).item()
+
+
+@pytest.mark.parametrize("n_own", [1, 2, 17, 400, 20_000])
+def test_parities_never_rule_out_a_pair_right_at_the_threshold(n_own):
+    assert all(parities_allow(6 * n_own, n_own, seed) for seed in range(50))
+
+
+def test_parities_rule_out_pairs_a_little_under_the_threshold():
+    assert not any(parities_allow(68, 16, seed) for seed in range(50))
+
+
 def test_a_region_is_as_deep_as_its_crowd_requires():
     roots = np.array([1, 1, 1, 2, 2, 2, 2, 2, 2, 2])
     paths = np.array([[0x00], [0x70], [0xF0], *[[0x11]] * 2, *[[0x12]] * 2, [0x20], [0x2F], [0x30]])
