@@ -23,6 +23,7 @@ from camtally.llm.linking import LINK_SCHEMA
 from camtally.llm.parities import may_reach
 from camtally.llm.tasks import Batches, per_partition
 from camtally.llm.words import window_hashes
+from camtally.operators.joins import look_up
 
 _PAGE_ROWS = 16_384
 _SHINGLES_AT_ONCE = 1024
@@ -90,6 +91,11 @@ class Forest:
         places = places.select("root", path.alias("path"), "doc_id", "n_shingles")
         return _per_page(places, neighbours, f"{schema}, neighbour long, agreement int")
 
+    def crowds(self, leaves: DataFrame) -> DataFrame:
+        """Each `root` that has more leaves than a region holds, with their number as `crowd`."""
+        sizes = leaves.groupBy("root").agg(F.count("*").alias("crowd"))
+        return sizes.where(F.col("crowd") > self.region_size)
+
     def pairs_across_groups(self, leaves: DataFrame, threshold: float) -> DataFrame:
         """All candidates among `leaves` that differ in their `group`, as distinct links.
 
@@ -116,6 +122,11 @@ class Forest:
         return _per_page(leaves, pairs, LINK_SCHEMA).distinct()
 
 
+def crowded_documents(leaves: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Each `doc_id` under a crowded root."""
+    return look_up(leaves, crowds, ["root"]).where("crowd IS NOT NULL").select("doc_id").distinct()
+
+
 @dataclass(frozen=True)
 class _Page:
     """Consecutive rows of the sorted forest."""

@@ -4,6 +4,8 @@ Equal sets are collapsed first. An LSH forest then proposes pairs in two steps,
 confirmed on the full sets. The first step tries only a spanning forest of the likeliest
 neighbours, which joins a large group of copies with about one comparison each. The second tries
 all remaining candidates, except those that are connected by then or provably dissimilar.
+The forest tries only some pairs under a crowded root, so an exact join of the documents under such
+roots then finds all their links that would still join two groups.
 """
 
 from __future__ import annotations
@@ -20,8 +22,9 @@ from pyspark.sql import functions as F
 
 from camtally.llm import linking
 from camtally.llm.linking import LINK_SCHEMA, having_id, linked_groups
-from camtally.llm.lsh_forest import Forest
+from camtally.llm.lsh_forest import Forest, crowded_documents
 from camtally.llm.parities import parities_of
+from camtally.llm.prefix_join import possible_pairs
 from camtally.llm.tasks import Batches, per_partition, per_slice, texts_of
 from camtally.llm.words import LOWER_CASE, Words, window_hashes
 from camtally.operators.dedup import keep_first
@@ -75,7 +78,7 @@ def near_duplicate_groups(
             """For what is quickly derived again from a stored table, if an executor is lost."""
             return caches.enter_context(cached(rows))
 
-        def confirmed(pairs: DataFrame) -> DataFrame:
+        def confirmed(pairs: DataFrame, texts: DataFrame = texts) -> DataFrame:
             ids = hold(_ends(pairs).distinct())
             return _similar(pairs, store(having_id(texts, ids)).distinct(), similarity)
 
@@ -87,11 +90,20 @@ def near_duplicate_groups(
         likeliest = store(_spanning_pairs(hold(_neighbours(leaves))))
         groups = linked_groups(hold(confirmed(likeliest)))
         placed = having_id(linkable, hold(leaves.select("doc_id").distinct()))
-        marks = _grouped(placed.select("doc_id", "n_shingles", "parities").distinct(), groups)
-        marked = leaves.join(marks, ["doc_id", "n_shingles"])
+        marks = store(placed.select("doc_id", "n_shingles", "parities").distinct())
+        marked = leaves.join(hold(_grouped(marks, groups)), ["doc_id", "n_shingles"])
+        crowds = store(forest.crowds(marked))
+        crowded = store(crowded_documents(leaves, crowds))
         others = hold(forest.pairs_across_groups(marked, threshold))
         links = confirmed(others).union(groups).union(_copies(linkable, originals))
         groups = linked_groups(hold(links))
+        if not crowded.isEmpty():
+            theirs = store(having_id(texts, crowded.select("doc_id")))
+            rest = possible_pairs(
+                theirs, _grouped(marks, groups), similarity.sets, similarity.percent, store
+            )
+            if not (rest := store(rest)).isEmpty():
+                groups = linked_groups(hold(confirmed(rest, theirs).union(groups)))
         members = _grouped(signed, groups).select(
             "doc_id",
             "n_shingles",

@@ -5,10 +5,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from camtally.llm import linking, lsh_forest, near_duplicates, parities
+from camtally.llm import linking, lsh_forest, near_duplicates, parities, prefix_join
 from camtally.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from camtally.operators import hot_keys, joins
 from camtally.session import configured
+from camtally.sources.workspace import materialize
 from tests.compare import bag
 from tests.llm.made_up import ODD_ROWS, least_connected, prose, split, table, words
 
@@ -61,6 +62,37 @@ def test_crowds_are_grouped_exactly_when_nothing_fits_in_one_task(spark, monkeyp
         assert bag(near_duplicate_groups(table(spark, documents))) == brute_force(documents)
 
 
+def test_a_template_crowd_is_joined_through_an_untypical_document(spark):
+    def filled(n: int, n_own: int) -> str:
+        return " ".join([prose(1, 104), *(f"own{n}x{place}" for place in range(n_own))])
+
+    # All resemble the one with 13 words of its own, and no two of the others resemble each other.
+    documents = [(n, filled(n, 13 if n == 700 else 18 + n % 3)) for n in range(2_000)]
+    found = near_duplicate_groups(table(spark, documents))
+    assert found.where("kept").count() == 1
+    assert bag(found) == brute_force(documents)
+
+
+@pytest.mark.parametrize("most_common", [3, 1_000])
+def test_the_prefix_join_misses_no_pair_in_any_order_of_shingles(spark, monkeypatch, most_common):
+    monkeypatch.setattr(prefix_join, "_TILE_SIDE", 16)
+    monkeypatch.setattr(prefix_join, "_MOST_COMMON", most_common)
+    draw, similarity = random.Random(0), near_duplicates.Similarity(shingle_words=1)
+    sets = [set(draw.sample("abcdefghijklmnop", draw.randint(1, 16))) for _ in range(300)]
+    texts = table(spark, list(enumerate(map(" ".join, sets)))).select("doc_id", "text")
+    marks = near_duplicates._signed(texts, similarity, lsh_forest.Forest()).selectExpr(
+        "doc_id", "n_shingles", "parities", "greatest(doc_id, 99) AS group"
+    )
+    expected = {
+        (high, low)
+        for low, high in combinations(range(300), 2)
+        if high > 99 and 4 * len(sets[low] & sets[high]) >= 3 * len(sets[low] | sets[high])
+    }
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        found = bag(prefix_join.possible_pairs(texts, marks, similarity.sets, 75, materialize))
+    assert expected and expected <= set(found) and all(high > 99 for high, _ in found)
+
+
 @pytest.mark.parametrize("original", [0, 2_999])
 def test_the_pairs_of_one_original_are_spread_over_tasks(spark, monkeypatch, original):
     monkeypatch.setattr(hot_keys, "HOT_KEY_ROWS", 0)
