@@ -3,19 +3,19 @@
 Every tree orders the documents by another rotation of their MinHash signature. Its first few
 hashes form the `root`, and four bits of each further hash the `path`. Sorting puts the documents
 with the longest common prefixes next to each other, so one range-partitioned sort builds all trees
-and spreads even a region that holds most of the corpus. Where a task or a page ends inside a
-region, that region of that one tree is split there; the other trees are split elsewhere.
+and spreads even a region that holds most of the corpus. When regions are searched, only a crowded
+root can span tasks or pages. Its hubs are chosen over the whole root and meet all its documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from camtally.llm.arrays import bytes_of, mixed, run_bounds, strings_of
@@ -29,6 +29,8 @@ _PAGE_ROWS = 16_384
 _SHINGLES_AT_ONCE = 1024
 _HUBS = 4
 _SCREEN_SIGMAS = 4.5
+_ORDER = ["root", "path", "doc_id"]
+_MARKED = [*_ORDER, "n_shingles", "group", "parities"]
 
 
 @dataclass(frozen=True)
@@ -89,42 +91,85 @@ class Forest:
 
         schema = "root long, path binary, doc_id long, n_shingles long"
         places = places.select("root", path.alias("path"), "doc_id", "n_shingles")
-        return _per_page(places, neighbours, f"{schema}, neighbour long, agreement int")
+        places = places.repartitionByRange(*_ORDER)
+        return self._per_page(places, neighbours, f"{schema}, neighbour long, agreement int")
 
     def crowds(self, leaves: DataFrame) -> DataFrame:
         """Each `root` that has more leaves than a region holds, with their number as `crowd`."""
         sizes = leaves.groupBy("root").agg(F.count("*").alias("crowd"))
         return sizes.where(F.col("crowd") > self.region_size)
 
-    def pairs_across_groups(self, leaves: DataFrame, threshold: float) -> DataFrame:
-        """All candidates among `leaves` that differ in their `group`, as distinct links.
+    def pairs_across_groups(
+        self, leaves: DataFrame, crowds: DataFrame, threshold: float
+    ) -> DataFrame:
+        """The neighbours, and documents in one region, that differ in their `group`, as links.
 
-        Candidates are neighbours, and documents in one region. Under a crowded root, every
-        document is also paired with the most typical ones there, since copies of an original may
-        resemble it and not each other. A crowd has many pairs a little under the threshold, which
-        signatures cannot tell from links; those that `parities` prove dissimilar are left out.
+        A root that is not among the `crowds` is one region, and no task or page ends inside it.
         """
 
         def pairs(batch: pa.RecordBatch) -> pa.RecordBatch:
-            page, groups = _Page.of(batch, threshold), batch["group"].to_numpy()
-            parities = bytes_of(batch["parities"])[0].reshape(len(batch), -1)
-            found = []
-            for first, second in page.candidates(self.region_size):
-                apart = groups[first] != groups[second]
-                ends = np.stack([first[apart], second[apart]])
-                ends = ends[:, page.agreement(*ends) > 0]
-                possible = may_reach(threshold, *parities[ends], page.sizes[ends].sum(axis=0))
-                found.append(page.ids[ends[:, possible]])
-            ids = np.concatenate(found, axis=1)
-            return pa.record_batch({"high": ids.max(axis=0), "low": ids.min(axis=0)})
-
-        leaves = leaves.select("root", "path", "doc_id", "n_shingles", "group", "parities")
-        return _per_page(leaves, pairs, LINK_SCHEMA).distinct()
+            candidates = _Page.of(batch, threshold).candidates(self.region_size)
+            return _screened(batch, candidates, threshold)
+
+        sized = look_up(leaves.select(*_MARKED), crowds, ["root"])
+        within = [F.when(F.isnotnull("crowd"), F.col(name)) for name in ("path", "doc_id")]
+        return self._per_page(sized.repartitionByRange("root", *within), pairs, LINK_SCHEMA)
+
+    def _per_page(
+        self, places: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+    ) -> DataFrame:
+        ordered, n_rows = places.sortWithinPartitions(*_ORDER), max(_PAGE_ROWS, self.region_size)
+        return per_partition(ordered, lambda batches: map(work, _pages(batches, n_rows)), schema)
 
 
 def crowded_documents(leaves: DataFrame, crowds: DataFrame) -> DataFrame:
-    """Each `doc_id` under a crowded root."""
-    return look_up(leaves, crowds, ["root"]).where("crowd IS NOT NULL").select("doc_id").distinct()
+    """Each `doc_id` under a crowded root. Its `typicality` is the size of all its crowds."""
+    crowded = look_up(leaves, crowds, ["root"]).where("crowd IS NOT NULL")
+    return crowded.groupBy("doc_id").agg(F.sum("crowd").alias("typicality"))
+
+
+def hubs_of(leaves: DataFrame, crowds: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each crowded `root` with its `hubs`, the most typical of all its leaves."""
+    rows = look_up(leaves, crowds, ["root"]).where("crowd IS NOT NULL").join(crowded, "doc_id")
+    # Spark applies the limit in each task first, so a huge root does not gather in one.
+    rank = F.row_number().over(Window.partitionBy("root").orderBy(F.desc("typicality"), "doc_id"))
+    best = rows.withColumn("rank", rank).where(F.col("rank") <= _HUBS)
+    return best.groupBy("root").agg(F.collect_list(F.struct(*_MARKED)).alias("hubs"))
+
+
+def pairs_with_hubs(leaves: DataFrame, hubs: DataFrame, threshold: float) -> DataFrame:
+    """Links from every leaf of a crowded root to those of its hubs that are in another `group`.
+
+    Copies of an original may resemble it and not each other.
+    """
+
+    def pairs(batch: pa.RecordBatch) -> pa.RecordBatch:
+        both = pa.concat_batches([pa.record_batch(end.flatten(), _MARKED) for end in batch.columns])
+        return _screened(both, [np.arange(len(both)).reshape(2, -1)], threshold)
+
+    met = look_up(leaves.select(*_MARKED), hubs, ["root"])
+    ends = met.select(F.struct(*_MARKED).alias("leaf"), F.explode("hubs").alias("hub"))
+    apart = ends.where("leaf.group != hub.group")
+    return per_partition(apart, lambda batches: map(pairs, filter(len, batches)), LINK_SCHEMA)
+
+
+def _screened(batch: pa.RecordBatch, candidates: Iterable, threshold: float) -> pa.RecordBatch:
+    """The pairs of rows that differ in their group and may be similar, as links.
+
+    A crowd has many pairs a little under the threshold, which signatures cannot tell from links;
+    those that `parities` prove dissimilar are left out.
+    """
+    page, groups = _Page.of(batch, threshold), batch["group"].to_numpy()
+    parities = bytes_of(batch["parities"])[0].reshape(len(batch), -1)
+    found = []
+    for first, second in candidates:
+        apart = groups[first] != groups[second]
+        ends = np.stack([first[apart], second[apart]])
+        ends = ends[:, page.agreement(*ends) > 0]
+        possible = may_reach(threshold, *parities[ends], page.sizes[ends].sum(axis=0))
+        found.append(page.ids[ends[:, possible]])
+    ids = np.concatenate(found, axis=1)
+    return pa.record_batch({"high": ids.max(axis=0), "low": ids.min(axis=0)})
 
 
 @dataclass(frozen=True)
@@ -168,30 +213,15 @@ class _Page:
             together = self.roots if step == 1 else regions
             first = np.flatnonzero(together[step:] == together[:-step])
             yield first, first + step
-        bounds = run_bounds(self.roots)
-        for crowd in np.flatnonzero(np.diff(bounds) > size):
-            rows = np.arange(*bounds[crowd : crowd + 2])
-            cells = self.paths[rows] + 256 * np.arange(self.paths.shape[1])
-            typicality = np.bincount(cells.ravel())[cells].sum(axis=1)
-            for hub in rows[np.argsort(-typicality, kind="stable")[:_HUBS]]:
-                yield rows, np.full_like(rows, hub)
-
-
-def _per_page(
-    places: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
-) -> DataFrame:
-    order = ["root", "path", "doc_id"]
-    ordered = places.repartitionByRange(*order).sortWithinPartitions(*order)
-    return per_partition(ordered, lambda batches: map(work, _pages(batches)), schema)
 
 
-def _pages(batches: Batches) -> Batches:
+def _pages(batches: Batches, n_rows: int) -> Batches:
     """Cut sorted rows anew where a root ends. Pages of one huge root overlap by a row."""
     held: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
         rows = pa.concat_batches([*held, batch])
         last_root = run_bounds(rows["root"].to_numpy())[-2]
-        if len(rows) - last_root > _PAGE_ROWS:
+        if len(rows) - last_root > n_rows:
             yield rows
             last_root = len(rows) - 1
         elif last_root:

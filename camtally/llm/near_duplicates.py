@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from camtally.llm import linking
 from camtally.llm.linking import LINK_SCHEMA, having_id, linked_groups
-from camtally.llm.lsh_forest import Forest, crowded_documents
+from camtally.llm.lsh_forest import Forest, crowded_documents, hubs_of, pairs_with_hubs
 from camtally.llm.parities import parities_of
 from camtally.llm.prefix_join import possible_pairs
 from camtally.llm.tasks import Batches, per_partition, per_slice, texts_of
@@ -94,10 +94,13 @@ def near_duplicate_groups(
         marked = leaves.join(hold(_grouped(marks, groups)), ["doc_id", "n_shingles"])
         crowds = store(forest.crowds(marked))
         crowded = store(crowded_documents(leaves, crowds))
-        others = hold(forest.pairs_across_groups(marked, threshold))
-        links = confirmed(others).union(groups).union(_copies(linkable, originals))
+        others = forest.pairs_across_groups(marked, crowds, threshold)
+        if has_crowds := not crowds.isEmpty():
+            hubs = store(hubs_of(marked, crowds, crowded))
+            others = others.union(pairs_with_hubs(marked, hubs, threshold))
+        links = confirmed(hold(others.distinct())).union(groups).union(_copies(linkable, originals))
         groups = linked_groups(hold(links))
-        if not crowded.isEmpty():
+        if has_crowds:
             theirs = store(having_id(texts, crowded.select("doc_id")))
             rest = possible_pairs(
                 theirs, _grouped(marks, groups), similarity.sets, similarity.percent, store

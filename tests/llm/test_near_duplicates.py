@@ -73,6 +73,45 @@ def test_a_template_crowd_is_joined_through_an_untypical_document(spark):
     assert bag(found) == brute_force(documents)
 
 
+def test_hubs_alone_join_a_loose_group_that_spans_pages_and_tasks(spark, monkeypatch):
+    monkeypatch.setattr(lsh_forest, "_PAGE_ROWS", 40)
+    nothing = spark.createDataFrame([], linking.LINK_SCHEMA)
+    monkeypatch.setattr(near_duplicates, "possible_pairs", lambda *_: nothing)
+    frame = type(nothing)
+    ranged = frame.repartitionByRange
+    monkeypatch.setattr(frame, "repartitionByRange", lambda rows, *by: ranged(rows, 200, *by))
+    loose = words(2, 200)
+
+    def copy(seed: int) -> str:
+        """No two edits share a shingle, which keeps the copies from resembling each other."""
+        changed = random.Random(seed).sample(range(4, 196, 5), 5)
+        return " ".join(f"new{seed}" if n in changed else word for n, word in enumerate(loose))
+
+    documents = list(enumerate([*map(copy, range(600)), " ".join(loose)]))
+    scattered = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "20",
+    }
+    with configured(spark, scattered):
+        found = near_duplicate_groups(table(spark, documents))
+    assert found.where("kept").count() == 1
+    assert bag(found) == brute_force(documents)
+
+
+def test_no_task_or_page_ends_inside_a_small_root(spark, monkeypatch):
+    monkeypatch.setattr(lsh_forest, "_PAGE_ROWS", 4)
+    alike = "X'0000' AS path", "9L AS n_shingles", "X'00' AS parities"
+    leaves = spark.range(96).selectExpr("id % 3 AS root", "id AS doc_id", "id AS group", *alike)
+    forest = lsh_forest.Forest()
+    scattered = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "5",
+    }
+    with configured(spark, scattered):
+        found = bag(forest.pairs_across_groups(leaves, forest.crowds(leaves), 0.75))
+    assert found == Counter((b, a) for a, b in combinations(range(96), 2) if a % 3 == b % 3)
+
+
 @pytest.mark.parametrize("most_common", [3, 1_000])
 def test_the_prefix_join_misses_no_pair_in_any_order_of_shingles(spark, monkeypatch, most_common):
     monkeypatch.setattr(prefix_join, "_TILE_SIDE", 16)
