@@ -1,10 +1,10 @@
 """Grouping vectors that point nearly the same way, through a product-quantised index.
 
 Equal vectors are collapsed first. Each remaining vector is coded in its inverted list and probes
-its nearest lists. A list and its visitors are cut into tiles of bounded size, so a hot list is
-spread over many tasks. In a tile, table lookups rule out most pairs, with a margin of each code's
-own error so that no link is lost there, and the exact cosine decides the rest. A tile returns
-counts and a spanning star for each group, never the pairs.
+every list near enough for a link. A list and its visitors are cut into tiles of bounded size, so a
+hot list is spread over many tasks. In a tile, table lookups rule out most pairs, with a margin of
+each code's own error so that no link is lost there, and the exact cosine decides the rest. A tile
+returns counts and a spanning star for each group, never the pairs.
 """
 
 from __future__ import annotations
@@ -32,14 +32,14 @@ _ROUNDING_MARGIN = 1e-3
 
 @dataclass(frozen=True)
 class Search:
-    """`recall` is the share of the pairs right at `cosine` that the probes are sized to reach.
+    """At a `recall` of 1 every link is found. Less shortens the probes' reach in proportion.
 
     The index is fitted on vectors with at most `sample_components` numbers in all, and has the
     square root of the number of vectors as lists, as far as that sample can place them.
     """
 
     cosine: float = 0.95
-    recall: float = 0.998
+    recall: float = 1.0
     sample_components: int = 4_000_000
     tile_side: int = 1024
 
@@ -130,17 +130,19 @@ def _search(
 
     def code(batch: pa.RecordBatch) -> pa.RecordBatch:
         units = np.divide(*_scaled(batch["embedding"]))
-        probes, bounds = index.value.probes(units), np.arange(len(batch) + 1, dtype=np.int32)
-        codes, errors = index.value.encode(units, probes[:, 0])
+        homes, bounds = index.value.homes(units), np.arange(len(batch) + 1, dtype=np.int32)
+        probes, probe_bounds = index.value.probes(units, homes)
+        codes, errors = index.value.encode(units, homes)
         added = {
-            "probes": pa.ListArray.from_arrays(bounds * probes.shape[1], probes.ravel()),
+            "home": homes,
+            "probes": pa.ListArray.from_arrays(probe_bounds.astype(np.int32), probes),
             "codes": strings_of(codes.ravel(), bounds * codes.shape[1]).cast(pa.binary()),
             "error": errors,
         }
         return pa.record_batch(dict(zip(batch.column_names, batch.columns)) | added)
 
     plain = nodes.select("node", "copies", "embedding")
-    schema = f"{plain.schema.toDDL()}, probes array<int>, codes binary, error float"
+    schema = f"{plain.schema.toDDL()}, home int, probes array<int>, codes binary, error float"
     coded = store(per_partition(plain, lambda batches: map(code, batches), schema))
     return per_group(
         _tiled(coded, search.tile_side),
@@ -152,11 +154,11 @@ def _search(
 
 def _tiled(coded: DataFrame, side: int) -> DataFrame:
     """Send each vector to its tiles, as a member of its own list and a visitor of all it probes."""
-    visits = coded.select("*", F.posexplode("probes").alias("rank", "list"))
+    visits = coded.select("*", F.explode("probes").alias("list"))
     # One row for each list, and the sample bounds their number.
     slices = visits.groupBy("list").agg(
         F.ceil(F.count("*") / side).alias("visitor_slices"),
-        F.ceil(F.count_if(F.col("rank") == 0) / side).alias("member_slices"),
+        F.ceil(F.count_if(F.col("list") == F.col("home")) / side).alias("member_slices"),
     )
     visits = visits.join(F.broadcast(slices.where("member_slices > 0")), "list")
 
@@ -169,8 +171,9 @@ def _tiled(coded: DataFrame, side: int) -> DataFrame:
             F.explode(F.sequence(F.lit(0), F.col(f"{other}_slices") - 1)).alias(f"{other}_slice"),
         )
 
-    members = dealt(visits.where("rank = 0"), "member", "visitor")
-    return members.unionByName(dealt(visits, "visitor", "member"))
+    members = dealt(visits.where("list = home"), "member", "visitor")
+    visitors = dealt(visits, "visitor", "member").drop("probes")
+    return members.unionByName(visitors, allowMissingColumns=True)
 
 
 def _findings(tile: pa.Table, index: ProductQuantiser, cosine: float) -> pa.Table:
@@ -180,9 +183,9 @@ def _findings(tile: pa.Table, index: ProductQuantiser, cosine: float) -> pa.Tabl
     member, visitor = _links(rows, index, cosine)
 
     # If both vectors probe each other's list, the pair counts where the lesser one visits.
-    probes = _matrix(rows["probes"])
-    homes = probes[visitor, 0]
-    is_mutual = reduce(np.logical_or, (probed[member] == homes for probed in probes.T))
+    probes, is_probed = rows["probes"], np.zeros((len(rows), len(index.centroids)), bool)
+    is_probed[probes.value_parent_indices().to_numpy(), probes.flatten().to_numpy()] = True
+    is_mutual = is_probed[member, rows["home"].to_numpy()[visitor]]
     counts_here = (nodes[visitor] < nodes[member]) | ~is_mutual
     member, visitor = member[counts_here], visitor[counts_here]
 

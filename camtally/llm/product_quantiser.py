@@ -2,6 +2,11 @@
 
 A unit vector belongs to the list of its nearest centroid. What the centroid leaves over is cut
 into subspaces, and each part is replaced by the one-byte number of its nearest code word.
+
+Two lists are parted by the plane halfway between their centroids. The distances of two vectors on
+either side of that plane add up to no more than their own distance, so of two linked vectors at
+least one is within half the link distance of it. If each vector probes every list whose plane is
+that near, no link is missed, however the vectors lie and wherever the centroids were put.
 """
 
 from __future__ import annotations
@@ -10,39 +15,54 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from camtally.llm.arrays import bounds_of
+
 _SUBSPACE_WIDTH = 8
 _CODE_WORDS = 256
 _VECTORS_PER_CENTROID = 32
 _ROUNDS = 8
 _ROWS_AT_ONCE = 1024
+_ROUNDING_MARGIN = 1e-6
 
 
 @dataclass(frozen=True)
 class ProductQuantiser:
     centroids: np.ndarray
     codebooks: np.ndarray
-    n_probes: int
+    reach: float
 
     @classmethod
     def fit(
         cls, sample: np.ndarray, n_lists: int, cosine: float, recall: float
     ) -> ProductQuantiser:
-        """Learn from unit vectors, with enough probes for `recall` of the pairs at `cosine`."""
+        """Learn from unit vectors, to probe a share `recall` of the way that `cosine` needs."""
         random = np.random.default_rng(0)
         centroids = _k_means(sample, n_lists, random)
-        parts = _subspaces(sample - centroids[_nearest(sample, centroids)[:, 0]])
+        parts = _subspaces(sample - centroids[_nearest(sample, centroids)])
         codebooks = np.stack([_k_means(part, _CODE_WORDS, random) for part in parts])
-        needed = _probes_needed(random.choice(sample, 4096), centroids, cosine, random)
-        return cls(centroids, codebooks, int(np.quantile(needed, recall, method="higher")))
-
-    def probes(self, units: np.ndarray) -> np.ndarray:
-        """The lists that each vector searches, its own first."""
-        return _nearest(units, self.centroids, self.n_probes)
+        return cls(centroids, codebooks, recall * (2 - 2 * cosine) ** 0.5 / 2)
+
+    def homes(self, units: np.ndarray) -> np.ndarray:
+        """The list that each vector belongs to."""
+        return _nearest(units, self.centroids)
+
+    def probes(self, units: np.ndarray, homes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The lists that each vector searches, its own among them, end to end; and their bounds."""
+        centroids, lists, counts = self.centroids.astype(np.float64), [], []
+        for start in range(0, len(units), _ROWS_AT_ONCE):
+            rows = slice(start, start + _ROWS_AT_ONCE)
+            distances = _squared_distances(units[rows], centroids)
+            further = distances - np.take_along_axis(distances, homes[rows, None], axis=1)
+            gaps = np.sqrt(_squared_distances(centroids[homes[rows]], centroids).clip(0))
+            is_near = further <= 2 * gaps * self.reach + _ROUNDING_MARGIN
+            lists.append(np.nonzero(is_near)[1].astype(np.int32))
+            counts.append(is_near.sum(axis=1))
+        return np.concatenate(lists), bounds_of(np.concatenate(counts))
 
     def encode(self, units: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's codes, and its distance from the point that they stand for."""
         parts = _subspaces(units - self.centroids[lists])
-        codes = np.stack([_nearest(*pair)[:, 0] for pair in zip(parts, self.codebooks)])
+        codes = np.stack([_nearest(*pair) for pair in zip(parts, self.codebooks)])
         missed = parts - np.take_along_axis(self.codebooks, codes[:, :, None], axis=1)
         return codes.T.astype(np.uint8, order="C"), np.sqrt((missed**2).sum(axis=(0, 2)))
 
@@ -68,14 +88,11 @@ def _squared_distances(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     return distances
 
 
-def _nearest(vectors: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
-    found = np.empty((len(vectors), count), np.int32)
+def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    found = np.empty(len(vectors), np.int32)
     for start in range(0, len(vectors), _ROWS_AT_ONCE):
         rows = slice(start, start + _ROWS_AT_ONCE)
-        distances = _squared_distances(vectors[rows].astype(np.float32), centres)
-        for rank in range(count):
-            found[rows, rank] = best = distances.argmin(axis=1)
-            distances[np.arange(len(best)), best] = np.inf
+        found[rows] = _squared_distances(vectors[rows].astype(np.float32), centres).argmin(axis=1)
     return found
 
 
@@ -83,32 +100,8 @@ def _k_means(vectors: np.ndarray, count: int, random: np.random.Generator) -> np
     vectors = random.permutation(vectors)[: count * _VECTORS_PER_CENTROID].astype(np.float32)
     centres = vectors[:count].copy()
     for _ in range(_ROUNDS):
-        nearest = _nearest(vectors, centres)[:, 0]
+        nearest = _nearest(vectors, centres)
         sizes = np.bincount(nearest, minlength=len(centres))
         totals = np.stack([np.bincount(nearest, axis, len(centres)) for axis in vectors.T], axis=1)
         centres[sizes > 0] = totals[sizes > 0] / sizes[sizes > 0, None]
     return centres
-
-
-def _probes_needed(
-    units: np.ndarray, centroids: np.ndarray, cosine: float, random: np.random.Generator
-) -> np.ndarray:
-    """Turn each vector by the widest linking angle; how many probes let one find the other?
-
-    It is turned along the difference of two others, since real neighbours vary as the data does.
-    """
-    aside = random.permutation(units) - random.permutation(units)
-    aside += random.normal(0, 1e-3, units.shape)
-    aside -= (aside * units).sum(axis=1, keepdims=True) * units
-    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
-    turned = cosine * units + (1 - cosine**2) ** 0.5 * aside
-    needed = []
-    for start in range(0, len(units), _ROWS_AT_ONCE):
-        rows = slice(start, start + _ROWS_AT_ONCE)
-        here, there = (_squared_distances(side[rows], centroids) for side in (units, turned))
-        ranks = [
-            (own <= np.take_along_axis(own, other.argmin(axis=1)[:, None], axis=1)).sum(axis=1)
-            for own, other in ((here, there), (there, here))
-        ]
-        needed.append(np.minimum(*ranks))
-    return np.concatenate(needed)

@@ -2,6 +2,7 @@ from collections import Counter
 
 import numpy as np
 
+from camtally.llm.arrays import owners
 from camtally.llm.embeddings import Search, similar_vector_groups
 from camtally.llm.product_quantiser import ProductQuantiser
 from tests.compare import bag
@@ -49,6 +50,27 @@ def test_a_hot_group_across_many_tiles_equals_brute_force(spark):
     assert list(map(tuple, rows)) == expected
 
 
+def test_a_loose_group_that_fills_many_lists_keeps_all_its_links(spark):
+    random = np.random.default_rng(3)
+    others = units(random.normal(size=(4_000, 64)))
+    crowd = turned(np.tile(others[0], (2_000, 1)), np.full(2_000, 0.96**0.5), random)
+    rows, linked = found_and_true_links(spark, random.permutation(np.vstack([others, crowd])))
+    assert sum(row.n_links for row in rows) == linked.sum()
+    assert [row.n_links for row in rows] == linked.sum(axis=1).tolist()
+
+
+def test_one_end_of_every_link_probes_the_list_of_the_other():
+    vectors = units(np.random.default_rng(4).normal(size=(3_000, 4)))
+    index = ProductQuantiser.fit(vectors[:500], 100, 0.95, Search().recall)
+    homes = index.homes(vectors)
+    lists, bounds = index.probes(vectors, homes)
+    is_probed = np.zeros((3_000, 100), bool)
+    is_probed[owners(bounds), lists] = True
+    first, second = np.nonzero(vectors @ vectors.T >= 0.95)
+    assert np.all(is_probed[first, homes[second]] | is_probed[second, homes[first]])
+    assert is_probed.mean() < 0.1
+
+
 def test_table_lookups_are_within_the_stored_error_of_true_distances():
     vectors = units(np.random.default_rng(2).normal(size=(1_500, 20)))
     index = ProductQuantiser.fit(vectors, 1, 0.95, 0.99)
