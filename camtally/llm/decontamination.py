@@ -12,7 +12,7 @@ stage over the scan, and nothing but verified overlaps is shuffled.
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -58,6 +58,14 @@ class SpacedSeeds:
     def selected(self) -> list[list[int]]:
         return [[place for place, bit in enumerate(mask) if bit == "1"] for mask in self.masks]
 
+    def narrowed(self, width: int) -> SpacedSeeds:
+        """The seeds for an item of `width` words, with the substitutions scaled to its length."""
+        if width >= self.window:
+            return self
+        allowed = self.substitutions * width // self.window
+        # Of one more run of words than there are substitutions, one stays whole.
+        return SpacedSeeds(width, allowed, ("1" * (width // (allowed + 1)),))
+
 
 def benchmark_overlaps(
     documents: DataFrame,
@@ -69,13 +77,14 @@ def benchmark_overlaps(
 
     Words are runs of letters and digits, in lower case. `first_word` and `last_word` enclose the
     overlaps in the document, counting from 0, and `substitutions` is the least that one needs.
-    An item shorter than a window must occur whole and unchanged; one shorter than a mask is too
-    common to count. Null and empty texts overlap nothing. Null is an id like any other, and rows
-    that share an id are searched separately and reported together.
+    An item shorter than a window must occur whole, with proportionally fewer substitutions: by
+    default one in 7 to 12 words and none in fewer. So an item of one common word overlaps every
+    document that has it. Texts without a word overlap nothing. Null is an id like any other, and
+    rows that share an id are searched separately and reported together.
 
     A benchmark of over `block_bytes` is searched in blocks, with one scan of the corpus for each.
     """
-    corpus = _seeded(documents.select("doc_id", _words().alias("words")), seeds)
+    corpus = documents.select("doc_id", _words().alias("words"))
     found = [
         materialize(_verified(corpus, items, seeds))
         for items in _blocks(benchmark.select("item_id", "text").distinct(), block_bytes)
@@ -125,13 +134,14 @@ def _blocks(items: DataFrame, block_bytes: int) -> Iterator[DataFrame]:
         n_blocks += max(n_blocks // 2, 1)
 
 
-def _seeded(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """A row with a `seed` for every mask at every `place` of the `words`."""
-    last = F.size("words") - seeds.span
+def _seeded(texts: DataFrame, families: Iterable[SpacedSeeds]) -> DataFrame:
+    """A row with a `seed` for every mask at every `place` of the `words` where one of them fits."""
+    masks = dict(pair for seeds in families for pair in zip(seeds.masks, seeds.selected))
+    last = F.size("words") - min(map(len, masks))
     places = F.when(last >= 0, F.sequence(F.lit(0), last))
     hashes = [
-        F.xxhash64(F.lit(number), *(F.get("words", F.col("place") + step) for step in steps))
-        for number, steps in enumerate(seeds.selected)
+        F.xxhash64(F.lit(mask), *(F.get("words", F.col("place") + step) for step in steps))
+        for mask, steps in masks.items()
     ]
     return texts.withColumn("place", F.explode(places)).withColumn(
         "seed", F.explode(F.array(*hashes))
@@ -143,12 +153,26 @@ def _verified(corpus: DataFrame, items: DataFrame, seeds: SpacedSeeds) -> DataFr
     items = items.select(
         "item_id", F.xxhash64("item_id", "text").alias("item"), _words().alias("words")
     )
-    index = _seeded(items, seeds).select("seed", "item", F.col("place").alias("item_place"))
-    hits = corpus.join(F.broadcast(index), "seed").join(
-        F.broadcast(items.withColumnRenamed("words", "item_words")), "item"
-    )
-
+    worded = items.withColumnRenamed("words", "item_words")
     width = F.least(F.lit(seeds.window), F.size("item_words"))
+    # The corpus is seeded only with the masks that some item needs.
+    widths = worded.where(F.size("item_words") > 0).select(width).distinct().collect()
+    families = [seeds.narrowed(n_words) for (n_words,) in sorted(widths)] or [seeds]
+
+    def indexed(own: SpacedSeeds) -> DataFrame:
+        alike = worded.where(width == own.window).withColumnRenamed("item_words", "words")
+        return _seeded(alike, [own]).select(
+            "seed",
+            "item",
+            F.col("place").alias("item_place"),
+            F.lit(own.span).alias("span"),
+            F.lit(own.substitutions).alias("allowed"),
+        )
+
+    index = reduce(DataFrame.union, map(indexed, families))
+    hits = _seeded(corpus, families).join(F.broadcast(index), "seed")
+    hits = hits.join(F.broadcast(worded), "item")
+
     start, item_start = F.col("place") - F.col("lead"), F.col("item_place") - F.col("lead")
     fits = start.between(0, F.size("words") - width) & item_start.between(
         0, F.size("item_words") - width
@@ -158,10 +182,9 @@ def _verified(corpus: DataFrame, items: DataFrame, seeds: SpacedSeeds) -> DataFr
         for step in range(seeds.window)
     ]
     changed = reduce(operator.add, (word.cast("int") for word in differs))
-    allowed = F.when(width == seeds.window, seeds.substitutions).otherwise(0)
     return (
-        hits.withColumn("lead", F.explode(F.sequence(F.lit(0), width - seeds.span)))
-        .where(fits & (changed <= allowed))
+        hits.withColumn("lead", F.explode(F.sequence(F.lit(0), width - F.col("span"))))
+        .where(fits & (changed <= F.col("allowed")))
         .groupBy("doc_id", "item_id")
         .agg(
             F.min(start).alias("first_word"),

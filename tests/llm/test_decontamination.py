@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 import regex
@@ -58,6 +58,29 @@ def test_any_two_substitutions_are_seen_through_and_no_three(spark):
     assert flagged(spark, documents, [(1, " ".join(item))]) == set(range(78))
 
 
+def test_items_of_every_length_are_found_with_substitutions_in_proportion(spark):
+    draw = random.Random(1)
+    documents = [draw.choices("ab", k=n % 40) for n in range(200)]
+    items = [draw.choices("ab", k=n) for n in range(1, 16)]
+    expected = Counter()
+    for (doc_id, own), (item_id, item) in product(enumerate(documents), enumerate(items)):
+        width = min(len(item), 13)
+        hits = [
+            (start, changed)
+            for start in range(len(own) - width + 1)
+            for item_start in range(len(item) - width + 1)
+            for changed in [sum(map(str.__ne__, own[start : start + width], item[item_start:]))]
+            if changed <= (width >= 7) + (width == 13)
+        ]
+        if hits:
+            starts, changes = zip(*hits)
+            expected[doc_id, item_id, min(starts), max(starts) + width - 1, min(changes)] += 1
+    texts, item_texts = (list(enumerate(map(" ".join, side))) for side in (documents, items))
+    found = bag(benchmark_overlaps(table(spark, texts), table(spark, item_texts, ITEM)))
+    assert {row[1] for row in expected} == set(range(15))
+    assert found.total() == expected.total() and found == expected
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="No mask finds"):
         SpacedSeeds(masks=("111111",))
@@ -72,8 +95,10 @@ def test_odd_rows_short_items_and_the_end_of_a_very_long_text(spark):
         (2, f"before {short} after"),
         (3, f"{short}x and so on"),
         (4, f"{prose(5, 20)} {tiny} {prose(6, 20)}"),
+        (5, f"x{short}x and so on"),
+        (6, f"{prose(5, 20)} {tiny}x {prose(6, 20)}"),
     ]
-    assert flagged(spark, documents, items) == {1, 2}
+    assert flagged(spark, documents, items) == {1, 2, 3, 4}
     assert flagged(spark, [(None, item), (7, "clean")], items) == {None}
     assert flagged(spark, documents, []) == set()
 
