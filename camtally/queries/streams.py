@@ -15,6 +15,7 @@ from camtally.model import (
     VERSION,
 )
 from camtally.plans.layers import REFRESH
+from camtally.session import configured, one_wave
 from camtally.sources.dataset import DataFolder
 from camtally.sources.workspace import new_folder
 from camtally.streaming import counts, landing
@@ -164,6 +165,7 @@ def stream_live_health(spark: SparkSession, data_dir: str, batch_rows: int = 50_
     feed = DataFolder(spark, data_dir).feed()
     playback = Playback(feed, batches=feed.count() // batch_rows + 1)
     stream = playback.stream.withColumn("landed_at", F.col("_metadata.file_modification_time"))
-    with HealthMonitor(job) as monitor:
+    # Every batch commits one state store for each shuffle partition, however few rows it has.
+    with configured(spark, one_wave(spark)), HealthMonitor(job) as monitor:
         playback.run(job, monitor.probe(stream, "landed_at"))
     return health_report(spark, job.folder)

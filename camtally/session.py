@@ -39,6 +39,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def one_wave(spark: SparkSession) -> dict[str, str]:
+    """The setting for shuffles of few rows: no more partitions than the cluster runs at once."""
+    width = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return {"spark.sql.shuffle.partitions": str(width)}
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings within the block, then put back what was there."""

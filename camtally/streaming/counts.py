@@ -55,8 +55,8 @@ class _UniqueOnTimeCounts(StreamJob):
         return self.flags.add_markers(on_time.select(DETECTION, *ARRIVAL_ORDER, *self.columns))
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        with self.flags.resolved(rows, batch) as flagged:
-            self.count(flagged.where(~F.col(DUPLICATE)), batch)
+        with self.flags.originals(rows, batch, DUPLICATE) as originals:
+            self.count(originals, batch)
 
     @abstractmethod
     def count(self, rows: DataFrame, batch: Batch) -> None:

@@ -29,10 +29,11 @@ class PlannedStop(Exception):
 class Playback:
     """The rows of a table as a file stream: unchanged, in arrival order, in about equal batches.
 
-    Each batch is written by many tasks into a folder of its own. The next folder is moved into
-    the stream's inbox while the job is still busy, so the job never sees a part of one. Its files
-    bear the time of that move. With `redeliver_last`, the copies of each `tie_break` value are held
-    back for one further batch at the end.
+    Each batch is written into a folder of its own. The next folder is moved into the stream's
+    inbox while the job is still busy, so the job never sees a part of one. Its files bear the time
+    of that move. A committed batch leaves the inbox, which Spark lists in full for every batch.
+    With `redeliver_last`, the copies of each `tie_break` value are held back for one further batch
+    at the end.
     """
 
     def __init__(
@@ -44,18 +45,23 @@ class Playback:
         redeliver_last: bool = False,
     ):
         spark = rows.sparkSession
-        batches = batches or _batches_for(rows)
+        usual_batches = _batches_for(rows)
+        batches = batches or usual_batches
         self._storage = Storage(spark, new_folder(spark, "playback"))
         number = range_number(rows, F.struct(F.unix_micros(time), tie_break), batches)
         numbered = rows.withColumn("batch", number)
         if redeliver_last:
             held_back = F.when(F.col("is_unique"), F.col("batch")).otherwise(batches)
             numbered = flag_first(numbered, [tie_break], ()).withColumn("batch", held_back)
+        if batches > usual_batches:
+            # Otherwise every task would leave a tiny file in every batch.
+            numbered = numbered.hint("rebalance", "batch")
         with configured(spark, PLAIN_TIMESTAMPS):
             writer = numbered.select(*rows.columns, "batch").write.partitionBy("batch")
             writer.parquet(self._storage.url("waiting"))
         folders = [name.partition("=") for name in self._storage.children("waiting")]
         self._waiting = sorted(int(batch) for _, _, batch in folders if batch)
+        self._released: list[int] = []
         if self._waiting:
             self._storage.make_folder("inbox")
             self._release_next()
@@ -101,6 +107,10 @@ class Playback:
                 self._storage.touch(name)
             if not self._storage.move(f"waiting/batch={batch}", f"inbox/batch-{batch}"):
                 raise OSError(f"Could not move batch {batch} to {self._storage.url('inbox')}")
+            self._released.append(batch)
+            # The batch before this one is not committed yet, and may have to run again.
+            if len(self._released) > 2:
+                self._storage.delete(f"inbox/batch-{self._released.pop(0)}")
 
 
 def _batches_for(rows: DataFrame) -> int:

@@ -112,6 +112,26 @@ class CopyFlags:
                 self._record(members, batch)
             yield judged.select(*deliveries.drop(_PERIOD).columns, *flags)
 
+    @contextmanager
+    def originals(self, rows: DataFrame, batch: Batch, flag: str) -> Iterator[DataFrame]:
+        """On a batch of that stream: the deliveries in the scope of `flag` that are no copies.
+
+        Without a horizon that takes one aggregation and no cache or join, so read them only once.
+        """
+        if self.horizon_s:
+            with self.resolved(rows, batch) as flagged:
+                yield flagged.where(self.scopes[flag] & ~F.col(flag)).drop(*self.scopes)
+            return
+        columns = rows.drop(_MARKER, _PERIOD, *(f"_n_{name}" for name in self.scopes)).columns
+        keys, is_member = self._keys[:-1], ~F.col(_MARKER) & self.scopes[flag]
+        carried = [name for name in columns if name not in (*keys, *ARRIVAL_ORDER)]
+        per_key = rows.groupBy(*keys).agg(
+            F.min(F.when(is_member, F.struct(*ARRIVAL_ORDER, *carried))).alias("_first"),
+            # The state sends no marker for a key that has come only once.
+            (F.coalesce(F.max(f"_n_{flag}"), F.lit(1)) == F.count_if(is_member)).alias("_is_new"),
+        )
+        yield per_key.where("_is_new").select(*keys, "_first.*").select(*columns)
+
     def _firsts(self, counted: DataFrame, counts_batch: bool) -> DataFrame:
         """For each key and flag its first delivery here, or null if the counts show an earlier."""
         firsts = []

@@ -3,6 +3,8 @@ import time
 from collections import defaultdict
 from contextlib import nullcontext
 from datetime import timedelta
+from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -316,3 +318,29 @@ def test_a_batch_is_not_charged_for_the_time_before_its_files_arrived(spark, awk
     assert len(report) == 4
     for earlier, row in zip(report, report[2:]):
         assert row.max_latency_s < (row.finished_at - earlier.finished_at).total_seconds()
+
+
+def test_small_batches_are_few_files_and_leave_the_inbox(spark, folder, tmp_path_factory):
+    shared, listed = tmp_path_factory.mktemp("played"), []
+
+    class Watched(counts.LocationCounts):
+        def write(self, rows, batch):
+            listed.append(len(list(shared.glob("playback-*/inbox/*/*.parquet"))))
+            super().write(rows, batch)
+
+    feed = frame(spark, "detection_feed", [delivery(n, n, n % 70, n) for n in range(100)])
+    job = Watched(spark, folder)
+    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
+        with mock.patch("camtally.sources.workspace.shared_folder", return_value=str(shared)):
+            Playback(feed.repartition(4), batches=5).run(job)
+    assert listed == [1, 2, 2, 2, 2]
+    assert bag(job.counts.read(), "n_detections") == {(70,): 1}
+
+
+def test_live_health_commits_no_more_state_stores_than_there_are_cores(spark, awkward_dir, folder):
+    cores = spark.sparkContext.defaultParallelism
+    with configured(spark, {"spark.sql.shuffle.partitions": str(3 * cores)}):
+        with mock.patch.object(streams, "new_folder", return_value=folder):
+            streams.stream_live_health(spark, awkward_dir)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(3 * cores)
+    assert len(list(Path(folder).glob("checkpoint/state/0/[0-9]*"))) == cores
