@@ -22,6 +22,7 @@ from camtally.model import (
     LOCATION,
     NAME,
 )
+from camtally.operators.cube import cube_counts
 from camtally.operators.dedup import keep_first_counted
 from camtally.operators.joins import narrow_to_ids
 from camtally.operators.ordered import upper_median_position
@@ -127,17 +128,8 @@ def geo_breakdown(detections: DataFrame, locations: DataFrame) -> DataFrame:
 
 def drill_down_cube(detections: DataFrame) -> DataFrame:
     """Counts for every subset of location, item and day; `rolled_up` tells totals from nulls."""
-    axes = [LOCATION, ITEM, "event_date"]
-    cells = count_rows(unique_detections(detections), [LOCATION, ITEM, event_date(), CAMERA])
-    return (
-        cells.cube(*axes)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.sum(COUNT).alias(COUNT),
-            F.count_distinct(CAMERA).alias("n_cameras"),
-        )
-        .select("rolled_up", *axes, COUNT, "n_cameras")
-    )
+    rows = unique_detections(detections).select(LOCATION, ITEM, event_date(), CAMERA)
+    return cube_counts(rows, [LOCATION, ITEM, "event_date"], CAMERA, "n_cameras", detections)
 
 
 def drill_down(

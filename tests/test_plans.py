@@ -3,11 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from camtally.operators import cube
 from camtally.operators.hot_keys import hot_key_test
 from camtally.queries import dashboard, duplicates, locations, monitoring, ranking
 from camtally.session import configured
-from tests.compare import plan_of
+from tests.compare import bag, plan_of
 
 
 def nodes(frame, name: str) -> int:
@@ -59,3 +61,22 @@ def test_a_key_is_hot_only_if_it_is_large_for_the_cluster(spark):
     assert hot_key_test(rows, ["key"]) is None
     with configured(spark, {"spark.sql.shuffle.partitions": "200"}):
         assert rows.where(hot_key_test(rows, ["key"])).count() == 30_000
+
+
+def test_the_cube_merges_its_repeats_in_tasks_that_follow_the_input(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(cube, "TASK_BYTES", 10_000)
+    plan = plan_of(dashboard.drill_down_cube(spark, sample_dir))
+    (width,) = re.findall(r"hashpartitioning\(.*video_camera_oid.*, (\d+)\)", plan)
+    assert int(width) > 30
+
+
+@pytest.mark.parametrize("has_hot_member", [False, True])
+def test_the_cube_equals_sparks_own(spark, monkeypatch, has_hot_member):
+    monkeypatch.setattr(cube, "hot_key_test", lambda *_: F.lit(True) if has_hot_member else None)
+    rows = spark.range(2_000).selectExpr(
+        "nullif(id % 5, 0) AS a", "nullif(id % 7, 0) AS b", "nullif(least(id % 97, 40), 3) AS who"
+    )
+    figures = F.grouping_id().alias("bits"), F.count("*"), F.count_distinct("who")
+    expected = rows.cube("a", "b").agg(*figures)
+    found = cube.cube_counts(rows, ["a", "b"], "who", "n_who", rows)
+    assert bag(found, "a", "b", "rolled_up", "n_detections", "n_who") == bag(expected)
