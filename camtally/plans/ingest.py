@@ -111,13 +111,15 @@ def discover_json_fields(spark: SparkSession, json_lines: str, folder: str) -> D
 
 
 def export_detections(
-    detections: DataFrame, folder: str, formats: Sequence[str] = FORMATS
+    detections: DataFrame, folder: str, formats: Sequence[str] = FORMATS, gzip_text: bool = True
 ) -> DataFrame:
     """Export to `<folder>/<format>`, read every copy back, and summarize each by item.
 
-    Equal figures across formats show that labels, nulls and numbers all survived.
+    Equal figures across formats show that labels, nulls and numbers all survived. CSV and JSON
+    are written as gzip files unless `gzip_text` is off; plain, they take some twenty times the
+    space of the archive.
     """
-    sinks = [Sink(f"{folder}/{name.lower()}", name) for name in formats]
+    sinks = [Sink(f"{folder}/{name.lower()}", name, gzip_text=gzip_text) for name in formats]
     writes = [partial(sink.store, detections) for sink in sinks]
     copies = run_together(detections.sparkSession, *writes)
     labelled = (

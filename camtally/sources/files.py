@@ -22,6 +22,8 @@ LINE = "line_text"
 _WRITE_OPTIONS = {
     "csv": {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
 }
+# Gzip cannot be split, so a bound on a file's rows bounds the task that reads it.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": 1_000_000}
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -94,11 +96,12 @@ class Source:
 
 @dataclass(frozen=True)
 class Sink:
-    """Files to write."""
+    """Files to write. `gzip_text` compresses CSV and JSON; Parquet is compressed anyway."""
 
     path: str
     format: str = "parquet"
     mode: str = "overwrite"
+    gzip_text: bool = False
 
     def __post_init__(self):
         object.__setattr__(self, "format", one_of(self.format, FORMATS, "file format"))
@@ -107,6 +110,8 @@ class Sink:
     def write(self, rows: DataFrame) -> None:
         """Write without loss: CSV has a header and keeps blanks, and times keep microseconds."""
         options = {**_EXACT_TIMES, **_WRITE_OPTIONS.get(self.format, {})}
+        if self.gzip_text and self.format != "parquet":
+            options |= _GZIP
         rows.write.format(self.format).mode(self.mode).options(**options).save(self.path)
 
     def store(self, rows: DataFrame) -> DataFrame:

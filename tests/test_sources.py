@@ -1,3 +1,4 @@
+import gzip
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,7 +8,12 @@ from pyspark.sql import functions as F
 
 from camtally.model import DETECTION, DETECTION_SCHEMA, ITEM
 from camtally.operators.quality import conform
-from camtally.plans.ingest import collect_dead_letters, discover_json_fields, load_csv_lines
+from camtally.plans.ingest import (
+    collect_dead_letters,
+    discover_json_fields,
+    export_detections,
+    load_csv_lines,
+)
 from camtally.sources.decoding import decode_csv, decode_json
 from camtally.sources.files import FORMATS, Sink, Source
 from camtally.sources.schemas import TYPE_NAMES, SchemaError, build_schema, build_schemas
@@ -24,6 +30,18 @@ def test_every_format_keeps_every_value(spark, folder, file_format):
     assert bag(Sink(folder, file_format.upper()).store(data)) == bag(data)
 
 
+def test_text_exports_are_compressed_and_lose_nothing(spark, tmp_path):
+    rows = [(1, 2, n or None, LABELS[n % len(LABELS)], n) for n in range(2_000)]
+    detections = frame(spark, "detections", rows).coalesce(1)
+    packed = export_detections(detections, f"{tmp_path}/packed")
+    plain = export_detections(detections, f"{tmp_path}/plain", gzip_text=False)
+    assert bag(packed) == bag(plain) and set(bag(packed.drop("file_format")).values()) == {3}
+    for name in ("csv", "json"):
+        (small,), (large,) = tmp_path.glob(f"packed/*/*.{name}.gz"), tmp_path.glob(f"*/*/*.{name}")
+        assert gzip.decompress(small.read_bytes()) == large.read_bytes()
+        assert small.stat().st_size < large.stat().st_size / 3
+
+
 def test_save_modes(spark, folder):
     path, rows = f"{folder}/out", spark.range(3)
     assert [Sink(path).store(rows).count() for _ in range(2)] == [3, 3]
