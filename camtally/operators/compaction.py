@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
 from camtally.sources.tables import SnapshotTable
 
 TARGET_FILE_BYTES = 128 << 20
@@ -32,8 +36,8 @@ def compact(
         # The partitions that end with one file each share a job.
         if single := [name for name in scattered if n_files[name] <= 1]:
             files = [file for name in single for file in scattered[name]]
-            by = [table.partition_by] if table.partition_by else []
-            table.replace_files(files, table.read_folders(files).repartition(len(single), *by))
+            rows = table.read_folders(files)
+            table.replace_files(files, _one_task_each(rows, table.partition_by, single))
         scattered = _scattered(table, scattered, target_bytes)
     return changed
 
@@ -48,6 +52,15 @@ def crowded(table: SnapshotTable, partitions: Iterable[str], n_writes: int) -> l
     ]
 
 
+def _one_task_each(rows: DataFrame, column: str | None, partitions: list[str]) -> DataFrame:
+    """Deal the partitions out by number. Hashing would pile several onto one task."""
+    if not column:
+        return rows.repartition(1)
+    values = F.lit(partitions).cast(ArrayType(rows.schema[column].dataType))
+    number = F.array_position(values, F.col(column)) - 1
+    return rows.repartitionById(len(partitions), number.cast("int"))
+
+
 def _scattered(
     table: SnapshotTable, partitions: Iterable[str], target_bytes: int
 ) -> dict[str, dict[str, int]]:

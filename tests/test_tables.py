@@ -143,6 +143,17 @@ def test_compaction_spares_large_files_and_keeps_ranges_apart(spark, folder):
     assert Path(folder, large).exists() and len(table.unused_folders()) == 1
 
 
+@pytest.mark.parametrize("cluster_by", [[], ["n"]])
+def test_compaction_gives_every_date_a_task_of_its_own(spark, folder, cluster_by):
+    table = SnapshotTable(spark, folder, "day", cluster_by)
+    ids = spark.range(90, numPartitions=2)
+    dated = ids.selectExpr("date_add(DATE'2025-04-01', int(id % 9)) AS day", "id AS n")
+    table.append(dated, regroup=False)
+    compact(table)
+    tasks = sorted(int(Path(file).name.split("-")[1]) for file in table.files())
+    assert tasks == list(range(9)) and bag(table.read()) == bag(dated)
+
+
 def test_small_batches_do_not_pile_up(rows, reopen, monkeypatch):
     monkeypatch.setattr(job, "MERGE_EVERY", 4)
     n_folders = []
