@@ -16,12 +16,14 @@ from camtally.queries.common_sql import (
     named,
 )
 
-PROCESSED_TABLE = f"""
-SELECT delivery_id, {FIELDS}, geographical_location, {ARRIVAL_NO} > 1 AS is_duplicate,
-       {EVENT_DATE} AS event_date
+PROCESSED_AS_STORED = f"""
+SELECT delivery_id, {FIELDS}, geographical_location, {INGESTED} AS ingested_at,
+       {ARRIVAL_NO} > 1 AS is_duplicate, {EVENT_DATE} AS event_date
 FROM {named("detection_feed")} WHERE {IS_VALID}
 """
 
+PROCESSED_TABLE = f"SELECT * EXCLUDE (ingested_at) FROM ({PROCESSED_AS_STORED})"
+
 ENRICHED_BY_REFRESH = f"""
 SELECT {FIELDS}, geographical_location, {EVENT_DATE} AS event_date,
        CASE WHEN age_us >= 86400000000 THEN 1 WHEN age_us >= 300000000 THEN 2 ELSE 3 END

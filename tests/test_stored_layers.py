@@ -41,7 +41,7 @@ def data(spark, awkward_dir):
 def test_the_processed_table_is_clustered_and_a_rerun_leaves_the_same_rows(spark, data, folder):
     for _ in range(2):
         table = Layers(spark, folder).backfill_processed(data.feed(), data.locations())
-    assert_matches_sql(table.read(), layers_sql.PROCESSED_TABLE, data.folder)
+    assert_matches_sql(table.read(), layers_sql.PROCESSED_AS_STORED, data.folder)
     for part in table.folders():
         assert "/event_date=" in part
         files = sorted(Path(table.path, part).glob("*.parquet"))
