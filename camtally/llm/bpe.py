@@ -83,7 +83,7 @@ class Tokenizer:
             raise ValueError("The split pattern must not have capturing groups")
         self._spellings = {rank: token for token, rank in ranks.items()}
         self._pieces = _Memo(self._encode_piece, 600_000)
-        self._windows = _Memo(self._merge, 300_000)
+        self._windows = _Memo(self._merge, 80_000)
 
     def __reduce__(self):
         return Tokenizer, (self._ranks, self._pattern.pattern)

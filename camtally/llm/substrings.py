@@ -12,7 +12,7 @@ on the spot and not sent. And the windows of a hot minimiser are spread by their
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -25,7 +25,14 @@ from pyspark.sql import functions as F
 from camtally.llm import arrays
 from camtally.llm.arrays import bounds_of, bytes_of, is_among, mixed, owners, run_bounds, strings_of
 from camtally.llm.parcels import FREE_SHUFFLES, gathered, pack, per_bucket, plan_buckets, unpack
-from camtally.llm.tasks import Batches, per_partition, sliced_function, slices, texts_of
+from camtally.llm.tasks import (
+    Batches,
+    even_ranges,
+    per_partition,
+    sliced_function,
+    slices,
+    texts_of,
+)
 from camtally.llm.words import Words, window_hashes
 from camtally.session import configured
 from camtally.sources.workspace import materialize
@@ -34,6 +41,7 @@ from camtally.sources.workspace import materialize
 BUCKET_BYTES = 3 << 20
 HELD_BYTES = 16 << 20
 
+_PIECE_BYTES = 512 << 10  # The text worked on at once. Hashing takes over ten times its size.
 _MINIMISER_WORDS = 3
 _MOST_WINDOWS = 32  # Cuts a repetitive text into equal super-k-mers, which can be settled.
 
@@ -62,10 +70,9 @@ def repeated_spans(documents: DataFrame, window: int = 13) -> DataFrame:
     held_bytes = HELD_BYTES
 
     def send(batches: Batches) -> Batches:
-        found = (_SuperKmers.of(part, window, hot.value) for part in slices(batches))
-        for held in gathered(found, lambda entry: entry[0].n_bytes, held_bytes):
-            parts, keys = zip(*held)
-            yield _SuperKmers.joined(parts).parcels(np.concatenate(keys), n_buckets)
+        parts = slices(batches, max_bytes=_PIECE_BYTES)
+        found = (_SuperKmers.of(part, window, hot.value) for part in parts)
+        return _parcels(found, n_buckets, held_bytes)
 
     def judge(_: int, parcels: Iterator[dict]) -> Batches:
         for origins in _repeats(map(_SuperKmers.from_parcel, parcels), window, held_bytes):
@@ -151,7 +158,7 @@ class _SuperKmers:
 
     def settled(self) -> np.ndarray:
         """Which are repeats as a whole, since an earlier document here has the same string."""
-        kinds = self.strings.dictionary_encode().indices.to_numpy()
+        kinds = pc.rank(self.strings, tiebreaker="dense").to_numpy()
         is_empty = pc.binary_length(self.strings).to_numpy() == 0
         return is_empty | _in_later_document(kinds, self.origins["doc_id"])
 
@@ -161,33 +168,61 @@ class _SuperKmers:
         keys = np.where(settled, self.origins["doc_id"].astype(np.uint64), keys)
         buckets = (mixed(keys) % n_buckets).astype(np.int32)
         order = np.argsort(buckets, kind="stable")
-        data, bounds = bytes_of(self.strings.take(pa.array(order, mask=settled[order])))
-        origins, lengths = self.origins[order], np.diff(bounds).astype(np.int32)
+        sizes = np.where(settled, 0, pc.binary_length(self.strings).to_numpy())
+        origins, lengths = self.origins[order], sizes[order].astype(np.int32)
         cuts = run_bounds(buckets[order])
+
+        def strings() -> Iterator[bytes]:
+            """A few buckets at a time, so that the strings are never all held twice."""
+            ends = bounds_of(lengths)[cuts]
+            for first, last in even_ranges(np.diff(ends), _PIECE_BYTES):
+                own = order[cuts[first] : cuts[last]]
+                data, _ = bytes_of(self.strings.take(own[~settled[own]]))
+                for low, high in pairwise(ends[first : last + 1] - ends[first]):
+                    yield pack(data[low:high])
+
         packed = {
             "origins": (pack(origins[low:high]) for low, high in pairwise(cuts)),
             "lengths": (pack(lengths[low:high]) for low, high in pairwise(cuts)),
-            "strings": (pack(data[low:high]) for low, high in pairwise(bounds[cuts])),
+            "strings": strings(),
         }
         columns = {name: pa.array(values, pa.binary()) for name, values in packed.items()}
         return pa.record_batch({"bucket": buckets[order[cuts[:-1]]], **columns})
 
     def repeated_windows(self, window: int) -> np.ndarray:
         """The origins of the windows that an earlier document has too."""
-        words = Words.of(self.strings)
-        starts, bounds = words.window_starts(window)
-        hashes = window_hashes(words.hashes(), window)[starts]
+        bounds = bounds_of(self.origins["n_words"] - window + 1)
+        hashes = np.empty(bounds[-1], np.uint64)
+        for low, high in even_ranges(pc.binary_length(self.strings).to_numpy(), _PIECE_BYTES):
+            words = Words.of(self.strings[low:high])
+            starts, _ = words.window_starts(window)
+            hashes[bounds[low] : bounds[high]] = window_hashes(words.hashes(), window)[starts]
         ordered = np.sort(hashes)
         suspects = np.flatnonzero(is_among(hashes, ordered[1:][ordered[1:] == ordered[:-1]]))
 
         owner = owners(bounds)[suspects]
-        origins = self.origins[owner]
-        origins["start"] += suspects - bounds[owner]
+        origins, offsets = self.origins[owner], suspects - bounds[owner]
+        origins["start"] += offsets
         origins["n_words"] = window
-        kinds = pc.rank(words.phrases(starts[suspects], window), tiebreaker="dense").to_numpy()
+        holders, holder = np.unique(owner, return_inverse=True)
+        words = Words.of(self.strings.take(holders))
+        phrases = words.phrases(words.bounds[holder] + offsets, window)
+        kinds = pc.rank(phrases, tiebreaker="dense").to_numpy()
         return origins[_in_later_document(kinds, origins["doc_id"])]
 
 
+def _parcels(
+    found: Iterable[tuple[_SuperKmers, np.ndarray]], n_buckets: int, held_bytes: int
+) -> Batches:
+    """Pack about `held_bytes` of super-k-mers at a time, and let go of each copy after use."""
+    for held in gathered(found, lambda entry: entry[0].n_bytes, held_bytes):
+        joined = _SuperKmers.joined([part for part, _ in held])
+        keys = np.concatenate([keys for _, keys in held])
+        held.clear()
+        yield joined.parcels(keys, n_buckets)
+        del joined, keys
+
+
 def _minimisers(hashes: np.ndarray, window: int) -> np.ndarray:
     """For each place, the least hash of the short phrases in the window that begins there."""
     width = min(_MINIMISER_WORDS, window)
@@ -211,9 +246,11 @@ def _repeats(parcels: Iterator[_SuperKmers], window: int, held_bytes: int) -> It
     distinct: list[_SuperKmers] = []
     for arrived in gathered(parcels, lambda parcel: parcel.n_bytes, held_bytes):
         held = _SuperKmers.joined(distinct + arrived)
+        arrived.clear()
         settled = held.settled()
         yield held.origins[settled]
         distinct = [_SuperKmers(held.origins[~settled], held.strings.filter(~settled))]
+        del held
     yield from (held.repeated_windows(window) for held in distinct)
 
 

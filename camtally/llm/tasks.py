@@ -34,6 +34,7 @@ def per_partition(rows: DataFrame, work: Callable[[Batches], Batches], schema) -
     ship_library(rows.sparkSession)
 
     def run(batches: Batches) -> Batches:
+        _share_allocator()
         yield from work(batches)
         _release_memory()
 
@@ -63,6 +64,7 @@ def sliced_function(
     ship_library(spark)
 
     def apply(*columns: pa.Array) -> pa.Array:
+        _share_allocator()
         batch = pa.record_batch(list(columns), [str(place) for place in range(len(columns))])
         return pa.concat_arrays([work(*part.columns) for part in slices([batch], "0")])
 
@@ -96,10 +98,15 @@ def even_ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
 def limit_batches(spark: SparkSession) -> None:
     """Have Spark hand text to Python in small batches, unless the session has chosen a size.
 
-    Both sides buffer a whole batch outside the JVM's heap.
+    Both sides buffer a whole batch outside the JVM's heap, and only a slice is worked on at once.
     """
     setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    spark.conf.set(setting, spark.conf.get(setting, None) or str(4 * SLICE_BYTES))
+    spark.conf.set(setting, spark.conf.get(setting, None) or str(SLICE_BYTES))
+
+
+def _share_allocator() -> None:
+    """Let Arrow and numpy reuse each other's freed buffers. With two pools, their peaks add up."""
+    pa.set_memory_pool(pa.system_memory_pool())
 
 
 def _release_memory() -> None:

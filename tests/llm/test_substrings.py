@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -74,3 +75,20 @@ def test_a_passage_in_every_document_travels_once():
     found, keys = substrings._SuperKmers.of(batch, 13, np.empty(0, np.uint64))
     sent = [unpack(strings, np.uint8) for strings in found.parcels(keys, 16)["strings"].to_pylist()]
     assert len(texts[0]) < sum(map(len, sent)) < 4 * len(texts[0])
+
+
+def test_a_bucket_is_packed_and_judged_in_little_more_memory_than_its_strings():
+    texts = [prose(n, 1_000) for n in range(400)] + [prose(0, 20)]
+    batch = pa.record_batch({"doc_id": range(401), "variant": [0] * 401, "text": texts})
+    found, keys = substrings._SuperKmers.of(batch, 13, np.empty(0, np.uint64))
+    tracemalloc.start()
+    try:
+        parcels = found.parcels(keys, 64)
+        repeats = found.repeated_windows(13)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 3 * found.n_bytes
+    assert repeats[["doc_id", "start"]].tolist() == [(400, start) for start in range(8)]
+    sent = [substrings._SuperKmers.from_parcel(parcel) for parcel in parcels.to_pylist()]
+    assert substrings._SuperKmers.joined(sent).strings.sort() == found.strings.sort()
